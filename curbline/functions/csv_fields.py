@@ -9,22 +9,22 @@ from pyspark.sql import functions as F
 
 # Possessive quantifiers keep matching linear and off the stack, however long a field is.
 _FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
+_CONTENT_AND_COMMA = r'"?+((?<=")(?:[^"]++|"")*+|[^",]*+)"?+,'
 _ISO_DATE = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 _US_DATE = r"\A([0-9]{2})/([0-9]{2})/([0-9]{4})\z"
 
 
 def split_fields(line: Column, count: int) -> Column:
-    """The line's fields, still quoted, or null unless it is ``count`` well-formed fields."""
+    """The line's fields without their outer quotes, or null unless it is ``count`` sound fields."""
     well_formed = line.rlike(rf"\A{_FIELD}(?:,{_FIELD}){{{count - 1}}}\z")
-    around_quotes = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"))
+    around_quotes = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_CONTENT_AND_COMMA))
     fields = F.when(line.contains('"'), around_quotes).otherwise(F.split(line, ","))
     return F.when(well_formed, fields)
 
 
-def unquote(field: Column) -> Column:
-    """The text of a well-formed field, or null if it is empty."""
-    inner = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.when(field.isin("", '""'), None).when(field.startswith('"'), inner).otherwise(field)
+def unescape(field: Column) -> Column:
+    """The text of a field from ``split_fields``, or null if it is empty."""
+    return F.when(field != "", F.replace(field, F.lit('""'), F.lit('"')))
 
 
 def to_integer(text: Column, max_digits: int | None = 18) -> Column:

@@ -38,6 +38,12 @@ def season(compat: bool = False) -> Column:
     return dates.season("issue_date", compat).alias("season")
 
 
+def issued_at() -> Column:
+    """When the ticket was written, on the local clock; null without a date and a valid time."""
+    time_of_day = clock.minute_of_day("violation_time").cast("interval minute")
+    return F.col("issue_date").try_cast("timestamp_ntz") + time_of_day
+
+
 def issue_month() -> Column:
     """The month from 1 to 12 in which the ticket was issued, as column ``issue_month``."""
     return F.month("issue_date").alias("issue_month")

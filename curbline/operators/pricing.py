@@ -1,6 +1,6 @@
 """Pricing counts with a table of rates. Money stays decimal, so sums and ties are exact."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
@@ -28,6 +28,13 @@ def price(counts: DataFrame, rates: DataFrame, key: str, rate: str) -> DataFrame
     return counts.join(rates, key).withColumn("amount", F.col("n") * F.col(rate))
 
 
+def cumulative_share(amount: str, ranking: WindowSpec) -> Column:
+    """The share of the total that is reached with each row of a ranking; null if the total is 0."""
+    everything = ranking.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    so_far, in_all = (F.sum(amount).over(rows).cast("double") for rows in (ranking, everything))
+    return F.try_divide(so_far, in_all)
+
+
 def money_as_double(result: DataFrame) -> DataFrame:
     """Convert a finished result's decimal columns for charts and spreadsheets."""
     money = [field.name for field in result.schema if isinstance(field.dataType, DecimalType)]

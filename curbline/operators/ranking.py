@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from curbline.operators.counting import total_over
+from curbline.operators.counting import frequency, total_over
 
 
 def first_rows(rows: DataFrame, order: Sequence[Column | str], k: int) -> DataFrame:
@@ -24,6 +24,12 @@ def top_values(counts: DataFrame, column: str, k: int, exclude: Sequence = ()) -
     return first_rows(_eligible(counts, column, exclude), [F.desc("n"), column], k)
 
 
+def keep_top(rows: DataFrame, column: str, k: int, exclude: Sequence = ()) -> DataFrame:
+    """The rows that hold one of a column's ``k`` commonest values. The rows are not shuffled."""
+    top = top_values(frequency(rows, column), column, k, exclude).select(column)
+    return rows.join(F.broadcast(top), column, "semi").select(rows.columns)
+
+
 def within_top_groups(counts: DataFrame, group: str, k: int, exclude: Sequence = ()) -> DataFrame:
     """The rows of a count table that belong to its ``k`` largest groups.
 

@@ -1,6 +1,8 @@
 """Replacing placeholders and gaps with the value that is usual elsewhere in the table."""
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -8,6 +10,7 @@ from pyspark.sql import functions as F
 from curbline.operators.counting import commonest, frequency, regroup
 from curbline.operators.reshape import as_rows
 from curbline.operators.skew import lookup
+from curbline.storage.scratch import materialize
 
 
 def replace_with_mode(
@@ -34,8 +37,10 @@ def fill_from_group(rows: DataFrame, key: str, placeholders: Mapping[str, Sequen
     def is_gap(name: str) -> Column:
         return F.col(name).isNull() | F.col(name).isin(*placeholders[name])
 
+    with_gaps = materialize(rows.where(reduce(or_, map(is_gap, placeholders))), "gaps")
+    witnesses = lookup(rows, with_gaps.select(key).distinct(), [key], "semi")
     # A key mostly repeats one combination of values, so counting those first shuffles far less.
-    combinations = frequency(rows.where(F.col(key).isNotNull()), key, *placeholders)
+    combinations = frequency(witnesses, key, *placeholders)
     values = combinations.select(
         key,
         "n",
@@ -48,16 +53,13 @@ def fill_from_group(rows: DataFrame, key: str, placeholders: Mapping[str, Sequen
         regroup(values, key, "attribute", "value")
         .groupBy(key)
         .agg(
-            F.bool_or(F.col("value").isNull()).alias("needed"),
             *(
                 commonest("value", F.col("attribute") == i).alias(f"usual_{name}")
                 for i, name in enumerate(placeholders)
-            ),
+            )
         )
-        .where("needed")
     )
 
-    with_gaps = rows.where(F.array_contains(F.array(*map(is_gap, placeholders)), True))
     fills = {name: F.when(is_gap(name), F.col(f"usual_{name}")) for name in placeholders}
     repaired = {name: F.coalesce(fill, name) for name, fill in fills.items()}
     n_filled = sum(fill.isNotNull().cast("int") for fill in fills.values())

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from curbline.operators.skew import hot_keys, split_hot
 from curbline.storage.scratch import materialize
 
-_SLICES_PER_PARTITION = 4
+_SLICES_PER_PARTITION = 2
 
 
 def in_sequence(
@@ -24,10 +24,12 @@ def in_sequence(
     for each of ``following``. ``order`` must tell the distinct rows of a key apart.
     """
     hot = hot_keys(rows, keys)
-    if hot is None:
-        return _windowed(rows.distinct(), keys, order, previous, following)
-    ordinary_rows, hot_rows = split_hot(rows, hot)
-    return _windowed(ordinary_rows.distinct(), keys, order, previous, following).unionByName(
+    ordinary_rows, hot_rows = (rows, None) if hot is None else split_hot(rows, hot)
+    # An ordinary key is small even with its copies, so one shuffle serves both steps.
+    ordinary = _windowed(ordinary_rows.repartition(*keys).distinct(), keys, order, previous, following)
+    if hot_rows is None:
+        return ordinary
+    return ordinary.unionByName(
         _windowed_in_slices(hot_rows.distinct(), keys, order, previous, following)
     )
 
@@ -44,8 +46,8 @@ def _windowed(rows, keys, order, previous, following) -> DataFrame:
 
 def _windowed_in_slices(rows, keys, order, previous, following) -> DataFrame:
     """Cut the sorted rows into slices of equal size, window each, and mend the cuts."""
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranged = rows.repartitionByRange(partitions * _SLICES_PER_PARTITION, *keys, *order)
+    n_slices = _SLICES_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranged = rows.repartitionByRange(n_slices, *keys, *order)
     # The cuts come from a sample, so they are stored for both readers to see the same slices.
     sliced = materialize(ranged.withColumn("slice", F.spark_partition_id()), "slices")
 
@@ -76,7 +78,7 @@ def _windowed_in_slices(rows, keys, order, previous, following) -> DataFrame:
             mended[f"{side}_{name}"] = F.when(at_cut, across).otherwise(F.col(f"{side}_{name}"))
 
     return (
-        _windowed(sliced, slice_keys, order, previous, following)
+        _windowed(sliced.repartition(n_slices, "slice"), slice_keys, order, previous, following)
         .join(F.broadcast(cuts), F.struct(*slice_keys) == F.col("cut_slice"))
         .withColumns(mended)
         .drop("slice", *cuts.columns)

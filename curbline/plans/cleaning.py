@@ -6,11 +6,12 @@ from pyspark.sql import functions as F
 from curbline.functions import clock
 from curbline.functions.text import plain_spelling
 from curbline.functions.tickets import day_part, issue_month, known_precinct, known_state, season
-from curbline.operators.counting import frequency, regroup
+from curbline.operators.counting import frequency, quantiles, regroup, total
 from curbline.operators.near_text import commoner_neighbor
 from curbline.operators.profiling import repeated_keys
-from curbline.operators.ranking import largest_first
+from curbline.operators.ranking import largest_first, top_values
 from curbline.operators.repair import fill_from_group, replace_with_mode
+from curbline.operators.reshape import with_computed_once
 from curbline.operators.skew import lookup
 from curbline.schema import PLACEHOLDER_STATE, REPORT_YEAR, TICKET_COLUMNS
 from curbline.sources.tables import in_year, read_table, read_year
@@ -63,10 +64,45 @@ def make_spelling_repair(spark: SparkSession, data_dir: str, *, min_ratio: int =
     A spelling is taken for an error if one edit turns it into another that is ``min_ratio`` times
     as common. Repairs are not chained.
     """
-    as_written = frequency(read_table(spark, data_dir, "tickets"), "vehicle_make")
-    spellings = regroup(as_written, plain_spelling("vehicle_make").alias("spelling"))
-    matched = commoner_neighbor(spellings.where(F.col("spelling") != ""), "spelling", min_ratio)
-    return matched.select("spelling", "n", F.coalesce("neighbor", "spelling").alias("repaired_make"))
+    spellings = _spelling_counts(read_table(spark, data_dir, "tickets"))
+    repaired = F.coalesce("neighbor", "spelling").alias("repaired_make")
+    return commoner_neighbor(spellings, "spelling", min_ratio).select("spelling", "n", repaired)
+
+
+def top_repaired_makes(
+    spark: SparkSession, data_dir: str, *, year: int = REPORT_YEAR, k: int = 5
+) -> DataFrame:
+    """Rank the year's vehicle makes with misspellings merged, as judged from all years."""
+    spellings = _spelling_counts(read_year(spark, data_dir, year))
+    repaired = spellings.join(make_spelling_repair(spark, data_dir).drop("n"), "spelling")
+    return top_values(regroup(repaired, "repaired_make"), "repaired_make", k)
+
+
+def stray_date_repair(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    block_bits: int = 10,
+    max_days: int = 366,
+    min_tickets: int = 5,
+) -> DataFrame:
+    """Suggest a date for tickets whose own is missing or far from that of neighboring numbers.
+
+    Summons numbers are handed out in order, so a block of ``2 ** block_bits`` numbers spans few
+    days. Its median date is the suggestion, if at least ``min_tickets`` of its tickets are dated.
+    """
+    tickets = read_table(spark, data_dir, "tickets").where(F.isnotnull("summons_number"))
+    block = F.shiftright("summons_number", block_bits).alias("block")
+    dated = tickets.select("summons_number", "issue_date", block)
+    histogram = frequency(dated.where(F.isnotnull("issue_date")), "block", "issue_date")
+    usual = quantiles(histogram, "block", "issue_date", {"likely_date": 0.5}, total().alias("n"))
+
+    days_off = F.datediff("issue_date", "likely_date")
+    return (
+        lookup(dated, usual.where(F.col("n") >= min_tickets), ["block"], "inner")
+        .where(F.isnull("issue_date") | (F.abs(days_off) > max_days))
+        .select("summons_number", "issue_date", "likely_date", days_off.alias("days_off"))
+    )
 
 
 def with_faults(tickets: DataFrame) -> DataFrame:
@@ -141,3 +177,10 @@ def prepared_ticket_table(
     output = output or scratch_path(spark, "prepared")
     prepare_year(read_table(spark, data_dir, "tickets"), year, output)
     return read_prepared(spark, output, year)
+
+
+def _spelling_counts(tickets: DataFrame) -> DataFrame:
+    as_written = frequency(tickets, "vehicle_make")
+    # Normalizing after counting handles each distinct make once rather than every ticket.
+    spellings = with_computed_once(as_written, spelling=plain_spelling("vehicle_make"))
+    return regroup(spellings.where(F.col("spelling") != ""), "spelling")

@@ -1,6 +1,6 @@
 """The results of ``cleaning``, stated in DuckDB's SQL."""
 
-from curbline.plans.common_sql import TICKET_COLUMN_LIST, YEAR, with_time_attributes
+from curbline.plans.common_sql import TICKET_COLUMN_LIST, YEAR, top_values, with_time_attributes
 
 
 def with_repaired_states(table: str) -> str:
@@ -47,10 +47,12 @@ SELECT summons_number, plate_id, coalesce(state, registration_state) AS registra
 FROM fills
 """
 
-MAKE_SPELLING_REPAIR = """
+_SPELLING = """translate(
+    trim(vehicle_make, ' '), 'abcdefghijklmnopqrstuvwxyz', 'ABCDEFGHIJKLMNOPQRSTUVWXYZ')"""
+
+MAKE_SPELLING_REPAIR = f"""
 WITH spellings AS (
-    SELECT translate(trim(vehicle_make, ' '),
-        'abcdefghijklmnopqrstuvwxyz', 'ABCDEFGHIJKLMNOPQRSTUVWXYZ') AS s, count(*) AS n
+    SELECT {_SPELLING} AS s, count(*) AS n
     FROM tickets WHERE trim(vehicle_make, ' ') <> '' GROUP BY 1),
 pairs AS MATERIALIZED (
     SELECT a.s AS rare, b.s AS common, b.n FROM spellings a JOIN spellings b
@@ -67,6 +69,18 @@ SELECT s AS spelling, n, coalesce(common, s) AS repaired_make
 FROM spellings LEFT JOIN repairs ON s = rare
 """
 
+TOP_REPAIRED_MAKES = top_values(
+    f"(FROM {YEAR} JOIN ({MAKE_SPELLING_REPAIR}) ON spelling = {_SPELLING})", "repaired_make", 5
+)
+
+STRAY_DATE_REPAIR = """
+SELECT summons_number, issue_date, quantile_disc(issue_date, 0.5) OVER block AS likely_date,
+    (issue_date - likely_date)::INT AS days_off
+FROM tickets WHERE summons_number IS NOT NULL
+WINDOW block AS (PARTITION BY summons_number >> 10)
+QUALIFY count(issue_date) OVER block >= 5 AND (issue_date IS NULL OR abs(days_off) > 366)
+"""
+
 TICKET_VALIDATION = f"""
 SELECT {TICKET_COLUMN_LIST}, concat_ws(',',
     if(summons_number IS NULL, 'no_key', NULL),

@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from curbline.functions import csv_fields
 from curbline.operators.reshape import with_computed_once
-from curbline.schema import TICKET_COLUMNS
+from curbline.schema import REPORT_YEAR, TICKET_COLUMNS
 from curbline.sources import csv_exports
-from curbline.sources.tables import read_table
+from curbline.sources.tables import read_table, read_year
 from curbline.storage.scratch import scratch_path
 
 
@@ -28,6 +28,18 @@ def ticket_csv_load(
     return csv_exports.load_exports(spark, folder, output or scratch_path(spark, "load")).tickets()
 
 
+def ticket_csv_export(
+    spark: SparkSession, data_dir: str, *, year: int = REPORT_YEAR, output: str | None = None
+) -> DataFrame:
+    """Publish the year's tickets as headed CSV files, and return them as a recipient reads them.
+
+    CSV cannot tell empty text from a missing value, so both come back as null.
+    """
+    folder = output or scratch_path(spark, "export")
+    csv_exports.write_export(read_year(spark, data_dir, year), folder)
+    return csv_exports.read_export(spark, folder)
+
+
 def csv_file_audit(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Account for every line of every export, and quarantine the rejected ones with their reason.
 

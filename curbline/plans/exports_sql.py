@@ -1,6 +1,6 @@
 """The results of ``exports``, stated in DuckDB's SQL."""
 
-from curbline.plans.common_sql import TICKET_COLUMN_LIST
+from curbline.plans.common_sql import TICKET_COLUMN_LIST, YEAR
 from curbline.schema import TICKET_COLUMNS
 
 _FIELD = '("(?:[^"]|"")*"|[^",]*),'
@@ -36,6 +36,10 @@ GOOD_LINES = f"(FROM {_JUDGED_LINES} WHERE status = 'good')"
 
 TICKET_CSV_LOAD = f"SELECT {TICKET_COLUMN_LIST} FROM {GOOD_LINES}"
 
+TICKET_CSV_EXPORT = f"""
+SELECT if(COLUMNS(*)::VARCHAR = '', NULL, COLUMNS(*)) AS "\\0" FROM {YEAR}
+"""
+
 CSV_FILE_AUDIT = f"""
 SELECT file_name, count(*) AS n_lines,
     count(*) FILTER (status = 'skipped') AS n_skipped,

@@ -5,6 +5,8 @@ from itertools import pairwise
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from curbline.functions.tickets import issued_at, known_precinct
+from curbline.operators.counting import frequency, quantiles, total
 from curbline.operators.sequence import in_sequence
 from curbline.operators.skew import lookup
 from curbline.plans.ticket_store import KEY, VERSION, MonthlyCounts, TicketStore
@@ -93,5 +95,26 @@ def feed_change_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return version_history(tickets, read_table(spark, data_dir, "ticket_feed"))
 
 
+def reporting_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure per issuing precinct how many whole hours a new ticket takes to be published.
+
+    A ticket is new if the export lacks its number, and only its first record counts. Records
+    without a real precinct, a date or a valid time are left out. The quantiles are exact.
+    """
+    feed = read_table(spark, data_dir, "ticket_feed").where(F.isnotnull(KEY))
+    hours = (F.col("published_at") - issued_at()).cast("interval hour").cast("bigint")
+    first = F.min(F.struct(*VERSION, "issuer_precinct", hours.alias("hours"))).alias("first")
+    exported = read_table(spark, data_dir, "tickets").select(KEY).distinct()
+    new = feed.groupBy(KEY).agg(first).join(exported, KEY, "anti").select("first.*")
+    usable = new.where(known_precinct("issuer_precinct") & F.isnotnull("hours"))
+    return quantiles(
+        frequency(usable, "issuer_precinct", "hours"),
+        "issuer_precinct",
+        "hours",
+        {"median_hours": 0.5, "p90_hours": 0.9},
+        total().alias("n"),
+    )
+
+
 def _outcome(same_as_before: Column) -> Column:
     return F.when(same_as_before, "unchanged").when(~same_as_before, "changed").otherwise("new")

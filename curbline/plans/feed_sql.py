@@ -1,6 +1,6 @@
 """The results of ``feed``, stated in DuckDB's SQL."""
 
-from curbline.plans.common_sql import TICKET_COLUMN_LIST
+from curbline.plans.common_sql import TICKET_COLUMN_LIST, with_time_attributes
 
 FEED_UPSERT = f"""
 SELECT *, NULL::BIGINT AS feed_id FROM tickets ANTI JOIN ticket_feed USING (summons_number)
@@ -14,6 +14,19 @@ SELECT date_trunc('month', issue_date)::DATE AS month_start, violation_code, cou
 FROM ({FEED_UPSERT}) GROUP BY 1, 2
 """
 
+REPORTING_DELAYS = f"""
+WITH firsts AS (
+    SELECT issuer_precinct,
+        datesub('hour', issue_date + make_time(hour, minute, 0), published_at) AS hours
+    FROM {with_time_attributes("ticket_feed")} ANTI JOIN tickets USING (summons_number)
+    WHERE summons_number IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY summons_number ORDER BY published_at, feed_id) = 1)
+SELECT issuer_precinct, count(*) AS n,
+    list(hours ORDER BY hours)[(count(*) + 1) // 2] AS median_hours,
+    list(hours ORDER BY hours)[(9 * count(*) + 9) // 10] AS p90_hours
+FROM firsts WHERE issuer_precinct <> 0 AND hours IS NOT NULL GROUP BY 1
+"""
+
 FEED_CHANGE_AUDIT = f"""
 WITH records AS (
     SELECT DISTINCT feed_id, summons_number, published_at,

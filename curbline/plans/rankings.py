@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from curbline.functions.dates import calendar_year, fiscal_year
 from curbline.functions.tickets import has_code
 from curbline.operators.counting import frequency
-from curbline.operators.ranking import top_values
+from curbline.operators.ranking import keep_top, top_values
 from curbline.schema import REPORT_YEAR, UNKNOWN_PRECINCT
 from curbline.sources.tables import read_table, read_year
 from curbline.sources.views import run_statements, with_export_names
@@ -83,6 +83,13 @@ def top_issuer_precincts(
     return commonest_values(read_year(spark, data_dir, year), "issuer_precinct", k)
 
 
+def top_code_tickets(
+    spark: SparkSession, data_dir: str, *, year: int = REPORT_YEAR, k: int = 3
+) -> DataFrame:
+    """List the tickets of the year's commonest codes: the rows behind the revenue estimate."""
+    return keep_top(read_year(spark, data_dir, year), "violation_code", k)
+
+
 def fiscal_year_code_change(
     spark: SparkSession, data_dir: str, *, before: int = REPORT_YEAR, after: int = REPORT_YEAR + 1
 ) -> DataFrame:

@@ -1,6 +1,6 @@
 """The results of ``rankings``, stated in DuckDB's SQL."""
 
-from curbline.plans.common_sql import TIMED_YEAR, YEAR, leading_codes, top_values
+from curbline.plans.common_sql import TIMED_YEAR, YEAR, among_top_three, leading_codes, top_values
 
 TOP_VIOLATION_CODES = top_values(YEAR, "violation_code", 5)
 
@@ -12,6 +12,8 @@ TOP_VIOLATION_PRECINCTS = top_values(YEAR, "violation_precinct", 5, "violation_p
 
 TOP_ISSUER_PRECINCTS = top_values(YEAR, "issuer_precinct", 5, "issuer_precinct <> 0")
 
+TOP_CODE_TICKETS = f"SELECT * FROM {YEAR} WHERE {among_top_three(YEAR, 'violation_code')}"
+
 FISCAL_YEAR_CODE_CHANGE = """
 WITH ranked AS (
     SELECT violation_code, issue_date >= DATE '2017-07-01' AS is_after, count(*) AS n,

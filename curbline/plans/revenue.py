@@ -9,7 +9,13 @@ from pyspark.sql import functions as F
 
 from curbline.functions.tickets import season
 from curbline.operators.counting import frequency, regroup, total
-from curbline.operators.pricing import mean_of_tiers, money_as_double, price, require_unique
+from curbline.operators.pricing import (
+    cumulative_share,
+    mean_of_tiers,
+    money_as_double,
+    price,
+    require_unique,
+)
 from curbline.operators.ranking import first_rows, top_values
 from curbline.schema import REPORT_YEAR
 from curbline.sources.local import inline_table
@@ -95,10 +101,11 @@ def revenue_all_codes(spark: SparkSession, data_dir: str, *, year: int = REPORT_
     rates = average_fines(read_table(spark, data_dir, "fines")).dropna(subset="avg_fine")
     # These windows see at most one row per line of the fine table.
     by_amount = Window.orderBy(F.desc("amount"), "violation_code")
-    everything = by_amount.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    so_far, in_all = (F.sum("amount").over(rows).cast("double") for rows in (by_amount, everything))
     revenue = price(counts, rates, "violation_code", "avg_fine").withColumns(
-        {"rnk": F.row_number().over(by_amount), "cumulative_share": F.try_divide(so_far, in_all)}
+        {
+            "rnk": F.row_number().over(by_amount),
+            "cumulative_share": cumulative_share("amount", by_amount),
+        }
     )
     return money_as_double(revenue)
 

@@ -1,6 +1,6 @@
 """How tickets vary over the year. Counts are raw: check ``monthly_coverage`` before comparing them.
 
-The ``*_compat`` job puts December in autumn, as earlier reports did.
+The ``*_compat`` jobs put December in autumn, as earlier reports did.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,11 +20,17 @@ SEASON_AND_CODE = ("season", "violation_code")
 _FACTORS = ("season", "violation_precinct", "vehicle_body_type")
 
 
-def season_frequency(
-    spark: SparkSession, data_dir: str, *, year: int = REPORT_YEAR, compat: bool = False
-) -> DataFrame:
+def season_frequency(spark: SparkSession, data_dir: str, *, year: int = REPORT_YEAR) -> DataFrame:
     """Count the year's tickets per season, largest first. Winter pools both ends of the year."""
-    return largest_first(frequency(read_year(spark, data_dir, year), season(compat)), "season")
+    return largest_first(frequency(read_year(spark, data_dir, year), season()), "season")
+
+
+def season_frequency_compat(
+    spark: SparkSession, data_dir: str, *, year: int = REPORT_YEAR
+) -> DataFrame:
+    """Count tickets per season as earlier reports did, for comparison with them."""
+    counts = frequency(read_year(spark, data_dir, year), season(compat=True))
+    return largest_first(counts, "season")
 
 
 def top_codes_by_season(

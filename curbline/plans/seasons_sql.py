@@ -4,6 +4,10 @@ from curbline.plans.common_sql import TIMED_YEAR, leading_codes
 
 SEASON_FREQUENCY = f"SELECT season, count(*) AS n FROM {TIMED_YEAR} GROUP BY 1"
 
+SEASON_FREQUENCY_COMPAT = f"""
+SELECT compat_season AS season, count(*) AS n FROM {TIMED_YEAR} GROUP BY 1
+"""
+
 TOP_CODES_BY_SEASON = leading_codes(TIMED_YEAR, "season")
 
 TOP_CODES_BY_SEASON_COMPAT = f"""

@@ -45,11 +45,28 @@ def parse_clock(spark: SparkSession, data_dir: str, *, year: int = REPORT_YEAR)
     )
 
 
+def parse_clock_compat(spark: SparkSession, data_dir: str, *, year: int = REPORT_YEAR) -> DataFrame:
+    """Show the hour and part of the day that earlier reports gave each ticket."""
+    return read_year(spark, data_dir, year).select(
+        "summons_number",
+        "violation_time",
+        clock.hour("violation_time", compat=True).alias("hour"),
+        day_part(compat=True),
+    )
+
+
 def day_part_bins(spark: SparkSession, data_dir: str, *, year: int = REPORT_YEAR) -> DataFrame:
     """Count tickets in six four-hour parts of the day; those with invalid times have a null part."""
     return frequency(with_day_part(read_year(spark, data_dir, year)), "day_part")
 
 
+def day_part_bins_compat(
+    spark: SparkSession, data_dir: str, *, year: int = REPORT_YEAR
+) -> DataFrame:
+    """Count tickets per part of the day as earlier reports did, for comparison with them."""
+    return frequency(with_day_part(read_year(spark, data_dir, year), compat=True), "day_part")
+
+
 def top_codes_by_day_part(
     spark: SparkSession, data_dir: str, *, year: int = REPORT_YEAR, depth: int = 3
 ) -> DataFrame:

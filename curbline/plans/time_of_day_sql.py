@@ -6,8 +6,15 @@ _COMPAT = f"(SELECT compat_day_part AS day_part, violation_code FROM {TIMED_YEAR
 
 PARSE_CLOCK = f"SELECT summons_number, violation_time, hour, minute, meridiem FROM {TIMED_YEAR}"
 
+PARSE_CLOCK_COMPAT = f"""
+SELECT summons_number, violation_time, compat_hour AS hour, compat_day_part AS day_part
+FROM {TIMED_YEAR}
+"""
+
 DAY_PART_BINS = f"SELECT day_part, count(*) AS n FROM {TIMED_YEAR} GROUP BY 1"
 
+DAY_PART_BINS_COMPAT = f"SELECT day_part, count(*) AS n FROM {_COMPAT} GROUP BY 1"
+
 TOP_CODES_BY_DAY_PART = leading_codes(TIMED_YEAR, "day_part")
 
 TOP_CODES_BY_DAY_PART_COMPAT = leading_codes(_COMPAT, "day_part")

@@ -4,13 +4,13 @@ job here brings one vehicle's tickets together in a task: they are counted or sl
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from curbline.functions import clock
 from curbline.functions.dates import calendar_year, day
-from curbline.functions.tickets import has_code, has_vehicle
+from curbline.functions.tickets import has_code, has_vehicle, issue_month, issued_at
 from curbline.operators.association import association_rules
 from curbline.operators.components import connected_components
 from curbline.operators.counting import commonest, frequency, quantiles, regroup, total
 from curbline.operators.near_text import substitution_links
+from curbline.operators.pricing import cumulative_share, money_as_double
 from curbline.operators.reshape import with_computed_once
 from curbline.operators.sequence import in_sequence
 from curbline.operators.skew import lookup
@@ -19,8 +19,6 @@ from curbline.schema import REPORT_YEAR, VEHICLE
 from curbline.sources.tables import in_year, read_table, read_year
 from curbline.storage.scratch import materialize
 
-_MINUTES_PER_DAY = 24 * 60
-
 
 def repeat_offenders(
     spark: SparkSession, data_dir: str, *, year: int = REPORT_YEAR, min_tickets: int = 5
@@ -50,6 +48,52 @@ def repeat_offenders(
     )
 
 
+def revenue_concentration(
+    spark: SparkSession, data_dir: str, *, year: int = REPORT_YEAR
+) -> DataFrame:
+    """Show how much of the estimated revenue comes from the few vehicles with many tickets.
+
+    Vehicles are banded by their tickets in the year: 1, 2 to 3, 4 to 7 and so on. ``share_from_here``
+    is the share of revenue from this band and all busier ones.
+    """
+    rates = average_fines(read_table(spark, data_dir, "fines"))
+    per_vehicle = (
+        lookup(read_year(spark, data_dir, year).where(has_vehicle()), rates, ["violation_code"])
+        .groupBy(*VEHICLE)
+        .agg(F.count("*").alias("n"), F.coalesce(F.sum("avg_fine"), F.lit(0)).alias("amount"))
+    )
+    band = F.pow(2, F.length(F.bin("n")) - 1).cast("bigint").alias("min_tickets")
+    bands = per_vehicle.groupBy(band).agg(
+        F.count("*").alias("n_vehicles"), total().alias("n"), F.sum("amount").alias("amount")
+    )
+    share = cumulative_share("amount", Window.orderBy(F.desc("min_tickets")))
+    return money_as_double(bands.withColumn("share_from_here", share))
+
+
+def vehicle_cohorts(spark: SparkSession, data_dir: str, *, year: int = REPORT_YEAR) -> DataFrame:
+    """Group vehicles by the month of their first ticket in the year, and follow each group.
+
+    ``share`` is the part of the cohort that was ticketed again in ``issue_month``.
+    """
+    tickets = read_year(spark, data_dir, year).where(has_vehicle()).select(*VEHICLE, issue_month())
+    # A vehicle's months fit in one number, a bit each, which map tasks can merge.
+    per_vehicle = tickets.groupBy(*VEHICLE).agg(
+        F.min("issue_month").alias("first_month"),
+        F.bit_or(F.expr("shiftleft(1, issue_month)")).alias("months"),
+    )
+    active = (
+        frequency(per_vehicle, "first_month", "months")
+        .withColumn("issue_month", F.explode(F.sequence("first_month", F.lit(12))))
+        .where(F.getbit("months", "issue_month") == 1)
+    )
+    cohort_size = F.max("n").over(Window.partitionBy("first_month"))
+    return (
+        regroup(active, "first_month", "issue_month")
+        .withColumn("share", F.col("n") / cohort_size)
+        .withColumnRenamed("n", "n_vehicles")
+    )
+
+
 def double_ticketing(spark: SparkSession, data_dir: str, *, max_minutes: int = 60) -> DataFrame:
     """Find tickets that repeat an offence on the same vehicle within an hour under a new number.
 
@@ -58,20 +102,18 @@ def double_ticketing(spark: SparkSession, data_dir: str, *, max_minutes: int = 6
     """
     offence = [*VEHICLE, "violation_code"]
     tickets = read_table(spark, data_dir, "tickets").dropna(subset=[*offence, "summons_number"])
-    midnight = F.unix_date("issue_date").cast("bigint") * _MINUTES_PER_DAY
-    timed = with_computed_once(tickets, minute=midnight + clock.minute_of_day("violation_time"))
+    timed = with_computed_once(tickets, issued_at=issued_at())
 
-    order = ["minute", "summons_number"]
-    entries = timed.dropna(subset="minute").select(*offence, *order)
-    gap = F.col("minute") - F.col("previous_minute")
-    issued_at = F.lit("1970-01-01").cast("timestamp_ntz") + F.col("minute").cast("interval minute")
+    order = ["issued_at", "summons_number"]
+    entries = timed.dropna(subset="issued_at").select(*offence, *order)
+    gap = (F.col("issued_at") - F.col("previous_issued_at")).cast("interval minute").cast("bigint")
     return (
         in_sequence(entries, offence, order, previous=order)
         .where((gap <= max_minutes) & (F.col("summons_number") != F.col("previous_summons_number")))
         .select(
             *offence,
             "summons_number",
-            issued_at.alias("issued_at"),
+            "issued_at",
             F.col("previous_summons_number").alias("previous_summons"),
             gap.cast("int").alias("gap_minutes"),
         )

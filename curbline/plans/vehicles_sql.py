@@ -15,6 +15,28 @@ FROM (SELECT *, count(violation_code) OVER (
 LEFT JOIN {RATES} USING (violation_code) GROUP BY 1, 2 HAVING count(*) >= 5
 """
 
+REVENUE_CONCENTRATION = f"""
+WITH vehicles AS (
+    SELECT count(*) AS k, coalesce(sum(avg_fine), 0) AS owed
+    FROM {YEAR} LEFT JOIN {RATES} USING (violation_code) WHERE {_HAS_VEHICLE}
+    GROUP BY plate_id, registration_state)
+SELECT min_tickets, count(*) AS n_vehicles, sum(k)::BIGINT AS n, sum(owed)::DOUBLE AS amount,
+    sum(amount) OVER (ORDER BY min_tickets DESC) / nullif(sum(amount) OVER (), 0) AS share_from_here
+FROM vehicles JOIN (SELECT 1::BIGINT << i AS min_tickets FROM range(62) AS r(i))
+ON k >= min_tickets AND k < 2 * min_tickets GROUP BY 1
+"""
+
+VEHICLE_COHORTS = f"""
+WITH visits AS (
+    SELECT DISTINCT plate_id, registration_state, month(issue_date)::INT AS issue_month,
+        min(issue_month) OVER (PARTITION BY plate_id, registration_state) AS first_month
+    FROM {YEAR} WHERE {_HAS_VEHICLE})
+SELECT first_month, issue_month, count(*) AS n_vehicles, count(*) / size AS share
+FROM visits
+JOIN (SELECT first_month, count(*) AS size FROM visits WHERE issue_month = first_month GROUP BY 1)
+USING (first_month) GROUP BY first_month, issue_month, size
+"""
+
 DOUBLE_TICKETING = f"""
 WITH entries AS (
     SELECT DISTINCT plate_id, registration_state, violation_code, summons_number,

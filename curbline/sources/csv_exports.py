@@ -17,6 +17,7 @@ from curbline.functions import csv_fields
 from curbline.operators.reshape import with_computed_once
 from curbline.schema import EXPORT_HEADER, TICKET_COLUMNS, TICKETS
 from curbline.sources.tables import BYTES_PER_BATCH
+from curbline.sources.views import with_export_names
 from curbline.storage import files
 from curbline.storage.commits import CommitLog, write_table
 
@@ -32,6 +33,7 @@ PARSED_LINES = StructType(
     ]
 )
 
+_DIALECT = {"header": True, "escape": '"'}
 _PARSERS = {LongType(): csv_fields.to_integer, DateType(): csv_fields.to_date}
 
 
@@ -86,15 +88,36 @@ def restore_files(lines: DataFrame, folder: str) -> str:
     return folder
 
 
+def write_export(tickets: DataFrame, folder: str) -> None:
+    """Write tickets to a new folder of headed CSV files in the format of the exports."""
+    untrimmed = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+    with_export_names(tickets).write.csv(folder, **_DIALECT, **untrimmed)
+
+
+def read_export(spark: SparkSession, folder: str) -> DataFrame:
+    """Read what ``write_export`` wrote, line breaks in text included. A broken line is an error."""
+    return spark.read.csv(folder, TICKETS, mode="FAILFAST", multiLine=True, **_DIALECT)
+
+
+def read_inferred(spark: SparkSession, path: str, **options) -> DataFrame:
+    """Read any headed CSV, with types inferred in an extra pass and names in snake_case.
+
+    This is for a first look at a file of unknown layout. ``options`` go to Spark's CSV reader.
+    """
+    table = spark.read.csv(path, inferSchema=True, **_DIALECT, **options)
+    return table.toDF(*map(snake_case, table.columns))
+
+
 def split_lines(lines: DataFrame) -> DataFrame:
     """Add ``skipped``, ``well_formed`` and the text of each ticket column, null where empty."""
     line, fields = F.col("line_text"), F.col("fields")
     split = with_computed_once(lines, fields=csv_fields.split_fields(line, len(EXPORT_HEADER)))
+    texts = {snake_case(name): csv_fields.unescape(fields[i]) for i, name in enumerate(EXPORT_HEADER)}
     return with_computed_once(
         split,
         skipped=(line == "") | line.startswith(f"{EXPORT_HEADER[0]},"),
         well_formed=fields.isNotNull(),
-        **{snake_case(name): csv_fields.unquote(fields[i]) for i, name in enumerate(EXPORT_HEADER)},
+        **texts,
     ).drop("fields")
 
 

@@ -35,3 +35,9 @@ def empty_dir(tmp_path_factory):
         for name, rows in awkward.tables(seed=1).items()
     }
     return write_tables(tmp_path_factory.mktemp("empty"), **lookups)
+
+
+@pytest.fixture(params=["sample_dir", "awkward_dir", "empty_dir"])
+def any_dir(request):
+    """Each of the data folders in turn."""
+    return request.getfixturevalue(request.param)

@@ -13,6 +13,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from curbline.catalog import JOBS
 from curbline.schema import TABLES
+from curbline.storage import files
 
 # A made-up ticket without any fault.
 _TICKET = {
@@ -102,13 +103,26 @@ def settings(spark, values):
     try:
         yield
     finally:
-        for name, value in before.items():
+        for name, value in reversed(before.items()):
             if value is None:
                 spark.conf.unset(name)
             else:
                 spark.conf.set(name, value)
 
 
+def fail_once_at_commit(monkeypatch, number):
+    """Break off the commit with this number once, after its tables are written."""
+    create, failed = files.create_empty_file, []
+
+    def create_or_fail(spark, location):
+        if not failed and int(Path(location).name.split("-")[0]) == number:
+            failed.append(location)
+            raise ConnectionError("Storage is unreachable")
+        create(spark, location)
+
+    monkeypatch.setattr(files, "create_empty_file", create_or_fail)
+
+
 # Makes small tables take the routes of large ones: no broadcasts by size, and many hot keys.
 AS_IF_LARGE = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
