@@ -6,7 +6,7 @@ from pyspark.sql.types import IntegerType, StructField, StructType
 
 from curbline.functions.tickets import issue_month
 from curbline.operators import profiling
-from curbline.operators.counting import frequency, total
+from curbline.operators.counting import frequencies, frequency, total
 from curbline.operators.ranking import first_rows
 from curbline.operators.reshape import stack
 from curbline.schema import REPORT_YEAR, TICKET_COLUMNS, TICKETS
@@ -30,6 +30,11 @@ def table_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def preview_rows(tickets: DataFrame, k: int = 6) -> list[Row]:
     """Fetch the first ``k`` tickets in the order of all their columns, with their position."""
+    # Finding the lowest numbers reads one column, and lets the scan of all ten skip nearly all data.
+    numbers = tickets.select("summons_number").dropna()
+    lowest = collect_small(numbers.orderBy("summons_number").limit(k))
+    if lowest and len(lowest) == k:
+        tickets = tickets.where(F.col("summons_number") <= lowest[-1].summons_number)
     first = first_rows(tickets, [F.asc_nulls_last(name) for name in TICKET_COLUMNS], k)
     return collect_small(first.select("rnk", *TICKET_COLUMNS))
 
@@ -116,20 +121,15 @@ def monthly_coverage(spark: SparkSession, data_dir: str, *, year: int = REPORT_Y
 
 def lookup_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find codes and precincts that the lookup tables lack, and entries that no ticket uses."""
-    key = ["column_name", "lookup_key"]
-    on_tickets = read_table(spark, data_dir, "tickets").unpivot([], list(_LOOKUPS), *key)
-    listed = stack(
-        read_table(spark, data_dir, table).select(F.lit(column), table_key).toDF(*key)
-        for column, (table, table_key) in _LOOKUPS.items()
-    )
-    mentions = stack(
-        [on_tickets.withColumn("listed", F.lit(False)), listed.withColumn("listed", F.lit(True))]
-    )
-    is_listed = F.col("listed")
-    problem = F.when(~is_listed, "unlisted").when(F.col("n") == 0, "unused")
-    return (
-        mentions.groupBy(*key)
-        .agg(F.count_if(~is_listed).alias("n"), F.bool_or(is_listed).alias("listed"))
-        .select(*key, problem.alias("problem"), "n")
-        .dropna(subset=["lookup_key", "problem"])
-    )
+    counts = frequencies(read_table(spark, data_dir, "tickets"), [(name,) for name in _LOOKUPS])
+
+    def gaps(column: str, table: str, key: str) -> DataFrame:
+        used = counts[(column,)].toDF("lookup_key", "n").dropna()
+        listed = read_table(spark, data_dir, table).select(key, F.lit(True)).toDF("lookup_key", "listed")
+        problem = F.when(F.isnull("listed"), "unlisted").when(F.isnull("n"), "unused")
+        return used.join(listed, "lookup_key", "full").select(
+            F.lit(column).alias("column_name"), "lookup_key", problem.alias("problem"), "n"
+        )
+
+    compared = stack(gaps(column, *lookup) for column, lookup in _LOOKUPS.items())
+    return compared.dropna(subset="problem").fillna({"n": 0})

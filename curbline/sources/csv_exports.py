@@ -1,7 +1,7 @@
 """Headed CSV exports of tickets, read line by line so that a broken line harms no other.
 
-A folder holds its exports either as plain files, or each in parts under ``file_name=<name>/``,
-which is how many tasks write one large export. The two layouts cannot be mixed in one folder.
+A folder holds its exports either as plain files, or as ``restore_files`` leaves them: each in parts
+under ``file_name=<name>/``, so that many tasks can write one large export.
 """
 
 import re
@@ -33,6 +33,9 @@ PARSED_LINES = StructType(
     ]
 )
 
+# With both characters as the line end, either of them alone can stand inside a line.
+_RESTORED_LINE_END = "\r\n"
+
 _DIALECT = {"header": True, "escape": '"'}
 _PARSERS = {LongType(): csv_fields.to_integer, DateType(): csv_fields.to_date}
 
@@ -84,7 +87,8 @@ def stream_lines(
 
 def restore_files(lines: DataFrame, folder: str) -> str:
     """Write archived lines back to a new folder of exports, without a shuffle, and return it."""
-    lines.select("file_name", "line_text").write.partitionBy("file_name").text(folder)
+    writer = lines.select("file_name", "line_text").write.partitionBy("file_name")
+    writer.text(folder, lineSep=_RESTORED_LINE_END)
     return folder
 
 
@@ -152,7 +156,8 @@ def parse_lines(lines: DataFrame) -> DataFrame:
 
 def _lines(spark: SparkSession, reader, folder: str) -> DataFrame:
     if files.matching_names(spark, f"{folder}/file_name=*"):
-        text = reader.schema("value string, file_name string").text(folder, lineSep="\n")
+        reader = reader.schema("value string, file_name string")
+        text = reader.text(folder, lineSep=_RESTORED_LINE_END)
         file_name = F.coalesce("file_name", F.lit(""))
     else:
         text = reader.text(folder)

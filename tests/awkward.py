@@ -15,7 +15,8 @@ _COMMON_MAKES = ["GADIZ"] * 4 + ["GADIX", "GADIX", " gadiz ", "FÖPAZ", "FÖPAZ"
 _RARE_MAKES = ["", " ", "G", "GADI", "GADIZZ", "GADIY", "ADIZ", "GDAIZ", "FOPAZ", "föpaz", "GADIZ\t"]
 _RARE_MAKES += ['GADIZ, 20" BED', "GADIZ\\", _LONG + "Y", _LONG + "XY", "GA🚗IZ", "GADIZ "]
 _ODD_TIMES = [None, "", "0915", "0975A", "8715P", "0.30A", "1330A", "0742p", " 0742P", "0742P "]
-_ODD_TIMES += ["0742P\n", "０７42P", "2400P", "+742P", "0742PM", "1200P", "1230A", "0030P", "1330P"]
+_ODD_TIMES += ["0742P\n", "0742P\r", "０７42P", "2400P", "+742P", "0742PM"]
+_ODD_TIMES += ["1200P", "1230A", "0030P", "1330P"]
 _ODD_DATES = [None, date(1971, 1, 4), date(2067, 12, 14), date(2016, 12, 31), date(2017, 1, 1)]
 _ODD_DATES += [date(2017, 12, 31), date(2018, 1, 1), date(2016, 7, 1), date(2018, 6, 30)]
 _ODD_DATES += [date(1, 1, 1), date(1582, 10, 10), date(9999, 12, 31), date(2017, 6, 30)]
@@ -105,7 +106,7 @@ def _lines(rng):
         for _ in range(250):
             values = _ticket(rng)
             values["issue_date"] = values["issue_date"] and date_format.format(values["issue_date"])
-            fields = ["" if v is None else str(v).replace("\n", "\r") for v in values.values()]
+            fields = ["" if v is None else str(v) for v in values.values()]
             if rng.random() < fault_rate:
                 at = rng.choice([0, 3, 3, 4, 7, 8])
                 fields[at] = rng.choice(_ODD_DATE_TEXTS if at == 3 else _ODD_NUMBERS)

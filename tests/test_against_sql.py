@@ -1,21 +1,40 @@
 """Every job whose result is fixed exactly is held against an independent statement in DuckDB."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from curbline.catalog import JOBS
-from tests.support import AS_IF_LARGE, assert_matches_sql, settings, statement_of
-
-pytestmark = pytest.mark.parametrize("name", [name for name in JOBS if statement_of(name)])
-
-
-def test_sample(spark, sample_dir, name):
-    assert_matches_sql(JOBS[name](spark, sample_dir), sample_dir, statement_of(name))
-
-
-def test_awkward_rows_on_the_routes_of_large_tables(spark, awkward_dir, name):
-    with settings(spark, {**AS_IF_LARGE, "spark.sql.session.timeZone": "America/New_York"}):
-        assert_matches_sql(JOBS[name](spark, awkward_dir), awkward_dir, statement_of(name))
-
-
-def test_no_tickets(spark, empty_dir, name):
-    assert_matches_sql(JOBS[name](spark, empty_dir), empty_dir, statement_of(name))
+from tests.support import AS_IF_LARGE, assert_matches_sql, statement_of
+
+# Each data folder with the session settings it is read under.
+CASES = {
+    "sample_dir": {},
+    "awkward_dir": {**AS_IF_LARGE, "spark.sql.session.timeZone": "America/New_York"},
+    "empty_dir": {},
+}
+
+
+@pytest.fixture(scope="module")
+def comparisons(request, spark):
+    """Runs the selected comparisons side by side, since one tiny job leaves most cores idle."""
+
+    def compare(name, folder, settings):
+        session = spark.newSession()
+        for setting, value in settings.items():
+            session.conf.set(setting, value)
+        assert_matches_sql(JOBS[name](session, folder), folder, statement_of(name))
+
+    selected = [item.callspec.params for item in request.session.items if item.path == request.path]
+    pool = ThreadPoolExecutor(6)
+    yield {
+        (name, case): pool.submit(compare, name, request.getfixturevalue(case), CASES[case])
+        for name, case in ((params["name"], params["case"]) for params in selected)
+    }
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("case", CASES)
+@pytest.mark.parametrize("name", [name for name in JOBS if statement_of(name)])
+def test_job_matches_its_statement(comparisons, name, case):
+    comparisons[name, case].result()
