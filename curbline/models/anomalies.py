@@ -12,7 +12,6 @@ from curbline.functions import clock
 from curbline.functions.tickets import known_precinct
 from curbline.operators.counting import frequencies, frequency, total, total_over
 from curbline.operators.reshape import stack, with_computed_once
-from curbline.operators.skew import lookup
 from curbline.sources.tables import read_table
 from curbline.storage.scratch import materialize
 
@@ -51,9 +50,10 @@ def with_anomaly_scores(tickets: DataFrame) -> DataFrame:
         ),
         "surprises",
     )
+    # Spark broadcasts the stored table if its files are small, and else splits skewed joins itself.
     for pair, name in names.items():
         of_pair = surprises.where(F.col("pair") == name).select(*pair, F.col("bits").alias(name))
-        rows = lookup(rows, of_pair, pair)
+        rows = rows.join(of_pair, list(pair), "left")
 
     score = sum(F.coalesce(name, F.lit(0.0)) for name in names.values())
     worst = F.greatest(*names.values())

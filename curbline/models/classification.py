@@ -10,6 +10,7 @@ from curbline.functions.dates import day
 from curbline.functions.tickets import has_code, known_precinct, season
 from curbline.models.naive_bayes import NaiveBayes
 from curbline.operators.counting import commonest, frequencies, frequency
+from curbline.operators.reshape import stack
 from curbline.operators.skew import lookup
 from curbline.schema import REPORT_YEAR
 from curbline.sources.tables import read_table
@@ -40,26 +41,22 @@ def with_predicted_precinct(rows: DataFrame, training: DataFrame) -> DataFrame:
     That is where its issuing precinct usually tickets; failing that, where its plate is usually
     ticketed; then where its code is commonest; and last the busiest precinct of all.
     """
-    place = "violation_precinct"
-    counts = frequencies(training, [("issuer_precinct", place), ("violation_code", place), (place,)])
-    clues = {
-        "issuer_precinct": counts["issuer_precinct", place].where(known_precinct("issuer_precinct")),
-        "plate_id": frequency(training, "plate_id", place),
-        "violation_code": counts["violation_code", place],
-    }
+    place, issuer, code = "violation_precinct", "issuer_precinct", "violation_code"
+    counts = frequencies(training, [(issuer, place), (code, place), (place,)])
+
+    def with_guess(table: DataFrame, clue: str, clue_counts: DataFrame) -> DataFrame:
+        usual = clue_counts.groupBy(clue).agg(commonest(place).alias(f"by_{clue}"))
+        return lookup(table, usual, [clue])
+
+    by_issuer = with_guess(rows, issuer, counts[issuer, place].where(known_precinct(issuer)))
+    is_settled = F.isnotnull(f"by_{issuer}")
     # The plate table grows with the tickets, so only the few rows that need it are joined to it.
-    guessed = rows
-    for clue in ("issuer_precinct", "violation_code"):
-        usual = clues[clue].groupBy(clue).agg(commonest(place).alias(f"by_{clue}"))
-        guessed = lookup(guessed, usual, [clue])
-    usual_of_plate = clues["plate_id"].groupBy("plate_id").agg(commonest(place).alias("by_plate_id"))
-    settled = F.isnotnull("by_issuer_precinct")
-    guessed = guessed.where(settled).unionByName(
-        lookup(guessed.where(~settled), usual_of_plate, ["plate_id"]), allowMissingColumns=True
-    )
+    rest = with_guess(by_issuer.where(~is_settled), code, counts[code, place])
+    rest = with_guess(rest, "plate_id", frequency(training, "plate_id", place))
 
     busiest = counts[(place,)].agg(commonest(place)).scalar()
-    prediction = F.coalesce(*(f"by_{clue}" for clue in clues), busiest)
+    prediction = F.coalesce(f"by_{issuer}", "by_plate_id", f"by_{code}", busiest)
+    guessed = stack([by_issuer.where(is_settled), rest])
     return guessed.select(*rows.columns, prediction.alias("predicted_precinct"))
 
 

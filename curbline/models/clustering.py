@@ -56,7 +56,8 @@ def precinct_profile_clusters(
     counts = frequency(tickets, F.col("violation_precinct").alias("precinct"), "violation_code")
     counts = materialize(counts.join(listed, "precinct", "semi"), "precinct_codes")
     # One row per listed precinct, in a fixed order so that the random start is repeatable.
-    profiles = materialize(code_profiles(counts).repartition(1).sortWithinPartitions("precinct"), "profiles")
+    in_order = code_profiles(counts).repartition(1).sortWithinPartitions("precinct")
+    profiles = materialize(in_order, "profiles")
 
     cells = assign_clusters(profiles, k).select("*", F.posexplode("shares").alias("code", "share"))
     peers = Window.partitionBy("cluster", "code")

@@ -55,10 +55,13 @@ def forecast_volume(tickets: DataFrame, precincts: DataFrame, start: date, weeks
     swing = (weekly_mean(-_WEEKS_PER_YEAR, weeks) + _TICKETS_PER_WEEK) / (
         weekly_mean(-lookback, _RECENT_WEEKS) + _TICKETS_PER_WEEK
     )
-    seasonal = F.when(swing.between(1 / _MAX_SEASONAL_SWING, _MAX_SEASONAL_SWING), swing).otherwise(1)
-    pattern = counts.agg(F.array(*(share * seasonal for share in weekday_shares))).scalar()
+    is_plausible = swing.between(1 / _MAX_SEASONAL_SWING, _MAX_SEASONAL_SWING)
+    seasonal = F.when(is_plausible, swing).otherwise(1).alias("seasonal")
+    city = counts.agg(F.array(*weekday_shares).alias("shares"), seasonal)
+    pattern = city.select(F.transform("shares", lambda share: share * F.col("seasonal"))).scalar()
 
-    levels = counts.groupBy("precinct").agg(weekly_mean(-_RECENT_WEEKS, _RECENT_WEEKS).alias("level"))
+    level = weekly_mean(-_RECENT_WEEKS, _RECENT_WEEKS)
+    levels = counts.groupBy("precinct").agg(level.alias("level"))
     forecast = F.coalesce("level", F.lit(0.0)) * F.get(pattern, weekday)
     return (
         on_every_day(counts, precincts, span(0, weeks))
@@ -70,6 +73,9 @@ def forecast_volume(tickets: DataFrame, precincts: DataFrame, start: date, weeks
 def daily_volume_forecast(
     spark: SparkSession, data_dir: str, *, start: date = FORECAST_FROM, weeks: int = 4
 ) -> DataFrame:
-    """Forecast each precinct's daily tickets from weekly and seasonal patterns, beside the truth."""
+    """Forecast each precinct's daily tickets from weekly and seasonal patterns.
+
+    ``n`` is what really happened, for judging the forecast.
+    """
     tickets = read_table(spark, data_dir, "tickets")
     return forecast_volume(tickets, read_table(spark, data_dir, "precincts"), start, weeks)

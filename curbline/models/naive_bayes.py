@@ -44,7 +44,8 @@ class NaiveBayes:
         answers = cases.withColumn("scores", F.transform("priors", score)).select(
             case, F.get("priors", best)["label"].alias(prediction)
         )
-        return lookup(rows.select("*", case), materialize(answers, "answers"), ["case"]).drop("case")
+        answered = lookup(rows.select("*", case), materialize(answers, "answers"), ["case"])
+        return answered.drop("case")
 
     def _priors(self) -> Column:
         """All labels in ascending order, each with its share of the training rows."""

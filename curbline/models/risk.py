@@ -24,7 +24,9 @@ from curbline.storage.scratch import materialize
 _DECIMALS = 5
 
 
-def repeat_offence_risk(spark: SparkSession, data_dir: str, *, year: int = REPORT_YEAR) -> DataFrame:
+def repeat_offence_risk(
+    spark: SparkSession, data_dir: str, *, year: int = REPORT_YEAR
+) -> DataFrame:
     """Score how likely each of the year's vehicles is to be ticketed again by the next 30 June.
 
     ``ticketed_again`` says what really happened, for judging the scores.
@@ -75,11 +77,12 @@ def _fit(records: DataFrame) -> list[float]:
         for state in (False, True)
         for again in (False, True)
     ]
-    cells = materialize(cells, "risk_cells")
     training = cells.union(inline_table(records.sparkSession, imagined, cells.schema)).select(
         array_to_vector(F.array(*_features())).alias("features"),
         F.col("ticketed_again").cast("double").alias("label"),
         "weight",
     )
+    # A few thousand rows at any scale, which each step of the fit then reads in a single task.
+    training = materialize(training.hint("rebalance"), "risk_cells")
     model = GeneralizedLinearRegression(family="binomial", weightCol="weight").fit(training)
     return [round(float(value), _DECIMALS) for value in (model.intercept, *model.coefficients)]

@@ -82,9 +82,8 @@ def association_rules(baskets: DataFrame, one_in: int, min_baskets: int) -> Data
     singles, pairs, triples = frequent
 
     def readings(itemsets: DataFrame, *orders: tuple[str, ...]) -> DataFrame:
-        return itemsets.select(
-            "n", as_rows({"given": F.array(*order[:-1]), "then": F.col(order[-1])} for order in orders)
-        )
+        splits = [{"given": F.array(*given), "then": F.col(then)} for *given, then in orders]
+        return itemsets.select("n", as_rows(splits))
 
     rules = readings(pairs, ("x", "y"), ("y", "x")).unionByName(
         readings(triples, ("x", "y", "z"), ("x", "z", "y"), ("y", "z", "x"))

@@ -41,7 +41,7 @@ def frequencies(
 
 
 def total(condition: Column | None = None) -> Column:
-    """Aggregate: the sum of ``n`` where the condition holds; 0 rather than null if it never does."""
+    """Aggregate: the sum of ``n`` where the condition holds, and 0 if it never does."""
     return F.coalesce(F.sum("n" if condition is None else F.when(condition, F.col("n"))), F.lit(0))
 
 

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from curbline.operators.skew import hot_keys, split_hot
+from curbline.operators.skew import hot_keys, shuffle_partitions, split_hot
 from curbline.storage.scratch import materialize
 
 _SLICES_PER_PARTITION = 2
@@ -23,15 +23,12 @@ def in_sequence(
     Adds ``position`` from 1, ``previous_<column>`` for each of ``previous`` and ``next_<column>``
     for each of ``following``. ``order`` must tell the distinct rows of a key apart.
     """
+    shape = (keys, order, previous, following)
     hot = hot_keys(rows, keys)
-    ordinary_rows, hot_rows = (rows, None) if hot is None else split_hot(rows, hot)
-    # An ordinary key is small even with its copies, so one shuffle serves both steps.
-    ordinary = _windowed(ordinary_rows.repartition(*keys).distinct(), keys, order, previous, following)
-    if hot_rows is None:
-        return ordinary
-    return ordinary.unionByName(
-        _windowed_in_slices(hot_rows.distinct(), keys, order, previous, following)
-    )
+    if hot is None:
+        return _windowed_whole(rows, *shape)
+    ordinary_rows, hot_rows = split_hot(rows, hot)
+    return _windowed_whole(ordinary_rows, *shape).unionByName(_windowed_in_slices(hot_rows, *shape))
 
 
 def _windowed(rows, keys, order, previous, following) -> DataFrame:
@@ -44,10 +41,15 @@ def _windowed(rows, keys, order, previous, following) -> DataFrame:
     )
 
 
+def _windowed_whole(rows, keys, order, previous, following) -> DataFrame:
+    """An ordinary key is small even with its copies, so one shuffle serves both steps."""
+    return _windowed(rows.repartition(*keys).distinct(), keys, order, previous, following)
+
+
 def _windowed_in_slices(rows, keys, order, previous, following) -> DataFrame:
     """Cut the sorted rows into slices of equal size, window each, and mend the cuts."""
-    n_slices = _SLICES_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranged = rows.repartitionByRange(n_slices, *keys, *order)
+    n_slices = _SLICES_PER_PARTITION * shuffle_partitions(rows.sparkSession)
+    ranged = rows.distinct().repartitionByRange(n_slices, *keys, *order)
     # The cuts come from a sample, so they are stored for both readers to see the same slices.
     sliced = materialize(ranged.withColumn("slice", F.spark_partition_id()), "slices")
 

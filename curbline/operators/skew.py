@@ -3,14 +3,16 @@
 from collections.abc import Sequence
 from typing import Literal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from curbline.operators.counting import frequency, total
 from curbline.storage.scratch import materialize
 
-# Session setting: a key with about this many rows or more is hot. It shapes plans, never results.
+# A key is hot if it would fill half a shuffle partition and has at least this many rows. A session
+# can set a plain number of rows instead. Either way it shapes plans, never results.
+MIN_HOT_KEY_ROWS = 100_000
 HOT_KEY_ROWS_SETTING = "spark.curbline.hotKeyRows"
-DEFAULT_HOT_KEY_ROWS = 100_000
 
 # Bounds what is broadcast. A key that is not among these holds under 1/10,000 of the rows.
 MAX_HOT_KEYS = 10_000
@@ -21,23 +23,25 @@ _SAMPLED_ROWS_PER_HOT_KEY = 100
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     """The hottest keys, judged from a sample of the key columns, or None if no key is hot."""
     spark = rows.sparkSession
-    threshold = int(spark.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
-    fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / threshold)
-    hottest = (
-        rows.select(*keys)
-        .sample(fraction, seed=0)
-        .groupBy(*keys)
-        .count()
-        .where(F.col("count") >= threshold * fraction)
-        .orderBy(F.desc("count"))
-        .limit(MAX_HOT_KEYS)
-        .toArrow()
-    )
+    chosen = spark.conf.get(HOT_KEY_ROWS_SETTING, None)
+    min_rows = int(chosen or MIN_HOT_KEY_ROWS)
+    fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / min_rows)
+    sampled = frequency(rows.select(*keys).sample(fraction, seed=0), *keys)
+
+    is_hot = F.col("n") >= min_rows * fraction
+    if chosen is None:
+        is_hot &= F.col("n") * 2 * shuffle_partitions(spark) >= sampled.agg(total()).scalar()
+    hottest = sampled.where(is_hot).orderBy(F.desc("n")).limit(MAX_HOT_KEYS).toArrow()
     if hottest.num_rows == 0:
         return None
     return spark.createDataFrame(hottest.select(keys), rows.select(*keys).schema)
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """Over how many tasks the session spreads a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def split_hot(rows: DataFrame, hot: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The rows of ordinary keys and those of the given hot keys, without a shuffle."""
     marks = F.broadcast(hot.toDF(*(f"hot_{key}" for key in hot.columns)))

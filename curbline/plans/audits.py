@@ -30,7 +30,7 @@ def table_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def preview_rows(tickets: DataFrame, k: int = 6) -> list[Row]:
     """Fetch the first ``k`` tickets in the order of all their columns, with their position."""
-    # Finding the lowest numbers reads one column, and lets the scan of all ten skip nearly all data.
+    # Finding the lowest numbers reads one column, and lets the full scan skip nearly all data.
     numbers = tickets.select("summons_number").dropna()
     lowest = collect_small(numbers.orderBy("summons_number").limit(k))
     if lowest and len(lowest) == k:
@@ -87,7 +87,7 @@ def null_audit(spark: SparkSession, data_dir: str, *, year: int = REPORT_YEAR) -
 
 
 def text_shape_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group each text column by format, such as ``9999A``, to reveal placeholders and odd entries."""
+    """Group each text column by format, such as ``9999A``, to reveal odd entries."""
     tickets = read_table(spark, data_dir, "tickets")
     text_columns = [name for name, data_type in tickets.dtypes if data_type == "string"]
     return profiling.text_shapes(tickets, text_columns)
@@ -125,7 +125,8 @@ def lookup_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def gaps(column: str, table: str, key: str) -> DataFrame:
         used = counts[(column,)].toDF("lookup_key", "n").dropna()
-        listed = read_table(spark, data_dir, table).select(key, F.lit(True)).toDF("lookup_key", "listed")
+        keys = read_table(spark, data_dir, table).select(F.col(key).alias("lookup_key"))
+        listed = keys.withColumn("listed", F.lit(True))
         problem = F.when(F.isnull("listed"), "unlisted").when(F.isnull("n"), "unused")
         return used.join(listed, "lookup_key", "full").select(
             F.lit(column).alias("column_name"), "lookup_key", problem.alias("problem"), "n"

@@ -4,7 +4,8 @@ from curbline.plans.common_sql import TICKET_COLUMN_LIST, YEAR
 from curbline.schema import TICKET_COLUMNS
 
 TICKET_PREVIEW = f"""
-SELECT row_number() OVER (ORDER BY {TICKET_COLUMN_LIST})::INT AS rnk, * FROM tickets QUALIFY rnk <= 6
+SELECT row_number() OVER (ORDER BY {TICKET_COLUMN_LIST})::INT AS rnk, *
+FROM tickets QUALIFY rnk <= 6
 """
 
 TICKETS_PER_YEAR = "SELECT year(issue_date)::INT AS year, count(*) AS n FROM tickets GROUP BY 1"

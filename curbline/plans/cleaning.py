@@ -138,7 +138,9 @@ def validate_tickets(tickets: DataFrame, output: str) -> tuple[DataFrame, DataFr
     return clean, stored.where(F.col("verdict") == "quarantine").drop("verdict")
 
 
-def ticket_validation(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
+def ticket_validation(
+    spark: SparkSession, data_dir: str, *, output: str | None = None
+) -> DataFrame:
     """Split the tickets into a clean table and a quarantine, and return the quarantine."""
     tickets = read_table(spark, data_dir, "tickets")
     _, quarantine = validate_tickets(tickets, output or scratch_path(spark, "validation"))

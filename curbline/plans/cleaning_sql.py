@@ -36,7 +36,8 @@ WITH fills AS (
         if(vehicle_body_type IS NULL, b.usual, NULL) AS body,
         if(vehicle_make IS NULL, m.usual, NULL) AS make
     FROM tickets t
-    LEFT JOIN {_usual_of_plate("registration_state", "registration_state <> '99'")} s USING (plate_id)
+    LEFT JOIN {_usual_of_plate("registration_state", "registration_state <> '99'")} s
+        USING (plate_id)
     LEFT JOIN {_usual_of_plate("vehicle_body_type")} b USING (plate_id)
     LEFT JOIN {_usual_of_plate("vehicle_make")} m USING (plate_id)
     WHERE coalesce(registration_state, '99') = '99'

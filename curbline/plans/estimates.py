@@ -55,7 +55,7 @@ def vehicles_from_summaries(summaries: DataFrame) -> DataFrame:
 def approx_vehicles_per_precinct(
     spark: SparkSession, data_dir: str, *, year: int = REPORT_YEAR, output: str | None = None
 ) -> DataFrame:
-    """Estimate the distinct vehicles ticketed per precinct, by month and as month 0 for the year."""
+    """Estimate the distinct vehicles per precinct and month; month 0 is the whole year."""
     output = output or scratch_path(spark, "vehicle_summaries")
     summaries = store_vehicle_summaries(read_year(spark, data_dir, year), f"{output}/{year}")
     return vehicles_from_summaries(summaries)

@@ -74,7 +74,8 @@ def version_history(tickets: DataFrame, feed: DataFrame) -> DataFrame:
 
     firsts = history.where(is_first).drop("same")
     exported = lookup(tickets, firsts.select(KEY, "first_content"), [KEY], "inner")
-    in_export = exported.groupBy(KEY).agg(F.bool_or(content == F.col("first_content")).alias("same"))
+    any_same = F.bool_or(content == F.col("first_content"))
+    in_export = exported.groupBy(KEY).agg(any_same.alias("same"))
     compared = firsts.join(in_export, KEY, "left").unionByName(history.where(~is_first))
     return compared.select(
         "feed_id",

@@ -206,7 +206,8 @@ def hotspot_zones(spark: SparkSession, data_dir: str, *, year: int = REPORT_YEAR
 
 
 def _known_issuer_code_counts(tickets: DataFrame) -> DataFrame:
-    return frequency(tickets.where(known_precinct("issuer_precinct") & has_code()), *ISSUER_AND_CODE)
+    known = tickets.where(known_precinct("issuer_precinct") & has_code())
+    return frequency(known, *ISSUER_AND_CODE)
 
 
 def _borders_both_ways(borders: DataFrame) -> DataFrame:

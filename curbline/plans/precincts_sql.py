@@ -42,7 +42,8 @@ WITH flows AS (
     FROM {YEAR} WHERE issuer_precinct <> 0 AND violation_precinct <> 0 GROUP BY 1, 2),
 kinds AS (
     SELECT *, CASE WHEN a = b THEN 'home' WHEN EXISTS (
-        FROM precinct_borders WHERE (precinct = a AND neighbor = b) OR (precinct = b AND neighbor = a))
+        FROM precinct_borders
+        WHERE (precinct = a AND neighbor = b) OR (precinct = b AND neighbor = a))
         THEN 'neighbor' ELSE 'far' END AS kind
     FROM flows)
 SELECT a AS issuer_precinct, sum(n)::BIGINT AS n,

@@ -43,7 +43,7 @@ def with_district_and_fine(rows: DataFrame, fines: DataFrame, precincts: DataFra
 
 
 def revenue_of_commonest(code_counts: DataFrame, fines: DataFrame, k: int) -> DataFrame:
-    """Price the ``k`` commonest codes. One that has no fine is dropped, not replaced by the next."""
+    """Price the ``k`` commonest codes. One without a fine is dropped, not replaced."""
     rates = average_fines(require_unique(fines, "violation_code"))
     commonest = top_values(code_counts, "violation_code", k).drop("rnk")
     return price(commonest, rates, "violation_code", "avg_fine")

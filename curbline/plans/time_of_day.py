@@ -29,13 +29,13 @@ def day_part_code_counts(tickets: DataFrame, compat: bool = False) -> DataFrame:
 
 
 def busiest_day_parts(counts: DataFrame, n_codes: int, k: int) -> DataFrame:
-    """From counts per day part and code: the ``k`` busiest parts for the commonest codes together."""
+    """From counts per day part and code: the ``k`` busiest parts of the commonest codes."""
     of_top_codes = within_top_groups(counts, "violation_code", n_codes)
     return top_values(regroup(of_top_codes, "day_part"), "day_part", k)
 
 
 def parse_clock(spark: SparkSession, data_dir: str, *, year: int = REPORT_YEAR) -> DataFrame:
-    """Turn each ticket's packed 12-hour clock text into a 24-hour time; invalid text gives nulls."""
+    """Turn each ticket's 12-hour clock text into a 24-hour time; invalid text gives nulls."""
     return read_year(spark, data_dir, year).select(
         "summons_number",
         "violation_time",
@@ -56,7 +56,7 @@ def parse_clock_compat(spark: SparkSession, data_dir: str, *, year: int = REPORT
 
 
 def day_part_bins(spark: SparkSession, data_dir: str, *, year: int = REPORT_YEAR) -> DataFrame:
-    """Count tickets in six four-hour parts of the day; those with invalid times have a null part."""
+    """Count tickets in six four-hour parts of the day; invalid times have a null part."""
     return frequency(with_day_part(read_year(spark, data_dir, year)), "day_part")
 
 

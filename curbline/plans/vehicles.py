@@ -1,5 +1,8 @@
-"""Tickets seen per vehicle. A fleet's blanket plate can hold a large share of all tickets, so no
-job here brings one vehicle's tickets together in a task: they are counted or sliced first."""
+"""Tickets seen per vehicle.
+
+A fleet's blanket plate can hold a large share of all tickets, so no job here brings one vehicle's
+tickets together in a task: they are counted or sliced first.
+"""
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -53,8 +56,8 @@ def revenue_concentration(
 ) -> DataFrame:
     """Show how much of the estimated revenue comes from the few vehicles with many tickets.
 
-    Vehicles are banded by their tickets in the year: 1, 2 to 3, 4 to 7 and so on. ``share_from_here``
-    is the share of revenue from this band and all busier ones.
+    Vehicles are banded by their tickets in the year: 1, 2 to 3, 4 to 7 and so on.
+    ``share_from_here`` is the share of revenue from this band and all busier ones.
     """
     rates = average_fines(read_table(spark, data_dir, "fines"))
     per_vehicle = (

@@ -116,7 +116,8 @@ def split_lines(lines: DataFrame) -> DataFrame:
     """Add ``skipped``, ``well_formed`` and the text of each ticket column, null where empty."""
     line, fields = F.col("line_text"), F.col("fields")
     split = with_computed_once(lines, fields=csv_fields.split_fields(line, len(EXPORT_HEADER)))
-    texts = {snake_case(name): csv_fields.unescape(fields[i]) for i, name in enumerate(EXPORT_HEADER)}
+    names = map(snake_case, EXPORT_HEADER)
+    texts = {name: csv_fields.unescape(F.get(fields, i)) for i, name in enumerate(names)}
     return with_computed_once(
         split,
         skipped=(line == "") | line.startswith(f"{EXPORT_HEADER[0]},"),

@@ -48,7 +48,9 @@ def read_feed_log(spark: SparkSession, output: str) -> DataFrame:
     return spark.read.schema(TABLES["ticket_feed"]).parquet(sinks.appended_path(output))
 
 
-def stream_feed_dedup(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
+def stream_feed_dedup(
+    spark: SparkSession, data_dir: str, *, output: str | None = None
+) -> DataFrame:
     """Turn the at-least-once feed into a stored log that holds every record exactly once."""
     output = output or scratch_path(spark, "feed_log")
     start_feed_log(stream_table(spark, data_dir, "ticket_feed"), output).awaitTermination()

@@ -7,13 +7,14 @@ from decimal import Decimal
 from curbline.schema import EXPORT_HEADER
 
 _LONG = "NOTE " * 30
-_PLATES = [None, "", " ", "A", "B", "FLEET1", "FLEEТ1", "fleet1", "FLEET1 ", "🚗1", "🚙1"]
+_PLATES = [None, "", " ", "A", "B", "FLEET1", "FLEE\u04221", "fleet1", "FLEET1 ", "🚗1", "🚙1"]
 _PLATES += [f"AB{i:02d}" for i in (1, 2, 12, 13, 23, 24, 77, 89)] + [f"{_LONG}1", f"{_LONG}2"]
 _STATES = [None, "", "99", "99", "zq", "ZQ ", "ZQ", "ZQ", "ZQ", "QW", "QW", "ÅÄ", "𝐙𝐐", "ｚｑ"]
-_BODIES = [None, "", "WAGN", "WAGN", "WAGN ", "BOXT", "4DSD", "é", "é", "long"]
+_BODIES = [None, "", "WAGN", "WAGN", "WAGN ", "BOXT", "4DSD", "é", "e\u0301", "long"]
 _COMMON_MAKES = ["GADIZ"] * 4 + ["GADIX", "GADIX", " gadiz ", "FÖPAZ", "FÖPAZ", _LONG + "X", None]
-_RARE_MAKES = ["", " ", "G", "GADI", "GADIZZ", "GADIY", "ADIZ", "GDAIZ", "FOPAZ", "föpaz", "GADIZ\t"]
-_RARE_MAKES += ['GADIZ, 20" BED', "GADIZ\\", _LONG + "Y", _LONG + "XY", "GA🚗IZ", "GADIZ "]
+_RARE_MAKES = ["", " ", "G", "GADI", "GADIZZ", "GADIY", "ADIZ", "GDAIZ", "FOPAZ"]
+_RARE_MAKES += ["föpaz", "GADIZ\t", "GAD\0IZ"]
+_RARE_MAKES += ['GADIZ, 20" BED', "GADIZ\\", _LONG + "Y", _LONG + "XY", "GA🚗IZ", "GADIZ\xa0"]
 _ODD_TIMES = [None, "", "0915", "0975A", "8715P", "0.30A", "1330A", "0742p", " 0742P", "0742P "]
 _ODD_TIMES += ["0742P\n", "0742P\r", "０７42P", "2400P", "+742P", "0742PM"]
 _ODD_TIMES += ["1200P", "1230A", "0030P", "1330P"]
@@ -66,7 +67,8 @@ def _ticket(rng):
     # Clocks went forward on 12 March 2017 in much of North America.
     busy_day = date(2017, 3, rng.choice([11, 12]))
     any_day = date(2016, 9, 1) + timedelta(rng.randrange(600))
-    time = f"{rng.choice([1, 2, 3, 7, 11, 12]):02d}{rng.choice([0, 1, 30, 59]):02d}{rng.choice('AP')}"
+    hour, minute = rng.choice([1, 2, 3, 7, 11, 12]), rng.choice([0, 1, 30, 59])
+    time = f"{hour:02d}{minute:02d}{rng.choice('AP')}"
     return {
         "summons_number": rng.choice([None, 500, *(rng.randrange(900) for _ in range(12))]),
         "plate_id": "FLEET1" if rng.random() < 0.3 else rng.choice(_PLATES),
@@ -87,7 +89,8 @@ def _feed(rng, tickets):
         content = rng.choice([_ticket(rng), _ticket(rng), rng.choice(records or tickets)])
         content = rng.choice(tickets) if rng.random() < 0.2 else content
         offset = timedelta(days=3 * rng.randrange(12), hours=rng.choice([0, 2, 6]))
-        published_at = datetime(2017, 3, 3) + offset + timedelta(microseconds=rng.choice([-1, 0, 1]))
+        offset += timedelta(microseconds=rng.choice([-1, 0, 1]))
+        published_at = datetime(2017, 3, 3) + offset
         records.append({**content, "feed_id": feed_id, "published_at": published_at})
     records += rng.choices(records, k=40) + [records[0]] * 30
     rng.shuffle(records)

@@ -59,6 +59,15 @@ def read_rows(folder, name):
     return pq.read_table(f"{folder}/{name}.parquet").to_pylist()
 
 
+def tickets_between(folder, first, last):
+    dated = (row for row in read_rows(folder, "tickets") if row["issue_date"])
+    return [row for row in dated if first <= row["issue_date"] <= last]
+
+
+def tickets_of_2017(folder):
+    return tickets_between(folder, date(2017, 1, 1), date(2017, 12, 31))
+
+
 def rows_of(result):
     """A DataFrame or Arrow table as tuples in a fixed order, floats sorting last."""
     table = result if isinstance(result, pa.Table) else result.toArrow()

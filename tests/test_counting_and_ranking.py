@@ -27,7 +27,8 @@ def test_top_values_skip_nulls_and_exclusions_before_the_cut_and_break_ties_by_v
 
 def test_leaders_keep_all_ties_without_gaps(spark):
     cells = [("g", item, n) for item, n in enumerate([5, 5, 4, 3, 3, 1])]
-    counts = inline_table(spark, [*cells, ("g", None, 9), (None, 1, 9)], "g string, i int, n bigint")
+    cells += [("g", None, 9), (None, 1, 9)]
+    counts = inline_table(spark, cells, "g string, i int, n bigint")
     assert [row[-1] for row in rows_of(ranking.leaders(counts, "g", "i", 3))] == [1, 1, 2, 3, 3]
 
 

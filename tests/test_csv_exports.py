@@ -18,7 +18,7 @@ from tests.support import arrow_table, frame, rows_of, ticket
 HEADER = ",".join(EXPORT_HEADER)
 GOOD = "1,TEST0001,ZQ,2017-06-01,21,WAGN,GADIZ,5,5,0742P"
 
-_CHARACTERS = st.sampled_from('",\\ \r\0￿') | st.characters(codec="utf-8")
+_CHARACTERS = st.sampled_from('",\\ \r\0\uffff') | st.characters(codec="utf-8")
 _TEXTS = st.none() | st.text(_CHARACTERS, min_size=1, max_size=6)
 _NUMBERS = st.none() | st.integers(-(10**18) + 1, 10**18 - 1)
 _KINDS = {str: _TEXTS, int: _NUMBERS, date: st.none() | st.dates()}
@@ -40,7 +40,8 @@ def test_header_names_become_the_ticket_columns():
 def test_whatever_a_csv_writer_writes_is_read_back_exactly(spark, tickets, quoting):
     def line(values):
         text = io.StringIO()
-        csv.writer(text, quoting=quoting, lineterminator="").writerow(values[c] for c in TICKET_COLUMNS)
+        writer = csv.writer(text, quoting=quoting, lineterminator="")
+        writer.writerow(values[name] for name in TICKET_COLUMNS)
         return text.getvalue()
 
     loaded = csv_exports.LoadedExports(parse(spark, map(line, tickets)))
@@ -73,7 +74,7 @@ def test_a_folder_of_plain_files_loads_and_keeps_its_rejects(spark, tmp_path):
     folder = tmp_path / "exports"
     folder.mkdir()
     unclosed = '2,"TEST'
-    (folder / "june 50%+é.csv").write_bytes(f"﻿{HEADER}\r\n{unclosed}\r\n{GOOD}\r\n".encode())
+    (folder / "june 50%+é.csv").write_bytes(f"\ufeff{HEADER}\r\n{unclosed}\r\n{GOOD}\r\n".encode())
     (folder / "july.csv").write_text(f"{HEADER}\n{GOOD}\n\n{HEADER}\n{GOOD}")
 
     loaded = csv_exports.load_exports(spark, str(folder), str(tmp_path / "out"))

@@ -9,17 +9,13 @@ from curbline.operators.sketches import heavy_hitters
 from curbline.plans import estimates
 from curbline.schema import TICKET_COLUMNS
 from curbline.sources.tables import read_year
-from tests.support import AS_IF_LARGE, read_rows, rows_of, settings
+from tests.support import AS_IF_LARGE, read_rows, rows_of, settings, tickets_of_2017
 
 
 def close(estimate, truth):
     return abs(estimate - truth) <= max(2, 0.05 * truth)
 
 
-def of_2017(folder):
-    return [t for t in read_rows(folder, "tickets") if t["issue_date"] and t["issue_date"].year == 2017]
-
-
 def test_cardinality_estimates(spark, any_dir):
     tickets = read_rows(any_dir, "tickets")
     found = rows_of(estimates.approx_column_cardinality(spark, any_dir))
@@ -32,7 +28,7 @@ def test_cardinality_estimates(spark, any_dir):
 
 def test_vehicle_estimates_per_month_and_year(spark, any_dir):
     seen = defaultdict(list)
-    for ticket in of_2017(any_dir):
+    for ticket in tickets_of_2017(any_dir):
         vehicle = (ticket["plate_id"], ticket["registration_state"])
         if None not in vehicle and ticket["violation_precinct"]:
             for month in (0, ticket["issue_date"].month):
@@ -69,13 +65,14 @@ def test_values_just_at_the_threshold_survive_a_flood_of_rare_ones(spark):
 
 
 def test_sample_sizes_weights_and_balance(spark, any_dir):
-    population = {tuple(ticket.values()) for ticket in of_2017(any_dir)}
+    population = {tuple(ticket.values()) for ticket in tickets_of_2017(any_dir)}
     sizes = Counter(row[4] for row in population)
+    wanted = {code: math.ceil(n / 20) for code, n in sizes.items()}
     drawn = rows_of(estimates.stratified_ticket_sample(spark, any_dir))
 
     assert len({row[:-1] for row in drawn} & population) == len(drawn)
-    assert Counter(row[4] for row in drawn) == {code: math.ceil(n / 20) for code, n in sizes.items()}
-    assert all(row[-1] == sizes[row[4]] / math.ceil(sizes[row[4]] / 20) for row in drawn)
+    assert Counter(row[4] for row in drawn) == wanted
+    assert all(row[-1] == sizes[row[4]] / wanted[row[4]] for row in drawn)
     for month, n in Counter(row[3].month for row in population).items():
         weight = sum(row[-1] for row in drawn if row[3].month == month)
         assert abs(weight - n) / len(population) <= 2 / math.sqrt(len(drawn))

@@ -13,7 +13,16 @@ from curbline.models.classification import precinct_imputation_model, violation_
 from curbline.models.clustering import precinct_profile_clusters
 from curbline.models.forecast import FORECAST_FROM, daily_volume_forecast
 from curbline.models.risk import repeat_offence_risk
-from tests.support import AS_IF_LARGE, read_rows, rows_of, settings, ticket, write_tables
+from tests.support import (
+    AS_IF_LARGE,
+    read_rows,
+    rows_of,
+    settings,
+    ticket,
+    tickets_between,
+    tickets_of_2017,
+    write_tables,
+)
 
 NEW_YEAR = date(2018, 1, 1)
 MODELS = [
@@ -58,7 +67,8 @@ def test_no_tickets(spark, empty_dir, model):
 
 
 def test_code_model_beats_always_naming_the_commonest_code(spark, sample_dir):
-    usable = [t for t in read_rows(sample_dir, "tickets") if t["violation_code"] is not None and t["issue_date"]]
+    dated = tickets_between(sample_dir, date.min, date.max)
+    usable = [t for t in dated if t["violation_code"] is not None]
     learnt = [t["violation_code"] for t in usable if before(t, NEW_YEAR)]
     tested = violation_code_model(spark, sample_dir).toPandas()
     assert len(tested) == len(usable) - len(learnt)
@@ -88,7 +98,8 @@ def test_code_model_ignores_later_codes_and_copes_with_unseen_values(spark, tmp_
 
 def test_imputed_precincts_are_mostly_right(spark, sample_dir):
     tickets = read_rows(sample_dir, "tickets")
-    learnt = [t["violation_precinct"] for t in tickets if t["violation_precinct"] and before(t, NEW_YEAR)]
+    earlier = [t["violation_precinct"] for t in tickets if before(t, NEW_YEAR)]
+    learnt = [precinct for precinct in earlier if precinct]
     rows = precinct_imputation_model(spark, sample_dir).toPandas()
     assert len(rows) == len(tickets) - len(learnt)
     assert rows.predicted_precinct.isin(learnt).all()
@@ -105,7 +116,8 @@ def test_imputation_falls_back_from_issuer_to_plate_to_code_to_the_busiest(spark
         return ticket(issuer_precinct=issuer, plate_id=plate, violation_code=code, **changes)
 
     learnt = [seen(10, "X", 0, violation_precinct=1), seen(0, "P", 0, violation_precinct=2)]
-    learnt += [seen(None, None, 30, violation_precinct=3), *[seen(0, "Y", 0, violation_precinct=4)] * 2]
+    learnt += [seen(None, None, 30, violation_precinct=3)]
+    learnt += [seen(0, "Y", 0, violation_precinct=4)] * 2
     clues = [(10, "P", 30), (0, "P", 30), (404, None, 30), (None, "NEW", None)]
     later = [
         seen(*clue, summons_number=number, issue_date=NEW_YEAR, violation_precinct=9)
@@ -116,7 +128,7 @@ def test_imputation_falls_back_from_issuer_to_plate_to_code_to_the_busiest(spark
 
 
 def test_clusters_are_a_tight_fixed_point_of_k_means(spark, sample_dir):
-    tickets = pd.DataFrame(t for t in read_rows(sample_dir, "tickets") if t["issue_date"] and t["issue_date"].year == 2017)
+    tickets = pd.DataFrame(tickets_of_2017(sample_dir))
     listed = [row["precinct"] for row in read_rows(sample_dir, "precincts") if row["precinct"]]
     tickets = tickets[tickets.violation_precinct.isin(listed)]
     counts = pd.crosstab(tickets.violation_precinct, tickets.violation_code)
@@ -149,7 +161,8 @@ def test_precincts_with_equal_profiles_share_a_cluster(spark, tmp_path, n_profil
 def test_forecast_beats_the_recent_mean_without_seeing_the_future(spark, sample_dir, tmp_path):
     tickets, precincts = read_rows(sample_dir, "tickets"), read_rows(sample_dir, "precincts")
     past = [t for t in tickets if before(t, FORECAST_FROM)]
-    recent = Counter(t["violation_precinct"] for t in past if not before(t, FORECAST_FROM - timedelta(28)))
+    four_weeks_ago = FORECAST_FROM - timedelta(28)
+    recent = Counter(t["violation_precinct"] for t in past if not before(t, four_weeks_ago))
     actual = Counter((t["violation_precinct"], t["issue_date"]) for t in tickets)
 
     rows = rows_of(daily_volume_forecast(spark, sample_dir))
@@ -166,10 +179,12 @@ def test_risk_separates_and_is_calibrated_without_seeing_the_future(spark, sampl
     tickets = read_rows(sample_dir, "tickets")
 
     def vehicles(first, last):
-        during = (t for t in tickets if t["issue_date"] and first <= t["issue_date"] <= last)
-        return Counter(v for t in during if None not in (v := (t["plate_id"], t["registration_state"])))
+        during = tickets_between(sample_dir, first, last)
+        named = ((t["plate_id"], t["registration_state"]) for t in during)
+        return Counter(vehicle for vehicle in named if None not in vehicle)
 
-    in_year, again = vehicles(date(2017, 1, 1), date(2017, 12, 31)), vehicles(NEW_YEAR, date(2018, 6, 30))
+    in_year = vehicles(date(2017, 1, 1), date(2017, 12, 31))
+    again = vehicles(NEW_YEAR, date(2018, 6, 30))
     rows = rows_of(repeat_offence_risk(spark, sample_dir))
     assert [row[:4] for row in rows] == sorted((*v, n, v in again) for v, n in in_year.items())
 
@@ -193,7 +208,8 @@ def test_tickets_with_swapped_values_rank_as_implausible(spark, sample_dir, tmp_
         {**{name: rng.choice(tickets)[name] for name in tickets[0]}, "summons_number": -1}
         for _ in range(200)
     ]
-    scored = ticket_anomaly_scores(spark, write_tables(tmp_path, tickets=tickets + garbled)).toPandas()
+    folder = write_tables(tmp_path, tickets=tickets + garbled)
+    scored = ticket_anomaly_scores(spark, folder).toPandas()
     is_garbled = scored.summons_number == -1
     assert len(scored) == len(tickets) + len(garbled)
     assert (scored.rnk == scored.score.rank(method="min", ascending=False)).all()

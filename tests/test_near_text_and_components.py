@@ -75,7 +75,8 @@ def test_commoner_neighbor_matches_comparing_all_pairs(spark):
     counts = {text: rng.choice([1, 1, 2, 19, 20, 40, 400]) for text in random_texts(rng, 120)}
 
     def best(text):
-        close = [t for t, n in counts.items() if n >= 20 * counts[text] and edit_distance(t, text) == 1]
+        commoner = [t for t, n in counts.items() if n >= 20 * counts[text]]
+        close = [t for t in commoner if edit_distance(t, text) == 1]
         return min(close, key=lambda t: (-counts[t], t), default=None)
 
     found = commoner_neighbor(inline_table(spark, counts.items(), "t string, n bigint"), "t", 20)

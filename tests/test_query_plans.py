@@ -38,7 +38,7 @@ def plan_of(spark, awkward_dir, capsys):
 @pytest.mark.parametrize("name", SINGLE_PASS)
 def test_one_pruned_scan_with_the_year_pushed_down(plan_of, name):
     plan = plan_of(name)
-    (scan,) = [line for line in plan.splitlines() if "FileScan" in line and "tickets.parquet" in line]
+    (scan,) = re.findall(r"FileScan .*/tickets\.parquet.*", plan)
     read = set(re.findall(r"(\w+):", scan.split("ReadSchema: struct")[1]))
     assert read == SINGLE_PASS[name] | {"issue_date"}
     assert "GreaterThanOrEqual(issue_date,2017-01-01)" in scan

@@ -59,7 +59,8 @@ def test_the_command_line_passes_options_and_saves(spark, awkward_dir, tmp_path)
     saved = tmp_path / "result"
     options = ["--year", "2016", "--k", "2", "--save", str(saved), "--format", "json"]
     cli.main(["top_violation_codes", awkward_dir, *options])
-    rows = [json.loads(line) for part in saved.glob("*.json") for line in part.read_text().splitlines()]
+    (part,) = saved.glob("*.json")
+    rows = [json.loads(line) for line in part.read_text().splitlines()]
     expected = JOBS["top_violation_codes"](spark, awkward_dir, year=2016, k=2).collect()
     assert rows == [row.asDict() for row in expected]
 

@@ -29,6 +29,12 @@ def test_hot_keys_include_null(skewed):
     assert hot_keys(skewed, ["id"]) is None
 
 
+def test_by_default_a_key_is_hot_only_if_it_is_large_for_a_task_too(spark):
+    key = F.when(F.col("id") % 3 == 0, -1).otherwise(F.col("id") % 32)
+    assert rows_of(hot_keys(spark.range(9_000_000).withColumn("k", key), ["k"])) == [(-1,)]
+    assert hot_keys(spark.range(9_000).withColumn("k", key), ["k"]) is None
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
 def test_lookup_equals_a_plain_join_but_spreads_hot_keys(spark, skewed, how):
     table = spark.range(0, N_ROWS, 2).select(F.col("id").alias("k"), (-F.col("id")).alias("v"))

@@ -47,7 +47,8 @@ def test_preparing_a_year_again_replaces_only_that_year_even_after_a_failure(spa
         return frame(spark, "tickets", rows)
 
     def stored():
-        return rows_of(cleaning.read_prepared(spark, output).select(F.year("issue_date"), "summons_number"))
+        prepared = cleaning.read_prepared(spark, output)
+        return rows_of(prepared.select(F.year("issue_date"), "summons_number"))
 
     output = str(tmp_path)
     cleaning.prepare_year(tickets(1), 2016, output)

@@ -43,16 +43,17 @@ def deliver(data_dir, table, rows):
 
 
 def forget_last_batch(output):
-    """Leave things as a crash does that strikes after a batch is stored but before it is ticked off."""
+    """Imitate a crash that strikes after a batch is stored but before it is ticked off."""
     last = max((output / "progress" / "commits").glob("[0-9]*"), key=lambda path: int(path.name))
     last.unlink()
     last.with_name(f".{last.name}.crc").unlink(missing_ok=True)
 
 
 @pytest.mark.parametrize("name", SOURCES)
-def test_scrambled_deliveries_restarts_and_replays_change_nothing(spark, awkward_dir, tmp_path, name):
+def test_order_restarts_and_replays_change_nothing(spark, awkward_dir, tmp_path, name):
     data_dir, output = tmp_path / "data", tmp_path / "output"
-    write_tables(data_dir, **{table: read_rows(awkward_dir, table) for table in ("fines", "precincts")})
+    lookups = {table: read_rows(awkward_dir, table) for table in ("fines", "precincts")}
+    write_tables(data_dir, **lookups)
     rows = read_rows(awkward_dir, SOURCES[name])
     random.Random(4).shuffle(rows)
 

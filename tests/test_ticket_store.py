@@ -6,7 +6,15 @@ from curbline.plans import feed_sql
 from curbline.plans.feed import feed_upsert, in_batches, monthly_counts_refresh
 from curbline.plans.ticket_store import MonthlyCounts, TicketStore
 from curbline.sources.tables import read_table
-from tests.support import assert_matches_sql, fail_once_at_commit, frame, read_rows, record, rows_of
+from tests.support import (
+    assert_matches_sql,
+    fail_once_at_commit,
+    frame,
+    read_rows,
+    record,
+    rows_of,
+    statement_of,
+)
 
 
 @pytest.fixture
@@ -17,7 +25,9 @@ def scrambled_batches(spark, awkward_dir):
     return [frame(spark, "ticket_feed", records[i::3]) for i in (0, 1, 2, 0)]
 
 
-def test_merging_ignores_order_repeats_and_compaction(spark, awkward_dir, tmp_path, scrambled_batches):
+def test_merging_ignores_order_repeats_and_compaction(
+    spark, awkward_dir, tmp_path, scrambled_batches
+):
     store = TicketStore(spark, str(tmp_path), compact_after=3)
     store.create(read_table(spark, awkward_dir, "tickets"))
     for batch in scrambled_batches:
@@ -37,17 +47,13 @@ def test_counts_ignore_order_and_repeats(spark, awkward_dir, tmp_path, scrambled
     assert_matches_sql(counts.read(), awkward_dir, feed_sql.MONTHLY_COUNTS_REFRESH)
 
 
-@pytest.mark.parametrize(
-    ("job", "statement"),
-    [(feed_upsert, feed_sql.FEED_UPSERT), (monthly_counts_refresh, feed_sql.MONTHLY_COUNTS_REFRESH)],
-    ids=["tickets", "counts"],
-)
-def test_a_run_that_stops_midway_can_run_again(spark, awkward_dir, tmp_path, monkeypatch, job, statement):
+@pytest.mark.parametrize("job", [feed_upsert, monthly_counts_refresh])
+def test_a_run_that_stops_midway_can_run_again(spark, awkward_dir, tmp_path, monkeypatch, job):
     fail_once_at_commit(monkeypatch, number=2)
     with pytest.raises(ConnectionError):
         job(spark, awkward_dir, n_batches=2, output=str(tmp_path))
     resumed = job(spark, awkward_dir, n_batches=2, output=str(tmp_path))
-    assert_matches_sql(resumed, awkward_dir, statement)
+    assert_matches_sql(resumed, awkward_dir, statement_of(job.__name__))
 
 
 @pytest.mark.parametrize("ids", [[5], [1, 2], [-(2**63), 0, 7, 2**63 - 1]])
