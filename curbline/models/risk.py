@@ -7,8 +7,8 @@ to the twelve months to 31 December, so nothing after the year informs a score.
 
 from datetime import date
 
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,9 +20,6 @@ from curbline.sources.local import inline_table
 from curbline.sources.tables import read_table
 from curbline.storage.scratch import materialize
 
-# Coefficients are kept to this many decimals, so the order of floating-point sums cannot show.
-_DECIMALS = 5
-
 
 def repeat_offence_risk(
     spark: SparkSession, data_dir: str, *, year: int = REPORT_YEAR
@@ -78,11 +75,12 @@ def _fit(records: DataFrame) -> list[float]:
         for again in (False, True)
     ]
     training = cells.union(inline_table(records.sparkSession, imagined, cells.schema)).select(
-        array_to_vector(F.array(*_features())).alias("features"),
+        F.array(*_features()).alias("inputs"),
         F.col("ticketed_again").cast("double").alias("label"),
         "weight",
     )
-    # A few thousand rows at any scale, which each step of the fit then reads in a single task.
-    training = materialize(training.hint("rebalance"), "risk_cells")
-    model = GeneralizedLinearRegression(family="binomial", weightCol="weight").fit(training)
-    return [round(float(value), _DECIMALS) for value in (model.intercept, *model.coefficients)]
+    # A few thousand rows at any scale. In a fixed order, they give the same fit on every run.
+    training = materialize(training.repartition(1).sortWithinPartitions("inputs", "label"), "cells")
+    regression = LogisticRegression(family="binomial", weightCol="weight")
+    model = regression.fit(training.withColumn("features", array_to_vector("inputs")))
+    return [model.intercept, *model.coefficients.toArray().tolist()]

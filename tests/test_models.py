@@ -196,6 +196,13 @@ def test_risk_separates_and_is_calibrated_without_seeing_the_future(spark, sampl
     assert [row[4] for row in rows_of(repeat_offence_risk(spark, past))] == list(risk)
 
 
+def test_risk_stays_calibrated_when_many_vehicles_share_a_record(spark, large_sample_dir):
+    scores = repeat_offence_risk(spark, large_sample_dir).toPandas()
+    truth = scores.ticketed_again.to_numpy()
+    assert area_under_roc(truth, scores.risk) >= 0.7
+    assert ((scores.risk - truth) ** 2).mean() <= 0.86 * truth.var()
+
+
 def test_risk_is_a_probability_even_with_nothing_to_learn_from(spark, tmp_path):
     folder = write_tables(tmp_path, tickets=[ticket(issue_date=date(2017, 12, 1))] * 500)
     assert repeat_offence_risk(spark, folder).first().risk == pytest.approx(0.5)
