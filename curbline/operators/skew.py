@@ -75,6 +75,11 @@ def lookup(
     )
 
 
+def broadcast_if_few(table: DataFrame, max_rows: int = 100_000) -> DataFrame:
+    """Mark a table of short rows for broadcast if counting shows that it has few of them."""
+    return F.broadcast(table) if table.count() <= max_rows else table
+
+
 def _fits_broadcast(table: DataFrame) -> bool:
     """Spark's own test: by file size for a stored table, by a cautious estimate for any other."""
     limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()

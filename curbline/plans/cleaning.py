@@ -16,7 +16,7 @@ from curbline.operators.skew import lookup
 from curbline.schema import PLACEHOLDER_STATE, REPORT_YEAR, TICKET_COLUMNS
 from curbline.sources.tables import in_year, read_table, read_year
 from curbline.storage import files
-from curbline.storage.commits import CommitLog, write_table
+from curbline.storage.commits import CommitLog
 from curbline.storage.scratch import scratch_path
 
 # The columns that describe a vehicle, each with the values that stand for "unknown" in it.
@@ -129,8 +129,8 @@ def validate_tickets(tickets: DataFrame, output: str) -> tuple[DataFrame, DataFr
     """
     verdict = F.when(F.col("faults") == "", "clean").otherwise("quarantine")
     checked = with_faults(tickets).withColumn("verdict", verdict)
-    with CommitLog(tickets.sparkSession, output).commit("validation") as commit:
-        stored = write_table(checked, commit, "tickets", "verdict")
+    with CommitLog(tickets.sparkSession, output).snapshot() as commit:
+        stored = commit.write("tickets", checked, "verdict")
         n_read, n_stored = tickets.count(), stored.count()
         if n_stored != n_read:
             raise RuntimeError(f"Validation read {n_read} tickets but stored {n_stored}")
@@ -160,15 +160,15 @@ def prepare_year(tickets: DataFrame, year: int, output: str) -> None:
         issue_month(),
         season(),
     )
-    with CommitLog(tickets.sparkSession, f"{output}/{year}").commit("prepared") as commit:
-        write_table(prepared, commit, "tickets")
+    with CommitLog(tickets.sparkSession, f"{output}/{year}").snapshot() as commit:
+        commit.write("tickets", prepared)
 
 
 def read_prepared(spark: SparkSession, output: str, year: int | None = None) -> DataFrame:
     """The current version of one prepared year, or of all of them."""
     years = files.matching_names(spark, f"{output}/[0-9]*") if year is None else [year]
     logs = [CommitLog(spark, f"{output}/{stored_year}") for stored_year in years]
-    current = [commit for log in logs for commit in log.commits()[-1:]]
+    current = [commit for log in logs for commit in log.current()]
     return CommitLog(spark, output).read("tickets", current)
 
 

@@ -11,7 +11,7 @@ from curbline.operators.reshape import with_computed_once
 from curbline.operators.sampling import stratified_sample
 from curbline.schema import REPORT_YEAR, VEHICLE
 from curbline.sources.tables import read_table, read_year
-from curbline.storage.commits import CommitLog, write_table
+from curbline.storage.commits import CommitLog
 from curbline.storage.scratch import scratch_path
 
 # Stands in ``issue_month`` for the year as a whole.
@@ -35,8 +35,8 @@ def store_vehicle_summaries(tickets: DataFrame, output: str) -> DataFrame:
         .groupBy("violation_precinct", issue_month())
         .agg(F.count("*").alias("n"), sketches.distinct_summary(*VEHICLE).alias("vehicles"))
     )
-    with CommitLog(tickets.sparkSession, output).commit("summaries") as commit:
-        stored = write_table(summaries, commit, "vehicles")
+    with CommitLog(tickets.sparkSession, output).snapshot() as commit:
+        stored = commit.write("vehicles", summaries)
     return stored
 
 

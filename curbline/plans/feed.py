@@ -56,10 +56,9 @@ def monthly_counts_refresh(
 
 def version_history(tickets: DataFrame, feed: DataFrame) -> DataFrame:
     """One row per feed record with a summons number: its version, lifetime and effect."""
-    content = F.struct(*(name for name in TICKET_COLUMNS if name != KEY))
-    records = feed.dropna(subset=KEY).select(KEY, *VERSION, content.alias("content"))
+    records = feed.where(F.isnotnull(KEY)).select(KEY, *VERSION, _content())
     history = in_sequence(records, [KEY], VERSION, previous=["content"], following=["published_at"])
-    is_first = F.col("position") == 1
+    is_first, same = F.col("position") == 1, F.col("same")
     history = materialize(
         history.select(
             KEY,
@@ -67,23 +66,18 @@ def version_history(tickets: DataFrame, feed: DataFrame) -> DataFrame:
             "position",
             "next_published_at",
             (F.col("content") == F.col("previous_content")).alias("same"),
-            F.when(is_first, F.col("content")).alias("first_content"),
+            F.when(is_first, F.col("content")).alias("content"),
         ),
         "history",
     )
-
-    firsts = history.where(is_first).drop("same")
-    exported = lookup(tickets, firsts.select(KEY, "first_content"), [KEY], "inner")
-    any_same = F.bool_or(content == F.col("first_content"))
-    in_export = exported.groupBy(KEY).agg(any_same.alias("same"))
-    compared = firsts.join(in_export, KEY, "left").unionByName(history.where(~is_first))
-    return compared.select(
+    firsts = _compared_with_export(history.where(is_first).drop("same"), tickets)
+    return firsts.unionByName(history.where(~is_first)).select(
         "feed_id",
         KEY,
         F.col("position").cast("int").alias("version"),
         "published_at",
         F.col("next_published_at").alias("replaced_at"),
-        _outcome(F.col("same")).alias("outcome"),
+        F.when(same, "unchanged").when(~same, "changed").otherwise("new").alias("outcome"),
     )
 
 
@@ -117,5 +111,18 @@ def reporting_delays(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _outcome(same_as_before: Column) -> Column:
-    return F.when(same_as_before, "unchanged").when(~same_as_before, "changed").otherwise("new")
+def _content() -> Column:
+    """All that a ticket says besides its number, as one value in which null equals null."""
+    return F.struct(*(name for name in TICKET_COLUMNS if name != KEY)).alias("content")
+
+
+def _compared_with_export(firsts: DataFrame, tickets: DataFrame) -> DataFrame:
+    """Add ``same``: whether an exported row equals the record; null if none has its number."""
+    exported = lookup(tickets, firsts.select(KEY), [KEY], "semi").select(KEY, _content()).distinct()
+    repeats = firsts.select(KEY, "content", F.lit(True).alias("repeated"))
+    per_number = (
+        exported.join(repeats, [KEY, "content"], "left")
+        .groupBy(KEY)
+        .agg((F.count("repeated") > 0).alias("same"))
+    )
+    return firsts.join(per_number, KEY, "left")

@@ -26,7 +26,7 @@ from curbline.plans.time_of_day import DAY_PART_AND_CODE, busiest_day_parts, wit
 from curbline.schema import REPORT_YEAR
 from curbline.sources.csv_exports import load_exports
 from curbline.sources.tables import in_year, read_table
-from curbline.storage.commits import CommitLog, write_table
+from curbline.storage.commits import CommitLog
 from curbline.storage.scratch import scratch_path
 
 RANKED_COLUMNS = (
@@ -103,10 +103,10 @@ class AnnualReport:
         """Publish the summary and all sections together, and return them as read back."""
         tables = {"summary": self.summary(), **self.sections()}
         with (
-            CommitLog(self._tickets.sparkSession, output).commit("report") as commit,
+            CommitLog(self._tickets.sparkSession, output).snapshot() as commit,
             ThreadPoolExecutor(_PARALLEL_WRITES) as pool,
         ):
-            stored = list(pool.map(lambda name: write_table(tables[name], commit, name), tables))
+            stored = list(pool.map(lambda name: commit.write(name, tables[name]), tables))
         return dict(zip(tables, stored, strict=True))
 
     def _rankings(self) -> dict[str, DataFrame]:

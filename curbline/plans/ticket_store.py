@@ -9,9 +9,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from curbline.operators.counting import regroup
+from curbline.operators.reshape import stack
 from curbline.operators.skew import lookup
-from curbline.schema import TICKET_COLUMNS
-from curbline.storage.commits import Commit, CommitLog, write_table
+from curbline.schema import TABLES, TICKET_COLUMNS
+from curbline.storage.commits import SNAPSHOT_EVERY, Commit, CommitLog
 from curbline.storage.scratch import materialize
 
 KEY = "summons_number"
@@ -32,27 +33,29 @@ class TicketStore:
     on the fly. After ``compact_after`` merges they are folded into a new snapshot.
     """
 
-    def __init__(self, spark: SparkSession, path: str, compact_after: int = 50):
+    def __init__(self, spark: SparkSession, path: str, compact_after: int = SNAPSHOT_EVERY):
         self._log = CommitLog(spark, path)
         self._compact_after = compact_after
 
     def create(self, tickets: DataFrame) -> None:
         """Store the tickets as the first snapshot, unless the table is there already."""
-        if not self._log.commits():
-            self._write_snapshot(_unversioned(tickets.select(*TICKET_COLUMNS)))
+        if not self._log.current():
+            rows = _unversioned(tickets)
+            with self._log.snapshot() as commit:
+                self._write(commit, rows, set_aside=rows.limit(0))
 
     def merge(self, batch: DataFrame) -> None:
         """Apply a batch of feed records, setting aside those without a summons number."""
-        _, merges = self._current_commits()
-        with self._log.commit("merge") as commit:
-            write_table(latest_versions(batch), commit, "changes")
-            write_table(batch.where(F.isnull(KEY)), commit, "set_aside")
+        _, *merges = self._commits()
+        with self._log.addition() as commit:
+            self._write(commit, latest_versions(batch), set_aside=batch.where(F.isnull(KEY)))
         if len(merges) + 1 >= self._compact_after:
             self.compact()
 
     def compact(self) -> None:
         """Fold the merged changes into a new snapshot, so that reading needs no join."""
-        self._write_snapshot(self._versioned_rows())
+        with self._log.snapshot() as commit:
+            self._write(commit, self._versioned_rows(), self.set_aside())
 
     def read(self) -> DataFrame:
         """The current tickets, with the ``feed_id`` they come from; null for untouched rows."""
@@ -60,28 +63,28 @@ class TicketStore:
 
     def set_aside(self) -> DataFrame:
         """The merged feed records that had no summons number, each once."""
-        return self._log.read("set_aside", self._log.commits("merge")).distinct()
+        return self._log.read("set_aside").distinct()
 
-    def _write_snapshot(self, rows: DataFrame) -> None:
-        with self._log.commit("snapshot") as commit:
-            write_table(rows, commit, "tickets")
+    @staticmethod
+    def _write(commit: Commit, tickets: DataFrame, set_aside: DataFrame) -> None:
+        columns = TABLES["ticket_feed"].names
+        commit.write("tickets", tickets.select(columns))
+        commit.write("set_aside", set_aside.select(columns))
 
-    def _current_commits(self) -> tuple[Commit, list[Commit]]:
-        """The last snapshot and the merges after it."""
-        commits = self._log.commits()
-        snapshots = [i for i, commit in enumerate(commits) if commit.kind == "snapshot"]
-        if not snapshots:
+    def _commits(self) -> list[Commit]:
+        commits = self._log.current()
+        if not commits:
             raise FileNotFoundError(f"No ticket table has been created under {self._log.path}")
-        return commits[snapshots[-1]], commits[snapshots[-1] + 1 :]
+        return commits
 
     def _versioned_rows(self) -> DataFrame:
-        last_snapshot, merges = self._current_commits()
-        snapshot = self._log.read("tickets", [last_snapshot])
+        snapshot, *merges = self._commits()
+        stored = self._log.read("tickets", [snapshot])
         if not merges:
-            return snapshot
-        changes = self._log.read("changes", merges)
-        winners = latest_versions(changes.unionByName(snapshot.where(F.isnotnull("feed_id"))))
-        original = snapshot.where(F.isnull("feed_id"))
+            return stored
+        changes = self._log.read("tickets", merges)
+        winners = latest_versions(changes.unionByName(stored.where(F.isnotnull("feed_id"))))
+        original = stored.where(F.isnull("feed_id"))
         untouched = lookup(original, changes.select(KEY).distinct(), [KEY], "anti")
         return untouched.unionByName(winners)
 
@@ -96,20 +99,42 @@ class MonthlyCounts:
 
     _CELL = ("month_start", "violation_code")
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, compact_after: int = SNAPSHOT_EVERY):
         self._log = CommitLog(spark, path)
+        self._compact_after = compact_after
 
     def create(self, tickets: DataFrame) -> None:
         """Count the tickets for the first time, unless the counts are there already."""
-        if not self._log.commits():
-            self._book(self._entries(_unversioned(tickets)), earlier_counts=None)
+        if not self._log.current():
+            with self._log.snapshot() as commit:
+                ledger = commit.write("ledger", self._entries(_unversioned(tickets)))
+                commit.write("counts", regroup(ledger, *self._CELL))
 
     def refresh(self, batch: DataFrame) -> None:
         """Apply a batch of feed records."""
+        before = self.read()
+        with self._log.addition() as commit:
+            differences = commit.write("ledger", self._differences(batch))
+            after = regroup(stack([before, differences]), *self._CELL)
+            commit.write("counts", after.where(F.col("n") != 0))
+        if len(self._log.current()) > self._compact_after:
+            self.compact()
+
+    def compact(self) -> None:
+        """Gather the ledger's many small additions into one snapshot."""
+        with self._log.snapshot() as commit:
+            commit.write("ledger", self._log.read("ledger"))
+            commit.write("counts", self.read())
+
+    def read(self) -> DataFrame:
+        """The current counts."""
+        return self._log.read("counts", self._log.current()[-1:])
+
+    def _differences(self, batch: DataFrame) -> DataFrame:
+        """The entries to book for those tickets of a batch that are newer than the ledger's."""
         incoming = materialize(latest_versions(self._entries(batch)), "incoming")
-        ledger = self._log.read("ledger", self._log.commits())
         reversals = (
-            lookup(ledger, incoming.select(KEY), [KEY], "semi")
+            lookup(self._log.read("ledger"), incoming.select(KEY), [KEY], "semi")
             .groupBy(KEY, *self._CELL, *VERSION)
             .agg((-F.sum("n")).alias("n"))
             .where(F.col("n") != 0)
@@ -119,27 +144,19 @@ class MonthlyCounts:
         version, ticket = F.struct(*VERSION), Window.partitionBy(KEY)
         offered = F.max(F.when(F.col("n") > 0, version)).over(ticket)
         booked = F.max(F.when(F.col("n") < 0, version)).over(ticket)
-        entries = incoming.unionByName(reversals).withColumn(
-            "is_newer", booked.isNull() | (offered > booked)
+        return (
+            incoming.unionByName(reversals)
+            .withColumn("is_newer", booked.isNull() | (offered > booked))
+            .where("is_newer")
+            .drop("is_newer")
         )
-        self._book(entries.where("is_newer").drop("is_newer"), self.read())
-
-    def read(self) -> DataFrame:
-        """The current counts."""
-        return self._log.read_latest("counts")
 
-    def _entries(self, records: DataFrame) -> DataFrame:
+    @staticmethod
+    def _entries(records: DataFrame) -> DataFrame:
         month_start = F.trunc("issue_date", "month").alias("month_start")
         one = F.lit(1).cast("bigint").alias("n")
         return records.select(KEY, month_start, "violation_code", *VERSION, one)
 
-    def _book(self, entries: DataFrame, earlier_counts: DataFrame | None) -> None:
-        with self._log.commit("counts") as commit:
-            counts = write_table(entries, commit, "ledger").select(*self._CELL, "n")
-            if earlier_counts is not None:
-                counts = counts.unionByName(earlier_counts)
-            write_table(regroup(counts, *self._CELL).where(F.col("n") != 0), commit, "counts")
-
 
 def _unversioned(tickets: DataFrame) -> DataFrame:
     return tickets.withColumns(

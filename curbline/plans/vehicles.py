@@ -14,7 +14,6 @@ from curbline.operators.components import connected_components
 from curbline.operators.counting import commonest, frequency, quantiles, regroup, total
 from curbline.operators.near_text import substitution_links
 from curbline.operators.pricing import cumulative_share, money_as_double
-from curbline.operators.reshape import with_computed_once
 from curbline.operators.sequence import in_sequence
 from curbline.operators.skew import lookup
 from curbline.plans.revenue import average_fines
@@ -105,10 +104,9 @@ def double_ticketing(spark: SparkSession, data_dir: str, *, max_minutes: int = 6
     """
     offence = [*VEHICLE, "violation_code"]
     tickets = read_table(spark, data_dir, "tickets").dropna(subset=[*offence, "summons_number"])
-    timed = with_computed_once(tickets, issued_at=issued_at())
-
     order = ["issued_at", "summons_number"]
-    entries = timed.dropna(subset="issued_at").select(*offence, *order)
+    # Tickets without a valid time sort first and have no gap, so they need no filter of their own.
+    entries = tickets.withColumn("issued_at", issued_at()).select(*offence, *order)
     gap = (F.col("issued_at") - F.col("previous_issued_at")).cast("interval minute").cast("bigint")
     return (
         in_sequence(entries, offence, order, previous=order)

@@ -19,7 +19,7 @@ from curbline.schema import EXPORT_HEADER, TICKET_COLUMNS, TICKETS
 from curbline.sources.tables import BYTES_PER_BATCH
 from curbline.sources.views import with_export_names
 from curbline.storage import files
-from curbline.storage.commits import CommitLog, write_table
+from curbline.storage.commits import CommitLog
 
 # What can become of a line.
 SKIPPED, BAD_SHAPE, BAD_VALUE, GOOD = STATUSES = ("skipped", "bad_shape", "bad_value", "good")
@@ -68,8 +68,8 @@ def load_exports(spark: SparkSession, folder: str, output: str) -> LoadedExports
 
 def store_lines(parsed: DataFrame, output: str) -> LoadedExports:
     """Publish parsed lines, keeping those of each status in a partition of their own."""
-    with CommitLog(parsed.sparkSession, output).commit("load") as commit:
-        stored = write_table(parsed, commit, "lines", "status")
+    with CommitLog(parsed.sparkSession, output).snapshot() as commit:
+        stored = commit.write("lines", parsed, "status")
     return LoadedExports(stored)
 
 

@@ -6,7 +6,7 @@ half a result, and a job that was stopped can simply run again. Use one writer p
 """
 
 from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from dataclasses import dataclass
 from uuid import uuid4
 
@@ -16,19 +16,27 @@ from curbline.storage import files
 
 _MARKERS = "_committed"
 
+# How many commits may pile up before their owner folds them into a snapshot.
+SNAPSHOT_EVERY = 50
+
 
 @dataclass(frozen=True)
 class Commit:
-    """Tables that were published together."""
+    """Tables that were published together. A snapshot supersedes all earlier commits."""
 
     number: int
-    kind: str
+    is_snapshot: bool
     folder: str
 
     def path(self, table: str) -> str:
         """Where one of the commit's tables lies."""
         return f"{self.folder}/{table}"
 
+    def write(self, table: str, rows: DataFrame, *partition_by: str) -> DataFrame:
+        """Write a table into a commit that is still open, and return it as read back."""
+        rows.write.partitionBy(*partition_by).parquet(self.path(table))
+        return rows.sparkSession.read.schema(rows.schema).parquet(self.path(table))
+
 
 class CommitLog:
     """The commits under one path."""
@@ -37,35 +45,33 @@ class CommitLog:
         self.spark = spark
         self.path = path
 
-    def commits(self, kind: str | None = None) -> list[Commit]:
-        """The finished commits, oldest first."""
-        found = []
+    def current(self) -> list[Commit]:
+        """The finished commits that are not superseded, oldest first."""
+        commits = []
         for name in files.matching_names(self.spark, f"{self.path}/{_MARKERS}/[0-9]*"):
-            number, its_kind, _ = name.split("-")
-            if kind in (None, its_kind):
-                found.append(Commit(int(number), its_kind, f"{self.path}/{name}"))
-        return found
-
-    @contextmanager
-    def commit(self, kind: str) -> Iterator[Commit]:
-        """Yield a commit to write tables into, and publish it if the block ends without error."""
-        number = max((commit.number + 1 for commit in self.commits()), default=0)
-        name = f"{number:010d}-{kind}-{uuid4().hex}"
-        yield Commit(number, kind, f"{self.path}/{name}")
-        files.create_empty_file(self.spark, f"{self.path}/{_MARKERS}/{name}")
-
-    def read(self, table: str, commits: Sequence[Commit]) -> DataFrame:
-        """The rows of a table in all the given commits."""
+            number, kind, _ = name.split("-")
+            commit = Commit(int(number), kind == "snapshot", f"{self.path}/{name}")
+            commits = [commit] if commit.is_snapshot else [*commits, commit]
+        return commits
+
+    def snapshot(self) -> AbstractContextManager[Commit]:
+        """Open a commit that replaces the earlier ones if the block ends without error."""
+        return self._commit("snapshot")
+
+    def addition(self) -> AbstractContextManager[Commit]:
+        """Open a commit that adds to the earlier ones if the block ends without error."""
+        return self._commit("addition")
+
+    def read(self, table: str, commits: Sequence[Commit] | None = None) -> DataFrame:
+        """The rows of a table in all current commits, or in the given ones."""
+        commits = self.current() if commits is None else commits
         if not commits:
             raise FileNotFoundError(f"No table '{table}' has been published under {self.path}")
         return self.spark.read.parquet(*(commit.path(table) for commit in commits))
 
-    def read_latest(self, table: str) -> DataFrame:
-        """The rows of a table in the last commit."""
-        return self.read(table, self.commits()[-1:])
-
-
-def write_table(rows: DataFrame, commit: Commit, table: str, *partition_by: str) -> DataFrame:
-    """Write a table into an open commit and return it as read back."""
-    rows.write.partitionBy(*partition_by).parquet(commit.path(table))
-    return rows.sparkSession.read.schema(rows.schema).parquet(commit.path(table))
+    @contextmanager
+    def _commit(self, kind: str) -> Iterator[Commit]:
+        number = max((commit.number + 1 for commit in self.current()), default=0)
+        name = f"{number:010d}-{kind}-{uuid4().hex}"
+        yield Commit(number, kind == "snapshot", f"{self.path}/{name}")
+        files.create_empty_file(self.spark, f"{self.path}/{_MARKERS}/{name}")

@@ -6,18 +6,21 @@ without, it works off what has arrived and ends.
 """
 
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from curbline.storage.commits import CommitLog, write_table
+from curbline.operators.skew import shuffle_partitions
+from curbline.storage.commits import CommitLog
 
-_STATE_ON_DISK = {
+_SMALL_STATE_PARTITIONS = 8
+_ROCKSDB = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
@@ -53,28 +56,42 @@ def publish_totals(
     """
 
     def publish(current: DataFrame, _batch_id: int) -> None:
-        with CommitLog(current.sparkSession, output).commit("totals") as commit:
-            write_table(finish(current), commit, "totals")
+        with CommitLog(current.sparkSession, output).snapshot() as commit:
+            commit.write("totals", finish(current))
 
     return start(totals.writeStream.outputMode("complete").foreachBatch(publish), output, every)
 
 
 def read_totals(spark: SparkSession, output: str) -> DataFrame:
     """What ``publish_totals`` published last. Safe to call while the stream runs."""
-    return CommitLog(spark, output).read_latest("totals")
+    return CommitLog(spark, output).read("totals")
 
 
-@contextmanager
-def state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Let streams started in this block keep their state in RocksDB rather than on the heap.
+def small_state(spark: SparkSession) -> AbstractContextManager[None]:
+    """Let streams started in this block keep their few totals in few partitions.
 
-    Settings that the session has made itself are respected, and it is left as it was found.
+    Every partition of state writes a file per batch, and a cluster's session has thousands.
     """
-    added = [name for name in _STATE_ON_DISK if spark.conf.get(name, None) is None]
-    for name in added:
-        spark.conf.set(name, _STATE_ON_DISK[name])
+    partitions = min(_SMALL_STATE_PARTITIONS, shuffle_partitions(spark))
+    return _settings(spark, {"spark.sql.shuffle.partitions": str(partitions)})
+
+
+def state_on_disk(spark: SparkSession) -> AbstractContextManager[None]:
+    """Let streams started in this block keep their state in RocksDB, unless set otherwise."""
+    return _settings(spark, {name: spark.conf.get(name, ours) for name, ours in _ROCKSDB.items()})
+
+
+@contextmanager
+def _settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
+    """Change settings for a block. A stream copies them as it starts, and so keeps them."""
+    before = {name: spark.conf.get(name, None) for name in values}
+    for name, value in values.items():
+        spark.conf.set(name, value)
     try:
         yield
     finally:
-        for name in added:
-            spark.conf.unset(name)
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)

@@ -16,7 +16,7 @@ from curbline.operators.sessions import sessions
 from curbline.operators.skew import lookup
 from curbline.schema import VEHICLE
 from curbline.sources.tables import stream_table
-from curbline.storage.commits import CommitLog, write_table
+from curbline.storage.commits import SNAPSHOT_EVERY, CommitLog
 from curbline.storage.scratch import scratch_path
 from curbline.streaming import sinks
 
@@ -24,20 +24,18 @@ MAX_GAP = timedelta(hours=72)
 MIN_TICKETS = 3
 
 
-def start_spell_alerts(feed: DataFrame, output: str, every: str | None = None) -> StreamingQuery:
+def start_spell_alerts(
+    feed: DataFrame, output: str, every: str | None = None, compact_after: int = SNAPSHOT_EVERY
+) -> StreamingQuery:
     """After every batch, publish the spells of the vehicles that the batch mentions."""
 
     def update(batch: DataFrame, _batch_id: int) -> None:
         log = CommitLog(batch.sparkSession, output)
-        earlier = log.commits()
-        with log.commit("batch") as commit:
-            history = write_table(batch, commit, "sightings")
-            if earlier:
-                vehicles = history.select(*VEHICLE).distinct()
-                known = lookup(log.read("sightings", earlier), vehicles, VEHICLE, "semi")
-                history = history.unionByName(known)
-            alerts = _long_spells(history).withColumn("as_of", F.lit(commit.number))
-            write_table(alerts, commit, "alerts")
+        _add_sightings(log, batch)
+        if len(log.current()) > compact_after:
+            with log.snapshot() as commit:
+                commit.write("sightings", log.read("sightings"))
+                commit.write("alerts", _latest_alerts(log))
 
     sightings = feed.select(*VEHICLE, "summons_number", "published_at").dropna()
     return sinks.start(sightings.writeStream.foreachBatch(update), output, every)
@@ -45,10 +43,7 @@ def start_spell_alerts(feed: DataFrame, output: str, every: str | None = None) -
 
 def read_spell_alerts(spark: SparkSession, output: str) -> DataFrame:
     """Each vehicle's spells as last published. Spells only grow, so no alert is ever withdrawn."""
-    log = CommitLog(spark, output)
-    alerts = log.read("alerts", log.commits())
-    latest = alerts.withColumn("latest", F.max("as_of").over(Window.partitionBy(*VEHICLE)))
-    return latest.where(F.col("as_of") == F.col("latest")).drop("as_of", "latest")
+    return _latest_alerts(CommitLog(spark, output)).drop("as_of")
 
 
 def stream_repeat_offender_spells(
@@ -60,6 +55,21 @@ def stream_repeat_offender_spells(
     return read_spell_alerts(spark, output)
 
 
+def _add_sightings(log: CommitLog, batch: DataFrame) -> None:
+    with log.addition() as commit:
+        history = commit.write("sightings", batch)
+        if commit.number > 0:
+            vehicles = history.select(*VEHICLE).distinct()
+            history = history.unionByName(lookup(log.read("sightings"), vehicles, VEHICLE, "semi"))
+        commit.write("alerts", _long_spells(history).withColumn("as_of", F.lit(commit.number)))
+
+
+def _latest_alerts(log: CommitLog) -> DataFrame:
+    latest = F.max("as_of").over(Window.partitionBy(*VEHICLE))
+    alerts = log.read("alerts").withColumn("latest", latest)
+    return alerts.where(F.col("as_of") == F.col("latest")).drop("latest")
+
+
 def _long_spells(sightings: DataFrame) -> DataFrame:
     spells = sessions(sightings, VEHICLE, "published_at", "summons_number", MAX_GAP)
     names = {"start": "spell_start", "end": "spell_end", "n_items": "n_tickets"}

@@ -7,6 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from curbline.operators.counting import frequency
 from curbline.operators.pricing import money_as_double
 from curbline.operators.ranking import leaders
+from curbline.operators.skew import broadcast_if_few
 from curbline.plans.exports import restore_archive
 from curbline.plans.revenue import with_district_and_fine
 from curbline.plans.time_of_day import DAY_PART_AND_CODE, day_part_code_counts
@@ -51,9 +52,10 @@ def start_day_part_leaders(
 ) -> StreamingQuery:
     """Publish the leading codes of each part of the day after every batch of a ticket stream."""
     counts = day_part_code_counts(in_year(tickets, year))
-    return sinks.publish_totals(
-        counts, output, every, lambda current: leaders(current, *DAY_PART_AND_CODE, depth)
-    )
+    with sinks.small_state(tickets.sparkSession):
+        return sinks.publish_totals(
+            counts, output, every, lambda current: leaders(current, *DAY_PART_AND_CODE, depth)
+        )
 
 
 def stream_top_codes_by_day_part(
@@ -79,6 +81,8 @@ def start_daily_revenue(
     every: str | None = None,
 ) -> StreamingQuery:
     """Publish tickets and estimated revenue per day and district after every batch."""
+    # A stream is not replanned around a busy precinct, so its rows should not be shuffled at all.
+    fines, precincts = broadcast_if_few(fines), broadcast_if_few(precincts)
     totals = (
         with_district_and_fine(tickets.where(F.isnotnull("issue_date")), fines, precincts)
         .groupBy("issue_date", "district")
@@ -88,7 +92,8 @@ def start_daily_revenue(
             F.coalesce(F.sum("avg_fine"), F.lit(0)).alias("amount"),
         )
     )
-    return sinks.publish_totals(totals, output, every, money_as_double)
+    with sinks.small_state(tickets.sparkSession):
+        return sinks.publish_totals(totals, output, every, money_as_double)
 
 
 def stream_daily_revenue(

@@ -84,7 +84,7 @@ def test_a_folder_of_plain_files_loads_and_keeps_its_rejects(spark, tmp_path):
 
 def test_the_audit_quarantines_each_line_it_counts_as_bad(spark, awkward_dir, tmp_path):
     audit = csv_file_audit(spark, awkward_dir, output=str(tmp_path)).collect()
-    stored = csv_exports.LoadedExports(CommitLog(spark, str(tmp_path)).read_latest("lines"))
+    stored = csv_exports.LoadedExports(CommitLog(spark, str(tmp_path)).read("lines"))
     rejected = stored.rejected().collect()
     assert len(rejected) == sum(row.n_bad_shape + row.n_bad_value for row in audit) > 0
     assert all(row.line_text and row.file_name for row in rejected)

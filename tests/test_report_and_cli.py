@@ -50,9 +50,9 @@ def test_the_command_line_publishes_a_whole_report(spark, awkward_dir, tmp_path,
     cli.main(["annual_ticket_report", awkward_dir, "--output", str(tmp_path), "--show", "3"])
     assert "|section" in capsys.readouterr().out
     log = CommitLog(spark, str(tmp_path))
-    assert_matches_sql(log.read_latest("summary"), awkward_dir, ANNUAL_TICKET_REPORT)
-    assert log.read_latest("shape").count() == 10
-    assert log.read_latest("states_before_repair").where("registration_state = '99'").count() == 1
+    assert_matches_sql(log.read("summary"), awkward_dir, ANNUAL_TICKET_REPORT)
+    assert log.read("shape").count() == 10
+    assert log.read("states_before_repair").where("registration_state = '99'").count() == 1
 
 
 def test_the_command_line_passes_options_and_saves(spark, awkward_dir, tmp_path):

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from curbline.plans import cleaning
 from curbline.sources.tables import read_table
-from curbline.storage.commits import CommitLog, write_table
+from curbline.storage.commits import CommitLog
 from curbline.storage.scratch import materialize, scratch_path
 from tests.support import frame, rows_of, settings, ticket
 
@@ -31,14 +31,22 @@ def test_a_cluster_without_a_shared_folder_is_refused():
 def test_a_commit_that_does_not_finish_is_never_seen(spark, tmp_path):
     log = CommitLog(spark, str(tmp_path))
     with pytest.raises(FileNotFoundError):
-        log.read_latest("numbers")
-    with log.commit("first") as commit:
-        write_table(spark.range(1), commit, "numbers")
-    with pytest.raises(KeyboardInterrupt), log.commit("second") as commit:
-        write_table(spark.range(5), commit, "numbers")
+        log.read("numbers")
+    with log.snapshot() as commit:
+        commit.write("numbers", spark.range(1))
+    with pytest.raises(KeyboardInterrupt), log.snapshot() as commit:
+        commit.write("numbers", spark.range(5))
         raise KeyboardInterrupt
-    assert [commit.kind for commit in log.commits()] == ["first"]
-    assert rows_of(log.read_latest("numbers")) == [(0,)]
+    assert [commit.number for commit in log.current()] == [0]
+    assert rows_of(log.read("numbers")) == [(0,)]
+
+
+def test_additions_add_and_snapshots_replace(spark, tmp_path):
+    log = CommitLog(spark, str(tmp_path))
+    for number, begin in enumerate([log.addition, log.snapshot, log.addition]):
+        with begin() as commit:
+            commit.write("numbers", spark.range(number, number + 1))
+    assert rows_of(log.read("numbers")) == [(1,), (2,)]
 
 
 def test_preparing_a_year_again_replaces_only_that_year_even_after_a_failure(spark, tmp_path):
@@ -77,4 +85,4 @@ def test_a_validation_that_loses_rows_is_not_published(spark, tmp_path, monkeypa
     monkeypatch.setattr(cleaning, "with_faults", lambda tickets: with_faults(tickets).limit(1))
     with pytest.raises(RuntimeError, match="read 2 tickets but stored 1"):
         cleaning.validate_tickets(frame(spark, "tickets", [ticket(), ticket()]), str(tmp_path))
-    assert CommitLog(spark, str(tmp_path)).commits() == []
+    assert CommitLog(spark, str(tmp_path)).current() == []

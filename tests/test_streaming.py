@@ -10,7 +10,7 @@ from curbline.schema import EXPORT_HEADER
 from curbline.sources.tables import stream_table
 from curbline.storage.commits import CommitLog
 from curbline.streaming import sinks
-from curbline.streaming.spells import stream_repeat_offender_spells
+from curbline.streaming.spells import read_spell_alerts, start_spell_alerts
 from curbline.streaming.tickets import read_ingested, start_day_part_leaders, stream_csv_ingest
 from tests.support import (
     arrow_table,
@@ -79,7 +79,7 @@ def test_each_batch_publishes_a_ranking_and_a_failed_one_is_retried(spark, tmp_p
     with pytest.raises(StreamingQueryException):
         run()
     run()
-    assert len(CommitLog(spark, output).commits()) == 2
+    assert [commit.number for commit in CommitLog(spark, output).current()] == [1]
     assert rows_of(sinks.read_totals(spark, output)) == [("5_hour", 2, 3, 1)]
 
 
@@ -100,15 +100,19 @@ def test_a_running_stream_picks_up_new_files(spark, tmp_path):
         query.stop()
 
 
-def test_a_late_record_joins_two_spells_and_other_alerts_stay(spark, tmp_path):
+@pytest.mark.parametrize("compact_after", [0, 50])
+def test_a_late_record_joins_two_spells_and_other_alerts_stay(spark, tmp_path, compact_after):
+    output = str(tmp_path / "output")
+
     def at(hours):
         return datetime(2018, 7, 1) + timedelta(hours=hours)
 
     def alerts(*sightings):
         rows = [record(hours, at(hours), plate_id=p, summons_number=s) for p, hours, s in sightings]
         deliver(tmp_path, "ticket_feed", rows)
-        found = stream_repeat_offender_spells(spark, str(tmp_path), output=str(tmp_path / "output"))
-        return rows_of(found.drop("registration_state"))
+        feed = stream_table(spark, str(tmp_path), "ticket_feed")
+        start_spell_alerts(feed, output, compact_after=compact_after).awaitTermination()
+        return rows_of(read_spell_alerts(spark, output).drop("registration_state"))
 
     early = [("A", 0, 1), ("A", 1, 2), ("A", 2, 3)]
     later = [("A", 146, 3), ("A", 147, 4), ("A", 148, 5)]

@@ -40,7 +40,7 @@ def test_merging_ignores_order_repeats_and_compaction(
 
 
 def test_counts_ignore_order_and_repeats(spark, awkward_dir, tmp_path, scrambled_batches):
-    counts = MonthlyCounts(spark, str(tmp_path))
+    counts = MonthlyCounts(spark, str(tmp_path), compact_after=2)
     counts.create(read_table(spark, awkward_dir, "tickets"))
     for batch in scrambled_batches:
         counts.refresh(batch)
