@@ -15,18 +15,19 @@ from curbline.operators.reshape import stack, with_computed_once
 from curbline.sources.tables import read_table
 from curbline.storage.scratch import materialize
 
-_PAIRS = (
-    ("code", "hour"),
-    ("code", "place"),
-    ("code", "body"),
-    ("place", "issuer"),
-    ("body", "make"),
-)
+_PAIRS = {
+    "code_with_hour": ("code", "hour"),
+    "code_with_place": ("code", "place"),
+    "code_with_body": ("code", "body"),
+    "place_with_issuer": ("place", "issuer"),
+    "body_with_make": ("body", "make"),
+}
 
 # Added to both counts, so that a surprise must rest on more than a ticket or two.
 _SMOOTHING = 1
 
-# Scores are kept to this many decimals, which bounds how many different ones there are to rank.
+# Scores are kept to this many decimals. A pair adds under 63 bits, so however many tickets there
+# are, at most some 300,000 different scores are ranked and broadcast.
 _DECIMALS = 3
 
 
@@ -42,22 +43,15 @@ def with_anomaly_scores(tickets: DataFrame) -> DataFrame:
         body=F.col("vehicle_body_type"),
         make=F.col("vehicle_make"),
     )
-    names = {pair: "_with_".join(pair) for pair in _PAIRS}
-    surprises = materialize(
-        stack(
-            _surprises(counts, *pair).withColumn("pair", F.lit(names[pair]))
-            for pair, counts in frequencies(rows, _PAIRS).items()
-        ),
-        "surprises",
-    )
+    surprises = materialize(_surprises(rows), "surprises")
     # Spark broadcasts the stored table if its files are small, and else splits skewed joins itself.
-    for pair, name in names.items():
+    for name, pair in _PAIRS.items():
         of_pair = surprises.where(F.col("pair") == name).select(*pair, F.col("bits").alias(name))
         rows = rows.join(of_pair, list(pair), "left")
 
-    score = sum(F.coalesce(name, F.lit(0.0)) for name in names.values())
-    worst = F.greatest(*names.values())
-    reason = F.coalesce(*(F.when(F.col(name) == worst, name) for name in names.values()))
+    score = sum(F.coalesce(name, F.lit(0.0)) for name in _PAIRS)
+    worst = F.greatest(*_PAIRS)
+    reason = F.coalesce(*(F.when(F.col(name) == worst, name) for name in _PAIRS))
     return rows.select(
         *tickets.columns, F.round(score, _DECIMALS).alias("score"), reason.alias("reason")
     )
@@ -78,9 +72,16 @@ def ticket_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.join(F.broadcast(ranks), "score", "left").select(*scored.columns, "rnk")
 
 
-def _surprises(counts: DataFrame, one: str, other: str) -> DataFrame:
-    """The combinations that are rarer than chance, with ``bits`` for how much rarer."""
-    counts = counts.dropna()
-    expected = total_over(one) / counts.agg(total()).scalar() * total_over(other)
+def _surprises(rows: DataFrame) -> DataFrame:
+    """For each ``pair``, the combinations that are rarer than chance, and by how many ``bits``."""
+    counts = frequencies(rows, list(_PAIRS.values()))
+
+    def cells_of(name: str, one: str, other: str) -> DataFrame:
+        sides = {"one": F.col(one).cast("string"), "other": F.col(other).cast("string")}
+        return counts[one, other].dropna().withColumns({"pair": F.lit(name), **sides})
+
+    cells = stack(cells_of(name, *pair) for name, pair in _PAIRS.items())
+    sizes = cells.groupBy("pair").agg(total().alias("whole"))
+    expected = total_over("pair", "one") / F.col("whole") * total_over("pair", "other")
     bits = F.log2((expected + _SMOOTHING) / (F.col("n") + _SMOOTHING))
-    return counts.select(one, other, bits.alias("bits")).where(F.col("bits") > 0)
+    return cells.join(F.broadcast(sizes), "pair").withColumn("bits", bits).where(F.col("bits") > 0)

@@ -1,7 +1,7 @@
 """Naive Bayes over categorical columns, trained by one pass of counting.
 
-The model is a handful of count tables, so it needs no indexing of values, takes nulls and unseen
-values in its stride, and gives the same answers however the rows are partitioned.
+The model is a table of counts, so it needs no indexing of values, takes nulls and unseen values in
+its stride, and gives the same answers however the rows are partitioned.
 """
 
 from collections.abc import Sequence
@@ -10,7 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from curbline.operators.counting import frequencies, total
-from curbline.operators.skew import lookup
+from curbline.operators.reshape import stack
+from curbline.operators.skew import lookup, shuffle_partitions
 from curbline.storage.scratch import materialize
 
 # Each value is credited with this many extra rows that follow the overall mix of labels, so that a
@@ -19,49 +20,66 @@ _SMOOTHING_ROWS = 50
 
 
 class NaiveBayes:
-    """A classifier that predicts the numeric column ``label`` from the columns ``features``."""
+    """A classifier that predicts the column ``label`` from the columns ``features``."""
 
     def __init__(self, training: DataFrame, features: Sequence[str], label: str):
-        self._features, self._label = list(features), label
-        key_sets = [(label,), *((feature, label) for feature in features)]
-        self._counts = frequencies(training.where(F.isnotnull(label)), key_sets)
+        self._features = list(features)
+        labelled = training.select(*features, F.col(label).alias("label")).dropna(subset="label")
+        counts = frequencies(labelled, [("label",), *((name, "label") for name in features)])
+        self._priors = _priors(counts[("label",)])
+        clues = stack(counts[name, "label"].select(_clue(name), "label", "n") for name in features)
+        self._evidence = materialize(_evidence(clues.dropna(), self._priors), "evidence")
 
     def predict(self, rows: DataFrame, prediction: str) -> DataFrame:
         """Add the likeliest label, the smallest on a tie; null only if nothing was learnt.
 
         Each combination of features is scored once, and the rows then look their answer up.
         """
-        cases = rows.select(*self._features).distinct().withColumn("priors", self._priors())
-        for feature in self._features:
-            cases = cases.join(self._evidence(feature), feature, "left")
+        # Cases are small but slow to score, so Spark must not merge them into a few partitions.
+        width = shuffle_partitions(rows.sparkSession)
+        cases = rows.select(*self._features).distinct().repartition(width, *self._features)
+        for name in self._features:
+            evidence = self._evidence.withColumnRenamed("gains", f"gains_{name}")
+            cases = cases.withColumn("clue", _clue(name)).join(evidence, "clue", "left")
 
         def score(prior: Column, i: Column) -> Column:
-            gains = (F.coalesce(F.col(f"gain_{name}")[i], F.lit(0.0)) for name in self._features)
+            gains = (F.coalesce(F.col(f"gains_{name}")[i], F.lit(0.0)) for name in self._features)
             return sum(gains, F.log(prior["share"]))
 
         best = F.array_position("scores", F.array_max("scores")).cast("int") - 1
         case = F.struct(*self._features).alias("case")
-        answers = cases.withColumn("scores", F.transform("priors", score)).select(
-            case, F.get("priors", best)["label"].alias(prediction)
+        answers = (
+            cases.withColumn("priors", self._priors)
+            .withColumn("scores", F.transform("priors", score))
+            .select(case, F.get("priors", best)["label"].alias(prediction))
         )
         answered = lookup(rows.select("*", case), materialize(answers, "answers"), ["case"])
         return answered.drop("case")
 
-    def _priors(self) -> Column:
-        """All labels in ascending order, each with its share of the training rows."""
-        counts = self._counts[(self._label,)]
-        share = F.col("n") / counts.agg(total()).scalar()
-        priors = counts.select(F.col(self._label).alias("label"), share.alias("share"))
-        return priors.agg(F.array_sort(F.collect_list(F.struct("label", "share")))).scalar()
 
-    def _evidence(self, feature: str) -> DataFrame:
-        """For each value of a feature, what it adds to the log-probability of each label."""
-        seen = F.map_from_entries(F.collect_list(F.struct(self._label, "n"))).alias("seen")
-        per_value = self._counts[(feature, self._label)].groupBy(feature).agg(seen)
+def _clue(feature: str) -> Column:
+    """A feature and its value as one key; null where the value is."""
+    return F.concat(F.lit(f"{feature}="), F.col(feature).cast("string")).alias("clue")
 
-        def gain(prior: Column) -> Column:
-            times_seen = F.try_element_at("seen", prior["label"])
-            return F.log1p(times_seen / (_SMOOTHING_ROWS * prior["share"]))
 
-        gains = F.transform("priors", gain).alias(f"gain_{feature}")
-        return per_value.withColumn("priors", self._priors()).select(feature, gains)
+def _priors(label_counts: DataFrame) -> Column:
+    """An array of all labels in ascending order, each with its share of the training rows."""
+
+    def with_share(seen: Column) -> Column:
+        return F.struct(seen["label"].alias("label"), (seen["n"] / F.col("whole")).alias("share"))
+
+    labels = F.array_sort(F.collect_list(F.struct("label", "n")))
+    everything = label_counts.agg(labels.alias("labels"), total().alias("whole"))
+    return everything.select(F.transform("labels", with_share)).scalar()
+
+
+def _evidence(clue_counts: DataFrame, priors: Column) -> DataFrame:
+    """For each clue, the ``gains`` in log-probability of the labels, in the order of ``priors``."""
+
+    def gain(prior: Column) -> Column:
+        times_seen = F.try_element_at("seen", prior["label"])
+        return F.log1p(times_seen / (_SMOOTHING_ROWS * prior["share"]))
+
+    seen = F.map_from_entries(F.collect_list(F.struct("label", "n")))
+    per_clue = clue_counts.groupBy("clue").agg(seen.alias("seen")).withColumn("priors", priors)
+    return per_clue.select("clue", F.transform("priors", gain).alias("gains"))

@@ -33,7 +33,8 @@ def keep_top(rows: DataFrame, column: str, k: int, exclude: Sequence = ()) -> Da
 def within_top_groups(counts: DataFrame, group: str, k: int, exclude: Sequence = ()) -> DataFrame:
     """The rows of a count table that belong to its ``k`` largest groups.
 
-    The groups are chosen from the same counts, so drilling down needs no second scan.
+    The groups are chosen from the same counts, so drilling down needs no second scan. Spark pushes
+    the limit on the rank below the shuffle, so each task passes on only its ``k`` largest groups.
     """
     sized = _eligible(counts, group, exclude).withColumn("group_size", total_over(group))
     place = F.dense_rank().over(Window.orderBy(F.desc("group_size"), group))

@@ -101,6 +101,7 @@ def fiscal_year_code_change(
     in_after = fiscal_year(after).contains("issue_date")
 
     def rank(count: str) -> Column:
+        # The window sees one row per code, not the tickets.
         return F.when(F.col(count) > 0, F.dense_rank().over(Window.orderBy(F.desc(count))))
 
     return (

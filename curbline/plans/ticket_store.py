@@ -13,11 +13,12 @@ from curbline.operators.reshape import stack
 from curbline.operators.skew import lookup
 from curbline.schema import TABLES, TICKET_COLUMNS
 from curbline.storage.commits import SNAPSHOT_EVERY, Commit, CommitLog
-from curbline.storage.scratch import materialize
 
 KEY = "summons_number"
 VERSION = ("published_at", "feed_id")
 
+_RECORD = TABLES["ticket_feed"]
+
 
 def latest_versions(records: DataFrame) -> DataFrame:
     """The latest record of each summons number. Records without a number are left out."""
@@ -67,9 +68,8 @@ class TicketStore:
 
     @staticmethod
     def _write(commit: Commit, tickets: DataFrame, set_aside: DataFrame) -> None:
-        columns = TABLES["ticket_feed"].names
-        commit.write("tickets", tickets.select(columns))
-        commit.write("set_aside", set_aside.select(columns))
+        commit.write("tickets", tickets.select(_RECORD.names))
+        commit.write("set_aside", set_aside.select(_RECORD.names))
 
     def _commits(self) -> list[Commit]:
         commits = self._log.current()
@@ -79,10 +79,10 @@ class TicketStore:
 
     def _versioned_rows(self) -> DataFrame:
         snapshot, *merges = self._commits()
-        stored = self._log.read("tickets", [snapshot])
+        stored = self._log.read("tickets", [snapshot], _RECORD)
         if not merges:
             return stored
-        changes = self._log.read("tickets", merges)
+        changes = self._log.read("tickets", merges, _RECORD)
         winners = latest_versions(changes.unionByName(stored.where(F.isnotnull("feed_id"))))
         original = stored.where(F.isnull("feed_id"))
         untouched = lookup(original, changes.select(KEY).distinct(), [KEY], "anti")
@@ -132,9 +132,10 @@ class MonthlyCounts:
 
     def _differences(self, batch: DataFrame) -> DataFrame:
         """The entries to book for those tickets of a batch that are newer than the ledger's."""
-        incoming = materialize(latest_versions(self._entries(batch)), "incoming")
+        incoming = latest_versions(self._entries(batch))
+        ledger = self._log.read("ledger", schema=incoming.schema)
         reversals = (
-            lookup(self._log.read("ledger"), incoming.select(KEY), [KEY], "semi")
+            lookup(ledger, batch.select(KEY).distinct(), [KEY], "semi")
             .groupBy(KEY, *self._CELL, *VERSION)
             .agg((-F.sum("n")).alias("n"))
             .where(F.col("n") != 0)

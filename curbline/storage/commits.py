@@ -11,6 +11,7 @@ from dataclasses import dataclass
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from curbline.storage import files
 
@@ -62,12 +63,17 @@ class CommitLog:
         """Open a commit that adds to the earlier ones if the block ends without error."""
         return self._commit("addition")
 
-    def read(self, table: str, commits: Sequence[Commit] | None = None) -> DataFrame:
-        """The rows of a table in all current commits, or in the given ones."""
+    def read(
+        self, table: str, commits: Sequence[Commit] | None = None, schema: StructType | None = None
+    ) -> DataFrame:
+        """The rows of a table in all current commits, or in the given ones.
+
+        Passing its schema spares Spark a job to discover it.
+        """
         commits = self.current() if commits is None else commits
         if not commits:
             raise FileNotFoundError(f"No table '{table}' has been published under {self.path}")
-        return self.spark.read.parquet(*(commit.path(table) for commit in commits))
+        return self.spark.read.load([commit.path(table) for commit in commits], "parquet", schema)
 
     @contextmanager
     def _commit(self, kind: str) -> Iterator[Commit]:
