@@ -8,6 +8,9 @@ from datetime import date
 
 from curbline.catalog import JOBS
 from curbline.session import build_session
+from curbline.sources.csv_exports import DIALECT
+
+_FORMATS = {"parquet": {}, "csv": DIALECT, "json": {}}
 
 # How an option's text is read, by the parameter's type. Lists are given as JSON.
 _READERS = {int: int, float: float, date: date.fromisoformat, str: str, str | None: str}
@@ -23,7 +26,7 @@ def build_parser() -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=summary, description=description)
         command.add_argument("data_dir", help="folder of the input tables")
         command.add_argument("--save", metavar="PATH", help="write the result to this new folder")
-        command.add_argument("--format", choices=["parquet", "csv", "json"], default="parquet")
+        command.add_argument("--format", choices=_FORMATS, default="parquet")
         command.add_argument("--show", type=int, default=40, metavar="ROWS", help="rows to print")
         for parameter in _options_of(job):
             _add_option(command, parameter)
@@ -37,7 +40,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = {parameter.name: getattr(chosen, parameter.name) for parameter in _options_of(job)}
     result = job(build_session(), chosen.data_dir, **options)
     if chosen.save:
-        result.write.save(chosen.save, chosen.format, header=True)
+        result.write.save(chosen.save, chosen.format, **_FORMATS[chosen.format])
     else:
         result.show(chosen.show, truncate=False)
 

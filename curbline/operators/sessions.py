@@ -1,50 +1,78 @@
 """Sessions with an exact distinct count, for keys whose events are too many for one task.
 
 Time is cut into buckets as long as the gap that ends a session, so no session ends inside a
-bucket. Windows then run over buckets rather than events, and the calendar bounds their size.
+bucket. Events are first reduced to *activity*: per key and bucket, the span of its events and how
+many items it holds, split by the bucket in which those items were last seen. Sessions follow from
+the activity alone, and the calendar bounds how much of that a key can have.
 """
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from curbline.functions.dates import epoch_seconds
+from curbline.operators.counting import total
 
 
-def sessions(
-    events: DataFrame, keys: Sequence[str], time: str, item: str, max_gap: timedelta
-) -> DataFrame:
-    """One row per run of a key's events that are at most ``max_gap`` apart.
+@dataclass(frozen=True)
+class Sessionizer:
+    """Finds the runs of a key's events that are at most ``max_gap`` apart.
 
-    ``time`` is a timestamp without time zone. Returns the keys, the run's ``start`` and ``end``,
-    and ``n_items``, its number of distinct items. Repeated events change nothing.
+    ``time`` names a timestamp without time zone, and ``item`` what is counted once per session.
     """
-    gap = int(max_gap.total_seconds())
-    span = [F.min("start").alias("start"), F.max("end").alias("end")]
-
-    bucket = F.floor(epoch_seconds(F.col(time)) / gap).cast("bigint").alias("bucket")
-    visits = events.groupBy(*keys, item, bucket).agg(
-        F.min(time).alias("start"), F.max(time).alias("end")
-    )
-    last_seen = F.lag("bucket").over(Window.partitionBy(*keys, item).orderBy("bucket"))
-    cells = (
-        visits.withColumn("last_seen", last_seen)
-        .groupBy(*keys, "bucket", "last_seen")
-        .agg(*span, F.count("*").alias("n"))
-    )
-
-    in_time = Window.partitionBy(*keys).orderBy("start", "last_seen")
-    active_until = F.max("end").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
-    continues = epoch_seconds(F.col("start")) - epoch_seconds(active_until) <= gap
-    first_bucket = F.max("opens").over(in_time.rowsBetween(Window.unboundedPreceding, 0))
-    # An item counts where it first appears in its session: when it was last seen before that began.
-    seen_in_session = F.col("last_seen") >= F.col("first_bucket")
-    return (
-        cells.withColumn("opens", F.when(continues, None).otherwise(F.col("bucket")))
-        .withColumn("first_bucket", first_bucket)
-        .groupBy(*keys, "first_bucket")
-        .agg(*span, F.sum(F.when(seen_in_session, 0).otherwise(F.col("n"))).alias("n_items"))
-        .drop("first_bucket")
-    )
+
+    keys: Sequence[str]
+    time: str
+    item: str
+    max_gap: timedelta
+
+    def activity(self, events: DataFrame) -> DataFrame:
+        """Reduce events to their activity. Repeated events change nothing."""
+        return self.combined(self._visits(events))
+
+    def added_activity(self, events: DataFrame, earlier: DataFrame) -> DataFrame:
+        """What new events add to the activity, given the ``earlier`` events of the same items."""
+        withdrawn = self._visits(earlier).withColumn("n", -F.col("n"))
+        return self.combined(self._visits(events.unionByName(earlier)).unionByName(withdrawn))
+
+    def combined(self, activity: DataFrame) -> DataFrame:
+        """Sum up activity that was gathered in several parts."""
+        return activity.groupBy(*self.keys, "bucket", "last_seen").agg(*_span(), total().alias("n"))
+
+    def sessions(self, activity: DataFrame) -> DataFrame:
+        """One row per session: the keys, ``start``, ``end`` and its distinct items ``n_items``."""
+        in_time = Window.partitionBy(*self.keys).orderBy("start", "last_seen")
+        active_until = F.max("end").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
+        pause = epoch_seconds(F.col("start")) - epoch_seconds(active_until)
+        opens = F.when(pause.isNull() | (pause > self._gap_seconds), F.col("bucket"))
+        first_bucket = F.max("opens").over(in_time.rowsBetween(Window.unboundedPreceding, 0))
+        # An item counts where it first appears in its session.
+        is_first = F.isnull("last_seen") | (F.col("last_seen") < F.col("first_bucket"))
+        return (
+            activity.withColumn("opens", opens)
+            .withColumn("first_bucket", first_bucket)
+            .groupBy(*self.keys, "first_bucket")
+            .agg(*_span(), total(is_first).alias("n_items"))
+            .drop("first_bucket")
+        )
+
+    @property
+    def _gap_seconds(self) -> int:
+        return int(self.max_gap.total_seconds())
+
+    def _visits(self, events: DataFrame) -> DataFrame:
+        """One row per key, item and bucket."""
+        bucket = F.floor(epoch_seconds(F.col(self.time)) / self._gap_seconds).cast("bigint")
+        of_item = Window.partitionBy(*self.keys, self.item).orderBy("bucket")
+        return (
+            events.groupBy(*self.keys, self.item, bucket.alias("bucket"))
+            .agg(F.min(self.time).alias("start"), F.max(self.time).alias("end"))
+            .withColumns({"last_seen": F.lag("bucket").over(of_item), "n": F.lit(1)})
+        )
+
+
+def _span() -> list[Column]:
+    return [F.min("start").alias("start"), F.max("end").alias("end")]

@@ -35,8 +35,16 @@ PARSED_LINES = StructType(
 
 # With both characters as the line end, either of them alone can stand inside a line.
 _RESTORED_LINE_END = "\r\n"
+_RESTORED_RUN_BITS = 14
+
+# The exports' format as options of Spark's CSV source: a header, doubled quotes and no trimming.
+DIALECT = {
+    "header": True,
+    "escape": '"',
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+}
 
-_DIALECT = {"header": True, "escape": '"'}
 _PARSERS = {LongType(): csv_fields.to_integer, DateType(): csv_fields.to_date}
 
 
@@ -86,21 +94,23 @@ def stream_lines(
 
 
 def restore_files(lines: DataFrame, folder: str) -> str:
-    """Write archived lines back to a new folder of exports, without a shuffle, and return it."""
-    writer = lines.select("file_name", "line_text").write.partitionBy("file_name")
+    """Write archived lines back to a new folder of exports, and return the folder."""
+    # Runs of lines go to one task each: a large export is spread, and a small one not scattered.
+    run = F.shiftright("line_id", _RESTORED_RUN_BITS)
+    in_order = lines.repartition("file_name", run).sortWithinPartitions("file_name", "line_id")
+    writer = in_order.select("file_name", "line_text").write.partitionBy("file_name")
     writer.text(folder, lineSep=_RESTORED_LINE_END)
     return folder
 
 
 def write_export(tickets: DataFrame, folder: str) -> None:
     """Write tickets to a new folder of headed CSV files in the format of the exports."""
-    untrimmed = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
-    with_export_names(tickets).write.csv(folder, **_DIALECT, **untrimmed)
+    with_export_names(tickets).write.csv(folder, **DIALECT)
 
 
 def read_export(spark: SparkSession, folder: str) -> DataFrame:
     """Read what ``write_export`` wrote, line breaks in text included. A broken line is an error."""
-    return spark.read.csv(folder, TICKETS, mode="FAILFAST", multiLine=True, **_DIALECT)
+    return spark.read.csv(folder, TICKETS, mode="FAILFAST", multiLine=True, **DIALECT)
 
 
 def read_inferred(spark: SparkSession, path: str, **options) -> DataFrame:
@@ -108,7 +118,7 @@ def read_inferred(spark: SparkSession, path: str, **options) -> DataFrame:
 
     This is for a first look at a file of unknown layout. ``options`` go to Spark's CSV reader.
     """
-    table = spark.read.csv(path, inferSchema=True, **_DIALECT, **options)
+    table = spark.read.csv(path, inferSchema=True, **{**DIALECT, **options})
     return table.toDF(*map(snake_case, table.columns))
 
 

@@ -1,9 +1,10 @@
 """Alerts on vehicles that collect tickets in quick succession.
 
 A record may come weeks late and join two spells, and a fleet's spell may never end, so a vehicle's
-history is too large for a state row. It is kept in a narrow table instead, and each batch works
-out afresh the spells of the vehicles it mentions. Repeated records change nothing, which also
-makes a replayed batch harmless.
+history is too large for a state row. It is kept in two narrow tables instead: every sighting, and
+their summary per vehicle. A batch looks up only the earlier sightings of its own tickets, adds the
+difference to the summary and draws its vehicles' spells from that. Repeated records make no
+difference, so a replayed batch is harmless.
 """
 
 from datetime import timedelta
@@ -12,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from curbline.operators.sessions import sessions
+from curbline.operators.sessions import Sessionizer
 from curbline.operators.skew import lookup
 from curbline.schema import VEHICLE
 from curbline.sources.tables import stream_table
@@ -23,6 +24,8 @@ from curbline.streaming import sinks
 MAX_GAP = timedelta(hours=72)
 MIN_TICKETS = 3
 
+_SPELLS = Sessionizer(VEHICLE, "published_at", "summons_number", MAX_GAP)
+
 
 def start_spell_alerts(
     feed: DataFrame, output: str, every: str | None = None, compact_after: int = SNAPSHOT_EVERY
@@ -33,9 +36,7 @@ def start_spell_alerts(
         log = CommitLog(batch.sparkSession, output)
         _add_sightings(log, batch)
         if len(log.current()) > compact_after:
-            with log.snapshot() as commit:
-                commit.write("sightings", log.read("sightings"))
-                commit.write("alerts", _latest_alerts(log))
+            _compact(log)
 
     sightings = feed.select(*VEHICLE, "summons_number", "published_at").dropna()
     return sinks.start(sightings.writeStream.foreachBatch(update), output, every)
@@ -57,11 +58,26 @@ def stream_repeat_offender_spells(
 
 def _add_sightings(log: CommitLog, batch: DataFrame) -> None:
     with log.addition() as commit:
-        history = commit.write("sightings", batch)
-        if commit.number > 0:
-            vehicles = history.select(*VEHICLE).distinct()
-            history = history.unionByName(lookup(log.read("sightings"), vehicles, VEHICLE, "semi"))
-        commit.write("alerts", _long_spells(history).withColumn("as_of", F.lit(commit.number)))
+        sightings = commit.write("sightings", batch)
+
+        def stored(table: str, *keys: str) -> DataFrame:
+            return lookup(log.read(table), sightings.select(*keys).distinct(), keys, "semi")
+
+        if commit.number == 0:
+            activity = commit.write("activity", _SPELLS.activity(sightings))
+        else:
+            # Read twice, so stored; with the commit, as an endless stream never frees its scratch.
+            earlier = commit.write("recalled", stored("sightings", *VEHICLE, "summons_number"))
+            added = commit.write("activity", _SPELLS.added_activity(sightings, earlier))
+            activity = _SPELLS.combined(added.unionByName(stored("activity", *VEHICLE)))
+        commit.write("alerts", _long_spells(activity).withColumn("as_of", F.lit(commit.number)))
+
+
+def _compact(log: CommitLog) -> None:
+    with log.snapshot() as commit:
+        commit.write("sightings", log.read("sightings"))
+        commit.write("activity", _SPELLS.combined(log.read("activity")))
+        commit.write("alerts", _latest_alerts(log))
 
 
 def _latest_alerts(log: CommitLog) -> DataFrame:
@@ -70,7 +86,7 @@ def _latest_alerts(log: CommitLog) -> DataFrame:
     return alerts.where(F.col("as_of") == F.col("latest")).drop("latest")
 
 
-def _long_spells(sightings: DataFrame) -> DataFrame:
-    spells = sessions(sightings, VEHICLE, "published_at", "summons_number", MAX_GAP)
+def _long_spells(activity: DataFrame) -> DataFrame:
+    spells = _SPELLS.sessions(activity)
     names = {"start": "spell_start", "end": "spell_end", "n_items": "n_tickets"}
     return spells.where(F.col("n_items") >= MIN_TICKETS).withColumnsRenamed(names)
