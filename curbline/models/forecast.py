@@ -75,7 +75,7 @@ def daily_volume_forecast(
 ) -> DataFrame:
     """Forecast each precinct's daily tickets from weekly and seasonal patterns.
 
-    ``n`` is what really happened, for judging the forecast.
+    ``n`` is what really happened, for checking the forecast.
     """
     tickets = read_table(spark, data_dir, "tickets")
     return forecast_volume(tickets, read_table(spark, data_dir, "precincts"), start, weeks)

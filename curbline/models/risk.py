@@ -26,7 +26,7 @@ def repeat_offence_risk(
 ) -> DataFrame:
     """Score how likely each of the year's vehicles is to be ticketed again by the next 30 June.
 
-    ``ticketed_again`` says what really happened, for judging the scores.
+    ``ticketed_again`` says what really happened, for checking the scores.
     """
     taught, taught_outcome = fiscal_year(year), Period(date(year, 7, 1), date(year, 12, 31))
     scored, outcome = calendar_year(year), Period(date(year + 1, 1, 1), date(year + 1, 6, 30))

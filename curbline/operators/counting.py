@@ -10,6 +10,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from curbline.operators.reshape import with_computed_once
 from curbline.storage.scratch import materialize
 
 
@@ -23,6 +24,15 @@ def regroup(counts: DataFrame, *keys: Column | str) -> DataFrame:
     return counts.groupBy(*keys).agg(F.sum("n").alias("n"))
 
 
+def frequency_of_derived(rows: DataFrame, source: str, *keys: str, **derived: Column) -> DataFrame:
+    """Count rows by costly expressions of one ``source`` column, and by any further keys.
+
+    The source's values are counted first, so each is worked on once rather than once per row.
+    """
+    per_value = with_computed_once(frequency(rows, source, *keys), **derived)
+    return regroup(per_value, *derived, *keys)
+
+
 def frequencies(
     rows: DataFrame, key_sets: Sequence[tuple[str, ...]]
 ) -> dict[tuple[str, ...], DataFrame]:

@@ -1,6 +1,7 @@
 """``row_number``, ``lag`` and ``lead`` for groups that may be too large for one task."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -23,65 +24,74 @@ def in_sequence(
     Adds ``position`` from 1, ``previous_<column>`` for each of ``previous`` and ``next_<column>``
     for each of ``following``. ``order`` must tell the distinct rows of a key apart.
     """
-    shape = (keys, order, previous, following)
+    numbering = _Numbering(keys, order, previous, following)
     hot = hot_keys(rows, keys)
     if hot is None:
-        return _windowed_whole(rows, *shape)
+        return numbering.whole(rows)
     ordinary_rows, hot_rows = split_hot(rows, hot)
-    return _windowed_whole(ordinary_rows, *shape).unionByName(_windowed_in_slices(hot_rows, *shape))
-
-
-def _windowed(rows, keys, order, previous, following) -> DataFrame:
-    window = Window.partitionBy(*keys).orderBy(*order)
-    return rows.select(
-        "*",
-        F.row_number().over(window).cast("bigint").alias("position"),
-        *(F.lag(name).over(window).alias(f"previous_{name}") for name in previous),
-        *(F.lead(name).over(window).alias(f"next_{name}") for name in following),
-    )
-
-
-def _windowed_whole(rows, keys, order, previous, following) -> DataFrame:
-    """An ordinary key is small even with its copies, so one shuffle serves both steps."""
-    return _windowed(rows.repartition(*keys).distinct(), keys, order, previous, following)
-
-
-def _windowed_in_slices(rows, keys, order, previous, following) -> DataFrame:
-    """Cut the sorted rows into slices of equal size, window each, and mend the cuts."""
-    n_slices = _SLICES_PER_PARTITION * shuffle_partitions(rows.sparkSession)
-    ranged = rows.distinct().repartitionByRange(n_slices, *keys, *order)
-    # The cuts come from a sample, so they are stored for both readers to see the same slices.
-    sliced = materialize(ranged.withColumn("slice", F.spark_partition_id()), "slices")
-
-    slice_keys = [*keys, "slice"]
-    row = F.struct(*dict.fromkeys([*order, *previous, *following]))
-    slices = Window.partitionBy(*keys).orderBy("slice")
-    # At most one row per slice and one more per hot key, so this is small enough to broadcast.
-    cuts = (
-        sliced.groupBy(*slice_keys)
-        .agg(F.count("*").alias("size"), F.min(row).alias("head"), F.max(row).alias("tail"))
-        .select(
-            F.struct(*slice_keys).alias("cut_slice"),
-            F.col("size").alias("cut_size"),
-            (F.sum("size").over(slices) - F.col("size")).alias("cut_offset"),
-            F.lag("tail").over(slices).alias("cut_previous"),
-            F.lead("head").over(slices).alias("cut_next"),
+    return numbering.whole(ordinary_rows).unionByName(numbering.in_slices(hot_rows))
+
+
+@dataclass(frozen=True)
+class _Numbering:
+    keys: Sequence[str]
+    order: Sequence[str]
+    previous: Sequence[str]
+    following: Sequence[str]
+
+    def whole(self, rows: DataFrame) -> DataFrame:
+        """An ordinary key is small even with its copies, so one shuffle serves both steps."""
+        return self._windowed(rows.repartition(*self.keys).distinct(), self.keys)
+
+    def in_slices(self, rows: DataFrame) -> DataFrame:
+        """Cut the sorted rows into slices of equal size, window each, and mend the cuts."""
+        n_slices = _SLICES_PER_PARTITION * shuffle_partitions(rows.sparkSession)
+        ranged = rows.distinct().repartitionByRange(n_slices, *self.keys, *self.order)
+        # The cuts come from a sample, so they are stored for both readers to see the same slices.
+        sliced = materialize(ranged.withColumn("slice", F.spark_partition_id()), "slices")
+
+        position = F.col("position")
+        mended = {"position": position + F.col("cut_offset")}
+        for side, names, at_cut in (
+            ("previous", self.previous, position == 1),
+            ("next", self.following, position == F.col("cut_size")),
+        ):
+            for name in names:
+                across, within = F.col(f"cut_{side}")[name], F.col(f"{side}_{name}")
+                mended[f"{side}_{name}"] = F.when(at_cut, across).otherwise(within)
+
+        cuts = self._cuts(sliced)
+        return (
+            self._windowed(sliced.repartition(n_slices, "slice"), [*self.keys, "slice"])
+            .join(F.broadcast(cuts), F.struct(*self.keys, "slice") == F.col("cut_slice"))
+            .withColumns(mended)
+            .drop("slice", *cuts.columns)
+        )
+
+    def _cuts(self, sliced: DataFrame) -> DataFrame:
+        """What lies before and after each slice of a key.
+
+        There is at most one row per slice and one more per hot key, whatever the data's size.
+        """
+        row = F.struct(*dict.fromkeys([*self.order, *self.previous, *self.following]))
+        slices = Window.partitionBy(*self.keys).orderBy("slice")
+        return (
+            sliced.groupBy(*self.keys, "slice")
+            .agg(F.count("*").alias("size"), F.min(row).alias("head"), F.max(row).alias("tail"))
+            .select(
+                F.struct(*self.keys, "slice").alias("cut_slice"),
+                F.col("size").alias("cut_size"),
+                (F.sum("size").over(slices) - F.col("size")).alias("cut_offset"),
+                F.lag("tail").over(slices).alias("cut_previous"),
+                F.lead("head").over(slices).alias("cut_next"),
+            )
+        )
+
+    def _windowed(self, rows: DataFrame, group: Sequence[str]) -> DataFrame:
+        window = Window.partitionBy(*group).orderBy(*self.order)
+        return rows.select(
+            "*",
+            F.row_number().over(window).cast("bigint").alias("position"),
+            *(F.lag(name).over(window).alias(f"previous_{name}") for name in self.previous),
+            *(F.lead(name).over(window).alias(f"next_{name}") for name in self.following),
         )
-    )
-
-    position = F.col("position")
-    mended = {"position": position + F.col("cut_offset")}
-    for side, names, at_cut in (
-        ("previous", previous, position == 1),
-        ("next", following, position == F.col("cut_size")),
-    ):
-        for name in names:
-            across = F.col(f"cut_{side}")[name]
-            mended[f"{side}_{name}"] = F.when(at_cut, across).otherwise(F.col(f"{side}_{name}"))
-
-    return (
-        _windowed(sliced.repartition(n_slices, "slice"), slice_keys, order, previous, following)
-        .join(F.broadcast(cuts), F.struct(*slice_keys) == F.col("cut_slice"))
-        .withColumns(mended)
-        .drop("slice", *cuts.columns)
-    )

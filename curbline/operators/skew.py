@@ -21,7 +21,7 @@ _SAMPLED_ROWS_PER_HOT_KEY = 100
 
 
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
-    """The hottest keys, judged from a sample of the key columns, or None if no key is hot."""
+    """The hottest keys, estimated from a sample of the key columns, or None if no key is hot."""
     spark = rows.sparkSession
     chosen = spark.conf.get(HOT_KEY_ROWS_SETTING, None)
     min_rows = int(chosen or MIN_HOT_KEY_ROWS)

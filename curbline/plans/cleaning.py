@@ -6,12 +6,11 @@ from pyspark.sql import functions as F
 from curbline.functions import clock
 from curbline.functions.text import plain_spelling
 from curbline.functions.tickets import day_part, issue_month, known_precinct, known_state, season
-from curbline.operators.counting import frequency, quantiles, regroup, total
+from curbline.operators.counting import frequency, frequency_of_derived, quantiles, regroup, total
 from curbline.operators.near_text import commoner_neighbor
 from curbline.operators.profiling import repeated_keys
 from curbline.operators.ranking import largest_first, top_values
 from curbline.operators.repair import fill_from_group, replace_with_mode
-from curbline.operators.reshape import with_computed_once
 from curbline.operators.skew import lookup
 from curbline.schema import PLACEHOLDER_STATE, REPORT_YEAR, TICKET_COLUMNS
 from curbline.sources.tables import in_year, read_table, read_year
@@ -72,7 +71,7 @@ def make_spelling_repair(spark: SparkSession, data_dir: str, *, min_ratio: int =
 def top_repaired_makes(
     spark: SparkSession, data_dir: str, *, year: int = REPORT_YEAR, k: int = 5
 ) -> DataFrame:
-    """Rank the year's vehicle makes with misspellings merged, as judged from all years."""
+    """Rank the year's vehicle makes with misspellings merged, as learnt from all years."""
     spellings = _spelling_counts(read_year(spark, data_dir, year))
     repaired = spellings.join(make_spelling_repair(spark, data_dir).drop("n"), "spelling")
     return top_values(regroup(repaired, "repaired_make"), "repaired_make", k)
@@ -182,7 +181,5 @@ def prepared_ticket_table(
 
 
 def _spelling_counts(tickets: DataFrame) -> DataFrame:
-    as_written = frequency(tickets, "vehicle_make")
-    # Normalizing after counting handles each distinct make once rather than every ticket.
-    spellings = with_computed_once(as_written, spelling=plain_spelling("vehicle_make"))
-    return regroup(spellings.where(F.col("spelling") != ""), "spelling")
+    counts = frequency_of_derived(tickets, "vehicle_make", spelling=plain_spelling("vehicle_make"))
+    return counts.where(F.col("spelling") != "")

@@ -6,8 +6,7 @@ from pyspark.sql import functions as F
 from curbline.functions import clock
 from curbline.functions.tickets import has_code, has_vehicle, issue_month, known_precinct
 from curbline.operators import sketches
-from curbline.operators.counting import frequency, quantiles, total
-from curbline.operators.reshape import with_computed_once
+from curbline.operators.counting import frequency_of_derived, quantiles, total
 from curbline.operators.sampling import stratified_sample
 from curbline.schema import REPORT_YEAR, VEHICLE
 from curbline.sources.tables import read_table, read_year
@@ -69,10 +68,10 @@ def approx_time_quantiles(
     A day has only 1,440 minutes, so a histogram is as small as a sketch and has no error at all.
     """
     tickets = read_year(spark, data_dir, year).where(has_code())
-    timed = with_computed_once(tickets, minute=clock.minute_of_day("violation_time"))
-    histogram = frequency(timed.dropna(subset="minute"), "violation_code", "minute")
+    minute = clock.minute_of_day("violation_time")
+    histogram = frequency_of_derived(tickets, "violation_time", "violation_code", minute=minute)
     levels = {"p10": 0.1, "p50": 0.5, "p90": 0.9}
-    return quantiles(histogram, "violation_code", "minute", levels, total().alias("n"))
+    return quantiles(histogram.dropna(), "violation_code", "minute", levels, total().alias("n"))
 
 
 def stratified_ticket_sample(

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from curbline.functions import clock
 from curbline.functions.dates import WEEKDAYS
 from curbline.functions.tickets import day_part
-from curbline.operators.counting import frequency, regroup, total_over
+from curbline.operators.counting import frequency_of_derived, regroup, total, total_over
 from curbline.operators.ranking import leaders, top_values, within_top_groups
 from curbline.operators.reshape import with_computed_once
 from curbline.schema import REPORT_YEAR
@@ -23,9 +23,14 @@ def with_day_part(tickets: DataFrame, compat: bool = False) -> DataFrame:
     return with_computed_once(tickets, day_part=day_part(compat))
 
 
+def day_part_counts(tickets: DataFrame, *keys: str, compat: bool = False) -> DataFrame:
+    """Tickets per part of the day and any further keys."""
+    return frequency_of_derived(tickets, "violation_time", *keys, day_part=day_part(compat))
+
+
 def day_part_code_counts(tickets: DataFrame, compat: bool = False) -> DataFrame:
     """Tickets per part of the day and violation code."""
-    return frequency(with_day_part(tickets, compat), *DAY_PART_AND_CODE)
+    return day_part_counts(tickets, "violation_code", compat=compat)
 
 
 def busiest_day_parts(counts: DataFrame, n_codes: int, k: int) -> DataFrame:
@@ -57,14 +62,14 @@ def parse_clock_compat(spark: SparkSession, data_dir: str, *, year: int = REPORT
 
 def day_part_bins(spark: SparkSession, data_dir: str, *, year: int = REPORT_YEAR) -> DataFrame:
     """Count tickets in six four-hour parts of the day; invalid times have a null part."""
-    return frequency(with_day_part(read_year(spark, data_dir, year)), "day_part")
+    return day_part_counts(read_year(spark, data_dir, year))
 
 
 def day_part_bins_compat(
     spark: SparkSession, data_dir: str, *, year: int = REPORT_YEAR
 ) -> DataFrame:
     """Count tickets per part of the day as earlier reports did, for comparison with them."""
-    return frequency(with_day_part(read_year(spark, data_dir, year), compat=True), "day_part")
+    return day_part_counts(read_year(spark, data_dir, year), compat=True)
 
 
 def top_codes_by_day_part(
@@ -110,21 +115,24 @@ def peak_day_part_per_code(
 
 def clock_compat_shift(spark: SparkSession, data_dir: str, *, year: int = REPORT_YEAR) -> DataFrame:
     """Count tickets by their part of the day under both clock rules, to show how many move."""
-    earlier = day_part(compat=True).alias("compat_day_part")
-    return frequency(read_year(spark, data_dir, year), day_part(), earlier)
+    return frequency_of_derived(
+        read_year(spark, data_dir, year),
+        "violation_time",
+        day_part=day_part(),
+        compat_day_part=day_part(compat=True),
+    )
 
 
 def weekday_hour_profile(
     spark: SparkSession, data_dir: str, *, year: int = REPORT_YEAR
 ) -> DataFrame:
     """Lay out tickets by hour and day of the week, for planning shifts. All 24 hours are listed."""
-    timed = with_computed_once(
-        read_year(spark, data_dir, year),
-        hour=clock.hour("violation_time"),
-        weekday=F.weekday("issue_date"),
-    )
-    grid = timed.groupBy("hour").agg(
-        *(F.count_if(F.col("weekday") == i).alias(name) for i, name in enumerate(WEEKDAYS))
+    tickets = read_year(spark, data_dir, year).withColumn("weekday", F.weekday("issue_date"))
+    time = "violation_time"
+    grid = (
+        frequency_of_derived(tickets, time, "weekday", hour=clock.hour(time))
+        .groupBy("hour")
+        .agg(*(total(F.col("weekday") == i).alias(name) for i, name in enumerate(WEEKDAYS)))
     )
     hours = spark.range(0, 24, numPartitions=1).select(F.col("id").cast("int").alias("hour"))
     return hours.join(grid, "hour", "left").fillna(0)

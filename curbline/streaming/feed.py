@@ -12,8 +12,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from curbline.functions.tickets import known_precinct
 from curbline.operators.counting import frequency
+from curbline.plans.ticket_store import TicketStore
 from curbline.schema import PLACEHOLDER_STATE, TABLES, TICKET_COLUMNS, UNKNOWN_PRECINCT
-from curbline.sources.tables import stream_table
+from curbline.sources.tables import read_table, stream_table
 from curbline.storage.scratch import scratch_path
 from curbline.streaming import sinks
 
@@ -57,6 +58,28 @@ def stream_feed_dedup(
     return read_feed_log(spark, output)
 
 
+def start_feed_upsert(
+    feed: DataFrame, tickets: DataFrame, output: str, every: str | None = None
+) -> StreamingQuery:
+    """Merge every batch of a feed stream into a ``TicketStore`` that starts out as ``tickets``."""
+
+    def merge(batch: DataFrame, _batch_id: int) -> None:
+        TicketStore(batch.sparkSession, output).merge(batch)
+
+    TicketStore(tickets.sparkSession, output).create(tickets)
+    return sinks.start(feed.writeStream.foreachBatch(merge), output, every)
+
+
+def stream_feed_upsert(
+    spark: SparkSession, data_dir: str, *, output: str | None = None
+) -> DataFrame:
+    """Keep the stored ticket table current, reading only the feed files that are new."""
+    output = output or scratch_path(spark, "ticket_store")
+    feed = stream_table(spark, data_dir, "ticket_feed")
+    start_feed_upsert(feed, read_table(spark, data_dir, "tickets"), output).awaitTermination()
+    return TicketStore(spark, output).read()
+
+
 def start_quality_monitor(feed: DataFrame, output: str, every: str | None = None) -> StreamingQuery:
     """Publish counts of faulty records per hour of publication after every batch."""
     delay = F.datediff(F.col("published_at").cast("date"), "issue_date")

@@ -1,9 +1,12 @@
 """The final results of the streams in ``feed``, stated in DuckDB's SQL."""
 
+from curbline.plans.feed_sql import FEED_UPSERT
 from curbline.schema import TICKET_COLUMNS
 
 STREAM_FEED_DEDUP = "SELECT DISTINCT * FROM ticket_feed"
 
+STREAM_FEED_UPSERT = FEED_UPSERT
+
 STREAM_QUALITY_MONITOR = f"""
 SELECT date_trunc('hour', published_at) AS hour_start, count(*) AS n,
     count(*) FILTER ({" OR ".join(f"{c} IS NULL" for c in TICKET_COLUMNS)}) AS n_with_null,

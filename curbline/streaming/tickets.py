@@ -10,7 +10,7 @@ from curbline.operators.ranking import leaders
 from curbline.operators.skew import broadcast_if_few
 from curbline.plans.exports import restore_archive
 from curbline.plans.revenue import with_district_and_fine
-from curbline.plans.time_of_day import DAY_PART_AND_CODE, day_part_code_counts
+from curbline.plans.time_of_day import DAY_PART_AND_CODE, with_day_part
 from curbline.schema import REPORT_YEAR
 from curbline.sources import csv_exports
 from curbline.sources.tables import in_year, read_table, stream_table
@@ -51,7 +51,7 @@ def start_day_part_leaders(
     tickets: DataFrame, year: int, depth: int, output: str, every: str | None = None
 ) -> StreamingQuery:
     """Publish the leading codes of each part of the day after every batch of a ticket stream."""
-    counts = day_part_code_counts(in_year(tickets, year))
+    counts = frequency(with_day_part(in_year(tickets, year)), *DAY_PART_AND_CODE)
     with sinks.small_state(tickets.sparkSession):
         return sinks.publish_totals(
             counts, output, every, lambda current: leaders(current, *DAY_PART_AND_CODE, depth)

@@ -1,4 +1,4 @@
-"""Models are judged on tickets they did not learn from, and must not peek at them."""
+"""Models are measured on tickets they did not learn from, and must not peek at them."""
 
 import random
 from collections import Counter

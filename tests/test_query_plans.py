@@ -57,5 +57,5 @@ def test_row_by_row_jobs_do_not_shuffle(plan_of, name):
 
 
 @pytest.mark.parametrize("name", ["top_codes_by_day_part", "approx_time_quantiles"])
-def test_the_clock_is_checked_once_per_ticket(plan_of, name):
+def test_the_clock_is_checked_in_one_place_only(plan_of, name):
     assert plan_of(name).upper().count("RLIKE") == 1

@@ -28,6 +28,7 @@ SOURCES = {
     "stream_top_codes_by_day_part": "tickets",
     "stream_daily_revenue": "tickets",
     "stream_feed_dedup": "ticket_feed",
+    "stream_feed_upsert": "ticket_feed",
     "stream_quality_monitor": "ticket_feed",
     "stream_precinct_load": "ticket_feed",
     "stream_repeat_offender_spells": "ticket_feed",
@@ -52,8 +53,8 @@ def forget_last_batch(output):
 @pytest.mark.parametrize("name", SOURCES)
 def test_order_restarts_and_replays_change_nothing(spark, awkward_dir, tmp_path, name):
     data_dir, output = tmp_path / "data", tmp_path / "output"
-    lookups = {table: read_rows(awkward_dir, table) for table in ("fines", "precincts")}
-    write_tables(data_dir, **lookups)
+    fixed = {"tickets", "fines", "precincts"} - {SOURCES[name]}
+    write_tables(data_dir, **{table: read_rows(awkward_dir, table) for table in fixed})
     rows = read_rows(awkward_dir, SOURCES[name])
     random.Random(4).shuffle(rows)
 
