@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from curbline.functions import clock
 from curbline.functions.tickets import known_precinct
-from curbline.operators.counting import frequencies, frequency, total, total_over
+from curbline.operators.association import with_margins
+from curbline.operators.counting import frequencies, frequency
 from curbline.operators.reshape import stack, with_computed_once
 from curbline.sources.tables import read_table
 from curbline.storage.scratch import materialize
@@ -81,7 +82,10 @@ def _surprises(rows: DataFrame) -> DataFrame:
         return counts[one, other].dropna().withColumns({"pair": F.lit(name), **sides})
 
     cells = stack(cells_of(name, *pair) for name, pair in _PAIRS.items())
-    sizes = cells.groupBy("pair").agg(total().alias("whole"))
-    expected = total_over("pair", "one") / F.col("whole") * total_over("pair", "other")
-    bits = F.log2((expected + _SMOOTHING) / (F.col("n") + _SMOOTHING))
-    return cells.join(F.broadcast(sizes), "pair").withColumn("bits", bits).where(F.col("bits") > 0)
+    bits = F.log2((F.col("expected") + _SMOOTHING) / (F.col("n") + _SMOOTHING))
+    attributes = dict.fromkeys(attribute for pair in _PAIRS.values() for attribute in pair)
+    return (
+        with_margins(cells, "pair", "one", "other")
+        .select("pair", *attributes, bits.alias("bits"))
+        .where(F.col("bits") > 0)
+    )

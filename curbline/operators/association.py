@@ -31,31 +31,43 @@ def over_represented(counts: DataFrame, row: str, column: str, min_lift: float)
     )
 
 
-def independence_tests(counts: DataFrame, test: str, row: str, column: str) -> DataFrame:
-    """Pearson's chi-square and Cramér's V of ``row`` against ``column``, for each ``test``.
+def with_margins(counts: DataFrame, table: str, row: str, column: str) -> DataFrame:
+    """Add the totals and the ``expected`` count to the cells of several two-way tables.
 
-    Empty cells are never built: each adds just its expected count to the statistic, and together
-    they expect whatever the occupied cells do not.
+    ``table`` tells the tables apart. Each cell gets its ``row_total`` and ``column_total``, and the
+    ``whole``, ``n_rows`` and ``n_columns`` of its table. The totals are joined, not windowed,
+    because a side that holds free text can have any number of values.
     """
-    counts = materialize(counts, "cells")
-    sizes = counts.groupBy(test).agg(
-        F.sum("n").alias("whole"),
-        (F.count_distinct(row) - 1).alias("free_rows"),
-        (F.count_distinct(column) - 1).alias("free_columns"),
+    cells = counts = materialize(counts, "cells")
+    for side, name in ((row, "row_total"), (column, "column_total")):
+        totals = regroup(counts, table, side).withColumnRenamed("n", name)
+        cells = lookup(cells, totals, [table, side], "inner")
+    sizes = counts.groupBy(table).agg(
+        total().alias("whole"),
+        F.count_distinct(row).alias("n_rows"),
+        F.count_distinct(column).alias("n_columns"),
     )
-    cells = counts.withColumn("margins", _product(total_over(test, row), total_over(test, column)))
+    expected = F.col("row_total") / F.col("whole") * F.col("column_total")
+    return lookup(cells, sizes, [table], "inner").withColumn("expected", expected)
+
+
+def independence_tests(counts: DataFrame, table: str, row: str, column: str) -> DataFrame:
+    """Pearson's chi-square and Cramér's V for each of several two-way tables.
 
-    whole = F.col("whole")
-    expected = F.col("margins").cast("double") / whole
+    Empty cells are never built: each adds just its expected count to the statistic, and together
+    they expect whatever the occupied cells do not.
+    """
+    whole, expected = F.col("whole"), F.col("expected")
     in_occupied = F.sum(F.pow(F.col("n") - expected, 2) / expected)
-    in_empty = (_product(whole, whole) - F.sum("margins")).cast("double") / whole
-    dof = F.col("free_rows") * F.col("free_columns")
-    strength = F.sqrt(F.try_divide("chi_square", whole * F.least("free_rows", "free_columns")))
+    occupied_margins = F.sum(_product(F.col("row_total"), F.col("column_total")))
+    in_empty = (_product(whole, whole) - occupied_margins).cast("double") / whole
+    dof = (F.col("n_rows") - 1) * (F.col("n_columns") - 1)
+    strength = F.sqrt(F.try_divide("chi_square", whole * (F.least("n_rows", "n_columns") - 1)))
     return (
-        lookup(cells, sizes, [test], "inner")
-        .groupBy(*sizes.columns)
-        .agg(F.when(dof > 0, in_occupied + in_empty).alias("chi_square"))
-        .select(test, whole.alias("n"), dof.alias("dof"), "chi_square", strength.alias("cramers_v"))
+        with_margins(counts, table, row, column)
+        .groupBy(table, "whole", "n_rows", "n_columns")
+        .agg(dof.alias("dof"), F.when(dof > 0, in_occupied + in_empty).alias("chi_square"))
+        .select(table, whole.alias("n"), "dof", "chi_square", strength.alias("cramers_v"))
     )
 
 

@@ -37,7 +37,8 @@ def commoner_neighbor(counts: DataFrame, text: str, min_ratio: int) -> DataFrame
     """
     if min_ratio <= 1:
         raise ValueError("min_ratio must be greater than 1")
-    counts = materialize(counts.select(text, "n", F.length(text).alias("length")), "spellings")
+    facts = [F.length(text).alias("length"), _short(F.col(text)).alias("id")]
+    counts = materialize(counts.select(text, "n", *facts), "spellings")
 
     # One edit changes the length by at most one, which rules out most long texts at no cost.
     nearby = (
@@ -53,17 +54,15 @@ def commoner_neighbor(counts: DataFrame, text: str, min_ratio: int) -> DataFrame
     best_of_pattern = (
         _patterns(common, text, widths=[0, 1]).groupBy(*_PATTERN).agg(F.min(best).alias("best"))
     )
+    # Spark's size estimate overlooks that a text makes many patterns, so rule out a broadcast.
     matches = (
         _patterns(rare, text, widths=[0, 1])
         .join(best_of_pattern.hint("merge"), _PATTERN)
         .where(-F.col("best.minus_n") >= F.col("n") * min_ratio)
-        .select(text, "n", "best")
-    )
-    return (
-        matches.unionByName(counts.select(text, "n"), allowMissingColumns=True)
-        .groupBy(text, "n")
+        .groupBy("id")
         .agg(F.min("best")[text].alias("neighbor"))
     )
+    return counts.join(matches, "id", "left").select(text, "n", "neighbor")
 
 
 def _patterns(rows: DataFrame, text: str, widths: list[int]) -> DataFrame:
