@@ -27,6 +27,11 @@ class Period(NamedTuple):
         """An array of every day of the period."""
         return F.sequence(day(self.first), day(self.last))
 
+    def days_per_weekday(self) -> list[int]:
+        """How many Mondays, Tuesdays and so on the period has."""
+        weeks, rest = divmod((self.last - self.first).days + 1, 7)
+        return [weeks + ((weekday - self.first.weekday()) % 7 < rest) for weekday in range(7)]
+
 
 def day(value: date) -> Column:
     """A date literal."""

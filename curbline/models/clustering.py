@@ -1,6 +1,8 @@
 """Types of precinct, by the mix of offences ticketed there."""
 
-from pyspark.ml.clustering import KMeans
+from itertools import batched
+
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -8,10 +10,13 @@ from pyspark.sql import functions as F
 from curbline.functions.tickets import has_code, known_precinct
 from curbline.operators.counting import frequency, total
 from curbline.schema import REPORT_YEAR
+from curbline.session import side_by_side
 from curbline.sources.tables import read_table, read_year
 from curbline.storage.scratch import materialize
 
-_MAX_STARTS = 50
+# The tightest of a few random starts is kept. More are tried only if all leave a cluster empty.
+_STARTS_COMPARED = 4
+_MAX_STARTS = 48
 _MAX_ITERATIONS = 500
 
 
@@ -35,11 +40,17 @@ def assign_clusters(profiles: DataFrame, k: int) -> DataFrame:
     if profiles.select("shares").distinct().count() <= k:
         return profiles.withColumn("cluster", F.min("precinct").over(Window.partitionBy("shares")))
     points = profiles.withColumn("features", array_to_vector("shares"))
-    for seed in range(_MAX_STARTS):
+
+    def fit(seed: int) -> KMeansModel:
         kmeans = KMeans(k=k, seed=seed, tol=1e-12, maxIter=_MAX_ITERATIONS, predictionCol="cluster")
-        model = kmeans.fit(points)
-        if all(model.summary.clusterSizes):
-            return model.transform(points).drop("features")
+        return kmeans.fit(points)
+
+    for seeds in batched(range(_MAX_STARTS), _STARTS_COMPARED):
+        models = side_by_side(profiles.sparkSession, fit, seeds)
+        complete = [model for model in models if all(model.summary.clusterSizes)]
+        if complete:
+            tightest = min(complete, key=lambda model: model.summary.trainingCost)
+            return tightest.transform(points).drop("features")
     raise RuntimeError(f"No start of k-means gave {k} non-empty clusters")
 
 

@@ -14,9 +14,11 @@ from curbline.operators.reshape import stack
 from curbline.operators.skew import lookup, shuffle_partitions
 from curbline.storage.scratch import materialize
 
-# Each value is credited with this many extra rows that follow the overall mix of labels, so that a
-# value seen only a few times says little.
-_SMOOTHING_ROWS = 50
+# Added to both the observed and the expected count, so that a rare value or label says little.
+_SMOOTHING = 2
+
+# A value seen less often counts as unseen, which keeps stray text from swelling the model.
+_MIN_ROWS_PER_VALUE = 10
 
 
 class NaiveBayes:
@@ -35,9 +37,7 @@ class NaiveBayes:
 
         Each combination of features is scored once, and the rows then look their answer up.
         """
-        # Cases are small but slow to score, so Spark must not merge them into a few partitions.
-        width = shuffle_partitions(rows.sparkSession)
-        cases = rows.select(*self._features).distinct().repartition(width, *self._features)
+        cases = _spread(rows.select(*self._features).distinct(), *self._features)
         for name in self._features:
             evidence = self._evidence.withColumnRenamed("gains", f"gains_{name}")
             cases = cases.withColumn("clue", _clue(name)).join(evidence, "clue", "left")
@@ -57,6 +57,11 @@ class NaiveBayes:
         return answered.drop("case")
 
 
+def _spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Keep Spark from merging rows that are small, but slow to work on, into a few partitions."""
+    return rows.repartition(shuffle_partitions(rows.sparkSession), *keys)
+
+
 def _clue(feature: str) -> Column:
     """A feature and its value as one key; null where the value is."""
     return F.concat(F.lit(f"{feature}="), F.col(feature).cast("string")).alias("clue")
@@ -77,9 +82,15 @@ def _evidence(clue_counts: DataFrame, priors: Column) -> DataFrame:
     """For each clue, the ``gains`` in log-probability of the labels, in the order of ``priors``."""
 
     def gain(prior: Column) -> Column:
-        times_seen = F.try_element_at("seen", prior["label"])
-        return F.log1p(times_seen / (_SMOOTHING_ROWS * prior["share"]))
+        observed = F.coalesce(F.try_element_at("seen", prior["label"]), F.lit(0))
+        return F.log((observed + _SMOOTHING) / (F.col("n") * prior["share"] + _SMOOTHING))
 
     seen = F.map_from_entries(F.collect_list(F.struct("label", "n")))
-    per_clue = clue_counts.groupBy("clue").agg(seen.alias("seen")).withColumn("priors", priors)
-    return per_clue.select("clue", F.transform("priors", gain).alias("gains"))
+    return (
+        _spread(clue_counts, "clue")
+        .groupBy("clue")
+        .agg(seen.alias("seen"), total().alias("n"))
+        .where(F.col("n") >= _MIN_ROWS_PER_VALUE)
+        .withColumn("priors", priors)
+        .select("clue", F.transform("priors", gain).alias("gains"))
+    )

@@ -159,19 +159,18 @@ def precinct_daily_spikes(
     ``usual`` is the median over the year's days of that weekday, days without tickets included.
     """
     tickets = read_year(spark, data_dir, year).where(known_precinct("violation_precinct"))
-    weekday = F.weekday("issue_date")
     per_weekday = (
         frequency(tickets, "violation_precinct", "issue_date")
-        .groupBy("violation_precinct", weekday.alias("weekday"))
-        .agg(F.map_from_entries(F.collect_list(F.struct("issue_date", "n"))).alias("of_day"))
+        .groupBy("violation_precinct", F.weekday("issue_date").alias("weekday"))
+        .agg(F.sort_array(F.collect_list(F.struct("n", "issue_date")), asc=False).alias("days"))
     )
-    n = F.col("n")
+    # At most 53 days, busiest first. Days without tickets would follow at the end.
+    n_days = F.get(F.lit(calendar_year(year).days_per_weekday()), "weekday")
+    middle = [((n_days - step) / 2).cast("int") for step in (0, 1)]
+    usual = sum(F.coalesce(F.get("days.n", at), F.lit(0)) for at in middle) / 2
     return (
-        per_weekday.withColumn("issue_date", F.explode(calendar_year(year).days()))
-        .where(weekday == F.col("weekday"))
-        .withColumn("n", F.coalesce(F.try_element_at("of_day", "issue_date"), F.lit(0)))
-        .withColumn("usual", F.median(n).over(Window.partitionBy("violation_precinct", "weekday")))
-        .where((n >= min_tickets) & (n > F.col("usual") * factor))
+        per_weekday.select("violation_precinct", F.inline("days"), usual.alias("usual"))
+        .where((F.col("n") >= min_tickets) & (F.col("n") > F.col("usual") * factor))
         .select("violation_precinct", "issue_date", "n", "usual")
     )
 

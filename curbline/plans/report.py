@@ -4,8 +4,6 @@ The exports are parsed once, and one further pass counts all that the rankings n
 is then drawn from those few thousand stored counts.
 """
 
-from concurrent.futures import ThreadPoolExecutor
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,6 +22,7 @@ from curbline.plans.revenue import revenue_of_commonest, top_earner
 from curbline.plans.seasons import SEASON_AND_CODE
 from curbline.plans.time_of_day import DAY_PART_AND_CODE, busiest_day_parts, with_day_part
 from curbline.schema import REPORT_YEAR
+from curbline.session import side_by_side
 from curbline.sources.csv_exports import load_exports
 from curbline.sources.tables import in_year, read_table
 from curbline.storage.commits import CommitLog
@@ -41,7 +40,6 @@ RANKING_LENGTH = 5
 DRILL_DOWN = 3
 
 _STATE = "registration_state"
-_PARALLEL_WRITES = 8
 
 
 class AnnualReport:
@@ -102,11 +100,9 @@ class AnnualReport:
     def publish(self, output: str) -> dict[str, DataFrame]:
         """Publish the summary and all sections together, and return them as read back."""
         tables = {"summary": self.summary(), **self.sections()}
-        with (
-            CommitLog(self._tickets.sparkSession, output).snapshot() as commit,
-            ThreadPoolExecutor(_PARALLEL_WRITES) as pool,
-        ):
-            stored = list(pool.map(lambda name: commit.write(name, tables[name]), tables))
+        spark = self._tickets.sparkSession
+        with CommitLog(spark, output).snapshot() as commit:
+            stored = side_by_side(spark, lambda name: commit.write(name, tables[name]), tables)
         return dict(zip(tables, stored, strict=True))
 
     def _rankings(self) -> dict[str, DataFrame]:

@@ -1,13 +1,16 @@
-"""A Spark session with the settings that suit these jobs."""
+"""Starting a Spark session that suits these jobs, and keeping it busy."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Iterable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+_ACTIONS_AT_ONCE = 8
 _SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
-    # Recording the Python call site of every column expression triples the time to build a plan.
+    # Recording the Python call site of every column expression makes plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
@@ -18,3 +21,10 @@ def build_session(
     """Start a session, or join the running one. Jobs work just as well in any other session."""
     builder = SparkSession.builder.appName("curbline").config(map={**_SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+def side_by_side[T, R](spark: SparkSession, work: Callable[[T], R], items: Iterable[T]) -> list[R]:
+    """Run small Spark actions at the same time, under the caller's job group and tags."""
+    with ThreadPoolExecutor(_ACTIONS_AT_ONCE) as pool:
+        started = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
+    return [action.result() for action in started]

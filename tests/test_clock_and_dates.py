@@ -57,6 +57,11 @@ def test_december_and_null_dates_are_all_that_the_season_rules_disagree_on(spark
     assert seasons[11:] == [(12, "Winter", "Autumn"), (None, None, "Winter")]
 
 
+def test_weekdays_of_common_and_leap_years():
+    assert dates.calendar_year(2017).days_per_weekday() == [52, 52, 52, 52, 52, 52, 53]
+    assert dates.calendar_year(2012).days_per_weekday() == [53, 52, 52, 52, 52, 52, 53]
+
+
 def test_a_year_includes_both_its_ends_and_nothing_else(spark):
     days = [date(2016, 12, 31), date(2017, 1, 1), date(2017, 12, 31), date(2018, 1, 1), None]
     once = in_year(frame(spark, "tickets", [ticket(issue_date=day) for day in days]), 2017)
