@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from curbline.functions.tickets import issued_at, known_precinct
 from curbline.operators.counting import frequency, quantiles, total
+from curbline.operators.reshape import as_rows
 from curbline.operators.sequence import in_sequence
 from curbline.operators.skew import lookup
-from curbline.plans.ticket_store import KEY, VERSION, MonthlyCounts, TicketStore
+from curbline.plans.ticket_store import KEY, VERSION, MonthlyCounts, TicketStore, latest_versions
 from curbline.schema import TICKET_COLUMNS
 from curbline.sources.tables import read_table
 from curbline.storage.scratch import materialize, scratch_path
@@ -90,6 +91,29 @@ def feed_change_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return version_history(tickets, read_table(spark, data_dir, "ticket_feed"))
 
 
+def corrected_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show which columns the feed corrects, and so which are least reliable in the export.
+
+    Each distinct exported row is compared with its number's latest record, if it has one. A null
+    may be filled, a value blanked, or one value replaced by another.
+    """
+    feed = read_table(spark, data_dir, "ticket_feed")
+    exported = _exported_rows(read_table(spark, data_dir, "tickets"), feed.select(KEY).distinct())
+    names = exported.schema["content"].dataType.names
+
+    def changes(name: str) -> dict[str, Column | str]:
+        old, new = F.col("content")[name], F.col(name)
+        return {
+            "column_name": name,
+            "n_compared": F.count("*"),
+            "n_filled": F.count_if(old.isNull() & new.isNotNull()),
+            "n_blanked": F.count_if(old.isNotNull() & new.isNull()),
+            "n_replaced": F.count_if(old != new),
+        }
+
+    return exported.join(latest_versions(feed), KEY).select(as_rows(map(changes, names)))
+
+
 def reporting_delays(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure per issuing precinct how many whole hours a new ticket takes to be published.
 
@@ -116,9 +140,14 @@ def _content() -> Column:
     return F.struct(*(name for name in TICKET_COLUMNS if name != KEY)).alias("content")
 
 
+def _exported_rows(tickets: DataFrame, numbers: DataFrame) -> DataFrame:
+    """The distinct contents that the export has under the given summons numbers."""
+    return lookup(tickets, numbers, [KEY], "semi").select(KEY, _content()).distinct()
+
+
 def _compared_with_export(firsts: DataFrame, tickets: DataFrame) -> DataFrame:
     """Add ``same``: whether an exported row equals the record; null if none has its number."""
-    exported = lookup(tickets, firsts.select(KEY), [KEY], "semi").select(KEY, _content()).distinct()
+    exported = _exported_rows(tickets, firsts.select(KEY))
     repeats = firsts.select(KEY, "content", F.lit(True).alias("repeated"))
     per_number = (
         exported.join(repeats, [KEY, "content"], "left")

@@ -1,6 +1,7 @@
 """The results of ``feed``, stated in DuckDB's SQL."""
 
 from curbline.plans.common_sql import TICKET_COLUMN_LIST, with_time_attributes
+from curbline.schema import TICKET_COLUMNS
 
 FEED_UPSERT = f"""
 SELECT *, NULL::BIGINT AS feed_id FROM tickets ANTI JOIN ticket_feed USING (summons_number)
@@ -14,6 +15,19 @@ SELECT date_trunc('month', issue_date)::DATE AS month_start, violation_code, cou
 FROM ({FEED_UPSERT}) GROUP BY 1, 2
 """
 
+_CHANGES_PER_COLUMN = " UNION ALL ".join(
+    f"""SELECT '{c}' AS column_name, count(*) AS n_compared,
+        count(new.{c}) FILTER (old.{c} IS NULL) AS n_filled,
+        count(old.{c}) FILTER (new.{c} IS NULL) AS n_blanked,
+        count(*) FILTER (old.{c} <> new.{c}) AS n_replaced
+    FROM old JOIN new USING (summons_number)"""
+    for c in TICKET_COLUMNS[1:]
+)
+CORRECTED_COLUMNS = f"""
+WITH old AS (SELECT DISTINCT * FROM tickets), new AS (FROM ({FEED_UPSERT}) WHERE feed_id NOTNULL)
+{_CHANGES_PER_COLUMN}
+"""
+
 REPORTING_DELAYS = f"""
 WITH firsts AS (
     SELECT issuer_precinct,

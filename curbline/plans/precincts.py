@@ -76,6 +76,13 @@ def precinct_code_lift(
     return over_represented(counts, *ISSUER_AND_CODE, min_lift).where(F.col("n") >= min_tickets)
 
 
+def touching_pairs(borders: DataFrame) -> DataFrame:
+    """Every listed border once in each direction."""
+    one, other = F.col("precinct"), F.col("neighbor")
+    directions = [{"precinct": one, "neighbor": other}, {"precinct": other, "neighbor": one}]
+    return borders.select(as_rows(directions)).distinct()
+
+
 def cross_precinct_flows(
     spark: SparkSession, data_dir: str, *, year: int = REPORT_YEAR
 ) -> DataFrame:
@@ -83,7 +90,7 @@ def cross_precinct_flows(
     pair = ["issuer_precinct", "violation_precinct"]
     tickets = read_year(spark, data_dir, year)
     flows = frequency(tickets.where(known_precinct(pair[0]) & known_precinct(pair[1])), *pair)
-    borders = _borders_both_ways(read_table(spark, data_dir, "precinct_borders")).toDF(*pair)
+    borders = touching_pairs(read_table(spark, data_dir, "precinct_borders")).toDF(*pair)
 
     away = F.col("issuer_precinct") != F.col("violation_precinct")
     return (
@@ -207,9 +214,3 @@ def hotspot_zones(spark: SparkSession, data_dir: str, *, year: int = REPORT_YEAR
 def _known_issuer_code_counts(tickets: DataFrame) -> DataFrame:
     known = tickets.where(known_precinct("issuer_precinct") & has_code())
     return frequency(known, *ISSUER_AND_CODE)
-
-
-def _borders_both_ways(borders: DataFrame) -> DataFrame:
-    one, other = F.col("precinct"), F.col("neighbor")
-    directions = [{"precinct": one, "neighbor": other}, {"precinct": other, "neighbor": one}]
-    return borders.select(as_rows(directions)).distinct()

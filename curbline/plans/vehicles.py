@@ -4,11 +4,17 @@ A fleet's blanket plate can hold a large share of all tickets, so no job here br
 tickets together in a task: they are counted or sliced first.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from curbline.functions.dates import calendar_year, day
-from curbline.functions.tickets import has_code, has_vehicle, issue_month, issued_at
+from curbline.functions.tickets import (
+    has_code,
+    has_vehicle,
+    issue_month,
+    issued_at,
+    known_precinct,
+)
 from curbline.operators.association import association_rules
 from curbline.operators.components import connected_components
 from curbline.operators.counting import commonest, frequency, quantiles, regroup, total
@@ -16,6 +22,7 @@ from curbline.operators.near_text import substitution_links
 from curbline.operators.pricing import cumulative_share, money_as_double
 from curbline.operators.sequence import in_sequence
 from curbline.operators.skew import lookup
+from curbline.plans.precincts import touching_pairs
 from curbline.plans.revenue import average_fines
 from curbline.schema import REPORT_YEAR, VEHICLE
 from curbline.sources.tables import in_year, read_table, read_year
@@ -107,7 +114,7 @@ def double_ticketing(spark: SparkSession, data_dir: str, *, max_minutes: int = 6
     order = ["issued_at", "summons_number"]
     # Tickets without a valid time sort first and have no gap, so they need no filter of their own.
     entries = tickets.withColumn("issued_at", issued_at()).select(*offence, *order)
-    gap = (F.col("issued_at") - F.col("previous_issued_at")).cast("interval minute").cast("bigint")
+    gap = _minutes_since_previous()
     return (
         in_sequence(entries, offence, order, previous=order)
         .where((gap <= max_minutes) & (F.col("summons_number") != F.col("previous_summons_number")))
@@ -121,6 +128,35 @@ def double_ticketing(spark: SparkSession, data_dir: str, *, max_minutes: int = 6
     )
 
 
+def shared_plate_suspects(
+    spark: SparkSession, data_dir: str, *, year: int = REPORT_YEAR, max_minutes: int = 10
+) -> DataFrame:
+    """Find plates that must be on several cars, as a fleet's or a cloned one is.
+
+    A plate jumps when it is ticketed in two precincts that do not touch, one right after the other
+    and at most ``max_minutes`` apart. Figures per vehicle mean little for plates that jump often.
+    """
+    tickets = read_year(spark, data_dir, year)
+    located = tickets.where(has_vehicle() & known_precinct("violation_precinct"))
+    order = ["issued_at", "violation_precinct"]
+    sightings = located.withColumn("issued_at", issued_at()).select(*VEHICLE, *order)
+
+    route = ["previous_violation_precinct", "violation_precinct"]
+    quick_moves = in_sequence(sightings, VEHICLE, order, previous=order).where(
+        (_minutes_since_previous() <= max_minutes) & (F.col(route[0]) != F.col(route[1]))
+    )
+    next_door = touching_pairs(read_table(spark, data_dir, "precinct_borders")).toDF(*route)
+    return (
+        lookup(quick_moves, next_door, route, "anti")
+        .groupBy(*VEHICLE)
+        .agg(
+            F.count("*").alias("n_jumps"),
+            F.min("issued_at").alias("first_jump"),
+            F.max("issued_at").alias("last_jump"),
+        )
+    )
+
+
 def reticket_gaps(spark: SparkSession, data_dir: str, *, year: int = REPORT_YEAR) -> DataFrame:
     """Measure per violation code how many days pass until the vehicle is ticketed again.
 
@@ -184,3 +220,7 @@ def plate_typo_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     named = lookup(members, clusters, ["component"], "inner")
     return named.select(*entry, "n", "cluster_plate", "cluster_size")
+
+
+def _minutes_since_previous() -> Column:
+    return (F.col("issued_at") - F.col("previous_issued_at")).cast("interval minute").cast("bigint")

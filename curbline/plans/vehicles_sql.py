@@ -1,6 +1,6 @@
 """The results of ``vehicles``, stated in DuckDB's SQL."""
 
-from curbline.plans.common_sql import RATES, YEAR, with_time_attributes
+from curbline.plans.common_sql import RATES, TIMED_YEAR, YEAR, with_time_attributes
 
 _HAS_VEHICLE = "plate_id IS NOT NULL AND registration_state IS NOT NULL"
 
@@ -52,6 +52,21 @@ SELECT * EXCLUDE (gap), gap::INT AS gap_minutes
 FROM compared WHERE previous_summons <> summons_number AND gap <= 60
 """
 
+SHARED_PLATE_SUSPECTS = f"""
+WITH moves AS (
+    SELECT *, lag(place) OVER trail AS origin, lag(seen) OVER trail AS left_at
+    FROM (SELECT plate_id, registration_state, violation_precinct AS place,
+              issue_date + make_time(hour, minute, 0) AS seen
+          FROM {TIMED_YEAR} WHERE {_HAS_VEHICLE} AND place <> 0 AND hour IS NOT NULL)
+    WINDOW trail AS (PARTITION BY plate_id, registration_state ORDER BY seen, place))
+SELECT plate_id, registration_state, count(*) AS n_jumps, min(seen) AS first_jump,
+    max(seen) AS last_jump
+FROM moves
+WHERE place <> origin AND seen <= left_at + INTERVAL 10 MINUTE AND list_sort([origin, place]) NOT IN
+    (SELECT list_sort([precinct, neighbor]) FROM precinct_borders)
+GROUP BY 1, 2
+"""
+
 RETICKET_GAPS = f"""
 WITH gaps AS (
     SELECT t.violation_code, (later.issue_date - t.issue_date)::INT AS gap

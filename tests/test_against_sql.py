@@ -1,5 +1,6 @@
 """Every job whose result is fixed exactly is held against an independent statement in DuckDB."""
 
+import inspect
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
@@ -7,30 +8,38 @@ import pytest
 from curbline.catalog import JOBS
 from tests.support import AS_IF_LARGE, assert_matches_sql, statement_of
 
-# Each data folder with the session settings it is read under.
+_DAYLIGHT_SAVING = {"spark.sql.session.timeZone": "America/New_York"}
+
+# The data folder's fixture, the session settings, and the year to ask for if not the default.
 CASES = {
-    "sample_dir": {},
-    "awkward_dir": {**AS_IF_LARGE, "spark.sql.session.timeZone": "America/New_York"},
-    "empty_dir": {},
+    "sample": ("sample_dir", {}, None),
+    "awkward_as_if_large": ("awkward_dir", {**AS_IF_LARGE, **_DAYLIGHT_SAVING}, None),
+    "awkward_in_another_year": ("awkward_dir", {}, 2018),
+    "empty": ("empty_dir", {}, None),
 }
 
 
+def compare(spark, name, folder, settings, year):
+    session = spark.newSession()
+    for setting, value in settings.items():
+        session.conf.set(setting, value)
+    job, statement, options = JOBS[name], statement_of(name), {}
+    if year and "year" in inspect.signature(job).parameters:
+        statement, options = statement.replace("2017", str(year)), {"year": year}
+    assert_matches_sql(job(session, folder, **options), folder, statement)
+
+
 @pytest.fixture(scope="module")
 def comparisons(request, spark):
     """Runs the selected comparisons side by side, since one tiny job leaves most cores idle."""
-
-    def compare(name, folder, settings):
-        session = spark.newSession()
-        for setting, value in settings.items():
-            session.conf.set(setting, value)
-        assert_matches_sql(JOBS[name](session, folder), folder, statement_of(name))
-
-    selected = [item.callspec.params for item in request.session.items if item.path == request.path]
-    pool = ThreadPoolExecutor(6)
-    yield {
-        (name, case): pool.submit(compare, name, request.getfixturevalue(case), CASES[case])
-        for name, case in ((params["name"], params["case"]) for params in selected)
-    }
+    pool, started = ThreadPoolExecutor(6), {}
+    for item in request.session.items:
+        if item.path == request.path:
+            name, case = item.callspec.params["name"], item.callspec.params["case"]
+            fixture, settings, year = CASES[case]
+            folder = request.getfixturevalue(fixture)
+            started[name, case] = pool.submit(compare, spark, name, folder, settings, year)
+    yield started
     pool.shutdown(cancel_futures=True)
 
 
