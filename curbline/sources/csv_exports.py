@@ -35,6 +35,8 @@ PARSED_LINES = StructType(
 
 # With both characters as the line end, either of them alone can stand inside a line.
 _RESTORED_LINE_END = "\r\n"
+
+# Archived lines are restored in runs of 2^14 consecutive line numbers.
 _RESTORED_RUN_BITS = 14
 
 # The exports' format as options of Spark's CSV source: a header, doubled quotes and no trimming.
@@ -110,7 +112,9 @@ def write_export(tickets: DataFrame, folder: str) -> None:
 
 def read_export(spark: SparkSession, folder: str) -> DataFrame:
     """Read what ``write_export`` wrote, line breaks in text included. A broken line is an error."""
-    return spark.read.csv(folder, TICKETS, mode="FAILFAST", multiLine=True, **DIALECT)
+    # By default the reader guesses the line end from the data, and takes NUL for an escape.
+    exact = {"multiLine": True, "lineSep": "\n", "charToEscapeQuoteEscaping": '"'}
+    return spark.read.csv(folder, TICKETS, mode="FAILFAST", **DIALECT, **exact)
 
 
 def read_inferred(spark: SparkSession, path: str, **options) -> DataFrame:

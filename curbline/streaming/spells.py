@@ -66,7 +66,7 @@ def _add_sightings(log: CommitLog, batch: DataFrame) -> None:
         if commit.number == 0:
             activity = commit.write("activity", _SPELLS.activity(sightings))
         else:
-            # Read twice, so stored; with the commit, as an endless stream never frees its scratch.
+            # These are read twice. They go with the commit, as a stream never frees its scratch.
             earlier = commit.write("recalled", stored("sightings", *VEHICLE, "summons_number"))
             added = commit.write("activity", _SPELLS.added_activity(sightings, earlier))
             activity = _SPELLS.combined(added.unionByName(stored("activity", *VEHICLE)))

@@ -3,6 +3,7 @@
 import csv
 import io
 from datetime import date
+from itertools import product
 
 import pytest
 from hypothesis import given, settings
@@ -14,6 +15,7 @@ from curbline.sources import csv_exports
 from curbline.sources.local import inline_table
 from curbline.storage.commits import CommitLog
 from tests.support import arrow_table, frame, rows_of, ticket
+from tests.support import settings as session_settings
 
 HEADER = ",".join(EXPORT_HEADER)
 GOOD = "1,TEST0001,ZQ,2017-06-01,21,WAGN,GADIZ,5,5,0742P"
@@ -82,6 +84,25 @@ def test_a_folder_of_plain_files_loads_and_keeps_its_rejects(spark, tmp_path):
     assert rows_of(loaded.rejected()) == [("june 50%+é.csv", unclosed, "bad_shape")]
 
 
+@pytest.mark.parametrize("split_bytes", ["7", "16"])
+def test_restored_lines_are_read_once_wherever_a_file_is_split(spark, tmp_path, split_bytes):
+    texts = ["x" * (i % 5) + end for i, end in enumerate(["", "\r", "\n", "é", "\n\r", ""] * 10)]
+    lines = [{"line_id": i, "file_name": "a.csv", "line_text": t} for i, t in enumerate(texts)]
+    folder = csv_exports.restore_files(frame(spark, "ticket_lines", lines), str(tmp_path / "files"))
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": split_bytes}):
+        read = rows_of(csv_exports.read_lines(spark, folder))
+    assert read == sorted(("a.csv", text) for text in texts)
+
+
+def test_an_export_keeps_every_awkward_character(spark, tmp_path):
+    texts = ["".join(three) for three in product('",\\ \t\r\n\0#a\ufeff', repeat=3)]
+    tickets = [ticket(summons_number=None, plate_id=text, violation_time=text) for text in texts]
+    folder = str(tmp_path / "export")
+    csv_exports.write_export(frame(spark, "tickets", tickets), folder)
+    read = csv_exports.read_export(spark, folder)
+    assert rows_of(read) == rows_of(arrow_table("tickets", tickets))
+
+
 def test_the_audit_quarantines_each_line_it_counts_as_bad(spark, awkward_dir, tmp_path):
     audit = csv_file_audit(spark, awkward_dir, output=str(tmp_path)).collect()
     stored = csv_exports.LoadedExports(CommitLog(spark, str(tmp_path)).read("lines"))
