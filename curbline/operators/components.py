@@ -1,11 +1,5 @@
 """Connected components by randomized contraction (Bögeholz, Brand and Todor, 2020)."""
 
-import sys
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,30 +7,22 @@ from curbline.operators.reshape import as_rows
 from curbline.operators.skew import lookup
 from curbline.storage.scratch import materialize
 
-# Tasks get this module's code with their work, so executors need not have the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-# Below this many links (8 MB), a further pass would cost more than the work that is left.
-FINISH_AT_LINKS = 500_000
-
 
-def connected_components(links: DataFrame, finish_at: int = FINISH_AT_LINKS) -> DataFrame:
+def connected_components(links: DataFrame) -> DataFrame:
     """Give each ``node`` that is linked to another the ``component`` it belongs to.
 
     ``links`` has the bigint columns ``a`` and ``b``, in any direction and with any repeats. A
     component is named after one of its nodes. Each pass merges every node into a random neighbor,
-    so the number of passes grows with the logarithm of the graph however long its chains are. Once
-    no more than ``finish_at`` links are counted, one task resolves them.
+    until no link is left. So the number of passes grows with the logarithm of the graph, however
+    long its chains are.
     """
-    links = _simplified(links)
-    merges = []
-    while links.count() > finish_at:
+    links, merges = _simplified(links), []
+    while not merges or not links.isEmpty():
         merge = materialize(_merge_with_neighbor(links, seed=len(merges)), "merges")
         merges.append(merge)
         links = _simplified(_renamed(_renamed(links, "a", merge), "b", merge))
 
-    labels = links.coalesce(1).mapInArrow(_resolve, "node bigint, component bigint")
-    labels = materialize(labels, "components")
+    labels = merges.pop()
     for merge in reversed(merges):
         labels = materialize(_renamed(merge, "component", labels), "components")
     return labels.select("node", "component")
@@ -61,18 +47,3 @@ def _renamed(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
     names = labels.select(F.col("node").alias(column), F.col("component").alias("new_name"))
     renamed = lookup(rows, names, [column]).withColumn(column, F.coalesce("new_name", column))
     return renamed.drop("new_name")
-
-
-def _resolve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Label a small graph: hook the roots of linked nodes together until no link joins two."""
-    ends = [np.stack([batch["a"].to_numpy(), batch["b"].to_numpy()]) for batch in batches]
-    if not ends:
-        return
-    nodes, indexes = np.unique(np.hstack(ends), return_inverse=True)
-    a, b = indexes.reshape(2, -1)
-    root = np.arange(len(nodes))
-    while (root[a] != root[b]).any():
-        np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
-        while (root != root[root]).any():
-            root = root[root]
-    yield pa.record_batch({"node": nodes, "component": nodes[root]})

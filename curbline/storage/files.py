@@ -24,6 +24,12 @@ def create_temporary_folder(spark: SparkSession, location: str) -> None:
     file_system.deleteOnExit(path)
 
 
+def qualified(spark: SparkSession, location: str) -> str:
+    """The path with its file system spelled out, so that it means the same on every machine."""
+    file_system, path = _resolve(spark, location)
+    return file_system.makeQualified(path).toString()
+
+
 def _resolve(spark: SparkSession, location: str):
     path = spark._jvm.org.apache.hadoop.fs.Path(location)
     return path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), path

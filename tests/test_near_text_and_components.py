@@ -41,12 +41,11 @@ def random_texts(rng, count):
     return sorted(texts | {"x" * 61 + text for text in sorted(texts)[:20]})
 
 
-@pytest.mark.parametrize("finish_at", [0, 60, 10_000])
-def test_components_of_a_long_chain_a_hub_and_odd_links(spark, finish_at):
+def test_components_of_a_long_chain_a_hub_and_odd_links(spark):
     nodes = random.Random(5).sample(range(-(2**61), 2**61), 260)
     links = [*pairwise(nodes[:150]), *((nodes[150], leaf) for leaf in nodes[151:250])]
     links += [(nodes[250], nodes[251]), (nodes[251], nodes[250]), (nodes[252], nodes[252])]
-    labels = connected_components(inline_table(spark, links, "a bigint, b bigint"), finish_at)
+    labels = connected_components(inline_table(spark, links, "a bigint, b bigint"))
     assert groups_of(labels) == groups_by_merging(links)
 
 
