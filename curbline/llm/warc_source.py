@@ -1,7 +1,7 @@
 """The ``warc`` data source, which reads web archives with one row per record.
 
-Files are packed into partitions by size. Predicates on header columns are pushed down and decided
-before a record's block is touched. No block at all is decoded unless ``payload`` is a column.
+Whole files are packed into partitions by size. Predicates on header columns are pushed down and
+decided before a record's block is touched. No block is decoded unless ``payload`` is a column.
 """
 
 import io
@@ -13,12 +13,14 @@ from dataclasses import dataclass
 import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession, datasource
+from pyspark.sql import functions as F
 from pyspark.sql.datasource import DataSource, DataSourceReader, Filter, InputPartition
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import LongType, StructType
 
 from curbline.llm import shared_files, warc_records
 from curbline.llm.batches import slices
+from curbline.operators.reshape import as_rows
 from curbline.storage import files
 
 # The columns that each hold one header of a record.
@@ -67,24 +69,32 @@ def read_warc(
 ) -> DataFrame:
     """The records of archives, or of all ``.warc`` and ``.warc.gz`` files in folders.
 
-    ``columns`` are chosen from ``COLUMN_TYPES``, and ``where`` is a condition on them. A missing
-    header is null, as is a number that cannot be read. ``payload`` is the body of an HTTP message,
-    or else the whole block. This turns on the session's filter pushdown for Python sources.
+    ``columns`` are chosen from ``COLUMN_TYPES``. A missing header is null, as is a number that
+    cannot be read. ``payload`` is the body of an HTTP message, or else the whole block. ``where``
+    is pushed down, for which this turns on the session's filter pushdown for Python sources.
     """
     spark.conf.set("spark.sql.python.filterPushdown.enabled", "true")
     spark.dataSource.register(WarcDataSource)
-    paths = [files.qualified(spark, path) for path in ([paths] if isinstance(paths, str) else paths)]
+    paths = [paths] if isinstance(paths, str) else paths
     records = spark.read.load(
         format=WarcDataSource.name(),
         schema=_ddl(columns),
-        paths=json.dumps(paths),
+        paths=json.dumps([files.qualified(spark, path) for path in paths]),
         partitionBytes=spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes(),
+        pushdown=True,
+    )
+    # Spark does not push later filters through a generator, so every scan gets the same ones.
+    return (records if where is None else records.where(where)).select(
+        as_rows([{name: F.col(name) for name in columns}])
     )
-    return records if where is None else records.where(where)
 
 
 class WarcDataSource(DataSource):
-    """Options: ``path`` or a JSON list ``paths``, and ``partitionBytes``. No file is split."""
+    """Options: ``path`` or a JSON list ``paths``, ``partitionBytes`` and ``pushdown``.
+
+    Spark 4.1 lets all scans of one loaded table share the filters that it pushed last. So set
+    ``pushdown`` only for a table that is filtered in one way, or use ``read_warc``.
+    """
 
     @classmethod
     def name(cls) -> str:
@@ -97,7 +107,8 @@ class WarcDataSource(DataSource):
         paths = json.loads(self.options.get("paths", "[]"))
         if "path" in self.options:
             paths.append(self.options["path"])
-        return WarcReader(paths, schema, int(self.options.get("partitionBytes", 2**27)))
+        pushdown = self.options.get("pushdown", "false").lower() == "true"
+        return WarcReader(paths, schema, int(self.options.get("partitionBytes", 2**27)), pushdown)
 
 
 @dataclass
@@ -110,17 +121,18 @@ class Archives(InputPartition):
 class WarcReader(DataSourceReader):
     """Plans and reads one scan."""
 
-    def __init__(self, paths: list[str], schema: StructType, partition_bytes: int):
+    def __init__(self, paths: list[str], schema: StructType, partition_bytes: int, pushdown: bool):
         if unknown := set(schema.names) - COLUMN_TYPES.keys():
             raise ValueError(f"A WARC record has no column {sorted(unknown)}")
         self._paths, self._schema, self._partition_bytes = paths, schema, partition_bytes
         self._headers = {name: HEADERS[name].lower() for name in schema.names if name in HEADERS}
         self._numbers = [field.name for field in schema if field.dataType == LongType()]
+        self._pushdown = pushdown
         self._filters: list[Filter] = []
 
     def pushFilters(self, filters: list[Filter]) -> Iterable[Filter]:
-        self._filters = [test for test in filters if self._is_on_header(test)]
-        return [test for test in filters if not self._is_on_header(test)]
+        self._filters = [test for test in filters if self._takes(test)]
+        return [test for test in filters if not self._takes(test)]
 
     def partitions(self) -> list[Archives]:
         found = sorted(archive for path in self._paths for archive in _archives(path))
@@ -139,10 +151,10 @@ class WarcReader(DataSourceReader):
         if rows:
             yield pa.RecordBatch.from_pylist(rows, schema)
 
-    def _is_on_header(self, test: Filter) -> bool:
+    def _takes(self, test: Filter) -> bool:
         if isinstance(test, datasource.Not):
-            return self._is_on_header(test.child)
-        return ".".join(test.attribute) in self._headers
+            return self._takes(test.child)
+        return self._pushdown and ".".join(test.attribute) in self._headers
 
     def _rows(self, location: str) -> Iterator[dict]:
         with io.BufferedReader(shared_files.open_file(location)) as file:
