@@ -7,7 +7,7 @@ such a vocabulary and its merges, and decoding goes back through the same byte t
 import base64
 import os
 import string
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from functools import cache
 from itertools import pairwise
 from pathlib import Path
@@ -15,7 +15,7 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer, decoders, models, pre_tokenizers
 
@@ -30,8 +30,9 @@ from curbline.llm.batches import (
 )
 from curbline.llm.words import as_bytes, is_space
 
-# How many pieces a task remembers the ids of, at some 150 bytes each. It affects speed alone.
-_REMEMBERED_PIECES = 500_000
+# How many pieces a worker remembers the ids of, at some 150 bytes each, and how many of them it
+# keeps when that is full: the earliest, since frequent pieces come early. This affects speed alone.
+_REMEMBERED_PIECES, _KEPT_PIECES = 600_000, 450_000
 _PIECES_PER_CALL = 512
 
 # The first bytes in UTF-8 of all white space beyond ASCII.
@@ -84,11 +85,11 @@ def encode(documents: DataFrame, tokenizer: Tokenizer, *, offsets: bool = True)
     Null is encoded as empty text, and the spelling of a special token as ordinary text. Each row
     is encoded by itself, repeated or not.
     """
-    shared = documents.sparkSession.sparkContext.broadcast((tokenizer, token_bytes(tokenizer)))
+    own_encoder = share_encoder(documents.sparkSession, tokenizer)
     names = ["token_ids", "token_starts", "token_ends"] if offsets else ["token_ids"]
 
     def start():
-        encoder = Encoder(*shared.value)
+        encoder = own_encoder()
 
         def work(texts: pa.Array) -> pa.Array:
             ids = encoder.encode(texts)
@@ -132,14 +133,20 @@ def token_bytes(tokenizer: Tokenizer) -> pa.Array:
     return pa.array(tokens, pa.binary())
 
 
+def share_encoder(spark: SparkSession, tokenizer: Tokenizer) -> Callable[[], "Encoder"]:
+    """What gives a task its encoder. Tasks that one worker runs in turn share what it remembers."""
+    shared = spark.sparkContext.broadcast((tokenizer, token_bytes(tokenizer), {}))
+    return lambda: Encoder(*shared.value)
+
+
 class Encoder:
     """Encodes texts inside a task, giving the library each distinct piece of them only once."""
 
-    def __init__(self, tokenizer: Tokenizer, tokens: pa.Array):
+    def __init__(self, tokenizer: Tokenizer, tokens: pa.Array, remembered: dict[bytes, bytes]):
         tokenizer.encode_special_tokens = True
         self._tokenizer = tokenizer
         self._token_sizes = byte_lengths(tokens.fill_null(b""))
-        self._remembered: dict[bytes, bytes] = {}
+        self._remembered = remembered
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text, none of which may be null."""
@@ -162,7 +169,8 @@ class Encoder:
     def _packed_ids(self, distinct: pa.Array) -> pa.Array:
         """The ids of each piece, as the bytes of 32-bit integers."""
         if len(self._remembered) > _REMEMBERED_PIECES:
-            self._remembered.clear()
+            for _ in range(len(self._remembered) - _KEPT_PIECES):
+                self._remembered.popitem()
         pieces = as_bytes(distinct)
         packed = pa.array(list(map(self._remembered.get, pieces)), pa.binary())
         is_new = packed.is_null()

@@ -26,7 +26,7 @@ from tokenizers import Tokenizer
 
 from curbline.llm import perfect_hash, shared_files
 from curbline.llm.batches import changes, cumulative, cut_bytes, readable, slices, text_slices
-from curbline.llm.bpe import Encoder, token_bytes
+from curbline.llm.bpe import Encoder, share_encoder
 from curbline.llm.words import scrambled
 from curbline.operators.skew import hot_keys, lookup, split_hot
 from curbline.storage import files
@@ -59,15 +59,14 @@ def write_token_store(
     Other columns are ignored. A store that was under ``path`` is superseded once this is whole.
     """
     spark = documents.sparkSession
-    tokens = token_bytes(tokenizer)
-    id_bytes = 2 if max(len(tokens) - 1, end_id) < 2**16 else 4
-    shared = spark.sparkContext.broadcast((tokenizer, tokens))
+    id_bytes = 2 if max(end_id, *tokenizer.get_vocab().values()) < 2**16 else 4
+    own_encoder = share_encoder(spark, tokenizer)
 
     with CommitLog(spark, files.qualified(spark, path)).snapshot() as commit:
         folder = commit.path("ids")
 
         def write_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            return _write_shard(batches, Encoder(*shared.value), folder, end_id, id_bytes)
+            return _write_shard(batches, own_encoder(), folder, end_id, id_bytes)
 
         places = _in_key_order(documents).mapInArrow(write_shard, f"{_PLACES}, file string")
         places = materialize(places, "token-places")
