@@ -24,9 +24,11 @@ from curbline.storage.scratch import materialize
 MIN_COSINE = 0.95
 
 # The share of pairs right at the threshold that are found. Closer pairs are missed more rarely.
-RECALL = 0.99
+RECALL = 0.999
+
+# With fewer rounds or axes, sparse vectors tie between axes and their near copies are missed.
+_ROTATION_ROUNDS, _MIN_AXES = 4, 64
 
-_ROTATION_ROUNDS = 3
 _COMPONENTS_AT_ONCE = 2**17
 _BUCKETS_PER_VECTOR = 16
 _TRIAL_PAIRS = 2_000
@@ -239,8 +241,7 @@ def _closest_axes(rotated: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarr
 
 
 def _padded(length: int) -> int:
-    """The next power of two, and enough that random signs make many different rotations."""
-    return max(16, 1 << (length - 1).bit_length())
+    return max(_MIN_AXES, 1 << (length - 1).bit_length())
 
 
 def _unit(vectors: np.ndarray) -> np.ndarray:
