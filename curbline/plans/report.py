@@ -133,12 +133,12 @@ def annual_ticket_report(
 ) -> DataFrame:
     """Run the whole analysis on raw CSV exports and return its summary.
 
-    The exports are the files in ``folder``, or else the archived ones. With ``output``, every
-    section of the report is published there as well.
+    The exports are the files in ``folder``, or else the archived ones. Every section of the report
+    is published under ``output`` as a table of its own, beside the summary.
     """
     folder = folder or restore_archive(spark, data_dir)
     report = AnnualReport.from_exports(folder, read_table(spark, data_dir, "fines"), year, compat)
-    return report.publish(output)["summary"] if output else report.summary()
+    return report.publish(output or scratch_path(spark, "report"))["summary"]
 
 
 def _lines(

@@ -5,6 +5,7 @@ import pytest
 
 from curbline import cli
 from curbline.catalog import JOBS
+from curbline.plans import report
 from curbline.plans.report import AnnualReport
 from curbline.plans.report_sql import ANNUAL_TICKET_REPORT
 from curbline.sources.tables import read_table
@@ -75,3 +76,12 @@ def test_options_are_read_by_their_type():
 def test_help_lists_every_job():
     shown = cli.build_parser().format_help()
     assert all(name in shown for name in JOBS)
+
+
+def test_a_plain_call_publishes_every_section(spark, awkward_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(report, "scratch_path", lambda _, label: str(tmp_path / label))
+    report.annual_ticket_report(spark, awkward_dir)
+    tables = [path.name for path in tmp_path.glob("report/[0-9]*/*")]
+    assert len(tables) == 24 and set(SECTIONS) < set(tables)
+    log = CommitLog(spark, str(tmp_path / "report"))
+    assert all(log.read(table).collect() for table in tables)
