@@ -2,7 +2,9 @@
 
 A forecast is the precinct's recent weekly volume, times the city's share for that weekday, times
 how the same weeks last year compared with the weeks before them. Single precincts are too noisy to
-have patterns of their own. Every factor is a ratio of whole counts, so reruns agree exactly.
+have patterns of their own. A day without any ticket is taken for a gap in the export: it is left
+out of last year's comparison, which counts the less the more days are missing. Every factor comes
+from whole counts, so reruns agree exactly.
 """
 
 from datetime import date, timedelta
@@ -25,9 +27,6 @@ _WEEKS_PER_YEAR = 52
 _TICKETS_PER_WEEKDAY = 5
 _TICKETS_PER_WEEK = 35
 
-# A larger swing between neighboring weeks is taken for a gap in last year's export.
-_MAX_SEASONAL_SWING = 2
-
 
 def forecast_volume(tickets: DataFrame, precincts: DataFrame, start: date, weeks: int) -> DataFrame:
     """Each listed precinct's actual and forecast tickets per day, learnt from before ``start``."""
@@ -52,11 +51,17 @@ def forecast_volume(tickets: DataFrame, precincts: DataFrame, start: date, weeks
         / (total(last_year) + _TICKETS_PER_WEEK)
         for i in range(7)
     )
-    swing = (weekly_mean(-_WEEKS_PER_YEAR, weeks) + _TICKETS_PER_WEEK) / (
-        weekly_mean(-lookback, _RECENT_WEEKS) + _TICKETS_PER_WEEK
-    )
-    is_plausible = swing.between(1 / _MAX_SEASONAL_SWING, _MAX_SEASONAL_SWING)
-    seasonal = F.when(is_plausible, swing).otherwise(1).alias("seasonal")
+
+    def covered(from_week: int, n_weeks: int) -> tuple[Column, Column]:
+        """The weekly mean over the days that have tickets, and those days' share of all."""
+        within = span(from_week, n_weeks).contains("issue_date")
+        share = F.count_distinct(F.when(within, F.col("issue_date"))) / (7 * n_weeks)
+        return F.zeroifnull(F.try_divide(weekly_mean(from_week, n_weeks), share)), share
+
+    then, share_then = covered(-_WEEKS_PER_YEAR, weeks)
+    before, share_before = covered(-lookback, _RECENT_WEEKS)
+    swing = (then + _TICKETS_PER_WEEK) / (before + _TICKETS_PER_WEEK)
+    seasonal = F.pow(swing, F.least(share_then, share_before)).alias("seasonal")
     city = counts.agg(F.array(*weekday_shares).alias("shares"), seasonal)
     pattern = city.select(F.transform("shares", lambda share: share * F.col("seasonal"))).scalar()
 

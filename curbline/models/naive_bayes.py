@@ -17,9 +17,6 @@ from curbline.storage.scratch import materialize
 # Added to both the observed and the expected count, so that a rare value or label says little.
 _SMOOTHING = 2
 
-# A value seen less often counts as unseen, which keeps stray text from swelling the model.
-_MIN_ROWS_PER_VALUE = 10
-
 
 class NaiveBayes:
     """A classifier that predicts the column ``label`` from the columns ``features``."""
@@ -90,7 +87,6 @@ def _evidence(clue_counts: DataFrame, priors: Column) -> DataFrame:
         _spread(clue_counts, "clue")
         .groupBy("clue")
         .agg(seen.alias("seen"), total().alias("n"))
-        .where(F.col("n") >= _MIN_ROWS_PER_VALUE)
         .withColumn("priors", priors)
         .select("clue", F.transform("priors", gain).alias("gains"))
     )

@@ -2,7 +2,7 @@
 
 from collections import Counter
 from collections.abc import Sequence
-from decimal import Decimal
+from fractions import Fraction
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -16,9 +16,9 @@ from curbline.operators.pricing import (
     price,
     require_unique,
 )
-from curbline.operators.ranking import first_rows, top_values
+from curbline.operators.ranking import top_values
 from curbline.schema import REPORT_YEAR
-from curbline.sources.local import inline_table
+from curbline.sources.local import collect_small, inline_table
 from curbline.sources.tables import read_table, read_year
 
 # Violation codes with the average fines at which earlier reports priced them.
@@ -87,12 +87,19 @@ def revenue_inline_fines(
     repeated = [code for code, times in Counter(code for code, _ in fines).items() if times > 1]
     if repeated:
         raise ValueError(f"violation_code {repeated[0]} has more than one rate")
-    rates = {code: Decimal(f"{fine:.6f}") for code, fine in fines}
-    rate_table = inline_table(spark, rates.items(), "violation_code bigint, avg_fine decimal(16,6)")
-
+    rates = {code: Fraction(str(fine)) for code, fine in fines}
     chosen = read_year(spark, data_dir, year).where(F.col("violation_code").isin(*rates))
-    revenue = price(frequency(chosen, "violation_code"), rate_table, "violation_code", "avg_fine")
-    return money_as_double(first_rows(revenue, [F.desc("amount"), "violation_code"], len(rates)))
+
+    # No decimal type holds every fine times every count, so the few counts are priced right here.
+    counts = dict(collect_small(frequency(chosen, "violation_code"), len(rates)))
+    ranked = sorted(counts, key=lambda code: (-counts[code] * rates[code], code))
+    rows = [
+        (code, counts[code], float(rates[code]), float(counts[code] * rates[code]), rank)
+        for rank, code in enumerate(ranked, start=1)
+    ]
+    return inline_table(
+        spark, rows, "violation_code bigint, n bigint, avg_fine double, amount double, rnk int"
+    )
 
 
 def revenue_all_codes(spark: SparkSession, data_dir: str, *, year: int = REPORT_YEAR) -> DataFrame:
