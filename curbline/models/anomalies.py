@@ -13,6 +13,8 @@ from curbline.functions.tickets import known_precinct
 from curbline.operators.association import with_margins
 from curbline.operators.counting import frequencies, frequency
 from curbline.operators.reshape import stack, with_computed_once
+from curbline.operators.skew import lookup_each
+from curbline.session import side_by_side
 from curbline.sources.tables import read_table
 from curbline.storage.scratch import materialize
 
@@ -45,10 +47,14 @@ def with_anomaly_scores(tickets: DataFrame) -> DataFrame:
         make=F.col("vehicle_make"),
     )
     surprises = materialize(_surprises(rows), "surprises")
-    # Spark broadcasts the stored table if its files are small, and else splits skewed joins itself.
-    for name, pair in _PAIRS.items():
-        of_pair = surprises.where(F.col("pair") == name).select(*pair, F.col("bits").alias(name))
-        rows = rows.join(of_pair, list(pair), "left")
+
+    def of_pair(name: str) -> DataFrame:
+        """Each pair is stored by itself, so that free text in one costs no other its broadcast."""
+        own = surprises.where(F.col("pair") == name)
+        return materialize(own.select(*_PAIRS[name], F.col("bits").alias(name)), name)
+
+    tables = side_by_side(tickets.sparkSession, of_pair, _PAIRS)
+    rows = lookup_each(rows, zip(tables, _PAIRS.values(), strict=True))
 
     score = sum(F.coalesce(name, F.lit(0.0)) for name in _PAIRS)
     worst = F.greatest(*_PAIRS)
@@ -64,7 +70,7 @@ def ticket_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     This finds entry errors that no fixed rule catches. ``rnk`` is 1 for the most implausible, and
     equal scores share a rank. ``reason`` names the pair of attributes to check first.
     """
-    scored = with_anomaly_scores(read_table(spark, data_dir, "tickets"))
+    scored = materialize(with_anomaly_scores(read_table(spark, data_dir, "tickets")), "scored")
     # Ranks come from the histogram of scores, so the tickets are neither sorted nor shuffled.
     at_least_as_high = F.sum("n").over(Window.orderBy(F.desc("score")))
     ranks = frequency(scored, "score").select(

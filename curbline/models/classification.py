@@ -11,9 +11,10 @@ from curbline.functions.tickets import has_code, known_precinct, season
 from curbline.models.naive_bayes import NaiveBayes
 from curbline.operators.counting import commonest, frequencies, frequency
 from curbline.operators.reshape import stack
-from curbline.operators.skew import lookup
+from curbline.operators.skew import lookup_each
 from curbline.schema import REPORT_YEAR
 from curbline.sources.tables import read_table
+from curbline.storage.scratch import materialize
 
 TRAIN_BEFORE = date(REPORT_YEAR + 1, 1, 1)
 
@@ -44,15 +45,18 @@ def with_predicted_precinct(rows: DataFrame, training: DataFrame) -> DataFrame:
     place, issuer, code = "violation_precinct", "issuer_precinct", "violation_code"
     counts = frequencies(training, [(issuer, place), (code, place), (place,)])
 
-    def with_guess(table: DataFrame, clue: str, clue_counts: DataFrame) -> DataFrame:
-        usual = clue_counts.groupBy(clue).agg(commonest(place).alias(f"by_{clue}"))
-        return lookup(table, usual, [clue])
+    def usual(clue: str, clue_counts: DataFrame) -> tuple[DataFrame, list[str]]:
+        return clue_counts.groupBy(clue).agg(commonest(place).alias(f"by_{clue}")), [clue]
 
-    by_issuer = with_guess(rows, issuer, counts[issuer, place].where(known_precinct(issuer)))
+    of_issuers = counts[issuer, place].where(known_precinct(issuer))
+    by_issuer = materialize(lookup_each(rows, [usual(issuer, of_issuers)]), "by_issuer")
     is_settled = F.isnotnull(f"by_{issuer}")
     # The plate table grows with the tickets, so only the few rows that need it are joined to it.
-    rest = with_guess(by_issuer.where(~is_settled), code, counts[code, place])
-    rest = with_guess(rest, "plate_id", frequency(training, "plate_id", place))
+    of_plates = frequency(training, "plate_id", place)
+    rest = lookup_each(
+        by_issuer.where(~is_settled),
+        [usual(code, counts[code, place]), usual("plate_id", of_plates)],
+    )
 
     busiest = counts[(place,)].agg(commonest(place)).scalar()
     prediction = F.coalesce(f"by_{issuer}", "by_plate_id", f"by_{code}", busiest)
@@ -70,7 +74,9 @@ def precinct_imputation_model(
     """
     tickets = read_table(spark, data_dir, "tickets")
     teaches = known_precinct("violation_precinct") & (F.col("issue_date") < day(train_before))
-    others = tickets.where(~F.coalesce(teaches, F.lit(False)))
+    others = tickets.where(~F.coalesce(teaches, F.lit(False))).select(
+        "summons_number", "plate_id", "violation_code", "issuer_precinct", "violation_precinct"
+    )
     return with_predicted_precinct(others, tickets.where(teaches)).select(
         "summons_number", "issuer_precinct", "violation_precinct", "predicted_precinct"
     )

@@ -1,6 +1,6 @@
 """Keeping a key that holds a large share of the rows from landing in one task."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
@@ -75,6 +75,21 @@ def lookup(
     )
 
 
+def lookup_each(rows: DataFrame, tables: Iterable[tuple[DataFrame, Sequence[str]]]) -> DataFrame:
+    """``lookup`` in several tables by their keys, computing ``rows`` only once.
+
+    A shuffled lookup reads its rows up to three times, so they are stored before each of those.
+    """
+    for table, keys in sorted(tables, key=lambda entry: not _fits_broadcast(entry[0])):
+        rows = lookup(rows if _fits_broadcast(table) else materialize(rows, "rows"), table, keys)
+    return rows
+
+
+def broadcast_if_small(table: DataFrame) -> DataFrame:
+    """Mark a stored table for broadcast if its files are within the session's threshold."""
+    return F.broadcast(table) if _fits_broadcast(table) else table
+
+
 def broadcast_if_few(table: DataFrame, max_rows: int = 100_000) -> DataFrame:
     """Mark a table of short rows for broadcast if counting shows that it has few of them."""
     return F.broadcast(table) if table.count() <= max_rows else table

@@ -5,7 +5,9 @@ import re
 import pytest
 
 from curbline.catalog import JOBS
-from tests.support import settings
+from curbline.models.anomalies import with_anomaly_scores
+from curbline.sources.tables import read_table
+from tests.support import AS_IF_LARGE, settings
 
 # Jobs that read the tickets once, with the only columns they may read besides the date.
 SINGLE_PASS = {
@@ -59,3 +61,20 @@ def test_row_by_row_jobs_do_not_shuffle(plan_of, name):
 @pytest.mark.parametrize("name", ["top_codes_by_day_part", "approx_time_quantiles"])
 def test_the_clock_is_checked_in_one_place_only(plan_of, name):
     assert plan_of(name).upper().count("RLIKE") == 1
+
+
+def test_anomaly_lookups_are_broadcast_if_small_and_else_split_hot_keys(spark, sample_dir, capsys):
+    tickets = read_table(spark, sample_dir, "tickets")
+    with_anomaly_scores(tickets).explain()
+    plan = capsys.readouterr().out
+    assert plan.count("BroadcastHashJoin") == 5 and "hashpartitioning" not in plan
+    with settings(spark, AS_IF_LARGE):
+        with_anomaly_scores(tickets).explain()
+    plan = capsys.readouterr().out
+    assert plan.count("SortMergeJoin") == 1 and "LeftAnti" in plan
+
+
+@pytest.mark.parametrize("name", ["ticket_anomaly_scores", "precinct_imputation_model"])
+def test_a_models_result_does_not_go_back_to_the_tickets(spark, plan_of, name):
+    with settings(spark, AS_IF_LARGE):
+        assert "/tickets.parquet" not in plan_of(name)
