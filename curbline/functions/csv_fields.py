@@ -14,12 +14,11 @@ _ISO_DATE = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 _US_DATE = r"\A([0-9]{2})/([0-9]{2})/([0-9]{4})\z"
 
 
-def split_fields(line: Column, count: int) -> Column:
-    """The line's fields without their outer quotes, or null unless it is ``count`` sound fields."""
-    well_formed = line.rlike(rf"\A{_FIELD}(?:,{_FIELD}){{{count - 1}}}\z")
+def split_fields(line: Column) -> Column:
+    """The line's fields without their outer quotes, or null if a quote is out of place."""
     around_quotes = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_CONTENT_AND_COMMA))
-    fields = F.when(line.contains('"'), around_quotes).otherwise(F.split(line, ","))
-    return F.when(well_formed, fields)
+    well_formed = line.rlike(rf"\A{_FIELD}(?:,{_FIELD})*+\z")
+    return F.when(~line.contains('"'), F.split(line, ",")).when(well_formed, around_quotes)
 
 
 def unescape(field: Column) -> Column:

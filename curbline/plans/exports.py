@@ -4,10 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curbline.functions import csv_fields
+from curbline.operators.counting import total
 from curbline.operators.reshape import with_computed_once
 from curbline.schema import REPORT_YEAR, TICKET_COLUMNS
-from curbline.sources import csv_exports
+from curbline.sources import csv_exports, csv_inference
 from curbline.sources.tables import read_table, read_year
+from curbline.storage.commits import CommitLog
 from curbline.storage.scratch import scratch_path
 
 
@@ -31,32 +33,53 @@ def ticket_csv_load(
 def ticket_csv_export(
     spark: SparkSession, data_dir: str, *, year: int = REPORT_YEAR, output: str | None = None
 ) -> DataFrame:
-    """Publish the year's tickets as headed CSV files, and return them as a recipient reads them.
+    """Publish the year's tickets as headed CSV files, and return them as a recipient loads them.
 
-    CSV cannot tell empty text from a missing value, so both come back as null.
+    A ticket that no line can hold, as one with a line break in its text, goes to the table
+    ``set_aside`` beside the ``files``, and is returned with ``exported`` false. Nothing is
+    published unless the two hold every ticket. CSV cannot tell empty text from a missing value.
     """
-    folder = output or scratch_path(spark, "export")
-    csv_exports.write_export(read_year(spark, data_dir, year), folder)
-    return csv_exports.read_export(spark, folder)
+    tickets, fits = read_year(spark, data_dir, year), csv_exports.fits_a_line()
+    with CommitLog(spark, output or scratch_path(spark, "export")).snapshot() as commit:
+        csv_exports.write_export(tickets.where(fits), commit.path("files"))
+        set_aside = commit.write("set_aside", tickets.where(~fits))
+        loaded = ticket_csv_load(spark, data_dir, folder=commit.path("files"))
+        n_read, n_stored = tickets.count(), loaded.count() + set_aside.count()
+        if n_stored != n_read:
+            raise RuntimeError(f"The export read {n_read} tickets but holds {n_stored}")
+    return loaded.withColumn("exported", F.lit(True)).unionByName(
+        set_aside.withColumn("exported", F.lit(False))
+    )
 
 
-def csv_file_audit(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
+def csv_file_audit(
+    spark: SparkSession, data_dir: str, *, folder: str | None = None, output: str | None = None
+) -> DataFrame:
     """Account for every line of every export, and quarantine the rejected ones with their reason.
 
     A line is skipped if it is empty or a header, has a bad shape if it is not ten well-formed
     fields, and a bad value if a number or the date is unreadable. The dates span the good lines.
+    The exports are the files in ``folder``, or else the archived ones.
     """
-    parsed = csv_exports.parse_lines(read_table(spark, data_dir, "ticket_lines"))
-    verdicts = parsed.select("file_name", "issue_date", "line_text", "status")
-    stored = csv_exports.store_lines(verdicts, output or scratch_path(spark, "audit"))
-
     status = F.col("status")
     good_date = F.when(status == csv_exports.GOOD, F.col("issue_date"))
+    # Each rejected line stays a row of its own, and all others are stored only as their counts.
+    own_row = F.when(F.isnotnull("line_text"), F.monotonically_increasing_id())
+    verdicts = (
+        csv_exports.parse_lines(_export_lines(spark, data_dir, folder))
+        .withColumn("own_row", own_row)
+        .groupBy("file_name", "line_text", "own_row", "status")
+        .agg(
+            F.count("*").alias("n"), F.min(good_date).alias("first"), F.max(good_date).alias("last")
+        )
+        .drop("own_row")
+    )
+    stored = csv_exports.store_lines(verdicts, output or scratch_path(spark, "audit"))
     return stored.lines.groupBy("file_name").agg(
-        F.count("*").alias("n_lines"),
-        *(F.count_if(status == name).alias(f"n_{name}") for name in csv_exports.STATUSES),
-        F.min(good_date).alias("first_date"),
-        F.max(good_date).alias("last_date"),
+        total().alias("n_lines"),
+        *(total(status == name).alias(f"n_{name}") for name in csv_exports.STATUSES),
+        F.min("first").alias("first_date"),
+        F.max("last").alias("last_date"),
     )
 
 
@@ -88,6 +111,38 @@ def infer_file_schemas(lines: DataFrame) -> DataFrame:
     )
 
 
-def csv_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Infer each export's column types from all its values, to show which drift from the schema."""
-    return infer_file_schemas(read_table(spark, data_dir, "ticket_lines"))
+def csv_schema_inference(
+    spark: SparkSession, data_dir: str, *, folder: str | None = None
+) -> DataFrame:
+    """Infer each export's column types from all its values, to show which drift from the schema.
+
+    The exports are the files in ``folder``, or else the archived ones.
+    """
+    return infer_file_schemas(_export_lines(spark, data_dir, folder))
+
+
+def csv_folder_exploration(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    year: int = REPORT_YEAR,
+    min_share: float = csv_inference.MIN_SHARE,
+    date_column: str = "Issue Date",
+    folder: str | None = None,
+    output: str | None = None,
+) -> DataFrame:
+    """Load CSV files of any layout into one typed table, and profile it whole and for one year.
+
+    A column gets the narrowest type that fits ``min_share`` of its values; the others become null
+    and are counted as misfits. The files are those in ``folder``, or else the archived ones. Later
+    analyses open the table with ``InferredTable(spark, output)``.
+    """
+    folder = folder or restore_archive(spark, data_dir)
+    output = output or scratch_path(spark, "inferred")
+    return csv_inference.load_inferred(spark, folder, output, min_share).profile(date_column, year)
+
+
+def _export_lines(spark: SparkSession, data_dir: str, folder: str | None) -> DataFrame:
+    if folder:
+        return csv_exports.read_lines(spark, folder)
+    return read_table(spark, data_dir, "ticket_lines")

@@ -37,7 +37,14 @@ GOOD_LINES = f"(FROM {_JUDGED_LINES} WHERE status = 'good')"
 TICKET_CSV_LOAD = f"SELECT {TICKET_COLUMN_LIST} FROM {GOOD_LINES}"
 
 TICKET_CSV_EXPORT = f"""
-SELECT if(COLUMNS(*)::VARCHAR = '', NULL, COLUMNS(*)) AS "\\0" FROM {YEAR}
+WITH judged AS (
+    SELECT *, NOT regexp_matches(concat(plate_id, registration_state, vehicle_body_type,
+            vehicle_make, violation_time), '[\\r\\n]')
+        AND list_bool_and([abs(coalesce(x, 0)::HUGEINT) < 1000000000000000000
+            FOR x IN [summons_number, violation_code, violation_precinct, issuer_precinct]])
+        AS exported
+    FROM {YEAR})
+SELECT if(exported AND COLUMNS(*)::VARCHAR = '', NULL, COLUMNS(*)) AS "\\0" FROM judged
 """
 
 CSV_FILE_AUDIT = f"""
@@ -67,3 +74,43 @@ SELECT file_name, ordinal, {list(TICKET_COLUMNS)}[ordinal] AS column_name,
     if(len(seen) = 1 OR seen = ['bigint', 'int'], seen[1], 'string') AS data_type, n_values
 FROM kinds
 """
+
+CSV_FOLDER_EXPLORATION = f"""
+WITH lines AS (
+    SELECT file_name, line_id, regexp_full_match(line_text || ',', '(?:{_FIELD})+') AS unbroken,
+        [if(starts_with(x, '"'), replace(x[2:-2], '""', '"'), x)
+         FOR x IN regexp_extract_all(line_text || ',', '{_FIELD}', 1)] AS f
+    FROM ticket_lines),
+headers AS (
+    SELECT file_name, f AS names FROM lines
+    QUALIFY row_number() OVER (PARTITION BY file_name ORDER BY line_id) = 1
+        AND unbroken AND NOT list_contains(f, '') AND len(list_distinct(f)) = len(f)),
+records AS (
+    FROM lines JOIN headers USING (file_name)
+    WHERE unbroken AND len(f) = len(names) AND f <> names),
+cells AS (
+    SELECT line_id, column_name,
+        x SIMILAR TO '-?[0-9]+' AND try_cast(x AS INT) IS NOT NULL AS is_int,
+        x SIMILAR TO '-?[0-9]+' AND try_cast(x AS BIGINT) IS NOT NULL AS is_bigint,
+        if(x SIMILAR TO '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}|[0-9]{{2}}/[0-9]{{2}}/[0-9]{{4}}'
+            AND NOT contains(x, '0000'), try_strptime(x, ['%Y-%m-%d', '%m/%d/%Y']), NULL) AS day
+    FROM (SELECT line_id, unnest(names) AS column_name, unnest(f) AS x FROM records) WHERE x <> ''),
+types AS (
+    SELECT column_name, CASE WHEN count(line_id) = 0 THEN 'string'
+        WHEN 100 * count_if(is_int) >= 99 * count(*) THEN 'int'
+        WHEN 100 * count_if(is_bigint) >= 99 * count(*) THEN 'bigint'
+        WHEN 100 * count(day) >= 99 * count(*) THEN 'date' ELSE 'string' END AS data_type
+    FROM (SELECT DISTINCT unnest(names) AS column_name FROM headers)
+    LEFT JOIN cells USING (column_name) GROUP BY 1),
+typed AS (
+    SELECT *, CASE data_type WHEN 'int' THEN is_int WHEN 'bigint' THEN is_bigint
+        WHEN 'date' THEN day IS NOT NULL ELSE true END AS fits
+    FROM cells JOIN types USING (column_name)),
+scoped AS (
+    SELECT 'all' AS scope, line_id FROM records UNION ALL SELECT 'year', line_id FROM typed
+    WHERE column_name = 'Issue Date' AND data_type = 'date' AND year(day) = 2017)
+SELECT scope, column_name, data_type, count(line_id) AS n_rows,
+    count(line_id) - count(*) FILTER (fits) AS n_null, count(*) FILTER (NOT fits) AS n_misfit
+FROM (SELECT *, unnest(['all', 'year']) AS scope FROM types)
+LEFT JOIN scoped USING (scope) LEFT JOIN typed USING (line_id, column_name, data_type) GROUP BY ALL
+"""

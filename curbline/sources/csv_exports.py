@@ -1,7 +1,8 @@
 """Headed CSV exports of tickets, read line by line so that a broken line harms no other.
 
 A folder holds its exports either as plain files, or as ``restore_files`` leaves them: each in parts
-under ``file_name=<name>/``, so that many tasks can write one large export.
+under ``export=<digest of its name>/``, so that many tasks can write one large export. There, a
+small table holds the names, and a line's own line breaks are percent-encoded.
 """
 
 import re
@@ -15,6 +16,7 @@ from pyspark.sql.types import DateType, LongType, StringType, StructField, Struc
 
 from curbline.functions import csv_fields
 from curbline.operators.reshape import with_computed_once
+from curbline.operators.skew import broadcast_if_small
 from curbline.schema import EXPORT_HEADER, TICKET_COLUMNS, TICKETS
 from curbline.sources.tables import BYTES_PER_BATCH
 from curbline.sources.views import with_export_names
@@ -33,8 +35,9 @@ PARSED_LINES = StructType(
     ]
 )
 
-# With both characters as the line end, either of them alone can stand inside a line.
-_RESTORED_LINE_END = "\r\n"
+# What a text reader would cut at or drop, as it is written in a restored file.
+_ESCAPES = {"%": "%25", "\r": "%0D", "\n": "%0A", "\ufeff": "%EF%BB%BF"}
+_NAMES, _NAMES_SCHEMA = "_exports/names", "export string, file_name string, line_text string"
 
 # Archived lines are restored in runs of 2^14 consecutive line numbers.
 _RESTORED_RUN_BITS = 14
@@ -99,12 +102,40 @@ def restore_files(lines: DataFrame, folder: str) -> str:
     """Write archived lines back to a new folder of exports, and return the folder."""
     # Runs of lines go to one task each: a large export is spread, and a small one not scattered.
     run = F.shiftright("line_id", _RESTORED_RUN_BITS)
-    in_order = lines.repartition("file_name", run).sortWithinPartitions("file_name", "line_id")
-    writer = in_order.select("file_name", "line_text").write.partitionBy("file_name")
-    writer.text(folder, lineSep=_RESTORED_LINE_END)
+    export = F.sha2("file_name", 256).alias("export")
+    text = F.col("line_text")
+    for plain, escaped in _ESCAPES.items():
+        text = F.replace(text, F.lit(plain), F.lit(escaped))
+    runs = lines.repartition("file_name", run).select(export, "line_id", text.alias("line_text"))
+    in_order = runs.sortWithinPartitions("export", "line_id").drop("line_id")
+    in_order.write.partitionBy("export").text(folder)
+    firsts = lines.groupBy("file_name").agg(F.min_by("line_text", "line_id").alias("line_text"))
+    firsts.select(export, "*").write.parquet(f"{folder}/{_NAMES}")
     return folder
 
 
+def first_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """``file_name`` and ``line_text`` of the first line of each file in a folder."""
+    if _is_restored(spark, folder):
+        return _restored_names(spark, folder).drop("export")
+    # A task reads its part of a file from top to bottom, so these ids rise through each file.
+    starts = spark.read.text(folder).where(F.col("_metadata.file_block_start") == 0)
+    position = F.monotonically_increasing_id().alias("id")
+    numbered = starts.select(_plain_file_name(), "value", position)
+    return numbered.groupBy("file_name").agg(F.min_by("value", "id").alias("line_text"))
+
+
+def fits_a_line() -> Column:
+    """Whether a ticket can be written as one line that loads again."""
+    limits = {
+        StringType(): lambda value: ~value.rlike("[\r\n]"),
+        LongType(): lambda value: value.between(1 - 10**18, 10**18 - 1),
+        DateType(): lambda value: F.year(value).between(1, 9999),
+    }
+    broken = (limits[field.dataType](F.col(field.name)).eqNullSafe(False) for field in TICKETS)
+    return ~reduce(or_, broken)
+
+
 def write_export(tickets: DataFrame, folder: str) -> None:
     """Write tickets to a new folder of headed CSV files in the format of the exports."""
     with_export_names(tickets).write.csv(folder, **DIALECT)
@@ -129,13 +160,13 @@ def read_inferred(spark: SparkSession, path: str, **options) -> DataFrame:
 def split_lines(lines: DataFrame) -> DataFrame:
     """Add ``skipped``, ``well_formed`` and the text of each ticket column, null where empty."""
     line, fields = F.col("line_text"), F.col("fields")
-    split = with_computed_once(lines, fields=csv_fields.split_fields(line, len(EXPORT_HEADER)))
+    split = with_computed_once(lines, fields=csv_fields.split_fields(line))
     names = map(snake_case, EXPORT_HEADER)
     texts = {name: csv_fields.unescape(F.get(fields, i)) for i, name in enumerate(names)}
     return with_computed_once(
         split,
         skipped=(line == "") | line.startswith(f"{EXPORT_HEADER[0]},"),
-        well_formed=fields.isNotNull(),
+        well_formed=F.array_size(fields).eqNullSafe(len(EXPORT_HEADER)),
         **texts,
     ).drop("fields")
 
@@ -170,12 +201,25 @@ def parse_lines(lines: DataFrame) -> DataFrame:
 
 
 def _lines(spark: SparkSession, reader, folder: str) -> DataFrame:
-    if files.matching_names(spark, f"{folder}/file_name=*"):
-        reader = reader.schema("value string, file_name string")
-        text = reader.text(folder, lineSep=_RESTORED_LINE_END)
-        file_name = F.coalesce("file_name", F.lit(""))
-    else:
-        text = reader.text(folder)
-        # Spark gives the name percent-encoded, but leaves a plus sign as it is.
-        file_name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
-    return text.select(file_name.alias("file_name"), F.col("value").alias("line_text"))
+    if not _is_restored(spark, folder):
+        return reader.text(folder).select(_plain_file_name(), F.col("value").alias("line_text"))
+    text = F.col("value")
+    for plain, escaped in reversed(_ESCAPES.items()):
+        text = F.replace(text, F.lit(escaped), F.lit(plain))
+    names = broadcast_if_small(_restored_names(spark, folder).drop("line_text"))
+    parts = reader.schema("value string, export string").text(folder)
+    return parts.join(names, "export").select("file_name", text.alias("line_text"))
+
+
+def _is_restored(spark: SparkSession, folder: str) -> bool:
+    return bool(files.matching_names(spark, f"{folder}/{_NAMES}"))
+
+
+def _restored_names(spark: SparkSession, folder: str) -> DataFrame:
+    return spark.read.schema(_NAMES_SCHEMA).parquet(f"{folder}/{_NAMES}")
+
+
+def _plain_file_name() -> Column:
+    """Spark gives the name percent-encoded, but leaves a plus sign as it is."""
+    encoded = F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B"))
+    return F.url_decode(encoded).alias("file_name")

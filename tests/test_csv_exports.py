@@ -9,12 +9,14 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from curbline.catalog import JOBS
 from curbline.plans.exports import csv_file_audit
 from curbline.schema import EXPORT_HEADER, TICKET_COLUMNS
 from curbline.sources import csv_exports
+from curbline.sources.csv_inference import InferredTable
 from curbline.sources.local import inline_table
 from curbline.storage.commits import CommitLog
-from tests.support import arrow_table, frame, rows_of, ticket
+from tests.support import arrow_table, frame, rows_of, ticket, write_tables
 from tests.support import settings as session_settings
 
 HEADER = ",".join(EXPORT_HEADER)
@@ -86,7 +88,7 @@ def test_a_folder_of_plain_files_loads_and_keeps_its_rejects(spark, tmp_path):
 
 @pytest.mark.parametrize("split_bytes", ["7", "16"])
 def test_restored_lines_are_read_once_wherever_a_file_is_split(spark, tmp_path, split_bytes):
-    texts = ["x" * (i % 5) + end for i, end in enumerate(["", "\r", "\n", "é", "\n\r", ""] * 10)]
+    texts = ["x" * (i % 5) + end for i, end in enumerate(["", "\r", "\n", "é", "\n\r", "\r\n"] * 9)]
     lines = [{"line_id": i, "file_name": "a.csv", "line_text": t} for i, t in enumerate(texts)]
     folder = csv_exports.restore_files(frame(spark, "ticket_lines", lines), str(tmp_path / "files"))
     with session_settings(spark, {"spark.sql.files.maxPartitionBytes": split_bytes}):
@@ -121,3 +123,74 @@ def test_an_export_read_with_inferred_types_gives_the_tickets_back(spark, tmp_pa
     assert rows_of(inferred) == rows_of(arrow_table("tickets", tickets))
     with pytest.raises(Exception, match="PATH_ALREADY_EXISTS"):
         csv_exports.write_export(frame(spark, "tickets", tickets), folder)
+
+
+def test_load_and_stream_take_exactly_the_lines_that_the_audit_calls_good(spark, tmp_path):
+    lines = [("quoted", GOOD.replace("GADIZ", '"GA\r\n%0AZ"')), ("joined", f"{GOOD}\r\n{GOOD}")]
+    lines += [("marked", f"\ufeff{GOOD}")] * 2
+    lines += [(name, GOOD) for name in ("a._COPYING_", "n" * 250, "", "_hidden/=%")]
+    rows = [{"line_id": i, "file_name": name, "line_text": t} for i, (name, t) in enumerate(lines)]
+    folder = write_tables(tmp_path, ticket_lines=rows)
+
+    good = rows_of(csv_file_audit(spark, folder).where("n_good > 0").select("file_name", "n_good"))
+    assert len(good) == 5
+    assert rows_of(JOBS["stream_csv_ingest"](spark, folder).drop("issue_date")) == good
+    makes = JOBS["ticket_csv_load"](spark, folder).select("vehicle_make")
+    assert rows_of(makes) == [("GA\r\n%0AZ",)] + [("GADIZ",)] * 4
+
+
+def test_an_export_can_be_rerun_and_reports_what_no_line_can_hold(spark, tmp_path):
+    makes = ["".join(two) for two in product('",\\ \t\0#\ufeff', repeat=2)]
+    tickets = [ticket(summons_number=i, vehicle_make=make) for i, make in enumerate(makes)]
+    unfit = [ticket(summons_number=100, vehicle_make="GA\nDIZ"), ticket(summons_number=10**18)]
+    folder, output = write_tables(tmp_path, tickets=tickets + unfit), str(tmp_path / "output")
+    for _ in range(2):
+        exported = JOBS["ticket_csv_export"](spark, folder, output=output)
+    assert rows_of(exported) == [(*row.values(), row in tickets) for row in tickets + unfit]
+    assert CommitLog(spark, output).read("set_aside").count() == 2
+
+
+def test_a_real_folder_is_audited_and_its_types_inferred(spark, tmp_path):
+    (tmp_path / "a.csv").write_text(f"{HEADER}\n{GOOD}\n{GOOD.replace('21', 'x')}\nshort\nshort\n")
+    june = date(2017, 6, 1)
+    audit = csv_file_audit(spark, "", folder=str(tmp_path))
+    assert rows_of(audit) == [("a.csv", 5, 1, 2, 1, 1, june, june)]
+    types = JOBS["csv_schema_inference"](spark, "", folder=str(tmp_path))
+    assert [row[3] for row in rows_of(types)[:5]] == ["int", "string", "string", "date", "string"]
+
+
+def test_files_of_any_layout_become_one_typed_table(spark, tmp_path):
+    folder, output = tmp_path / "files", str(tmp_path / "output")
+    folder.mkdir()
+    texts = {
+        "a.csv": '\ufeffn,Issue Date\n1,2017-12-31\n"n",Issue Date\nx,01/01/2018\n3\n4,"broken',
+        "b.csv": 'N,"a,b",n\nup,,5000000000\n,,6',
+        "repeated.csv": "n,n\n7,8",
+        "unnamed.csv": "n,",
+    }
+    for name, text in texts.items():
+        (folder / name).write_text(text)
+
+    def explore(min_share):
+        options = {"folder": str(folder), "output": output, "min_share": min_share}
+        with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "16"}):
+            return rows_of(JOBS["csv_folder_exploration"](spark, "", **options))
+
+    assert ("all", "n", "string", 4, 0, 0) in explore(1)
+    assert explore(0.75) == [
+        ("all", "Issue Date", "date", 4, 2, 0),
+        ("all", "N", "string", 4, 3, 0),
+        ("all", "a,b", "string", 4, 4, 0),
+        ("all", "n", "bigint", 4, 1, 1),
+        ("year", "Issue Date", "date", 1, 0, 0),
+        ("year", "N", "string", 1, 1, 0),
+        ("year", "a,b", "string", 1, 1, 0),
+        ("year", "n", "bigint", 1, 0, 0),
+    ]
+    table = InferredTable(spark, output)
+    (row,) = table.rows_of_year("Issue Date", 2017).collect()
+    assert row.asDict() == {"N": None, "n": 1, "Issue Date": date(2017, 12, 31), "a,b": None}
+    assert table.rows().count() == 4 and rows_of(table.misfits()) == [("a.csv", "n", "x")]
+    assert rows_of(table.rejected_files()) == [("repeated.csv", "n,n"), ("unnamed.csv", "n,")]
+    rejected = [text for _, text in rows_of(table.rejected_lines())]
+    assert rejected == ["3", '4,"broken', "7,8", "n,n", "n,"]
