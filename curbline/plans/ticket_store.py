@@ -7,12 +7,14 @@ any number of times: after a stop, apply again whatever may not have gone throug
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from curbline.operators.counting import regroup
 from curbline.operators.reshape import stack
 from curbline.operators.skew import lookup
 from curbline.schema import TABLES, TICKET_COLUMNS
-from curbline.storage.commits import SNAPSHOT_EVERY, Commit, CommitLog
+from curbline.storage.bucketed import BUCKETS, REWRITE_SHARE, BucketedTables, Layout, serial_bucket
+from curbline.storage.commits import SNAPSHOT_EVERY
 
 KEY = "summons_number"
 VERSION = ("published_at", "feed_id")
@@ -28,65 +30,65 @@ def latest_versions(records: DataFrame) -> DataFrame:
 
 
 class TicketStore:
-    """The ticket table as a snapshot plus the changes merged since.
+    """The ticket table as settled rows plus the changes merged since.
 
     A merge writes only its own batch, however large the table is, and readers apply the changes
-    on the fly. After ``compact_after`` merges they are folded into a new snapshot.
+    on the fly. Every ``compact_after`` merges, the ranges of summons numbers that have changed
+    much are rewritten, and no others.
     """
 
     def __init__(self, spark: SparkSession, path: str, compact_after: int = SNAPSHOT_EVERY):
-        self._log = CommitLog(spark, path)
-        self._compact_after = compact_after
+        layouts = {
+            "tickets": Layout(_RECORD, serial_bucket(KEY), _current_rows),
+            "set_aside": Layout(_RECORD, serial_bucket("feed_id"), lambda rows: rows.distinct()),
+        }
+        self._path = path
+        self._tables = BucketedTables(spark, path, layouts, compact_after)
 
     def create(self, tickets: DataFrame) -> None:
-        """Store the tickets as the first snapshot, unless the table is there already."""
-        if not self._log.current():
-            rows = _unversioned(tickets)
-            with self._log.snapshot() as commit:
-                self._write(commit, rows, set_aside=rows.limit(0))
+        """Store the tickets, unless the table is there already."""
+        self._tables.create(tickets=_unversioned(tickets))
 
     def merge(self, batch: DataFrame) -> None:
         """Apply a batch of feed records, setting aside those without a summons number."""
-        _, *merges = self._commits()
-        with self._log.addition() as commit:
-            self._write(commit, latest_versions(batch), set_aside=batch.where(F.isnull(KEY)))
-        if len(merges) + 1 >= self._compact_after:
-            self.compact()
+        self._require_table()
+        with self._tables.batch() as add:
+            add("tickets", latest_versions(batch))
+            add("set_aside", batch.where(F.isnull(KEY)))
 
-    def compact(self) -> None:
-        """Fold the merged changes into a new snapshot, so that reading needs no join."""
-        with self._log.snapshot() as commit:
-            self._write(commit, self._versioned_rows(), self.set_aside())
+    def compact(self, rewrite_share: float = REWRITE_SHARE) -> None:
+        """Rewrite the ranges in which that share of the rows has changed; with 0, all that have."""
+        self._require_table()
+        self._tables.compact(rewrite_share)
 
     def read(self) -> DataFrame:
-        """The current tickets, with the ``feed_id`` they come from; null for untouched rows."""
-        return self._versioned_rows().select(*TICKET_COLUMNS, "feed_id")
+        """The current tickets, with the ``feed_id`` they come from; null for untouched rows.
+
+        Ranges without a pending change are only scanned, and only changed numbers are aggregated.
+        """
+        self._require_table()
+        changes = self._tables.pending("tickets")
+        changed, numbers = self._tables.buckets_of("tickets", changes), _numbers(changes)
+        near = self._tables.settled("tickets", changed)
+        rivals = lookup(near.where(F.isnotnull("feed_id")), numbers, [KEY], "semi")
+        parts = [
+            self._tables.settled("tickets", set(range(BUCKETS)) - changed),
+            lookup(near, numbers, [KEY], "anti"),
+            latest_versions(changes.unionByName(rivals)),
+        ]
+        return stack(parts).select(*TICKET_COLUMNS, "feed_id")
 
     def set_aside(self) -> DataFrame:
         """The merged feed records that had no summons number, each once."""
-        return self._log.read("set_aside").distinct()
+        return self._tables.read("set_aside").distinct()
 
-    @staticmethod
-    def _write(commit: Commit, tickets: DataFrame, set_aside: DataFrame) -> None:
-        commit.write("tickets", tickets.select(_RECORD.names))
-        commit.write("set_aside", set_aside.select(_RECORD.names))
-
-    def _commits(self) -> list[Commit]:
-        commits = self._log.current()
-        if not commits:
-            raise FileNotFoundError(f"No ticket table has been created under {self._log.path}")
-        return commits
-
-    def _versioned_rows(self) -> DataFrame:
-        snapshot, *merges = self._commits()
-        stored = self._log.read("tickets", [snapshot], _RECORD)
-        if not merges:
-            return stored
-        changes = self._log.read("tickets", merges, _RECORD)
-        winners = latest_versions(changes.unionByName(stored.where(F.isnotnull("feed_id"))))
-        original = stored.where(F.isnull("feed_id"))
-        untouched = lookup(original, changes.select(KEY).distinct(), [KEY], "anti")
-        return untouched.unionByName(winners)
+    def superseded(self) -> list[str]:
+        """The paths that no new reader needs, and that may be removed."""
+        return self._tables.superseded()
+
+    def _require_table(self) -> None:
+        if not self._tables.exist():
+            raise FileNotFoundError(f"No ticket table has been created under {self._path}")
 
 
 class MonthlyCounts:
@@ -94,52 +96,44 @@ class MonthlyCounts:
 
     A narrow ledger records what each summons number has added to which count. A newer version of a
     ticket books the reverse of its old entries and one new entry, and those few rows are all that
-    is added to the counts. Both are published together.
+    is added to the counts. A batch reads only the ledger's ranges that hold its own numbers.
     """
 
     _CELL = ("month_start", "violation_code")
 
     def __init__(self, spark: SparkSession, path: str, compact_after: int = SNAPSHOT_EVERY):
-        self._log = CommitLog(spark, path)
-        self._compact_after = compact_after
+        count = "month_start date, violation_code bigint, n bigint"
+        entry = f"{KEY} bigint, published_at timestamp_ntz, feed_id bigint, {count}"
+        layouts = {
+            "ledger": Layout(StructType.fromDDL(entry), serial_bucket(KEY), _netted),
+            "counts": Layout(StructType.fromDDL(count), F.lit(0), _netted),
+        }
+        self._tables = BucketedTables(spark, path, layouts, compact_after)
 
     def create(self, tickets: DataFrame) -> None:
         """Count the tickets for the first time, unless the counts are there already."""
-        if not self._log.current():
-            with self._log.snapshot() as commit:
-                ledger = commit.write("ledger", self._entries(_unversioned(tickets)))
-                commit.write("counts", regroup(ledger, *self._CELL))
+        ledger = self._entries(_unversioned(tickets))
+        self._tables.create(ledger=ledger.dropna(subset=KEY), counts=regroup(ledger, *self._CELL))
 
     def refresh(self, batch: DataFrame) -> None:
         """Apply a batch of feed records."""
-        before = self.read()
-        with self._log.addition() as commit:
-            differences = commit.write("ledger", self._differences(batch))
-            after = regroup(stack([before, differences]), *self._CELL)
-            commit.write("counts", after.where(F.col("n") != 0))
-        if len(self._log.current()) > self._compact_after:
-            self.compact()
-
-    def compact(self) -> None:
-        """Gather the ledger's many small additions into one snapshot."""
-        with self._log.snapshot() as commit:
-            commit.write("ledger", self._log.read("ledger"))
-            commit.write("counts", self.read())
+        with self._tables.batch() as add:
+            add("counts", regroup(add("ledger", self._differences(batch)), *self._CELL))
 
     def read(self) -> DataFrame:
         """The current counts."""
-        return self._log.read("counts", self._log.current()[-1:])
+        return _netted(self._tables.read("counts"))
+
+    def superseded(self) -> list[str]:
+        """The paths that no new reader needs, and that may be removed."""
+        return self._tables.superseded()
 
     def _differences(self, batch: DataFrame) -> DataFrame:
         """The entries to book for those tickets of a batch that are newer than the ledger's."""
         incoming = latest_versions(self._entries(batch))
-        ledger = self._log.read("ledger", schema=incoming.schema)
-        reversals = (
-            lookup(ledger, batch.select(KEY).distinct(), [KEY], "semi")
-            .groupBy(KEY, *self._CELL, *VERSION)
-            .agg((-F.sum("n")).alias("n"))
-            .where(F.col("n") != 0)
-        )
+        ledger = self._tables.read("ledger", self._tables.buckets_of("ledger", batch))
+        booked_entries = _netted(lookup(ledger, _numbers(batch), [KEY], "semi"))
+        reversals = booked_entries.withColumn("n", -F.col("n"))
 
         # A missing version sorts first, so any feed record is newer than the original export.
         version, ticket = F.struct(*VERSION), Window.partitionBy(KEY)
@@ -159,6 +153,22 @@ class MonthlyCounts:
         return records.select(KEY, month_start, "violation_code", *VERSION, one)
 
 
+def _numbers(rows: DataFrame) -> DataFrame:
+    return rows.select(KEY).distinct()
+
+
+def _current_rows(rows: DataFrame) -> DataFrame:
+    """Of exported rows and feed records together, those that no other of them replaces."""
+    records = rows.where(F.isnotnull("feed_id"))
+    untouched = lookup(rows.where(F.isnull("feed_id")), _numbers(records), [KEY], "anti")
+    return untouched.unionByName(latest_versions(records))
+
+
+def _netted(entries: DataFrame) -> DataFrame:
+    keys = [name for name in entries.columns if name != "n"]
+    return regroup(entries, *keys).where(F.col("n") != 0)
+
+
 def _unversioned(tickets: DataFrame) -> DataFrame:
     return tickets.withColumns(
         {"published_at": F.lit(None).cast("timestamp_ntz"), "feed_id": F.lit(None).cast("bigint")}

@@ -5,7 +5,7 @@ Nothing is renamed, overwritten or deleted, so this is safe on object stores, re
 half a result, and a job that was stopped can simply run again. Use one writer per path at a time.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Collection, Iterator, Sequence
 from contextlib import AbstractContextManager, contextmanager
 from dataclasses import dataclass
 from uuid import uuid4
@@ -15,7 +15,9 @@ from pyspark.sql.types import StructType
 
 from curbline.storage import files
 
+# Markers lie in subfolders of this many, so that finding the latest does not list them all.
 _MARKERS = "_committed"
+_MARKERS_PER_FOLDER = 1000
 
 # How many commits may pile up before their owner folds them into a snapshot.
 SNAPSHOT_EVERY = 50
@@ -29,13 +31,18 @@ class Commit:
     is_snapshot: bool
     folder: str
 
+    @property
+    def name(self) -> str:
+        """The name of its folder, and of its marker."""
+        return self.folder.rpartition("/")[2]
+
     def path(self, table: str) -> str:
         """Where one of the commit's tables lies."""
         return f"{self.folder}/{table}"
 
-    def write(self, table: str, rows: DataFrame, *partition_by: str) -> DataFrame:
+    def write(self, table: str, rows: DataFrame, *partition_by: str, **options) -> DataFrame:
         """Write a table into a commit that is still open, and return it as read back."""
-        rows.write.partitionBy(*partition_by).parquet(self.path(table))
+        rows.write.options(**options).partitionBy(*partition_by).parquet(self.path(table))
         return rows.sparkSession.read.schema(rows.schema).parquet(self.path(table))
 
 
@@ -49,12 +56,21 @@ class CommitLog:
     def current(self) -> list[Commit]:
         """The finished commits that are not superseded, oldest first."""
         commits = []
-        for name in files.matching_names(self.spark, f"{self.path}/{_MARKERS}/[0-9]*"):
-            number, kind, _ = name.split("-")
-            commit = Commit(int(number), kind == "snapshot", f"{self.path}/{name}")
-            commits = [commit] if commit.is_snapshot else [*commits, commit]
+        for commit in self._newest_first():
+            commits.insert(0, commit)
+            if commit.is_snapshot:
+                break
         return commits
 
+    def superseded(self, keep: Collection[str] = ()) -> list[str]:
+        """The folders and markers that no new reader needs, but for the commits named in ``keep``.
+
+        Remove them to reclaim their space, once the readers that began earlier have ended.
+        """
+        oldest = min((commit.number for commit in self.current()), default=0)
+        done = [c for c in self._newest_first() if c.number < oldest and c.name not in keep]
+        return [path for commit in done for path in (self._marker(commit), commit.folder)]
+
     def snapshot(self) -> AbstractContextManager[Commit]:
         """Open a commit that replaces the earlier ones if the block ends without error."""
         return self._commit("snapshot")
@@ -79,5 +95,16 @@ class CommitLog:
     def _commit(self, kind: str) -> Iterator[Commit]:
         number = max((commit.number + 1 for commit in self.current()), default=0)
         name = f"{number:010d}-{kind}-{uuid4().hex}"
-        yield Commit(number, kind == "snapshot", f"{self.path}/{name}")
-        files.create_empty_file(self.spark, f"{self.path}/{_MARKERS}/{name}")
+        commit = Commit(number, kind == "snapshot", f"{self.path}/{name}")
+        yield commit
+        files.create_empty_file(self.spark, self._marker(commit))
+
+    def _marker(self, commit: Commit) -> str:
+        return f"{self.path}/{_MARKERS}/{commit.number // _MARKERS_PER_FOLDER:07d}/{commit.name}"
+
+    def _newest_first(self) -> Iterator[Commit]:
+        markers = f"{self.path}/{_MARKERS}"
+        for folder in reversed(files.matching_names(self.spark, f"{markers}/[0-9]*")):
+            for name in reversed(files.matching_names(self.spark, f"{markers}/{folder}/[0-9]*")):
+                number, kind, _ = name.split("-")
+                yield Commit(int(number), kind == "snapshot", f"{self.path}/{name}")

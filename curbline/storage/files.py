@@ -24,6 +24,12 @@ def create_temporary_folder(spark: SparkSession, location: str) -> None:
     file_system.deleteOnExit(path)
 
 
+def remove_scratch_table(spark: SparkSession, location: str) -> None:
+    """Remove a table that this application wrote into its own temporary folder."""
+    file_system, path = _resolve(spark, location)
+    file_system.delete(path, True)
+
+
 def qualified(spark: SparkSession, location: str) -> str:
     """The path with its file system spelled out, so that it means the same on every machine."""
     file_system, path = _resolve(spark, location)

@@ -2,6 +2,9 @@
 
 import re
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from curbline.storage import files
 
 _own_folders: dict[str, str] = {}
+_short_lived: ContextVar[list[str]] = ContextVar("short_lived")
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
@@ -30,10 +34,24 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     This cuts the lineage, freezes generated ids and lets Spark plan joins by the true size.
     """
     path = scratch_path(rows.sparkSession, label)
+    _short_lived.get([]).append(path)
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def short_lived_scratch(spark: SparkSession) -> Iterator[None]:
+    """Remove the tables that this block materializes when it ends, as a stream's batch must."""
+    written = []
+    outer = _short_lived.set(written)
+    try:
+        yield
+    finally:
+        _short_lived.reset(outer)
+        for path in written:
+            files.remove_scratch_table(spark, path)
+
+
 def _shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if folder:

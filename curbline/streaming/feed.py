@@ -25,7 +25,7 @@ REPORTING_DAYS = 7
 def first_deliveries(records: DataFrame) -> DataFrame:
     """Pass on each ``feed_id`` of a stream once, however late it is delivered again.
 
-    This remembers every id, so start the stream under ``sinks.state_on_disk``. Spark's streaming
+    This remembers every id, so start the stream ``sinks.with_state_on_disk``. Spark's streaming
     deduplication has no map-side step; each task thins its own rows first, so that a record that
     is redelivered in a loop does not flood the one task that owns its id.
     """
@@ -40,8 +40,7 @@ def first_deliveries(records: DataFrame) -> DataFrame:
 
 def start_feed_log(feed: DataFrame, output: str, every: str | None = None) -> StreamingQuery:
     """Append every record of a feed stream to a stored log exactly once."""
-    with sinks.state_on_disk(feed.sparkSession):
-        return sinks.append_rows(first_deliveries(feed), output, every)
+    return sinks.append_rows(sinks.with_state_on_disk(first_deliveries(feed)), output, every)
 
 
 def read_feed_log(spark: SparkSession, output: str) -> DataFrame:
@@ -67,7 +66,7 @@ def start_feed_upsert(
         TicketStore(batch.sparkSession, output).merge(batch)
 
     TicketStore(tickets.sparkSession, output).create(tickets)
-    return sinks.start(feed.writeStream.foreachBatch(merge), output, every)
+    return sinks.for_each_batch(feed, merge, output, every)
 
 
 def stream_feed_upsert(
@@ -95,8 +94,7 @@ def start_quality_monitor(feed: DataFrame, output: str, every: str | None = None
         .groupBy(F.window("published_at", "1 hour").start.alias("hour_start"))
         .agg(F.count("*").alias("n"), *(F.count_if(name).alias(name) for name in faults))
     )
-    with sinks.state_on_disk(feed.sparkSession):
-        return sinks.publish_totals(hourly, output, every)
+    return sinks.publish_totals(sinks.with_state_on_disk(hourly), output, every)
 
 
 def stream_quality_monitor(
@@ -114,8 +112,7 @@ def start_precinct_load(feed: DataFrame, output: str, every: str | None = None)
     records = first_deliveries(issued.select("feed_id", "published_at", "issuer_precinct"))
     window_start = F.window("published_at", "24 hours", "6 hours").start.alias("window_start")
     load = frequency(records, window_start, "issuer_precinct")
-    with sinks.state_on_disk(feed.sparkSession):
-        return sinks.publish_totals(load, output, every)
+    return sinks.publish_totals(sinks.with_state_on_disk(load), output, every)
 
 
 def stream_precinct_load(

@@ -5,14 +5,16 @@ started on that folder again. With ``every``, such as ``"1 minute"``, it runs un
 without, it works off what has arrived and ends.
 """
 
-from collections.abc import Callable, Iterator
-from contextlib import AbstractContextManager, contextmanager
+from collections.abc import Callable
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from curbline.operators.skew import shuffle_partitions
+from curbline.sources.local import inline_table
 from curbline.storage.commits import CommitLog
+from curbline.storage.scratch import short_lived_scratch
 
 _SMALL_STATE_PARTITIONS = 8
 _ROCKSDB = {
@@ -30,6 +32,22 @@ def start(writer: DataStreamWriter, output: str, every: str | None) -> Streaming
     return writer.option("checkpointLocation", f"{output}/progress").trigger(**trigger).start()
 
 
+def for_each_batch(
+    stream: DataFrame,
+    work: Callable[[DataFrame, int], None],
+    output: str,
+    every: str | None,
+    mode: str = "append",
+) -> StreamingQuery:
+    """Give each batch and its number to ``work``, and free the scratch tables that this makes."""
+
+    def work_and_tidy(batch: DataFrame, batch_id: int) -> None:
+        with short_lived_scratch(batch.sparkSession):
+            work(batch, batch_id)
+
+    return start(stream.writeStream.outputMode(mode).foreachBatch(work_and_tidy), output, every)
+
+
 def append_rows(
     stream: DataFrame, output: str, every: str | None, *partition_by: str
 ) -> StreamingQuery:
@@ -53,13 +71,16 @@ def publish_totals(
 
     There is no watermark, so no row is ever too late. That suits totals per period and category,
     which grow with the calendar and not with the tickets. A replayed batch publishes the same rows.
+    Until the first batch, the totals are an empty table.
     """
 
     def publish(current: DataFrame, _batch_id: int) -> None:
         with CommitLog(current.sparkSession, output).snapshot() as commit:
             commit.write("totals", finish(current))
 
-    return start(totals.writeStream.outputMode("complete").foreachBatch(publish), output, every)
+    if not CommitLog(totals.sparkSession, output).current():
+        publish(inline_table(totals.sparkSession, [], totals.schema), -1)
+    return for_each_batch(totals, publish, output, every, "complete")
 
 
 def read_totals(spark: SparkSession, output: str) -> DataFrame:
@@ -67,31 +88,30 @@ def read_totals(spark: SparkSession, output: str) -> DataFrame:
     return CommitLog(spark, output).read("totals")
 
 
-def small_state(spark: SparkSession) -> AbstractContextManager[None]:
-    """Let streams started in this block keep their few totals in few partitions.
+def with_small_state(stream: DataFrame) -> DataFrame:
+    """The stream, set to keep its few totals in few partitions.
 
     Every partition of state writes a file per batch, and a cluster's session has thousands.
     """
-    partitions = min(_SMALL_STATE_PARTITIONS, shuffle_partitions(spark))
-    return _settings(spark, {"spark.sql.shuffle.partitions": str(partitions)})
+    partitions = min(_SMALL_STATE_PARTITIONS, shuffle_partitions(stream.sparkSession))
+    return _in_own_session(stream, {"spark.sql.shuffle.partitions": str(partitions)})
 
 
-def state_on_disk(spark: SparkSession) -> AbstractContextManager[None]:
-    """Let streams started in this block keep their state in RocksDB, unless set otherwise."""
-    return _settings(spark, {name: spark.conf.get(name, ours) for name, ours in _ROCKSDB.items()})
+def with_state_on_disk(stream: DataFrame) -> DataFrame:
+    """The stream, set to keep its state in RocksDB unless its session says otherwise."""
+    chosen = stream.sparkSession.conf.get
+    return _in_own_session(stream, {name: chosen(name, ours) for name, ours in _ROCKSDB.items()})
 
 
-@contextmanager
-def _settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
-    """Change settings for a block. A stream copies them as it starts, and so keeps them."""
-    before = {name: spark.conf.get(name, None) for name in values}
-    for name, value in values.items():
-        spark.conf.set(name, value)
+def _in_own_session(stream: DataFrame, settings: dict[str, str]) -> DataFrame:
+    """Move a stream to a copy of its session, so that its settings reach no other job."""
+    caller, own = stream.sparkSession, stream.sparkSession.newSession()
+    for name, value in (caller.conf.getAll | settings).items() - own.conf.getAll.items():
+        if own.conf.isModifiable(name) or name.startswith(("spark.sql.", "spark.curbline.")):
+            own.conf.set(name, value)
+    view = f"stream_{uuid4().hex}"
+    stream.createGlobalTempView(view)
     try:
-        yield
+        return own.table(f"{own.conf.get('spark.sql.globalTempDatabase')}.{view}")
     finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
+        caller.catalog.dropGlobalTempView(view)

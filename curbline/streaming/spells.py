@@ -2,9 +2,9 @@
 
 A record may come weeks late and join two spells, and a fleet's spell may never end, so a vehicle's
 history is too large for a state row. It is kept in two narrow tables instead: every sighting, and
-their summary per vehicle. A batch looks up only the earlier sightings of its own tickets, adds the
-difference to the summary and draws its vehicles' spells from that. Repeated records make no
-difference, so a replayed batch is harmless.
+their summary per vehicle. A batch reads only the sightings near its own summons numbers and the
+summaries near its own vehicles, adds the difference and draws its vehicles' spells from that.
+Repeated records make no difference, so a replayed batch is harmless.
 """
 
 from datetime import timedelta
@@ -15,15 +15,18 @@ from pyspark.sql.streaming import StreamingQuery
 
 from curbline.operators.sessions import Sessionizer
 from curbline.operators.skew import lookup
-from curbline.schema import VEHICLE
+from curbline.schema import TABLES, VEHICLE
+from curbline.sources.local import inline_table
 from curbline.sources.tables import stream_table
-from curbline.storage.commits import SNAPSHOT_EVERY, CommitLog
-from curbline.storage.scratch import scratch_path
+from curbline.storage.bucketed import BucketedTables, Layout, hashed_bucket, serial_bucket
+from curbline.storage.commits import SNAPSHOT_EVERY
+from curbline.storage.scratch import materialize, scratch_path
 from curbline.streaming import sinks
 
 MAX_GAP = timedelta(hours=72)
 MIN_TICKETS = 3
 
+_SIGHTING = (*VEHICLE, "summons_number", "published_at")
 _SPELLS = Sessionizer(VEHICLE, "published_at", "summons_number", MAX_GAP)
 
 
@@ -32,19 +35,30 @@ def start_spell_alerts(
 ) -> StreamingQuery:
     """After every batch, publish the spells of the vehicles that the batch mentions."""
 
-    def update(batch: DataFrame, _batch_id: int) -> None:
-        log = CommitLog(batch.sparkSession, output)
-        _add_sightings(log, batch)
-        if len(log.current()) > compact_after:
-            _compact(log)
+    def update(batch: DataFrame, batch_id: int) -> None:
+        _add_sightings(spell_tables(batch.sparkSession, output, compact_after), batch, batch_id)
 
-    sightings = feed.select(*VEHICLE, "summons_number", "published_at").dropna()
-    return sinks.start(sightings.writeStream.foreachBatch(update), output, every)
+    return sinks.for_each_batch(feed.select(*_SIGHTING).dropna(), update, output, every)
+
+
+def spell_tables(
+    spark: SparkSession, output: str, compact_after: int = SNAPSHOT_EVERY
+) -> BucketedTables:
+    """What the stream keeps. Sightings lie by summons number, which spreads those of a fleet."""
+    sightings = inline_table(spark, [], TABLES["ticket_feed"]).select(*_SIGHTING)
+    activity = _SPELLS.activity(sightings)
+    by_number, by_vehicle = serial_bucket("summons_number"), hashed_bucket(*VEHICLE)
+    layouts = {
+        "sightings": Layout(sightings.schema, by_number, lambda rows: rows.distinct()),
+        "activity": Layout(activity.schema, by_vehicle, _SPELLS.combined),
+        "alerts": Layout(_long_spells(activity, 0).schema, by_vehicle, _latest_alerts),
+    }
+    return BucketedTables(spark, output, layouts, compact_after)
 
 
 def read_spell_alerts(spark: SparkSession, output: str) -> DataFrame:
     """Each vehicle's spells as last published. Spells only grow, so no alert is ever withdrawn."""
-    return _latest_alerts(CommitLog(spark, output)).drop("as_of")
+    return _latest_alerts(spell_tables(spark, output).read("alerts")).drop("as_of")
 
 
 def stream_repeat_offender_spells(
@@ -56,37 +70,31 @@ def stream_repeat_offender_spells(
     return read_spell_alerts(spark, output)
 
 
-def _add_sightings(log: CommitLog, batch: DataFrame) -> None:
-    with log.addition() as commit:
-        sightings = commit.write("sightings", batch)
+def _add_sightings(tables: BucketedTables, batch: DataFrame, batch_id: int) -> None:
+    has_history = tables.exist()
+    with tables.batch() as add:
+        sightings = add("sightings", batch)
 
         def stored(table: str, *keys: str) -> DataFrame:
-            return lookup(log.read(table), sightings.select(*keys).distinct(), keys, "semi")
+            near = tables.read(table, tables.buckets_of(table, sightings))
+            return lookup(near, sightings.select(*keys).distinct(), keys, "semi")
 
-        if commit.number == 0:
-            activity = commit.write("activity", _SPELLS.activity(sightings))
-        else:
-            # These are read twice. They go with the commit, as a stream never frees its scratch.
-            earlier = commit.write("recalled", stored("sightings", *VEHICLE, "summons_number"))
-            added = commit.write("activity", _SPELLS.added_activity(sightings, earlier))
+        if has_history:
+            earlier = materialize(stored("sightings", *VEHICLE, "summons_number"), "recalled")
+            added = add("activity", _SPELLS.added_activity(sightings, earlier))
             activity = _SPELLS.combined(added.unionByName(stored("activity", *VEHICLE)))
-        commit.write("alerts", _long_spells(activity).withColumn("as_of", F.lit(commit.number)))
-
-
-def _compact(log: CommitLog) -> None:
-    with log.snapshot() as commit:
-        commit.write("sightings", log.read("sightings"))
-        commit.write("activity", _SPELLS.combined(log.read("activity")))
-        commit.write("alerts", _latest_alerts(log))
+        else:
+            activity = add("activity", _SPELLS.activity(sightings))
+        add("alerts", _long_spells(activity, batch_id))
 
 
-def _latest_alerts(log: CommitLog) -> DataFrame:
-    latest = F.max("as_of").over(Window.partitionBy(*VEHICLE))
-    alerts = log.read("alerts").withColumn("latest", latest)
-    return alerts.where(F.col("as_of") == F.col("latest")).drop("latest")
+def _latest_alerts(alerts: DataFrame) -> DataFrame:
+    """A replayed batch publishes its alerts again, which then count once."""
+    marked = alerts.withColumn("latest", F.max("as_of").over(Window.partitionBy(*VEHICLE)))
+    return marked.where(F.col("as_of") == F.col("latest")).drop("latest").distinct()
 
 
-def _long_spells(activity: DataFrame) -> DataFrame:
-    spells = _SPELLS.sessions(activity)
+def _long_spells(activity: DataFrame, batch_id: int) -> DataFrame:
+    spells = _SPELLS.sessions(activity).withColumn("as_of", F.lit(batch_id).cast("bigint"))
     names = {"start": "spell_start", "end": "spell_end", "n_items": "n_tickets"}
     return spells.where(F.col("n_items") >= MIN_TICKETS).withColumnsRenamed(names)

@@ -8,12 +8,12 @@ from curbline.operators.counting import frequency
 from curbline.operators.pricing import money_as_double
 from curbline.operators.ranking import leaders
 from curbline.operators.skew import broadcast_if_few
-from curbline.plans.exports import restore_archive
 from curbline.plans.revenue import with_district_and_fine
 from curbline.plans.time_of_day import DAY_PART_AND_CODE, with_day_part
 from curbline.schema import REPORT_YEAR
 from curbline.sources import csv_exports
 from curbline.sources.tables import in_year, read_table, stream_table
+from curbline.storage.commits import CommitLog
 from curbline.storage.scratch import scratch_path
 from curbline.streaming import sinks
 
@@ -37,12 +37,11 @@ def stream_csv_ingest(
 ) -> DataFrame:
     """Load the CSV exports that have landed since the last run, and count tickets per file and day.
 
-    The exports are the files in ``folder``, or else the archived ones.
+    The exports are the files in ``folder``, or else the archived ones. Those are restored once,
+    inside ``output``, so that a resumed stream watches the same files.
     """
-    if output and not folder:
-        raise ValueError("Name the folder too: a resumed stream must watch the same one")
-    folder = folder or restore_archive(spark, data_dir)
     output = output or scratch_path(spark, "ingest")
+    folder = folder or _restored_once(spark, data_dir, output)
     start_export_ingest(csv_exports.stream_lines(spark, folder), output).awaitTermination()
     return frequency(read_ingested(spark, output).tickets("file_name"), "file_name", "issue_date")
 
@@ -52,10 +51,12 @@ def start_day_part_leaders(
 ) -> StreamingQuery:
     """Publish the leading codes of each part of the day after every batch of a ticket stream."""
     counts = frequency(with_day_part(in_year(tickets, year)), *DAY_PART_AND_CODE)
-    with sinks.small_state(tickets.sparkSession):
-        return sinks.publish_totals(
-            counts, output, every, lambda current: leaders(current, *DAY_PART_AND_CODE, depth)
-        )
+    return sinks.publish_totals(
+        sinks.with_small_state(counts),
+        output,
+        every,
+        lambda current: leaders(current, *DAY_PART_AND_CODE, depth),
+    )
 
 
 def stream_top_codes_by_day_part(
@@ -92,8 +93,7 @@ def start_daily_revenue(
             F.coalesce(F.sum("avg_fine"), F.lit(0)).alias("amount"),
         )
     )
-    with sinks.small_state(tickets.sparkSession):
-        return sinks.publish_totals(totals, output, every, money_as_double)
+    return sinks.publish_totals(sinks.with_small_state(totals), output, every, money_as_double)
 
 
 def stream_daily_revenue(
@@ -108,3 +108,12 @@ def stream_daily_revenue(
         output,
     ).awaitTermination()
     return sinks.read_totals(spark, output)
+
+
+def _restored_once(spark: SparkSession, data_dir: str, output: str) -> str:
+    log = CommitLog(spark, output)
+    if not log.current():
+        with log.snapshot() as commit:
+            lines = read_table(spark, data_dir, "ticket_lines")
+            csv_exports.restore_files(lines, commit.path("exports"))
+    return log.current()[0].path("exports")

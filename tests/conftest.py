@@ -18,13 +18,13 @@ def spark():
 @pytest.fixture(scope="session")
 def sample_dir():
     """The 50,000-ticket sample."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return _sample("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_sample_dir():
     """The 500,000-ticket sample."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    return _sample("sf0.1")
 
 
 @pytest.fixture(scope="session")
@@ -47,3 +47,9 @@ def empty_dir(tmp_path_factory):
 def any_dir(request):
     """Each of the data folders in turn."""
     return request.getfixturevalue(request.param)
+
+
+def _sample(name):
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"Set TEST_DATA_DIR to the folder that holds the sample {name}", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)

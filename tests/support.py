@@ -119,6 +119,16 @@ def settings(spark, values):
                 spark.conf.set(name, value)
 
 
+def rows_read_by(spark, action):
+    """How many rows all tasks of an action take from files."""
+    context = spark.sparkContext._jsc.sc()
+    first_stage = context.dagScheduler().nextStageId()
+    action()
+    context.listenerBus().waitUntilEmpty()
+    stages = range(first_stage, context.dagScheduler().nextStageId())
+    return sum(context.statusStore().lastStageAttempt(stage).inputRecords() for stage in stages)
+
+
 def fail_once_at_commit(monkeypatch, number):
     """Break off the commit with this number once, after its tables are written."""
     create, failed = files.create_empty_file, []

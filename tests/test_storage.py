@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 
 from curbline.plans import cleaning
 from curbline.sources.tables import read_table
+from curbline.storage import commits, files
 from curbline.storage.commits import CommitLog
-from curbline.storage.scratch import materialize, scratch_path
+from curbline.storage.scratch import materialize, scratch_path, short_lived_scratch
 from tests.support import frame, rows_of, settings, ticket
 
 
@@ -86,3 +87,21 @@ def test_a_validation_that_loses_rows_is_not_published(spark, tmp_path, monkeypa
     with pytest.raises(RuntimeError, match="read 2 tickets but stored 1"):
         cleaning.validate_tickets(frame(spark, "tickets", [ticket(), ticket()]), str(tmp_path))
     assert CommitLog(spark, str(tmp_path)).current() == []
+
+
+def test_a_block_frees_its_own_scratch_tables_and_no_others(spark):
+    kept = materialize(spark.range(1), "kept")
+    with short_lived_scratch(spark):
+        (freed, *_) = materialize(kept, "freed").inputFiles()
+        assert files.matching_names(spark, freed)
+    assert not files.matching_names(spark, freed) and rows_of(kept) == [(0,)]
+
+
+def test_commits_span_folders_of_markers_and_old_ones_are_listed(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(commits, "_MARKERS_PER_FOLDER", 2)
+    log, names = CommitLog(spark, str(tmp_path)), []
+    for begin in (log.addition, log.snapshot, log.addition, log.addition, log.addition):
+        with begin() as commit:
+            names.append(commit.name)
+    assert [commit.name for commit in log.current()] == names[1:]
+    assert [path.rpartition("/")[2] for path in log.superseded()] == names[:1] * 2

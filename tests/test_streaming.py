@@ -19,6 +19,7 @@ from tests.support import (
     read_rows,
     record,
     rows_of,
+    rows_read_by,
     statement_of,
     ticket,
     write_tables,
@@ -76,11 +77,11 @@ def test_each_batch_publishes_a_ranking_and_a_failed_one_is_retried(spark, tmp_p
     output = str(tmp_path / "output")
     deliver(tmp_path, "tickets", [ticket(violation_code=1)] * 2)
     deliver(tmp_path, "tickets", [ticket(violation_code=2)] * 3)
-    fail_once_at_commit(monkeypatch, number=1)
+    fail_once_at_commit(monkeypatch, number=2)
     with pytest.raises(StreamingQueryException):
         run()
     run()
-    assert [commit.number for commit in CommitLog(spark, output).current()] == [1]
+    assert [commit.number for commit in CommitLog(spark, output).current()] == [2]
     assert rows_of(sinks.read_totals(spark, output)) == [("5_hour", 2, 3, 1)]
 
 
@@ -140,3 +141,39 @@ def test_exports_are_ingested_once_as_they_land(spark, tmp_path):
     assert rows_of(counts.drop("issue_date")) == [("a.csv", 2), ("b.csv", 1)]
     assert rows_of(stored.tickets()) == [tuple(ticket().values())] * 3
     assert rows_of(stored.rejected()) == [("b.csv", "2,TEST", "bad_shape")]
+
+
+def test_the_archive_is_ingested_once_across_a_stop(spark, awkward_dir, tmp_path):
+    stream_csv_ingest(spark, awkward_dir, output=str(tmp_path))
+    forget_last_batch(tmp_path)
+    resumed = stream_csv_ingest(spark, awkward_dir, output=str(tmp_path))
+    assert_matches_sql(resumed, awkward_dir, statement_of("stream_csv_ingest"))
+
+
+@pytest.mark.parametrize("name", SOURCES)
+def test_a_folder_that_is_still_empty_gives_no_rows(spark, empty_dir, tmp_path, name):
+    fixed = {"tickets", "fines", "precincts"} - {SOURCES[name]}
+    write_tables(tmp_path, **{table: read_rows(empty_dir, table) for table in fixed})
+    (tmp_path / f"{SOURCES[name]}.parquet").mkdir()
+    assert_matches_sql(JOBS[name](spark, str(tmp_path)), empty_dir, statement_of(name))
+
+
+def test_one_record_reads_a_small_part_of_the_sightings(spark, large_sample_dir, tmp_path):
+    def run():
+        feed = stream_table(spark, str(tmp_path), "ticket_feed")
+        start_spell_alerts(feed, str(tmp_path / "output")).awaitTermination()
+
+    records = read_rows(large_sample_dir, "ticket_feed")
+    deliver(tmp_path, "ticket_feed", records)
+    run()
+    deliver(tmp_path, "ticket_feed", [next(r for r in records if None not in r.values())])
+    assert 0 < rows_read_by(spark, run) < len(records) / 10
+
+
+def test_a_streams_settings_stay_out_of_the_callers_session(spark, awkward_dir):
+    caller = spark.newSession()
+    caller.conf.set("spark.sql.shuffle.partitions", "500")
+    caller.conf.set("spark.sql.session.timeZone", "Asia/Tokyo")
+    own = sinks.with_small_state(stream_table(caller, awkward_dir, "tickets")).sparkSession
+    assert [s.conf.get("spark.sql.shuffle.partitions") for s in (caller, own)] == ["500", "8"]
+    assert own.conf.get("spark.sql.session.timeZone") == "Asia/Tokyo"

@@ -1,4 +1,6 @@
 import random
+import shutil
+from pathlib import Path
 
 import pytest
 
@@ -13,6 +15,7 @@ from tests.support import (
     read_rows,
     record,
     rows_of,
+    rows_read_by,
     statement_of,
 )
 
@@ -65,3 +68,36 @@ def test_batches_hold_every_record_once(spark, ids):
 def test_merging_needs_a_table(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         TicketStore(spark, str(tmp_path)).merge(frame(spark, "ticket_feed", [record(1)]))
+
+
+def test_one_record_reads_a_small_part_of_the_ledger(spark, large_sample_dir, tmp_path):
+    tickets = read_table(spark, large_sample_dir, "tickets")
+    counts = MonthlyCounts(spark, str(tmp_path))
+    counts.create(tickets)
+    known = tickets.dropna().first().summons_number
+    batch = frame(spark, "ticket_feed", [record(1, summons_number=known, violation_code=1000)])
+    assert 0 < rows_read_by(spark, lambda: counts.refresh(batch)) < tickets.count() / 50
+    assert rows_of(counts.read().where("violation_code = 1000").select("n")) == [(1,)]
+
+
+def test_compaction_rewrites_only_ranges_that_changed_much(spark, tmp_path):
+    def merge(feed_id, numbers):
+        records = [record(feed_id, summons_number=number) for number in numbers]
+        store.merge(frame(spark, "ticket_feed", records))
+
+    store = TicketStore(spark, str(tmp_path))
+    store.create(frame(spark, "tickets", [record(0, summons_number=n) for n in range(4096)]))
+    merge(5, [*range(100), 2000])
+    store.compact()
+    (rewritten,) = tmp_path.glob("0000000002-*/settled_tickets")
+    assert rows_of(spark.read.parquet(str(rewritten)).select("summons_number")) == [
+        (n,) for n in range(1024)
+    ]
+
+    merge(4, [1, 2000, 3000])
+    merge(6, [2])
+    for path in map(Path, superseded := store.superseded()):
+        shutil.rmtree(path) if path.is_dir() else path.unlink()
+    expected = dict.fromkeys(range(4096)) | dict.fromkeys([*range(100), 2000], 5) | {2: 6, 3000: 4}
+    assert len(superseded) == 2
+    assert rows_of(store.read().select("summons_number", "feed_id")) == list(expected.items())
