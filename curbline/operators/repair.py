@@ -27,6 +27,12 @@ def replace_with_mode(
     return rows.withColumn(column, F.coalesce(F.when(is_placeholder, mode), column))
 
 
+def has_gap(placeholders: Mapping[str, Sequence]) -> Column:
+    """Whether any of the named columns is null or holds one of its placeholders."""
+    gaps = (F.isnull(name) | F.col(name).isin(*values) for name, values in placeholders.items())
+    return reduce(or_, gaps)
+
+
 def fill_from_group(rows: DataFrame, key: str, placeholders: Mapping[str, Sequence]) -> DataFrame:
     """The rows that have gaps, each gap filled with the commonest value under the same key.
 
@@ -35,9 +41,9 @@ def fill_from_group(rows: DataFrame, key: str, placeholders: Mapping[str, Sequen
     """
 
     def is_gap(name: str) -> Column:
-        return F.col(name).isNull() | F.col(name).isin(*placeholders[name])
+        return has_gap({name: placeholders[name]})
 
-    with_gaps = materialize(rows.where(reduce(or_, map(is_gap, placeholders))), "gaps")
+    with_gaps = materialize(rows.where(has_gap(placeholders)), "gaps")
     witnesses = lookup(rows, with_gaps.select(key).distinct(), [key], "semi")
     # A key mostly repeats one combination of values, so counting those first shuffles far less.
     combinations = frequency(witnesses, key, *placeholders)

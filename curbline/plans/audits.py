@@ -11,7 +11,7 @@ from curbline.operators.ranking import first_rows
 from curbline.operators.reshape import stack
 from curbline.schema import REPORT_YEAR, TICKET_COLUMNS, TICKETS
 from curbline.sources.local import collect_small, inline_table
-from curbline.sources.tables import read_table, read_year, table_path
+from curbline.sources.tables import in_year, read_table, read_year, table_path
 
 CATEGORY_COLUMNS = ("registration_state", "violation_code", "violation_precinct")
 
@@ -23,9 +23,10 @@ _LOOKUPS = {
 }
 
 
-def table_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Describe the ticket table as stored: its size, and each column's type and an example."""
-    return profiling.profile(spark.read.parquet(table_path(data_dir, "tickets")))
+def table_profile(spark: SparkSession, data_dir: str, *, year: int | None = None) -> DataFrame:
+    """Describe all tickets as stored, or one year's: their number, each column and an example."""
+    tickets = spark.read.parquet(table_path(data_dir, "tickets"))
+    return profiling.profile(tickets if year is None else in_year(tickets, year))
 
 
 def preview_rows(tickets: DataFrame, k: int = 6) -> list[Row]:

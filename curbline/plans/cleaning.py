@@ -10,13 +10,14 @@ from curbline.operators.counting import frequency, frequency_of_derived, quantil
 from curbline.operators.near_text import commoner_neighbor
 from curbline.operators.profiling import repeated_keys
 from curbline.operators.ranking import largest_first, top_values
-from curbline.operators.repair import fill_from_group, replace_with_mode
+from curbline.operators.repair import fill_from_group, has_gap, replace_with_mode
+from curbline.operators.reshape import as_rows
 from curbline.operators.skew import lookup
 from curbline.schema import PLACEHOLDER_STATE, REPORT_YEAR, TICKET_COLUMNS
 from curbline.sources.tables import in_year, read_table, read_year
 from curbline.storage import files
 from curbline.storage.commits import CommitLog
-from curbline.storage.scratch import scratch_path
+from curbline.storage.scratch import materialize, scratch_path
 
 # The columns that describe a vehicle, each with the values that stand for "unknown" in it.
 _VEHICLE_ATTRIBUTES = {
@@ -43,8 +44,9 @@ def repair_states(tickets: DataFrame, state_counts: DataFrame | None = None) ->
 
 def state_repair(spark: SparkSession, data_dir: str, *, year: int = REPORT_YEAR) -> DataFrame:
     """Replace the placeholder state with the commonest real one and recount, largest first."""
-    repaired = repair_states(read_year(spark, data_dir, year))
-    return largest_first(frequency(repaired, "registration_state"), "registration_state")
+    state = "registration_state"
+    counts = frequency(read_year(spark, data_dir, year), state)
+    return largest_first(regroup(repair_states(counts, state_counts=counts), state), state)
 
 
 def vehicle_attribute_repair(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,9 +65,7 @@ def make_spelling_repair(spark: SparkSession, data_dir: str, *, min_ratio: int =
     A spelling is taken for an error if one edit turns it into another that is ``min_ratio`` times
     as common. Repairs are not chained.
     """
-    spellings = _spelling_counts(read_table(spark, data_dir, "tickets"))
-    repaired = F.coalesce("neighbor", "spelling").alias("repaired_make")
-    return commoner_neighbor(spellings, "spelling", min_ratio).select("spelling", "n", repaired)
+    return _spelling_repairs(read_table(spark, data_dir, "tickets"), min_ratio)
 
 
 def top_repaired_makes(
@@ -89,18 +89,27 @@ def stray_date_repair(
 
     Summons numbers are handed out in order, so a block of ``2 ** block_bits`` numbers spans few
     days. Its median date is the suggestion, if at least ``min_tickets`` of its tickets are dated.
+
+    ``reason`` is ``missing``, or ``implausible`` for a date over a month outside the span of all
+    blocks. One within that span is a ``late_entry``: the date may well be right, and the ticket
+    have been numbered long after it.
     """
     tickets = read_table(spark, data_dir, "tickets").where(F.isnotnull("summons_number"))
     block = F.shiftright("summons_number", block_bits).alias("block")
     dated = tickets.select("summons_number", "issue_date", block)
     histogram = frequency(dated.where(F.isnotnull("issue_date")), "block", "issue_date")
     usual = quantiles(histogram, "block", "issue_date", {"likely_date": 0.5}, total().alias("n"))
+    usual = materialize(usual.where(F.col("n") >= min_tickets), "usual_dates")
 
+    span = usual.agg(F.struct(F.min("likely_date") - 31, F.max("likely_date") + 31)).scalar()
+    in_span = F.col("issue_date").between(span["col1"], span["col2"])
+    reason = F.when(in_span, "late_entry").when(~in_span, "implausible").otherwise("missing")
     days_off = F.datediff("issue_date", "likely_date")
     return (
-        lookup(dated, usual.where(F.col("n") >= min_tickets), ["block"], "inner")
+        lookup(dated, usual, ["block"], "inner")
         .where(F.isnull("issue_date") | (F.abs(days_off) > max_days))
-        .select("summons_number", "issue_date", "likely_date", days_off.alias("days_off"))
+        .withColumns({"days_off": days_off, "reason": reason})
+        .select("summons_number", "issue_date", "likely_date", "days_off", "reason")
     )
 
 
@@ -146,12 +155,9 @@ def ticket_validation(
     return quarantine
 
 
-def prepare_year(tickets: DataFrame, year: int, output: str) -> None:
-    """Store one year's tickets with repaired states and time attributes.
-
-    The year's earlier version stays current until the new one is whole. Other years are untouched.
-    """
-    prepared = repair_states(in_year(tickets, year)).select(
+def prepared_year(tickets: DataFrame, year: int) -> DataFrame:
+    """One year's tickets with repaired states and time attributes."""
+    return repair_states(in_year(tickets, year)).select(
         *TICKET_COLUMNS,
         clock.hour("violation_time").alias("hour"),
         clock.minute("violation_time").alias("minute"),
@@ -159,8 +165,15 @@ def prepare_year(tickets: DataFrame, year: int, output: str) -> None:
         issue_month(),
         season(),
     )
+
+
+def prepare_year(tickets: DataFrame, year: int, output: str) -> None:
+    """Store one year's tickets with repaired states and time attributes.
+
+    The year's earlier version stays current until the new one is whole. Other years are untouched.
+    """
     with CommitLog(tickets.sparkSession, f"{output}/{year}").snapshot() as commit:
-        commit.write("tickets", prepared)
+        commit.write("tickets", prepared_year(tickets, year))
 
 
 def read_prepared(spark: SparkSession, output: str, year: int | None = None) -> DataFrame:
@@ -180,6 +193,56 @@ def prepared_ticket_table(
     return read_prepared(spark, output, year)
 
 
+def cleaned_ticket_table(
+    spark: SparkSession, data_dir: str, *, min_ratio: int = 20, output: str | None = None
+) -> DataFrame:
+    """Clean the whole export and store it, with a log of every value that changed.
+
+    In turn, this drops copies of rows, merges misspelt makes, fills a vehicle's gaps from its other
+    tickets and replaces the placeholder state. ``n_copies`` says how often a row was exported, and
+    ``changed`` names its repaired columns. The tables are ``tickets`` and ``changes``.
+    """
+    tickets = read_table(spark, data_dir, "tickets")
+    differs = {name: ~F.col(name).eqNullSafe(F.col("old")[name]) for name in _VEHICLE_ATTRIBUTES}
+    changed = F.concat_ws(",", *(F.when(differs[name], name) for name in differs))
+    cleaned = _cleaned(tickets, min_ratio).withColumn("changed", changed)
+    values = as_rows(
+        {"column_name": name, "old_value": F.col("old")[name], "new_value": F.col(name)}
+        for name in differs
+    )
+    changes = cleaned.where(F.col("changed") != "").select(*TICKET_COLUMNS, values)
+
+    with CommitLog(spark, output or scratch_path(spark, "cleaned")).snapshot() as commit:
+        stored = commit.write("tickets", cleaned.select(*TICKET_COLUMNS, "n_copies", "changed"))
+        commit.write("changes", changes.where(~F.col("old_value").eqNullSafe(F.col("new_value"))))
+        n_read, (n_stored,) = tickets.count(), stored.agg(F.zeroifnull(F.sum("n_copies"))).first()
+        if n_stored != n_read:
+            raise RuntimeError(f"Cleaning read {n_read} tickets but accounts for {n_stored}")
+    return stored
+
+
+def _cleaned(tickets: DataFrame, min_ratio: int) -> DataFrame:
+    """The distinct rows after all repairs, with their vehicle's ``old`` attributes."""
+    rows = frequency(tickets, *TICKET_COLUMNS).withColumnRenamed("n", "n_copies")
+    rows = materialize(rows, "distinct_tickets")
+    spelled = rows.withColumns(
+        {"old": F.struct(*_VEHICLE_ATTRIBUTES), "spelling": plain_spelling("vehicle_make")}
+    )
+    rows = lookup(spelled, _spelling_repairs(rows, min_ratio).drop("n"), ["spelling"])
+    rows = rows.drop("spelling", "vehicle_make").withColumnRenamed("repaired_make", "vehicle_make")
+    rows = materialize(rows, "respelled")
+
+    filled = materialize(fill_from_group(rows, "plate_id", _VEHICLE_ATTRIBUTES), "filled")
+    whole = rows.where(~has_gap(_VEHICLE_ATTRIBUTES))
+    return repair_states(whole.unionByName(filled.drop("n_filled")))
+
+
+def _spelling_repairs(tickets: DataFrame, min_ratio: int) -> DataFrame:
+    neighbors = commoner_neighbor(_spelling_counts(tickets), "spelling", min_ratio)
+    repaired = F.coalesce("neighbor", "spelling").alias("repaired_make")
+    return neighbors.select("spelling", "n", repaired)
+
+
 def _spelling_counts(tickets: DataFrame) -> DataFrame:
     counts = frequency_of_derived(tickets, "vehicle_make", spelling=plain_spelling("vehicle_make"))
     return counts.where(F.col("spelling") != "")

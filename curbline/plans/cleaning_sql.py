@@ -13,9 +13,9 @@ def with_repaired_states(table: str) -> str:
     FROM {table})"""
 
 
-def _usual_of_plate(column: str, condition: str = "true") -> str:
+def _usual_of_plate(column: str, condition: str = "true", table: str = "tickets") -> str:
     return f"""(
-    SELECT plate_id, {column} AS usual FROM tickets WHERE {column} IS NOT NULL AND {condition}
+    SELECT plate_id, {column} AS usual FROM {table} WHERE {column} IS NOT NULL AND {condition}
     GROUP BY 1, 2
     QUALIFY row_number() OVER (PARTITION BY plate_id ORDER BY count(*) DESC, {column}) = 1)"""
 
@@ -51,10 +51,12 @@ FROM fills
 _SPELLING = """translate(
     trim(vehicle_make, ' '), 'abcdefghijklmnopqrstuvwxyz', 'ABCDEFGHIJKLMNOPQRSTUVWXYZ')"""
 
-MAKE_SPELLING_REPAIR = f"""
+
+def _spelling_repairs(table: str) -> str:
+    return f"""
 WITH spellings AS (
     SELECT {_SPELLING} AS s, count(*) AS n
-    FROM tickets WHERE trim(vehicle_make, ' ') <> '' GROUP BY 1),
+    FROM {table} WHERE trim(vehicle_make, ' ') <> '' GROUP BY 1),
 pairs AS MATERIALIZED (
     SELECT a.s AS rare, b.s AS common, b.n FROM spellings a JOIN spellings b
     ON b.n >= 20 * a.n AND abs(length(a.s) - length(b.s)) <= 1),
@@ -70,16 +72,23 @@ SELECT s AS spelling, n, coalesce(common, s) AS repaired_make
 FROM spellings LEFT JOIN repairs ON s = rare
 """
 
+
+MAKE_SPELLING_REPAIR = _spelling_repairs("tickets")
+
 TOP_REPAIRED_MAKES = top_values(
     f"(FROM {YEAR} JOIN ({MAKE_SPELLING_REPAIR}) ON spelling = {_SPELLING})", "repaired_make", 5
 )
 
 STRAY_DATE_REPAIR = """
-SELECT summons_number, issue_date, quantile_disc(issue_date, 0.5) OVER block AS likely_date,
-    (issue_date - likely_date)::INT AS days_off
-FROM tickets WHERE summons_number IS NOT NULL
-WINDOW block AS (PARTITION BY summons_number >> 10)
-QUALIFY count(issue_date) OVER block >= 5 AND (issue_date IS NULL OR abs(days_off) > 366)
+WITH judged AS (
+    SELECT summons_number, issue_date, quantile_disc(issue_date, 0.5) OVER block AS likely_date,
+        (issue_date - likely_date)::INT AS days_off
+    FROM tickets WHERE summons_number IS NOT NULL
+    WINDOW block AS (PARTITION BY summons_number >> 10) QUALIFY count(issue_date) OVER block >= 5)
+SELECT *, CASE WHEN issue_date IS NULL THEN 'missing'
+    WHEN issue_date BETWEEN min(likely_date) OVER () - 31 AND max(likely_date) OVER () + 31
+    THEN 'late_entry' ELSE 'implausible' END AS reason
+FROM judged QUALIFY issue_date IS NULL OR abs(days_off) > 366
 """
 
 TICKET_VALIDATION = f"""
@@ -98,3 +107,26 @@ PREPARED_TICKET_TABLE = f"""
 SELECT {TICKET_COLUMN_LIST}, hour, minute, day_part, issue_month, season
 FROM {with_time_attributes(with_repaired_states(YEAR))}
 """
+
+CLEANED_TICKET_TABLE = f"""
+WITH single AS (SELECT *, count(*) AS n_copies FROM tickets GROUP BY ALL),
+spelled AS (
+    SELECT single.* REPLACE (repaired_make AS vehicle_make), registration_state AS old_state,
+        vehicle_body_type AS old_body, single.vehicle_make AS old_make
+    FROM single LEFT JOIN ({_spelling_repairs("single")}) ON spelling = {_SPELLING}),
+filled AS (
+    SELECT t.* REPLACE (
+        coalesce(nullif(registration_state, '99'), s.usual, old_state) AS registration_state,
+        coalesce(vehicle_body_type, b.usual) AS vehicle_body_type,
+        coalesce(vehicle_make, m.usual) AS vehicle_make)
+    FROM spelled t
+    LEFT JOIN {_usual_of_plate("registration_state", "old_state <> '99'", "spelled")} s
+        USING (plate_id)
+    LEFT JOIN {_usual_of_plate("vehicle_body_type", table="spelled")} b USING (plate_id)
+    LEFT JOIN {_usual_of_plate("vehicle_make", table="spelled")} m USING (plate_id))
+SELECT {TICKET_COLUMN_LIST}, n_copies, concat_ws(',',
+    if(registration_state IS DISTINCT FROM old_state, 'registration_state', NULL),
+    if(vehicle_body_type IS DISTINCT FROM old_body, 'vehicle_body_type', NULL),
+    if(vehicle_make IS DISTINCT FROM old_make, 'vehicle_make', NULL)) AS changed
+FROM {with_repaired_states("filled")}
+"""

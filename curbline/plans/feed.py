@@ -1,5 +1,6 @@
 """Following the feed of new, late and corrected tickets."""
 
+from datetime import timedelta
 from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -9,7 +10,7 @@ from curbline.functions.tickets import issued_at, known_precinct
 from curbline.operators.counting import frequency, quantiles, total
 from curbline.operators.reshape import as_rows
 from curbline.operators.sequence import in_sequence
-from curbline.operators.skew import lookup
+from curbline.operators.skew import lookup, lookup_each
 from curbline.plans.ticket_store import KEY, VERSION, MonthlyCounts, TicketStore, latest_versions
 from curbline.schema import TICKET_COLUMNS
 from curbline.sources.tables import read_table
@@ -111,27 +112,35 @@ def corrected_columns(spark: SparkSession, data_dir: str) -> DataFrame:
             "n_replaced": F.count_if(old != new),
         }
 
-    return exported.join(latest_versions(feed), KEY).select(as_rows(map(changes, names)))
+    compared = lookup_each(exported, [(latest_versions(feed), [KEY])])
+    return compared.select(as_rows(map(changes, names)))
 
 
 def reporting_delays(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure per issuing precinct how many whole hours a new ticket takes to be published.
 
     A ticket is new if the export lacks its number, and only its first record counts. Records
-    without a real precinct, a date or a valid time are left out. The quantiles are exact.
+    without a real precinct, a date or a valid time are left out. ``n_early`` counts those published
+    before their own time of issue, which must be wrong; ``n`` and the exact quantiles are of the
+    others.
     """
     feed = read_table(spark, data_dir, "ticket_feed").where(F.isnotnull(KEY))
-    hours = (F.col("published_at") - issued_at()).cast("interval hour").cast("bigint")
-    first = F.min(F.struct(*VERSION, "issuer_precinct", hours.alias("hours"))).alias("first")
-    exported = read_table(spark, data_dir, "tickets").select(KEY).distinct()
+    delay = (F.col("published_at") - issued_at()).alias("delay")
+    first = F.min(F.struct(*VERSION, "issuer_precinct", delay)).alias("first")
+    numbers = read_table(spark, data_dir, "tickets").select(KEY)
+    exported = lookup(numbers, feed.select(KEY).distinct(), [KEY], "semi").distinct()
     new = feed.groupBy(KEY).agg(first).join(exported, KEY, "anti").select("first.*")
-    usable = new.where(known_precinct("issuer_precinct") & F.isnotnull("hours"))
+
+    usable = new.where(known_precinct("issuer_precinct") & F.isnotnull("delay"))
+    whole_hours = F.col("delay").cast("interval hour").cast("bigint")
+    hours = F.when(F.col("delay") >= timedelta(0), whole_hours).alias("hours")
     return quantiles(
-        frequency(usable, "issuer_precinct", "hours"),
+        frequency(usable, "issuer_precinct", hours),
         "issuer_precinct",
         "hours",
         {"median_hours": 0.5, "p90_hours": 0.9},
-        total().alias("n"),
+        total(F.isnotnull("hours")).alias("n"),
+        total(F.isnull("hours")).alias("n_early"),
     )
 
 

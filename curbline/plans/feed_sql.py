@@ -30,15 +30,15 @@ WITH old AS (SELECT DISTINCT * FROM tickets), new AS (FROM ({FEED_UPSERT}) WHERE
 
 REPORTING_DELAYS = f"""
 WITH firsts AS (
-    SELECT issuer_precinct,
-        datesub('hour', issue_date + make_time(hour, minute, 0), published_at) AS hours
+    SELECT issuer_precinct, issue_date + make_time(hour, minute, 0) AS issued_at,
+        if(issued_at <= published_at, datesub('hour', issued_at, published_at), NULL) AS hours
     FROM {with_time_attributes("ticket_feed")} ANTI JOIN tickets USING (summons_number)
     WHERE summons_number IS NOT NULL
     QUALIFY row_number() OVER (PARTITION BY summons_number ORDER BY published_at, feed_id) = 1)
-SELECT issuer_precinct, count(*) AS n,
-    list(hours ORDER BY hours)[(count(*) + 1) // 2] AS median_hours,
-    list(hours ORDER BY hours)[(9 * count(*) + 9) // 10] AS p90_hours
-FROM firsts WHERE issuer_precinct <> 0 AND hours IS NOT NULL GROUP BY 1
+SELECT issuer_precinct, count(hours) AS n, count(*) - count(hours) AS n_early,
+    list(hours ORDER BY hours)[(count(hours) + 1) // 2] AS median_hours,
+    list(hours ORDER BY hours)[(9 * count(hours) + 9) // 10] AS p90_hours
+FROM firsts WHERE issuer_precinct <> 0 AND issued_at IS NOT NULL GROUP BY 1
 """
 
 FEED_CHANGE_AUDIT = f"""

@@ -13,6 +13,7 @@ from curbline.models.classification import precinct_imputation_model, violation_
 from curbline.models.clustering import precinct_profile_clusters
 from curbline.models.forecast import FORECAST_FROM, daily_volume_forecast
 from curbline.models.risk import repeat_offence_risk
+from curbline.plans.cleaning import stray_date_repair
 from tests.support import (
     AS_IF_LARGE,
     read_rows,
@@ -223,3 +224,43 @@ def test_tickets_with_swapped_values_rank_as_implausible(spark, sample_dir, tmp_
     assert scored.reason[scored.score > 0].notna().all()
     assert area_under_roc(is_garbled, scored.score) >= 0.85
     assert is_garbled[scored.rnk <= 500].mean() >= 10 * is_garbled.mean()
+
+
+def test_a_stronger_season_raises_the_forecast_and_a_gap_is_no_season(spark, tmp_path):
+    def forecast(in_season, before_it=10):
+        per_day = dict.fromkeys(range(-420, -364), before_it) | dict.fromkeys(range(-56, 0), 10)
+        per_day |= dict.fromkeys(range(-364, -336), in_season)
+        days = [FORECAST_FROM + timedelta(day) for day, n in per_day.items() for _ in range(n * 10)]
+        folder = write_tables(
+            tmp_path / f"{in_season}-{before_it}",
+            tickets=[ticket(issue_date=day) for day in days],
+            precincts=[{"precinct": 5}],
+        )
+        return np.mean([row[-1] for row in rows_of(daily_volume_forecast(spark, folder))])
+
+    assert [round(forecast(n)) for n in (3, 20, 21, 50)] == [33, 195, 205, 481]
+    assert forecast(0) == pytest.approx(100) and forecast(10, before_it=0) == pytest.approx(100)
+
+
+def test_a_few_telling_rows_inform_a_prediction(spark, tmp_path):
+    rare = {"vehicle_body_type": "RARE", "violation_code": 7}
+    tickets = [ticket()] * 30 + [ticket(violation_code=7)] * 15 + [ticket(**rare)] * 9
+    folder = write_tables(tmp_path, tickets=[*tickets, ticket(issue_date=NEW_YEAR, **rare)])
+    assert [row[-1] for row in rows_of(violation_code_model(spark, folder))] == [7]
+
+
+def test_planted_wrong_years_are_found_and_dated_closely(spark, large_sample_dir, tmp_path):
+    in_export = tickets_between(large_sample_dir, date(2016, 7, 1), date(2018, 6, 30))
+    true = {t["summons_number"]: t["issue_date"] for t in in_export if t["summons_number"]}
+    rng = random.Random(8)
+    planted = {
+        number: true[number] + timedelta(365 * rng.choice([-40, -10, -3, 3, 10, 50]))
+        for number in rng.sample(sorted(true), 2000)
+    }
+    tickets = [{"summons_number": n, "issue_date": day} for n, day in (true | planted).items()]
+    repairs = stray_date_repair(spark, write_tables(tmp_path, tickets=tickets))
+    found = {row[0]: row[2] for row in rows_of(repairs.where("reason = 'implausible'"))}
+
+    days_off = [abs((found[number] - true[number]).days) for number in planted if number in found]
+    assert len(days_off) >= 0.99 * len(found) and len(days_off) >= 0.98 * len(planted)
+    assert np.median(days_off) <= 2 and np.quantile(days_off, 0.9) <= 7
