@@ -2,11 +2,13 @@
 
 import inspect
 from collections.abc import Callable
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
 from curbline.models import anomalies, classification, clustering, forecast, risk
 from curbline.plans import (
+    analyst,
     audits,
     cleaning,
     estimates,
@@ -14,6 +16,7 @@ from curbline.plans import (
     feed,
     precincts,
     rankings,
+    reconciliation,
     report,
     revenue,
     seasons,
@@ -37,6 +40,8 @@ _MODULES = (
     vehicles,
     estimates,
     feed,
+    reconciliation,
+    analyst,
     ticket_streams,
     feed_streams,
     spells,
@@ -47,13 +52,19 @@ _MODULES = (
     anomalies,
 )
 
-JOBS: dict[str, Callable[..., DataFrame]] = {
-    name: function
-    for module in _MODULES
-    for name, function in vars(module).items()
-    if inspect.isfunction(function)
-    and function.__module__ == module.__name__
-    and not name.startswith("_")
-    and list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
-    and inspect.signature(function).return_annotation is DataFrame
-}
+
+def jobs_of(*modules: ModuleType) -> dict[str, Callable[..., DataFrame]]:
+    """The jobs that these modules define."""
+    return {
+        name: function
+        for module in modules
+        for name, function in vars(module).items()
+        if inspect.isfunction(function)
+        and function.__module__ == module.__name__
+        and not name.startswith("_")
+        and list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
+        and inspect.signature(function).return_annotation is DataFrame
+    }
+
+
+JOBS = jobs_of(*_MODULES)

@@ -3,7 +3,7 @@
 import argparse
 import inspect
 import json
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date
 
 from curbline.catalog import JOBS
@@ -16,11 +16,11 @@ _FORMATS = {"parquet": {}, "csv": DIALECT, "json": {}}
 _READERS = {int: int, float: float, date: date.fromisoformat, str: str, str | None: str}
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Mapping[str, Callable] = JOBS) -> argparse.ArgumentParser:
     """A parser with one subcommand per job."""
-    parser = argparse.ArgumentParser(prog="curbline", description="Analyse parking tickets.")
+    parser = argparse.ArgumentParser(prog="curbline", description="Run a job on a data folder.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         description = inspect.getdoc(job)
         summary = description.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=description)
@@ -33,10 +33,10 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Callable] = JOBS) -> None:
     """Run the job that the arguments name, and save or print its result."""
-    chosen = build_parser().parse_args(arguments)
-    job = JOBS[chosen.job]
+    chosen = build_parser(jobs).parse_args(arguments)
+    job = jobs[chosen.job]
     options = {parameter.name: getattr(chosen, parameter.name) for parameter in _options_of(job)}
     result = job(build_session(), chosen.data_dir, **options)
     if chosen.save:
