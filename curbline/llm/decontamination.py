@@ -141,7 +141,8 @@ class HammingIndex:
 
     def search(self, queries: np.ndarray) -> Iterator[tuple[int, int, int]]:
         """``(query, stored, distance)`` of each close pair, once for each block that finds it."""
-        for block, (counts, firsts, listed) in zip(self._blocks(queries), self._tables, strict=True):
+        for block, table in zip(self._blocks(queries), self._tables, strict=True):
+            counts, firsts, listed = table
             asking = np.flatnonzero(counts.take(block) > 0)
             keys = block[asking]
             sizes = counts.take(keys)
@@ -174,7 +175,7 @@ def _leaks(text: str, benchmark: DataFrame, matching: Matching) -> Column:
 
 
 def _weighted_items(benchmark: DataFrame, shingle_words: int) -> DataFrame:
-    """Each distinct ``item_id`` and hashed ``words``, with the weights of its ``common`` shingles."""
+    """Each distinct item as hashed ``words`` and ``shingles``, with weights of ``common`` ones."""
 
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

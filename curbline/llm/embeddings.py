@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from curbline.llm import buckets
 from curbline.llm.batches import cumulative, ranges, slices
 from curbline.llm.words import scrambled
+from curbline.operators.counting import frequency
 from curbline.operators.skew import lookup, shuffle_partitions
 from curbline.storage.scratch import materialize
 
@@ -107,7 +108,7 @@ def near_duplicate_vectors(
     digest = {f"digest_{salt}": F.xxhash64(F.lit(salt), "embedding") for salt in range(2)}
 
     # Equal vectors are hashed and compared once, as one node.
-    distinct = rows.dropna(subset="embedding").groupBy("embedding").agg(F.count("*").alias("copies"))
+    distinct = frequency(rows.dropna(subset="embedding"), "embedding").toDF("embedding", "copies")
     nodes = materialize(
         distinct.withColumns({"node": F.monotonically_increasing_id(), **digest}), "vectors"
     )

@@ -64,7 +64,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_passages(
     spark: SparkSession, data_dir: str, *, window: int = substrings.WINDOW_WORDS
 ) -> DataFrame:
-    """Remove passages that occurred before, and give the size and digest of what each text keeps."""
+    """Remove passages that occurred before, and give the size and digest of what is left."""
     kept = substrings.remove_repeats(read_corpus_table(spark, data_dir, "documents"), window=window)
     words = F.trim(F.regexp_replace(F.coalesce("text", F.lit("")), r"[\t-\r ]{2,}|[\t-\r]", " "))
     return kept.select("doc_id", "n_words", "n_removed", F.sha2(words, 256).alias("kept_sha256"))
@@ -73,7 +73,7 @@ def repeated_passages(
 def url_verdicts(
     spark: SparkSession, data_dir: str, *, rules: Sequence[Sequence[str]] = URL_RULES
 ) -> DataFrame:
-    """Allow or block every page by the longest rule that fits its URL, and allow it if none does."""
+    """Allow or block every page by the longest rule that fits its URL; without one, allow it."""
     pages = read_corpus_table(spark, data_dir, "pages").select("page_id", "url")
     judged = urls.judge_urls(pages, inline_table(spark, rules, urls.RULE_COLUMNS))
     return judged.select("page_id", "host", "path", "rule", "verdict")

@@ -29,7 +29,7 @@ def slot_of(keys: np.ndarray, pilots: np.ndarray, n_keys: int) -> np.ndarray:
 
 
 def build(keys: np.ndarray) -> np.ndarray:
-    """The pilots for distinct 64-bit keys. Large buckets choose first, while most slots are free."""
+    """The pilots for distinct 64-bit keys. Large buckets go first, while most slots are free."""
     if len(np.unique(keys)) < len(keys):
         raise ValueError("The keys of a perfect hash must be distinct")
     bucket = bucket_of(keys, len(keys))

@@ -41,7 +41,7 @@ def fingerprint(text: Column | str, shingle_words: int = SHINGLE_WORDS) -> Colum
 def near_duplicate_groups(
     documents: DataFrame, *, shingle_words: int = SHINGLE_WORDS, **linking: int
 ) -> DataFrame:
-    """Each row's ``doc_id``, ``fingerprint`` in hex and ``component_id``. Other columns are ignored.
+    """Each row's ``doc_id``, ``fingerprint`` in hex and ``component_id``, and no other column.
 
     That is the smallest id reachable through linked fingerprints, see ``group_fingerprints``.
     Texts without words have fingerprint zero and link like any other. A repeated row is returned

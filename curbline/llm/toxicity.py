@@ -133,7 +133,7 @@ def score_toxicity(
 
 @dataclass(frozen=True)
 class _Mentions:
-    """In ``text``, ``word`` is ``term`` but for ``edits``, in a context that gives these ``odds``."""
+    """In ``text``, ``word`` is ``term`` but for ``edits``, in a context with these ``odds``."""
 
     text: np.ndarray
     word: np.ndarray
@@ -143,7 +143,7 @@ class _Mentions:
 
     def by_text(self, n_texts: int) -> pa.Array:
         """The mentions of each text as a list."""
-        names = {"word": pa.string(), "term": pa.string(), "edits": pa.int64(), "odds": pa.float64()}
+        names = {"word": "string", "term": "string", "edits": "int64", "odds": "double"}
         columns = [pa.array(getattr(self, name), kind) for name, kind in names.items()]
         offsets = cumulative(np.bincount(self.text, minlength=n_texts))
         return pa.ListArray.from_arrays(offsets, pa.StructArray.from_arrays(columns, list(names)))

@@ -25,7 +25,7 @@ _HEADER_STEP = 512
 
 @dataclass(frozen=True)
 class Record:
-    """A record's headers by lower-case name. ``block`` may be called once, before the next record."""
+    """A record's headers by lower-case name. Call ``block`` once at most, before reading on."""
 
     headers: dict[str, str]
     block: Callable[[], bytes]
@@ -73,13 +73,15 @@ def http_payload(block: bytes) -> bytes:
         return body
     chunks, position = [], 0
     try:
-        while size := int(body[position : (end := body.index(b"\r\n", position))].split(b";")[0], 16):
+        while True:
+            end = body.index(b"\r\n", position)
+            if (size := int(body[position:end].split(b";")[0], 16)) <= 0:
+                return b"".join(chunks)
             chunks.append(body[end + 2 : end + 2 + size])
-            position = end + 4 + abs(size)
+            position = end + 4 + size
     except ValueError:
         # Some crawlers join the chunks themselves but keep the header.
         return body
-    return b"".join(chunks)
 
 
 def _ends_member(file: BinaryIO, position: int, end: int) -> bool:

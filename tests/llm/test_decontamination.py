@@ -36,7 +36,7 @@ def test_the_sample_has_exactly_the_leaks_that_a_plain_search_finds(spark, sampl
 def test_a_verbatim_item_of_any_length_is_found_at_any_offset(spark, block_words):
     items = [prose(n, n) for n in (*range(5, 70), 300, 400)]
     cases = [(item, offset) for item in range(len(items)) for offset in range(13)]
-    texts = [f"{prose('a', offset)} {items[i].upper()}, {prose('b', offset % 3)}" for i, offset in cases]
+    texts = [f"{prose('a', at)} {items[i].upper()}, {prose('b', at % 3)}" for i, at in cases]
     leaks = find_leaks(
         documents(spark, texts), benchmark(spark, items), Matching(block_words=block_words)
     )
@@ -74,7 +74,8 @@ def test_odd_rows_on_both_sides(spark):
     rows.append((21, f"{prose(2, 2**18 - 15)} {item} {item}"))
     table = with_clashes(documents(spark, rows), "leaks", "item_id", "similarity")
     found = rows_of(find_leaks(table, with_clashes(items, "words", "wording")))
-    assert [leak[:3] for leak in found] == [(20, None, 0)] * 2 + [(21, None, 2**18 - 15), (None, None, 0)]
+    expected = [(20, None, 0), (20, None, 0), (21, None, 2**18 - 15), (None, None, 0)]
+    assert [leak[:3] for leak in found] == expected
     kept = drop_contaminated(table, items)
     assert rows_of(kept) == rows_of(table.where("doc_id < 20"))
 

@@ -63,7 +63,8 @@ def test_each_link_of_a_crowd_and_of_a_chain_counts_once(spark):
 
 def test_odd_vectors_ids_and_columns(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [-math.inf, 1.0]] * 2
-    rows = [*enumerate(unusable), (20, [1e300, 2e300]), (21, [1e-300, 2e-300]), (22, [1.0, 2.0, 0.0])]
+    rows = list(enumerate(unusable))
+    rows += [(20, [1e300, 2e300]), (21, [1e-300, 2e-300]), (22, [1.0, 2.0, 0.0])]
     rows += [(23, [-1.0]), (23, [-1.0]), (None, [-2.0]), (None, [4.0])]
     vectors = with_clashes(table(spark, rows), "node", "n_links", "kept", "label")
     assert rows_of(near_duplicate_vectors(vectors)) == [

@@ -35,7 +35,7 @@ def data_dir(spark, tmp_path_factory):
 
 def test_every_stages_decision_takes_effect(spark, data_dir):
     result = corpus_pipeline.run(spark, data_dir)
-    kept = [(1, f"{prose(1, 200)}\n{PASSAGE}", "en"), (4, prose(4, 200), "en"), (6, prose(6, 200), "en")]
+    kept = [(1, f"{prose(1, 200)}\n{PASSAGE}", "en"), *((i, prose(i, 200), "en") for i in (4, 6))]
     assert rows_of(result) == rows_of(corpus_pipeline.encode_tokens(spark, corpus(spark, kept), ""))
     assert all(row.round_trip and row.n_tokens > 200 for row in result.collect())
 
@@ -54,7 +54,8 @@ def test_each_stage_on_odd_rows_and_on_none(spark, data_dir, name, ids):
     stage = dict(corpus_pipeline.STAGES)[name]
     rows = [(i, text, None) for i, text in enumerate(ODD_TEXTS)]
     rows += [(9, PASSAGE, "en")] * 2 + [(10, prose(1, 200_000, 10**6), "en"), (None, ITEM, "en")]
-    result = stage(spark, with_clashes(corpus(spark, rows), "score", "n_removed", "token_ids"), data_dir)
+    docs = with_clashes(corpus(spark, rows), "score", "n_removed", "token_ids")
+    result = stage(spark, docs, data_dir)
     assert [doc_id for (doc_id,) in rows_of(result.select("doc_id"))] == ids
     assert name == "byte_level_bpe" or result.dtypes == corpus(spark, []).dtypes
     assert rows_of(stage(spark, corpus(spark, []), data_dir)) == []

@@ -44,7 +44,8 @@ def test_odd_and_very_long_texts_with_clashing_columns(spark):
 
 def test_crowded_buckets_and_long_chains_lose_no_link(spark):
     rng, centre = random.Random(3), 0x0123456789ABCDEF
-    crowd = [centre ^ sum(1 << b for b in rng.sample(range(24), rng.randrange(9))) for _ in range(200)]
+    flips = (rng.sample(range(24), rng.randrange(9)) for _ in range(200))
+    crowd = [centre ^ sum(1 << bit for bit in bits) for bits in flips]
     chain = [(1 << 3 * length) - 1 for length in range(20)]
     prints = dict(enumerate([*crowd, *chain, *[centre] * 100, 0xF << 58]))
     marked = inline_table(spark, prints.items(), "doc_id bigint, node bigint")
@@ -69,7 +70,8 @@ def test_some_mask_escapes_any_few_bits(distance, shared):
 
 def test_one_row_of_each_group_stays_whatever_the_ids(spark):
     a, b, c, d = (prose(seed, 60) for seed in range(4))
-    rows = [(5, a), (5, a), (9, a), (None, a), (None, b), (None, b), (7, c), (7, d), (1, ""), (2, None)]
+    rows = [(5, a), (5, a), (9, a), (None, a), (None, b), (None, b)]
+    rows += [(7, c), (7, d), (1, ""), (2, None)]
     table = with_clashes(documents(spark, rows), "identity", "row", "component")
     kept = simhash.drop_near_duplicates(table)
     assert kept.columns == table.columns

@@ -30,9 +30,10 @@ def by_remembering_every_window(texts, window):
 
 def assert_like_brute_force(spark, texts, window, **options):
     table = with_clashes(documents(spark, texts), "shard", "row", "n_removed")
+    result = remove_repeats(table, window=window, **options)
     found = [
         (doc_id, words_of(text), n, n_removed, [i for s in spans for i in range(*s.values())])
-        for doc_id, text, n, n_removed, spans in rows_of(remove_repeats(table, window=window, **options))
+        for doc_id, text, n, n_removed, spans in rows_of(result)
     ]
     assert found == by_remembering_every_window(texts, window)
 

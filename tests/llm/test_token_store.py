@@ -41,7 +41,7 @@ def test_a_repeated_key_is_refused():
 
 def test_the_sample_is_read_back_as_the_library_encodes_it(spark, sample_dir):
     texts = {row["doc_id"]: row["text"] for row in read_rows(sample_dir, "documents")}
-    expected = [(*place, zlib.crc32(np.array(ids, "<u4"))) for *place, ids in laid_end_to_end(texts)]
+    expected = [(*row, zlib.crc32(np.array(ids, "<u4"))) for *row, ids in laid_end_to_end(texts)]
     assert rows_of(jobs.token_shards(spark, sample_dir)) == expected
 
 

@@ -75,7 +75,7 @@ def test_context_orders_the_scores(spark):
 
 
 def test_odd_rows_and_the_end_of_a_very_long_text(spark, model):
-    rows = [*enumerate(ODD_TEXTS), (None, "moron"), (None, "moron"), (9, "fine " * 300_000 + "moron")]
+    rows = [*enumerate(ODD_TEXTS), *[(None, "moron")] * 2, (9, "fine " * 300_000 + "moron")]
     scored = score_toxicity(with_clashes(documents(spark, rows), "score", "predicted"), model)
     _, predicted, scores = zip(*rows_of(scored.select("doc_id", "predicted", "score")), strict=True)
     assert predicted == (0,) * len(ODD_TEXTS) + (1, 1, 1)

@@ -16,7 +16,8 @@ def judged(spark, urls, rules, **options):
     pages = inline_table(spark, enumerate(urls), "page_id bigint, url string")
     pages = with_clashes(pages, "host", "rule", "verdict", "row", "digest")
     verdicts = judge_urls(pages, inline_table(spark, rules, RULE_COLUMNS), **options)
-    return [row[1:] for row in rows_of(verdicts.select("page_id", "host", "path", "rule", "verdict"))]
+    rows = rows_of(verdicts.select("page_id", "host", "path", "rule", "verdict"))
+    return [row[1:] for row in rows]
 
 
 def test_the_sample_matches_its_statement(spark, sample_dir):
@@ -26,7 +27,7 @@ def test_the_sample_matches_its_statement(spark, sample_dir):
 def test_the_edges_of_hosts_and_paths(spark):
     long_host, long_path = "a." * 5000 + "com", "/de/" + "x" * 100_000
     cases = {
-        "http://A.Example.ORG/en/17?x=/es/": ("a.example.org", "/en/17", "example.org/en/1", "block"),
+        "x://A.Example.ORG/en/17?/es/": ("a.example.org", "/en/17", "example.org/en/1", "block"),
         "http://example.org/ES/": ("example.org", "/ES/", "org/", "allow"),
         "http://notexample.org/es/": ("notexample.org", "/es/", "org/", "allow"),
         "http://example.org#/es/": ("example.org", "", None, "allow"),

@@ -55,7 +55,8 @@ def test_chunks_are_joined_unless_they_already_were():
 def test_odd_pages_make_the_round_trip(spark, tmp_path, compress, session):
     def described(page_id, html, refers_to=None):
         kind = "response" if refers_to is None else "revisit"
-        return (page_id, len(html.encode()), hashlib.sha1(html.encode()).hexdigest(), kind, refers_to)
+        payload = html.encode()
+        return (page_id, len(payload), hashlib.sha1(payload).hexdigest(), kind, refers_to)
 
     large, small, long = "é" * 500, "x" * 999, "\r\n\r\nWARC/1.1\0" * 300_000
     rows = [(i, "http://a/", large) for i in (*range(12), 11, None)]
