@@ -17,8 +17,7 @@ from curbline.llm import (
     urls,
     warc,
 )
-from curbline.llm.training import in_fold
-from curbline.operators.skew import lookup
+from curbline.llm.training import in_fold, with_drawn_labels
 from curbline.sources.local import inline_table
 from curbline.sources.tables import table_path
 from curbline.storage.scratch import scratch_path
@@ -52,9 +51,8 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document for toxicity, with a quarter of them held out from learning."""
     documents, held_out = read_corpus_table(spark, data_dir, "documents"), in_fold(4, 2)
     labels = read_corpus_table(spark, data_dir, "labels").where(~held_out)
-    labels = labels.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     texts = documents.select("doc_id", "text")
-    model = toxicity.learn_toxicity(lookup(texts.where(~held_out), labels, ["doc_id"], "inner"))
+    model = toxicity.learn_toxicity(with_drawn_labels(texts, labels, "toxic"))
     counts = ("n_mentions", "n_misspelled", "n_quoted")
     return toxicity.score_toxicity(texts, model).select(
         "doc_id", held_out.alias("held_out"), "score", "predicted", *counts

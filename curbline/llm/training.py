@@ -3,9 +3,12 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from curbline.operators.skew import lookup
+from curbline.operators.skew import broadcast_if_few, lookup
 from curbline.storage.scratch import materialize
 
+# About how many labels are drawn and joined to their documents.
+MAX_LABELS = 100_000
+
 # Each lot holds about 2% of the documents that are in it and in all lots before it.
 _LOTS_PER_DOUBLING = 32
 
@@ -15,6 +18,19 @@ def in_fold(folds: int, fold: int) -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold)
 
 
+def with_drawn_labels(
+    documents: DataFrame, labels: DataFrame, column: str, max_labels: int = MAX_LABELS
+) -> DataFrame:
+    """The documents of a repeatable sample of the labelled ids, each with its largest label.
+
+    Drawing before the join lets the labels be broadcast, so that no text is shuffled.
+    """
+    labels = labels.select("doc_id", column).dropna()
+    is_drawn = F.pmod(F.xxhash64("doc_id"), F.lit(max(labels.count(), 1))) < max_labels
+    drawn = labels.where(is_drawn).groupBy("doc_id").agg(F.max(column).alias(column))
+    return documents.drop(column).join(broadcast_if_few(drawn, 2 * max_labels), "doc_id")
+
+
 def bounded_sample(labelled: DataFrame, max_bytes: int, stratum: Column) -> DataFrame:
     """Whole rows, drawn repeatably, whose ``text`` takes up ``max_bytes`` at most.
 

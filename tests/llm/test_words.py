@@ -7,7 +7,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from curbline.llm.batches import joined_bytes, slices
-from curbline.llm.training import bounded_sample
+from curbline.llm.training import bounded_sample, with_drawn_labels
 from curbline.llm.words import Words, window_hashes
 from tests.llm.support import documents
 from tests.support import rows_of
@@ -46,3 +46,11 @@ def test_a_sample_keeps_its_bound_and_all_of_a_small_stratum(spark):
     assert sample[:20] == [(i,) for i in range(20)]
     assert 180 <= len(sample) - 20 <= 200
     assert rows_of(bounded_sample(rows.repartition(5), 4000, is_rare).select("doc_id")) == sample
+
+
+def test_labels_are_drawn_by_id_and_a_repeated_one_counts_once(spark):
+    rows = documents(spark, ["x"] * 2000)
+    labels = spark.range(4000).select((F.col("id") % 2000).alias("doc_id"), "id")
+    everything = rows_of(with_drawn_labels(rows, labels, "id"))
+    assert everything == [(i, "x", i + 2000) for i in range(2000)]
+    assert 150 <= with_drawn_labels(rows, labels.where("id < 2000"), "id", 200).count() <= 250
