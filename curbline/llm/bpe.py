@@ -9,7 +9,7 @@ import os
 import string
 from collections.abc import Callable, Iterator, Mapping
 from functools import cache
-from itertools import pairwise
+from itertools import compress, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -30,9 +30,10 @@ from curbline.llm.batches import (
 )
 from curbline.llm.words import as_bytes, is_space
 
-# How many pieces a worker remembers the ids of, at some 150 bytes each, and how many of them it
+# How many short pieces a worker remembers the ids of, at some 150 bytes each, and how many it
 # keeps when that is full: the earliest, since frequent pieces come early. This affects speed alone.
 _REMEMBERED_PIECES, _KEPT_PIECES = 600_000, 450_000
+_SHORT_PIECE_BYTES = 48
 _PIECES_PER_CALL = 512
 
 # The first bytes in UTF-8 of all white space beyond ASCII.
@@ -183,7 +184,8 @@ class Encoder:
         ids = np.concatenate([self._library_ids(call) for call in calls])
         edges = np.searchsorted(cumulative(self._token_sizes[ids]), cumulative(byte_lengths(new)))
         found = cut_bytes(ids, edges * 4)
-        self._remembered.update(zip(pieces[np.asarray(is_new)], as_bytes(found), strict=True))
+        entries = zip(pieces[np.asarray(is_new)], as_bytes(found), strict=True)
+        self._remembered.update(compress(entries, byte_lengths(new) <= _SHORT_PIECE_BYTES))
         return pc.replace_with_mask(packed, is_new, found)
 
     def _library_ids(self, pieces: list[str]) -> np.ndarray:

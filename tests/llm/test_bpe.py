@@ -84,3 +84,13 @@ def test_an_empty_table(spark, tokenizer):
 def test_a_tokenizer_of_another_kind_is_refused():
     with pytest.raises(ValueError, match="not a plain byte-level BPE"):
         bpe.load_tokenizer(bpe.tokenizer_file("word_bpe_49k.json"))
+
+
+def test_what_a_worker_remembers_stays_small(tokenizer, by_tiktoken, monkeypatch):
+    monkeypatch.setattr(bpe, "_REMEMBERED_PIECES", 100)
+    monkeypatch.setattr(bpe, "_KEPT_PIECES", 50)
+    remembered = {}
+    encoder = bpe.Encoder(tokenizer, bpe.token_bytes(tokenizer), remembered)
+    for text in (f"{prose(seed, 40)} {'日本語' * 100}" for seed in range(30)):
+        assert encoder.encode(pa.array([text])).to_pylist() == [by_tiktoken(text)]
+    assert len(remembered) <= 140 and max(map(len, remembered)) < 10
