@@ -32,11 +32,12 @@ from curbline.llm.batches import (
 )
 from curbline.llm.words import Words, window_hashes
 from curbline.operators.counting import frequency
+from curbline.operators.reshape import stack
 from curbline.operators.skew import lookup
 from curbline.storage.scratch import materialize
 
 # About how many words of items are indexed and broadcast at once, at up to 300 bytes of index
-# each. A larger benchmark is searched for block by block.
+# each. A larger benchmark takes one pass over the documents per block.
 BLOCK_WORDS = 500_000
 
 _ALPHABET = r"\pL\pM\pN"
@@ -82,15 +83,18 @@ def find_leaks(
     item shorter than a shingle. Null ids are returned as they are. A repeated document is
     reported each time and a repeated item once. Other columns are ignored.
     """
-    leaks = documents.select("doc_id", _leaks("text", benchmark, matching).alias("leaks"))
-    return leaks.select("doc_id", F.inline("leaks"))
+    passes = (documents.select("doc_id", leaks) for leaks in _leaks_by_block(benchmark, matching))
+    return stack(passes).select("doc_id", F.inline("leaks"))
 
 
 def drop_contaminated(
     documents: DataFrame, benchmark: DataFrame, matching: Matching = Matching()
 ) -> DataFrame:
     """Keep the rows in which ``find_leaks`` finds nothing, unchanged and without a shuffle."""
-    return documents.where(F.size(_leaks("text", benchmark, matching)) == 0)
+    *earlier, last = _leaks_by_block(benchmark, matching)
+    for leaks in earlier:
+        documents = materialize(documents.where(F.size(leaks) == 0), "decontaminated")
+    return documents.where(F.size(last) == 0)
 
 
 def window_shape(n_words: int) -> tuple[int, int]:
@@ -158,8 +162,8 @@ class HammingIndex:
         return prints.view(np.uint16).reshape(-1, _BLOCKS).T
 
 
-def _leaks(text: str, benchmark: DataFrame, matching: Matching) -> Column:
-    """The array of a text's matches with all blocks of the benchmark."""
+def _leaks_by_block(benchmark: DataFrame, matching: Matching) -> Iterator[Column]:
+    """For each block of the benchmark, the column ``leaks`` of a text's matches with it."""
     items = _weighted_items(benchmark, matching.shingle_words)
     (n_words,) = items.agg(F.sum(F.size("words"))).first()
     n_blocks = math.ceil((n_words or 1) / matching.block_words)
@@ -168,10 +172,10 @@ def _leaks(text: str, benchmark: DataFrame, matching: Matching) -> Column:
         block = items.where(F.pmod(F.xxhash64("item_id", "words"), F.lit(n_blocks)) == number)
         shared = benchmark.sparkSession.sparkContext.broadcast(block.toArrow())
         return over_texts(
-            text, f"array<struct<{_MATCH}>>", lambda: _Searcher(shared.value, matching).leaks
-        )
+            "text", f"array<struct<{_MATCH}>>", lambda: _Searcher(shared.value, matching).leaks
+        ).alias("leaks")
 
-    return F.concat(*map(in_block, range(n_blocks)))
+    return map(in_block, range(n_blocks))
 
 
 def _weighted_items(benchmark: DataFrame, shingle_words: int) -> DataFrame:

@@ -37,13 +37,14 @@ def test_a_verbatim_item_of_any_length_is_found_at_any_offset(spark, block_words
     items = [prose(n, n) for n in (*range(5, 70), 300, 400)]
     cases = [(item, offset) for item in range(len(items)) for offset in range(13)]
     texts = [f"{prose('a', at)} {items[i].upper()}, {prose('b', at % 3)}" for i, at in cases]
-    leaks = find_leaks(
-        documents(spark, texts), benchmark(spark, items), Matching(block_words=block_words)
-    )
+    matching = Matching(block_words=block_words)
+    arguments = (documents(spark, [*texts, "clean"]), benchmark(spark, items), matching)
+    leaks = find_leaks(*arguments)
     assert rows_of(leaks) == [
         (doc_id, item, offset, len(items[item].split()), 0, 1.0)
         for doc_id, (item, offset) in enumerate(cases)
     ]
+    assert rows_of(drop_contaminated(*arguments)) == [(len(texts), "clean")]
 
 
 def test_edited_items_count_only_down_to_the_threshold(spark):
