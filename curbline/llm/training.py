@@ -1,9 +1,12 @@
 """Choosing the labelled documents that a classifier learns from."""
 
+from itertools import chain
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from curbline.operators.skew import broadcast_if_few, lookup
+from curbline.operators.skew import broadcast_if_few
+from curbline.sources.local import collect_small
 from curbline.storage.scratch import materialize
 
 # About how many labels are drawn and joined to their documents.
@@ -39,17 +42,14 @@ def bounded_sample(labelled: DataFrame, max_bytes: int, stratum: Column) -> Data
     stratum's first lot, as a rule a single row, is taken whatever its size.
     """
     draw = F.shiftrightunsigned(F.xxhash64("doc_id", "text"), 1).cast("double") + 1
-    dealt = labelled.withColumns(
-        {"stratum": stratum, "lot": F.floor(F.log2(draw) * _LOTS_PER_DOUBLING)}
-    )
-    sizes = dealt.groupBy("stratum", "lot").agg(F.sum(F.octet_length("text") + 1).alias("size"))
-    sizes = materialize(sizes, "lots")
+    lot, stratum = F.floor(F.log2(draw) * _LOTS_PER_DOUBLING), stratum.cast("string")
+    lots = labelled.groupBy(stratum.alias("stratum"), lot.alias("lot"))
+    lots = materialize(lots.agg(F.sum(F.octet_length("text") + 1).alias("size")), "lots")
 
     in_turn = Window.partitionBy("stratum").orderBy("lot")
-    share = max_bytes / sizes.agg(F.count_distinct("stratum")).scalar()
+    share = F.try_divide(F.lit(max_bytes), lots.agg(F.count_distinct("stratum")).scalar())
     fits = (F.sum("size").over(in_turn) <= share) | (F.row_number().over(in_turn) == 1)
-    last = sizes.withColumn("fits", fits).where("fits").groupBy("stratum").agg(
-        F.max("lot").alias("last_lot")
-    )
-    drawn = lookup(dealt, last, ["stratum"], "inner").where(F.col("lot") <= F.col("last_lot"))
-    return drawn.select(*labelled.columns)
+    taken = lots.withColumn("fits", fits).where("fits")
+    last = collect_small(taken.groupBy("stratum").agg(F.max("lot")))
+    last_lot = F.create_map(*map(F.lit, chain.from_iterable(last))).cast("map<string, bigint>")
+    return labelled.where(lot <= last_lot[stratum])
