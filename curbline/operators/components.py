@@ -1,6 +1,6 @@
 """Connected components by randomized contraction (Bögeholz, Brand and Todor, 2020)."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from curbline.operators.reshape import as_rows
@@ -12,13 +12,13 @@ def connected_components(links: DataFrame) -> DataFrame:
     """Give each ``node`` that is linked to another the ``component`` it belongs to.
 
     ``links`` has the bigint columns ``a`` and ``b``, in any direction and with any repeats. A
-    component is named after one of its nodes. Each pass merges every node into a random neighbor,
-    until no link is left. So the number of passes grows with the logarithm of the graph, however
-    long its chains are.
+    component is named after one of its nodes. Each pass merges every node into a neighbor, until
+    no link is left. Every other pass takes the smallest, which settles a dense cluster at once. The
+    others take a random one, so their number grows only with the logarithm of even a long chain.
     """
     links, merges = _simplified(links), []
     while not merges or not links.isEmpty():
-        merge = materialize(_merge_with_neighbor(links, seed=len(merges)), "merges")
+        merge = materialize(_merge_with_neighbor(links, turn=len(merges)), "merges")
         merges.append(merge)
         links = _simplified(_renamed(_renamed(links, "a", merge), "b", merge))
 
@@ -33,13 +33,16 @@ def _simplified(links: DataFrame) -> DataFrame:
     return materialize(ordered.where(F.col("a") != F.col("b")).distinct(), "links")
 
 
-def _merge_with_neighbor(links: DataFrame, seed: int) -> DataFrame:
-    """Send each node to whichever of itself and its neighbors comes first in a random order."""
+def _merge_with_neighbor(links: DataFrame, turn: int) -> DataFrame:
+    """Send each node to whichever of itself and its neighbors comes first in this turn's order."""
+
+    def rank(node: Column) -> Column:
+        return F.xxhash64(F.lit(turn), node) if turn % 2 else node
+
     a, b = F.col("a"), F.col("b")
-    choice = F.when(F.xxhash64(F.lit(seed), a) < F.xxhash64(F.lit(seed), b), a).otherwise(b)
+    choice = F.when(rank(a) < rank(b), a).otherwise(b)
     choices = links.select(as_rows({"node": end, "choice": choice} for end in (a, b)))
-    first = F.min_by("choice", F.xxhash64(F.lit(seed), "choice"))
-    return choices.groupBy("node").agg(first.alias("component"))
+    return choices.groupBy("node").agg(F.min_by("choice", rank(F.col("choice"))).alias("component"))
 
 
 def _renamed(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
