@@ -17,7 +17,7 @@ from curbline.llm import (
     urls,
     warc,
 )
-from curbline.llm.training import in_fold, with_drawn_labels
+from curbline.llm.training import MAX_LABELS, in_fold, with_drawn_labels
 from curbline.sources.local import inline_table
 from curbline.sources.tables import table_path
 from curbline.storage.scratch import scratch_path
@@ -47,12 +47,22 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     return decontamination.find_leaks(documents, items)
 
 
-def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score every document for toxicity, with a quarter of them held out from learning."""
+def toxicity_scores(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    max_labels: int = MAX_LABELS,
+    max_training_bytes: int = toxicity.MAX_TRAINING_BYTES,
+) -> DataFrame:
+    """Score every document for toxicity, with a quarter of them held out from learning.
+
+    The two options bound the sample of labelled documents that the lexicon is learned from.
+    """
     documents, held_out = read_corpus_table(spark, data_dir, "documents"), in_fold(4, 2)
     labels = read_corpus_table(spark, data_dir, "labels").where(~held_out)
     texts = documents.select("doc_id", "text")
-    model = toxicity.learn_toxicity(with_drawn_labels(texts, labels, "toxic"))
+    labelled = with_drawn_labels(texts, labels, "toxic", max_labels)
+    model = toxicity.learn_toxicity(labelled, max_training_bytes=max_training_bytes)
     counts = ("n_mentions", "n_misspelled", "n_quoted")
     return toxicity.score_toxicity(texts, model).select(
         "doc_id", held_out.alias("held_out"), "score", "predicted", *counts
@@ -110,10 +120,16 @@ def page_archives(spark: SparkSession, data_dir: str, *, output: str | None = No
     return warc.inventory(spark, warc.write_archives(pages, output or scratch_path(spark, "warc")))
 
 
-def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Identify every document's language, with a fifth of them held out from learning."""
+def document_languages(
+    spark: SparkSession, data_dir: str, *, max_training_bytes: int = language.MAX_TRAINING_BYTES
+) -> DataFrame:
+    """Identify every document's language, with a fifth of them held out from learning.
+
+    ``max_training_bytes`` bounds the sample of labelled documents that the model is learned from.
+    """
     documents, held_out = read_corpus_table(spark, data_dir, "documents"), in_fold(5, 0)
-    model = language.learn_languages(documents.where(~held_out))
+    labelled = documents.where(~held_out)
+    model = language.learn_languages(labelled, max_training_bytes=max_training_bytes)
     identified = language.identify_languages(documents.select("doc_id", "text"), model)
     return identified.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
 
