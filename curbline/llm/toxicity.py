@@ -97,15 +97,12 @@ def learn_toxicity(
         "doc_id", readable("text").alias("text"), (F.col("toxic") == 1).alias("toxic")
     )
     sample = bounded_sample(materialize(labelled, "labelled"), max_training_bytes, F.lit(0))
-    draft = ToxicityModel(dict.fromkeys(_suspect_words(sample), 1.0), context=context)
 
-    def start():
-        finder = _Finder(draft)
-        return lambda texts: finder.mentions(texts).by_text(len(texts))
-
-    kind = "array<struct<word: string, term: string, edits: bigint, odds: double>>"
-    cases = sample.select("toxic", over_texts("text", kind, start).alias("mentions"))
-    return _fitted(draft, cases.groupBy("toxic", "mentions").count().toArrow())
+    # Most suspects only stand beside abuse. They are weeded out before misspellings are sought.
+    suspects = ToxicityModel(dict.fromkeys(_suspect_words(sample), 1.0), context=context)
+    found, toxic, _ = _cases(sample, suspects, misspelled=False)
+    draft = replace(suspects, weights=_Credit(found, toxic).weights())
+    return _fitted(draft, *_cases(sample, draft, misspelled=True))
 
 
 def score_toxicity(
@@ -163,14 +160,15 @@ class _Mentions:
 class _Finder:
     """Finds a model's terms inside a task."""
 
-    def __init__(self, model: ToxicityModel):
-        self._model, self._lexicon = model, FuzzyLexicon(model.weights)
+    def __init__(self, model: ToxicityModel, misspelled: bool = True):
+        exact = {term: (0, term) for term in model.weights}
+        self._model, self._closest = model, FuzzyLexicon(exact).closest if misspelled else exact.get
 
     def mentions(self, texts: pa.Array) -> _Mentions:
         """Every word that is a term or a misspelling of one."""
         words = _words(texts)
         spellings = words.vocabulary.to_numpy(zero_copy_only=False)
-        matches = np.fromiter(map(self._lexicon.closest, spellings), object, len(spellings))
+        matches = np.fromiter(map(self._closest, spellings), object, len(spellings))
         is_term = matches.astype(bool)
         is_term[is_term] = [word not in self._model.harmless for word in spellings[is_term]]
         places = np.flatnonzero(is_term[words.codes])
@@ -259,7 +257,7 @@ def _suspect_words(sample: DataFrame) -> list[str]:
     if not 0 < n_toxic < n_rows:
         return []
     rate, n, toxic = n_toxic / n_rows, F.sum("n"), F.sum("toxic")
-    stands_out = toxic - n * rate > _MIN_Z * F.sqrt(n * rate * (1 - rate))
+    stands_out = (toxic > 1) & (toxic - n * rate > _MIN_Z * F.sqrt(n * rate * (1 - rate)))
     matters = toxic * (1 - rate) >= _MIN_ODDS_RATIO * (n - toxic) * rate
     words = sample.mapInArrow(count, "word string, n long, toxic long").groupBy("word")
     suspects = words.agg((stands_out & matters).alias("suspect")).where("suspect")
@@ -267,52 +265,75 @@ def _suspect_words(sample: DataFrame) -> list[str]:
     return sorted(set(suspects.toArrow()["word"].to_pylist()).difference(cues))
 
 
-def _fitted(draft: ToxicityModel, cases: pa.Table) -> ToxicityModel:
-    """Fit weights and curve to the ``count`` of sampled rows with each label and mentions."""
-    lists = cases["mentions"].combine_chunks()
-    columns = (column.to_numpy(zero_copy_only=False) for column in lists.flatten().flatten())
-    found = _Mentions(owners(lists.value_lengths().to_numpy()), *columns)
-    toxic, count = np.asarray(cases["toxic"], bool), cases["count"].to_numpy()
-
-    misspelled = found.where((found.edits > 0) & (found.odds >= 1))
-    uses, abuses = Counter(misspelled.word), Counter(misspelled.word[toxic[misspelled.text]])
-    harmless = {word for word in uses if 2 * abuses[word] <= uses[word]}
+def _cases(sample: DataFrame, model: ToxicityModel, misspelled: bool) -> tuple:
+    """The sample's distinct cases: their mentions, their labels and their counts of rows."""
 
-    terms, term = np.unique(found.term, return_inverse=True)
-    credit, blame = _shared_credit(found, term, toxic)
-    earned, lost = np.bincount(term, credit), np.bincount(term, blame)
-    weights = dict(zip(terms, (earned / (earned + lost + 1)).tolist(), strict=True))
-    kept = {term: weight for term, weight in weights.items() if weight >= _MIN_WEIGHT}
-    harmless |= draft.weights.keys() - kept.keys()
-    near = filter(None, map(FuzzyLexicon(kept).closest, harmless))
-    lookalikes = dict(Counter(term for _, term in near))
+    def start():
+        finder = _Finder(model, misspelled)
+        return lambda texts: finder.mentions(texts).by_text(len(texts))
 
-    # The curve is for unseen documents, so each case is weighed as if it had not been learned from.
-    _, pair = np.unique(found.text * len(terms) + term, return_inverse=True)
-    earned = np.maximum(earned[term] - np.bincount(pair, credit)[pair], 0)
-    lost = lost[term] - np.bincount(pair, blame)[pair]
-    heeded = np.array([word not in harmless for word in found.word], bool)
-    unseen = (earned / (earned + lost + 1))[heeded]
-    evidence = found.where(heeded).evidence(unseen, lookalikes, len(toxic))
-    intercept, slope = _logistic_fit(evidence, toxic, count, (draft.intercept, draft.slope))
-    return ToxicityModel(kept, frozenset(harmless), lookalikes, draft.context, intercept, slope)
+    kind = "array<struct<word: string, term: string, edits: bigint, odds: double>>"
+    rows = sample.select("toxic", over_texts("text", kind, start).alias("mentions"))
+    cases = rows.groupBy("toxic", "mentions").count().toArrow()
+    lists = cases["mentions"].combine_chunks()
+    columns = (column.to_pandas().to_numpy() for column in lists.flatten().flatten())
+    found = _Mentions(owners(lists.value_lengths().to_numpy()), *columns)
+    return found, np.asarray(cases["toxic"], bool), cases["count"].to_numpy()
 
 
-def _shared_credit(found: _Mentions, term: np.ndarray, toxic: np.ndarray) -> list[np.ndarray]:
+class _Credit:
     """How much each mention speaks for its term being abuse, and how much against.
 
     A toxic document shares one unit among its mentions by their terms' weights, which is repeated
     until words that merely stand beside abuse have lost their share. A plain mention in a clean
     document counts one unit against.
     """
-    plain = (found.edits == 0) * np.minimum(found.odds, 1)
-    blame, weight = plain * ~toxic[found.text], np.ones(len(term))
-    for _ in range(_CREDIT_ROUNDS):
-        claim = plain * toxic[found.text] * weight
-        credit = claim / np.maximum(np.bincount(found.text, claim)[found.text], 1e-12)
-        earned = np.bincount(term, credit)
-        weight = (earned / (earned + np.bincount(term, blame) + 1))[term]
-    return [credit, blame]
+
+    def __init__(self, found: _Mentions, toxic: np.ndarray):
+        self._terms, self._term = np.unique(found.term, return_inverse=True)
+        self._text = found.text
+        plain = (found.edits == 0) * np.minimum(found.odds, 1)
+        self._blame, weight = plain * ~toxic[found.text], np.ones(len(self._terms))
+        for _ in range(_CREDIT_ROUNDS):
+            claim = plain * toxic[found.text] * weight[self._term]
+            self._credit = claim / np.maximum(np.bincount(found.text, claim)[found.text], 1e-12)
+            weight = self._weight(*self._sums(self._term))
+
+    def weights(self) -> dict[str, float]:
+        """The terms that have any weight to speak of."""
+        weighed = zip(self._terms, self._weight(*self._sums(self._term)).tolist(), strict=True)
+        return {term: weight for term, weight in weighed if weight >= _MIN_WEIGHT}
+
+    def weights_from_others(self) -> np.ndarray:
+        """For each mention, the weight that all other documents give its term."""
+        _, own = np.unique(self._text * len(self._terms) + self._term, return_inverse=True)
+        others = self._sums(self._term)[:, self._term] - self._sums(own)[:, own]
+        return self._weight(*np.maximum(others, 0))
+
+    def _sums(self, group: np.ndarray) -> np.ndarray:
+        return np.stack([np.bincount(group, self._credit), np.bincount(group, self._blame)])
+
+    @staticmethod
+    def _weight(credit: np.ndarray, blame: np.ndarray) -> np.ndarray:
+        return credit / (credit + blame + 1)
+
+
+def _fitted(
+    draft: ToxicityModel, found: _Mentions, toxic: np.ndarray, count: np.ndarray
+) -> ToxicityModel:
+    """Add the harmless words and the curve to a lexicon."""
+    misspelled = found.where((found.edits > 0) & (found.odds >= 1))
+    uses, abuses = Counter(misspelled.word), Counter(misspelled.word[toxic[misspelled.text]])
+    near = dict(zip(misspelled.word, misspelled.term, strict=True))
+    harmless = frozenset(word for word in uses if 2 * abuses[word] <= uses[word])
+    lookalikes = dict(Counter(near[word] for word in harmless))
+
+    # The curve is for unseen documents, so each case is weighed as if it had not been learned from.
+    heeded = np.array([word not in harmless for word in found.word], bool)
+    weights = _Credit(found, toxic).weights_from_others()
+    evidence = found.where(heeded).evidence(weights[heeded], lookalikes, len(toxic))
+    curve = _logistic_fit(evidence, toxic, count, (draft.intercept, draft.slope))
+    return ToxicityModel(draft.weights, harmless, lookalikes, draft.context, *curve)
 
 
 def _logistic_fit(x: np.ndarray, y: np.ndarray, count: np.ndarray, prior: tuple) -> list[float]:
