@@ -39,14 +39,10 @@ ADDRESSING_WORDS = "you your yourself tu toi vous dich dir bist euch eres usted
 _OPENING, _CLOSING = "“", "”"
 _QUOTES = "\"'“”„‘’«»"
 
-# A word is tried as a term if it makes toxicity this many times likelier, with this z-score.
-_MIN_ODDS_RATIO, _MIN_Z = 6, 3.5
-
 # Each edit leaves this share of a term's weight.
 _PER_EDIT = 0.9
 
 _CREDIT_ROUNDS = 8
-_MIN_WEIGHT = 0.02
 _NEWTON_STEPS, _RIDGE = 50, 0.1
 
 
@@ -66,6 +62,19 @@ class Context:
     addressed: float = 4.0
 
 
+@dataclass(frozen=True)
+class TermTest:
+    """When a word of the labelled sample enters the lexicon.
+
+    It must stand in more than one toxic document, raise the odds of toxicity by ``odds_ratio`` with
+    a z-score over ``z``, and keep a ``weight`` once the other terms have had their share.
+    """
+
+    odds_ratio: float = 6.0
+    z: float = 3.5
+    weight: float = 0.02
+
+
 @dataclass(frozen=True)
 class ToxicityModel:
     """``weights`` gives each lower-case term the chance that a plain mention of it is abuse.
@@ -86,22 +95,24 @@ def learn_toxicity(
     labelled: DataFrame,
     *,
     context: Context = Context(),
+    test: TermTest = TermTest(),
     max_training_bytes: int = MAX_TRAINING_BYTES,
 ) -> ToxicityModel:
     """Learn terms, their weights and the curve from a sample of ``text`` with ``toxic`` 0 or 1.
 
-    Rows with a null or any other label teach nothing, and a repeated row counts each time.
+    Rows with a null or any other label teach nothing, and copies of a text count once.
     ``doc_id`` only serves to draw the sample. Unless both labels occur, the lexicon is empty.
     """
     labelled = labelled.where(F.col("toxic").isin(0, 1)).select(
         "doc_id", readable("text").alias("text"), (F.col("toxic") == 1).alias("toxic")
     )
-    sample = bounded_sample(materialize(labelled, "labelled"), max_training_bytes, F.lit(0))
+    sample = bounded_sample(labelled, max_training_bytes, F.lit(0))
+    sample = materialize(sample.select("text", "toxic").distinct(), "sample")
 
     # Most suspects only stand beside abuse. They are weeded out before misspellings are sought.
-    suspects = ToxicityModel(dict.fromkeys(_suspect_words(sample), 1.0), context=context)
-    found, toxic, _ = _cases(sample, suspects, misspelled=False)
-    draft = replace(suspects, weights=_Credit(found, toxic).weights())
+    suspects = ToxicityModel(dict.fromkeys(_suspect_words(sample, test), 1.0), context=context)
+    credit = _Credit(*_cases(sample, suspects, misspelled=False))
+    draft = replace(suspects, weights=credit.weights(test.weight))
     return _fitted(draft, *_cases(sample, draft, misspelled=True))
 
 
@@ -240,7 +251,7 @@ def _context_odds(words: Words, places: np.ndarray, context: Context) -> np.ndar
     )
 
 
-def _suspect_words(sample: DataFrame) -> list[str]:
+def _suspect_words(sample: DataFrame, test: TermTest) -> list[str]:
     """The words that stand in clearly more of the toxic documents than chance would have it."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -257,8 +268,8 @@ def _suspect_words(sample: DataFrame) -> list[str]:
     if not 0 < n_toxic < n_rows:
         return []
     rate, n, toxic = n_toxic / n_rows, F.sum("n"), F.sum("toxic")
-    stands_out = (toxic > 1) & (toxic - n * rate > _MIN_Z * F.sqrt(n * rate * (1 - rate)))
-    matters = toxic * (1 - rate) >= _MIN_ODDS_RATIO * (n - toxic) * rate
+    stands_out = (toxic > 1) & (toxic - n * rate > test.z * F.sqrt(n * rate * (1 - rate)))
+    matters = toxic * (1 - rate) >= test.odds_ratio * (n - toxic) * rate
     words = sample.mapInArrow(count, "word string, n long, toxic long").groupBy("word")
     suspects = words.agg((stands_out & matters).alias("suspect")).where("suspect")
     cues = [_OPENING, _CLOSING, *REPORTING_WORDS, *ADDRESSING_WORDS]
@@ -289,29 +300,32 @@ class _Credit:
     document counts one unit against.
     """
 
-    def __init__(self, found: _Mentions, toxic: np.ndarray):
+    def __init__(self, found: _Mentions, toxic: np.ndarray, count: np.ndarray):
         self._terms, self._term = np.unique(found.term, return_inverse=True)
-        self._text = found.text
+        self._text, self._count = found.text, count[found.text]
         plain = (found.edits == 0) * np.minimum(found.odds, 1)
         self._blame, weight = plain * ~toxic[found.text], np.ones(len(self._terms))
         for _ in range(_CREDIT_ROUNDS):
             claim = plain * toxic[found.text] * weight[self._term]
             self._credit = claim / np.maximum(np.bincount(found.text, claim)[found.text], 1e-12)
-            weight = self._weight(*self._sums(self._term))
+            weight = self._weight(*self._totals())
 
-    def weights(self) -> dict[str, float]:
-        """The terms that have any weight to speak of."""
-        weighed = zip(self._terms, self._weight(*self._sums(self._term)).tolist(), strict=True)
-        return {term: weight for term, weight in weighed if weight >= _MIN_WEIGHT}
+    def weights(self, at_least: float) -> dict[str, float]:
+        """The terms that reach a weight."""
+        weighed = zip(self._terms, self._weight(*self._totals()).tolist(), strict=True)
+        return {term: weight for term, weight in weighed if weight >= at_least}
 
     def weights_from_others(self) -> np.ndarray:
         """For each mention, the weight that all other documents give its term."""
         _, own = np.unique(self._text * len(self._terms) + self._term, return_inverse=True)
-        others = self._sums(self._term)[:, self._term] - self._sums(own)[:, own]
+        others = self._totals()[:, self._term] - self._sums(own, 1)[:, own]
         return self._weight(*np.maximum(others, 0))
 
-    def _sums(self, group: np.ndarray) -> np.ndarray:
-        return np.stack([np.bincount(group, self._credit), np.bincount(group, self._blame)])
+    def _totals(self) -> np.ndarray:
+        return self._sums(self._term, self._count)
+
+    def _sums(self, group: np.ndarray, times: np.ndarray | int) -> np.ndarray:
+        return np.stack([np.bincount(group, each * times) for each in (self._credit, self._blame)])
 
     @staticmethod
     def _weight(credit: np.ndarray, blame: np.ndarray) -> np.ndarray:
@@ -330,7 +344,7 @@ def _fitted(
 
     # The curve is for unseen documents, so each case is weighed as if it had not been learned from.
     heeded = np.array([word not in harmless for word in found.word], bool)
-    weights = _Credit(found, toxic).weights_from_others()
+    weights = _Credit(found, toxic, count).weights_from_others()
     evidence = found.where(heeded).evidence(weights[heeded], lookalikes, len(toxic))
     curve = _logistic_fit(evidence, toxic, count, (draft.intercept, draft.slope))
     return ToxicityModel(draft.weights, harmless, lookalikes, draft.context, *curve)

@@ -31,7 +31,8 @@ def with_drawn_labels(
     labels = labels.select("doc_id", column).dropna()
     is_drawn = F.pmod(F.xxhash64("doc_id"), F.lit(max(labels.count(), 1))) < max_labels
     drawn = labels.where(is_drawn).groupBy("doc_id").agg(F.max(column).alias(column))
-    return documents.drop(column).join(broadcast_if_few(drawn, 2 * max_labels), "doc_id")
+    joined = documents.drop(column).join(broadcast_if_few(drawn, 2 * max_labels), "doc_id")
+    return materialize(joined, "labelled")
 
 
 def bounded_sample(labelled: DataFrame, max_bytes: int, stratum: Column) -> DataFrame:

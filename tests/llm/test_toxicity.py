@@ -110,3 +110,12 @@ def test_held_out_labels_change_no_score(spark, sample_dir, tmp_path):
         for folder in (sample_dir, tmp_path)
     )
     assert after == pytest.approx(before)
+
+
+def test_copies_of_one_toxic_text_and_an_ambiguous_word_mislead_nobody(spark):
+    rows = [(i, f"{prose(i, 9)} idiot {'clown' * (i < 30)}", 1) for i in range(60)]
+    rows += [(i, f"{prose(i, 9)} {'clown' * (i < 90)}", 0) for i in range(60, 600)]
+    rows += [(i, "lovely garden idiot", 1) for i in range(600, 900)]
+    learned = learn_toxicity(inline_table(spark, rows, LABELLED))
+    scored = score_toxicity(documents(spark, ["lovely garden", "clown", "idiot"]), learned)
+    assert rows_of(scored.select("doc_id", "predicted")) == [(0, 0), (1, 0), (2, 1)]
