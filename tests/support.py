@@ -125,7 +125,9 @@ def rows_read_by(spark, action):
     first_stage = context.dagScheduler().nextStageId()
     action()
     context.listenerBus().waitUntilEmpty()
-    stages = range(first_stage, context.dagScheduler().nextStageId())
+    # Spark soon forgets the stages that it skipped, which read nothing.
+    numbers = range(first_stage, context.dagScheduler().nextStageId())
+    stages = filter(spark.sparkContext.statusTracker().getStageInfo, numbers)
     return sum(context.statusStore().lastStageAttempt(stage).inputRecords() for stage in stages)
 
 

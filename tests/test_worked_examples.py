@@ -51,7 +51,17 @@ def test_stray_and_missing_dates_get_the_median_of_their_block(run):
     tickets.append(ticket(summons_number=5000, issue_date=None))
     likely = date(2017, 6, 3)
     found = run("stray_date_repair", tickets=tickets)
-    assert found == [(4, date(2019, 6, 3), likely, 730), (5, None, likely, None)]
+    assert found == [
+        (4, date(2019, 6, 3), likely, 730, "implausible"),
+        (5, None, likely, None, "missing"),
+    ]
+
+
+def test_a_stray_date_that_other_blocks_have_is_a_late_entry(run):
+    early, late = date(2016, 7, 1), date(2018, 6, 1)
+    dated = [*((n, early) for n in (0, 1, 2, 3, 4, 2000)), *((n, late) for n in range(2001, 2005))]
+    tickets = [ticket(summons_number=n, issue_date=day) for n, day in dated]
+    assert run("stray_date_repair", tickets=tickets) == [(2000, early, late, -700, "late_entry")]
 
 
 def test_days_without_tickets_count_toward_what_is_usual(run):
