@@ -26,6 +26,8 @@ _VEHICLE_ATTRIBUTES = {
     "vehicle_make": [],
 }
 
+_MONTH_DAYS = 31
+
 
 def state_frequency(spark: SparkSession, data_dir: str, *, year: int = REPORT_YEAR) -> DataFrame:
     """Count the year's tickets per registration state as written, largest first.
@@ -101,8 +103,9 @@ def stray_date_repair(
     usual = quantiles(histogram, "block", "issue_date", {"likely_date": 0.5}, total().alias("n"))
     usual = materialize(usual.where(F.col("n") >= min_tickets), "usual_dates")
 
-    span = usual.agg(F.struct(F.min("likely_date") - 31, F.max("likely_date") + 31)).scalar()
-    in_span = F.col("issue_date").between(span["col1"], span["col2"])
+    ends = (F.min("likely_date").alias("first"), F.max("likely_date").alias("last"))
+    span = usual.agg(F.struct(*ends)).scalar()
+    in_span = F.col("issue_date").between(span["first"] - _MONTH_DAYS, span["last"] + _MONTH_DAYS)
     reason = F.when(in_span, "late_entry").when(~in_span, "implausible").otherwise("missing")
     days_off = F.datediff("issue_date", "likely_date")
     return (

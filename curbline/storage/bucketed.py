@@ -105,6 +105,7 @@ class BucketedTables:
 
     def pending(self, table: str, buckets: Collection[int] | None = None) -> DataFrame:
         """The rows that were added since their bucket was last written."""
+        # The snapshot that ``create`` publishes is the only commit without them.
         later = [c for c in self._log.current() if c.number > 0 or not c.is_snapshot]
         return self._scan(table, [commit.path(f"pending_{table}") for commit in later], buckets)
 

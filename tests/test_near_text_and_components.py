@@ -1,8 +1,6 @@
 import random
 from itertools import combinations, pairwise
 
-import pytest
-
 from curbline.operators.components import connected_components
 from curbline.operators.near_text import commoner_neighbor, substitution_links
 from curbline.sources.local import inline_table
