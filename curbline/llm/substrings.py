@@ -11,8 +11,8 @@ The documents are dealt into small shards once, and each shard is then read thre
 3. Each shard compiles the confirmed passages that it holds into an automaton, and streams all its
    documents through it to locate their occurrences.
 
-A shard sends one short row for an anchor or passage however often it holds it, so even one that
-is in every document weighs no more than there are shards.
+A shard sends one short row for an anchor or passage however often it holds it, among some 45,000
+rows in all. So even one that is in every document is only that small a share of a shuffle.
 """
 
 import math
@@ -106,8 +106,8 @@ def _recurring(anchors: DataFrame) -> DataFrame:
 def _confirmed(passages: DataFrame) -> DataFrame:
     everywhere = Window.partitionBy("digest")
     turn = F.row_number().over(everywhere.orderBy(F.asc_nulls_last("doc_id"), "shard"))
-    counted = passages.withColumns({"is_first": turn == 1, "n": F.sum("n").over(everywhere)})
-    return counted.where(F.col("n") > 1).select("shard", "place", "size", "is_first")
+    counted = passages.withColumns({"is_first": turn == 1, "in_all": F.sum("n").over(everywhere)})
+    return counted.where(F.col("in_all") > 1).select("shard", "place", "size", "n", "is_first")
 
 
 @dataclass(frozen=True)
@@ -136,7 +136,8 @@ class _Shard:
         """How many runs have each anchor and context."""
         runs = self._runs()
         found = pa.table({"anchor": runs.anchor, "context": runs.context})
-        counted = found.group_by(found.column_names, use_threads=False).aggregate([([], "count_all")])
+        groups = found.group_by(found.column_names, use_threads=False)
+        counted = groups.aggregate([([], "count_all")])
         return _of_shard(shard, counted.rename_columns({"count_all": "n"}))
 
     def passages(self, shard: pa.Scalar, recurring: pa.Table) -> pa.Table:
@@ -154,7 +155,7 @@ class _Shard:
 
     def without_repeats(self, confirmed: pa.Table) -> pa.Table:
         """The documents without any occurrence of a confirmed passage but the very first."""
-        places, sizes, is_first = (np.asarray(confirmed[c]) for c in ("place", "size", "is_first"))
+        places, sizes, is_first = self._joined(confirmed.sort_by("place"))
         covering = np.zeros(len(self.words.codes) + 1, np.int64)
         for starts, passage in self._occurrences(places, sizes):
             later = ~is_first[passage] | (starts != places[passage])
@@ -194,6 +195,15 @@ class _Shard:
         order = np.argsort(places)
         return places[order], windows[order] + self.window - 1
 
+    def _joined(self, confirmed: pa.Table) -> tuple[np.ndarray, ...]:
+        """Join passages that run into each other and occur only once here, which saves states."""
+        places, sizes, n, is_first = map(np.asarray, confirmed.drop_columns("shard").columns)
+        ends = places + sizes
+        opens = changes(is_first, n, self.words.text_at(places)) | (n > 1)
+        opens[1:] |= places[1:] != ends[:-1] - self.window + 1
+        first = np.flatnonzero(opens)
+        return places[first], np.maximum.reduceat(ends, first) - places[first], is_first[first]
+
     def _occurrences(self, places: np.ndarray, sizes: np.ndarray) -> Iterator[tuple]:
         """The places where the given passages occur, and which of them occurs at each."""
         spelled, width = _spelled(self.words)
