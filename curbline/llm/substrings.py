@@ -61,7 +61,8 @@ def remove_repeats(
     Earlier is under a smaller ``doc_id``, or further up in the same document, and is judged on the
     input. Words are separated by ASCII white space and compared exactly. Returns ``doc_id``, the
     ``text`` that is left with its own spacing, the columns named in ``carry``, ``n_words``,
-    ``n_removed`` and ``removed``: half-open ranges of word numbers. Other columns are ignored.
+    ``n_removed`` and ``removed``: half-open ranges of word numbers. Other columns are ignored,
+    and so is a carried one that has the name of any of these.
 
     A null text stays null and has no words. A null id comes after all others. Rows that are equal
     in id and text are one document, returned once. Different texts under one id are documents of
@@ -69,6 +70,8 @@ def remove_repeats(
     """
     if window < 1:
         raise ValueError("A window needs at least one word")
+    added = StructType.fromDDL(_RESULT)
+    carry = [name for name in carry if name not in ("doc_id", "text", *added.names)]
     sharded = _sharded(documents.select("doc_id", "text", *carry), shard_bytes)
     shards = sharded.groupBy("shard")
 
@@ -82,7 +85,7 @@ def remove_repeats(
     )
     return shards.cogroup(_confirmed(passages).groupBy("shard")).applyInArrow(
         lambda rows, confirmed: _Shard(rows, window).without_repeats(confirmed),
-        StructType([*sharded.schema["row"].dataType, *StructType.fromDDL(_RESULT)]).toNullable(),
+        StructType([*sharded.schema["row"].dataType, *added]).toNullable(),
     )
 
 

@@ -2,7 +2,6 @@ import random
 import re
 
 import pytest
-from pyspark.sql import functions as F
 
 from curbline.llm import jobs, jobs_sql, substrings
 from curbline.llm.substrings import remove_repeats
@@ -72,7 +71,8 @@ def test_no_window_runs_from_one_document_into_the_next(spark):
 
 def test_what_stays_keeps_its_spacing_and_its_columns(spark):
     table = documents(spark, ["a  b\nc ", "x\ty a b c\n\nz", "w\na\nb\nc", None, ""])
-    cut = remove_repeats(table.withColumn("shard", F.lit("theirs")), window=3, carry=["shard"])
+    theirs = ["shard", "n_words"]
+    cut = remove_repeats(with_clashes(table, *theirs), window=3, carry=theirs)
     texts = ["a  b\nc ", "x\ty z", "w", None, ""]
     assert [row[1:3] for row in rows_of(cut)] == [(text, "theirs") for text in texts]
 
