@@ -15,7 +15,7 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer, decoders, models, pre_tokenizers
 
@@ -79,29 +79,34 @@ def load_tokenizer(path: str) -> Tokenizer:
     return tokenizer
 
 
-def encode(documents: DataFrame, tokenizer: Tokenizer, *, offsets: bool = True) -> DataFrame:
-    """Add or replace ``token_ids`` of each whole ``text``, and ``token_starts`` and ``token_ends``.
+def encode(
+    documents: DataFrame, tokenizer: Tokenizer, *, offsets: bool = True, decoded: bool = False
+) -> DataFrame:
+    """Add or replace ``token_ids``, the ids of each row's whole ``text``, repeated or not.
 
-    The last two are half-open offsets in characters; tokens that split a character all cover it.
-    Null is encoded as empty text, and the spelling of a special token as ordinary text. Each row
-    is encoded by itself, repeated or not.
+    ``offsets`` adds ``token_starts`` and ``token_ends``, half-open and in characters; tokens that
+    split a character all cover it. ``decoded`` adds the ``decoded_bytes`` that ``decode`` would,
+    without a second Python worker. Null is encoded as empty text, and the spelling of a special
+    token as ordinary text.
     """
     own_encoder = share_encoder(documents.sparkSession, tokenizer)
-    names = ["token_ids", "token_starts", "token_ends"] if offsets else ["token_ids"]
+    lists = ["token_ids", "token_starts", "token_ends"] if offsets else ["token_ids"]
+    kinds = dict.fromkeys(lists, "array<int>") | ({"decoded_bytes": "binary"} if decoded else {})
 
     def start():
         encoder = own_encoder()
 
         def work(texts: pa.Array) -> pa.Array:
             ids = encoder.encode(texts)
-            spans = encoder.character_spans(texts, ids) if offsets else ()
-            return pa.StructArray.from_arrays([ids, *spans], names)
+            spans = encoder.character_spans(texts, ids) if offsets else []
+            data = [_decode(ids, encoder.tokens)] if decoded else []
+            return pa.StructArray.from_arrays([ids, *spans, *data], list(kinds))
 
         return work
 
-    encoded = over_texts("text", ", ".join(f"{name} array<int>" for name in names), start)
+    encoded = over_texts("text", ", ".join(map(" ".join, kinds.items())), start)
     return documents.withColumn("token_ids", encoded).withColumns(
-        {name: F.col("token_ids")[name] for name in names}
+        {name: F.col("token_ids")[name] for name in kinds}
     )
 
 
@@ -119,8 +124,9 @@ def decode(rows: DataFrame, tokenizer: Tokenizer) -> DataFrame:
             for some in slices(lists.value_lengths().fill_null(0).to_numpy() + 1, SLICE_BYTES):
                 yield _decode(lists[some], shared.value)
 
+    as_text = F.make_valid_utf8(F.col("decoded_bytes").cast("string"))
     decoded = rows.withColumn("decoded_bytes", F.arrow_udf(work, "binary")("token_ids"))
-    return decoded.withColumn("decoded_text", _as_text(F.col("decoded_bytes")))
+    return decoded.withColumn("decoded_text", as_text)
 
 
 def token_bytes(tokenizer: Tokenizer) -> pa.Array:
@@ -145,6 +151,7 @@ class Encoder:
 
     def __init__(self, tokenizer: Tokenizer, tokens: pa.Array, remembered: dict[bytes, bytes]):
         tokenizer.encode_special_tokens = True
+        self.tokens = tokens
         self._tokenizer = tokenizer
         self._token_sizes = byte_lengths(tokens.fill_null(b""))
         self._remembered = remembered
@@ -220,10 +227,6 @@ def _decode(lists: pa.Array, tokens: pa.Array) -> pa.Array:
     return pc.binary_join(parts, b"")
 
 
-def _as_text(data: Column) -> Column:
-    return F.make_valid_utf8(data.cast("string"))
-
-
 def _from_ranks(ranks: Mapping[bytes, int]) -> Tokenizer:
     characters = byte_characters()
 

@@ -140,16 +140,13 @@ def bpe_round_trip(
     """Encode every document and decode it again, with digests of the ids and of the bytes."""
     tokenizer = bpe.load_tokenizer(vocabulary or bpe.tokenizer_file(MULTILINGUAL_VOCABULARY))
     documents = read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")
-    encoded = bpe.encode(documents, tokenizer).select(
-        "doc_id", "token_ids", F.zeroifnull(F.array_max("token_ends")).alias("n_characters")
-    )
     listed = F.array_join(F.col("token_ids").cast("array<string>"), ",")
-    return bpe.decode(encoded, tokenizer).select(
+    return bpe.encode(documents, tokenizer, decoded=True).select(
         "doc_id",
         F.size("token_ids").cast("bigint").alias("n_tokens"),
         F.sha2(listed, 256).alias("ids_sha256"),
         F.sha2("decoded_bytes", 256).alias("decoded_sha256"),
-        "n_characters",
+        F.zeroifnull(F.array_max("token_ends")).alias("n_characters"),
     )
 
 
