@@ -61,16 +61,18 @@ def drop_near_duplicates(
     It is that with the smallest ``doc_id``, null coming last. A hash of the text decides between
     equal ids, and of rows that are equal in id and text any one stays.
     """
-    identity = F.struct(
-        F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.xxhash64("text").alias("digest")
-    )
-    marked = documents.select(
-        "doc_id", identity.alias("identity"), fingerprint("text", shingle_words).alias("node")
-    )
-    groups = group_fingerprints(marked, **linking)
-    kept = groups.groupBy("component").agg(F.min("identity").alias("identity"))
-    rows = documents.select(identity.alias("identity"), F.struct("*").alias("row"))
-    return rows.dropDuplicates(["identity"]).join(kept, "identity").select("row.*")
+    identity = {
+        "unnamed": F.isnull("doc_id"),
+        "id": F.zeroifnull("doc_id"),
+        "digest": F.xxhash64("text"),
+    }
+    keys = [value.alias(name) for name, value in identity.items()]
+    marked = documents.select("doc_id", *keys, fingerprint("text", shingle_words).alias("node"))
+    groups = group_fingerprints(marked, **linking).groupBy("component")
+    kept = groups.agg(F.min(F.struct(*identity)).alias("first")).select("first.*")
+    # One shuffle of the rows serves both to drop their repeats and to join them.
+    rows = documents.select(*keys, F.struct("*").alias("row")).dropDuplicates(list(identity))
+    return rows.join(kept, list(identity)).select("row.*")
 
 
 def group_fingerprints(

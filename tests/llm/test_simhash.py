@@ -81,3 +81,11 @@ def test_one_row_of_each_group_stays_whatever_the_ids(spark):
 
 def test_an_empty_table(spark):
     assert rows_of(simhash.near_duplicate_groups(documents(spark, []))) == []
+
+
+def test_dropping_shuffles_the_texts_only_once(spark, sample_dir, capsys):
+    table = jobs.read_corpus_table(spark, sample_dir, "documents")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        simhash.drop_near_duplicates(table).explain()
+    above_the_texts = capsys.readouterr().out.split("FileScan")[0]
+    assert "SortMergeJoin" in above_the_texts and above_the_texts.count("Exchange") == 1
