@@ -61,14 +61,15 @@ def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
     ``round_trip`` tells whether decoding them gives the text back.
     """
     tokenizer = bpe.load_tokenizer(bpe.tokenizer_file(MULTILINGUAL_VOCABULARY))
-    encoded = bpe.encode(docs.select(*DOCUMENT_COLUMNS), tokenizer, offsets=False)
-    return bpe.decode(encoded, tokenizer).select(
+    encoded = bpe.encode(docs.select(*DOCUMENT_COLUMNS), tokenizer, offsets=False, decoded=True)
+    text_bytes = F.coalesce("text", F.lit("")).cast("binary")
+    return encoded.select(
         "doc_id",
         "lang",
         "source",
         "token_ids",
         F.size("token_ids").cast("bigint").alias("n_tokens"),
-        (F.col("decoded_text") == F.coalesce("text", F.lit(""))).alias("round_trip"),
+        (F.col("decoded_bytes") == text_bytes).alias("round_trip"),
     )
 
 
