@@ -17,8 +17,12 @@ from curbline.operators.components import connected_components
 from curbline.operators.skew import lookup
 from curbline.storage.scratch import materialize
 
-# How many members a slice has on average. It shapes tasks, never results.
-SLICE_MEMBERS = 512
+# The bound on how many members a slice has on average. It shapes tasks, never results.
+SLICE_MEMBERS = 20_000
+
+# Every further slice copies the whole bucket once more. So below that bound, their number grows
+# only with the square root of a bucket's size in these units.
+_UNCUT_MEMBERS = 64
 
 _PAIRS_AT_ONCE = 2**20
 
@@ -31,11 +35,12 @@ def tiled(members: DataFrame, slice_members: int = SLICE_MEMBERS) -> DataFrame:
 
     A member that is ``at_home`` meets all others of its bucket. Two that are not never meet.
     """
+    n_slices = F.greatest(F.sqrt(F.col("n") / _UNCUT_MEMBERS), F.col("n") / slice_members)
     crowds = (
         members.groupBy("bucket")
         .agg(F.count("*").alias("n"), F.bool_or("at_home").alias("inhabited"))
         .where((F.col("n") > 1) & F.col("inhabited"))
-        .select("bucket", F.ceil(F.col("n") / slice_members).alias("slices"))
+        .select("bucket", F.ceil(n_slices).alias("slices"))
     )
     own, other = F.col("slice"), F.col("other")
     return (
