@@ -26,8 +26,8 @@ _UNCUT_MEMBERS = 64
 
 _PAIRS_AT_ONCE = 2**20
 
-# Given some members and the row numbers of pairs of them, tells which pairs are links.
-Verifier = Callable[[pa.RecordBatch, np.ndarray, np.ndarray], np.ndarray]
+# Given the row numbers of pairs of members, tells which pairs pass.
+PairTest = Callable[[np.ndarray, np.ndarray], np.ndarray]
 
 
 def tiled(members: DataFrame, slice_members: int = SLICE_MEMBERS) -> DataFrame:
@@ -55,7 +55,20 @@ def tiled(members: DataFrame, slice_members: int = SLICE_MEMBERS) -> DataFrame:
     )
 
 
-def verified_links(tiles: DataFrame, verify: Verifier) -> DataFrame:
+def screened(tiles: DataFrame, test_of: Callable[[pa.RecordBatch], PairTest]) -> DataFrame:
+    """Only those members of each tile that pass a test together with somebody they meet there."""
+
+    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for members in _in_whole_tiles(batches):
+            paired = np.zeros(members.num_rows, bool)
+            for left, right in _passing(members, test_of(members)):
+                paired[left] = paired[right] = True
+            yield members.filter(paired)
+
+    return _by_tile(tiles).mapInArrow(work, tiles.schema)
+
+
+def verified_links(tiles: DataFrame, test_of: Callable[[pa.RecordBatch], PairTest]) -> DataFrame:
     """Verify all pairs of each tile, and store what the links mean for each linked ``node``.
 
     ``root`` is a node that it reaches through them, and ``n_links`` sums the column ``copies`` of
@@ -64,12 +77,11 @@ def verified_links(tiles: DataFrame, verify: Verifier) -> DataFrame:
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for members in _in_whole_tiles(batches):
-            for left, right in _meetings(members):
-                linked = verify(members, left, right)
-                yield _summary(members, left[linked], right[linked])
+            for left, right in _passing(members, test_of(members)):
+                yield _summary(members, left, right)
 
-    together = tiles.repartition("bucket", "tile").sortWithinPartitions("bucket", "tile")
-    return materialize(together.mapInArrow(work, "node long, root long, n_links long"), "links")
+    links = _by_tile(tiles).mapInArrow(work, "node long, root long, n_links long")
+    return materialize(links, "links")
 
 
 def with_component_ids(rows: DataFrame, links: DataFrame, id_column: str) -> DataFrame:
@@ -92,6 +104,10 @@ def with_component_ids(rows: DataFrame, links: DataFrame, id_column: str) -> Dat
     return named.withColumn("component_id", F.coalesce("component_id", id_column))
 
 
+def _by_tile(tiles: DataFrame) -> DataFrame:
+    return tiles.repartition("bucket", "tile").sortWithinPartitions("bucket", "tile")
+
+
 def _tile_starts(members: pa.RecordBatch) -> np.ndarray:
     return np.flatnonzero(changes(members["bucket"].to_numpy(), members["tile"].to_numpy()))
 
@@ -106,8 +122,8 @@ def _in_whole_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
     yield from unfinished
 
 
-def _meetings(members: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Row numbers of pairs in one tile, with the left one at home, a bounded number at a time."""
+def _passing(members: pa.RecordBatch, test: PairTest) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Row numbers of a tile's pairs that pass, the left one at home, a bounded number at a time."""
     starts = _tile_starts(members)
     sizes = np.diff(starts, append=members.num_rows)
     side = members["side"].to_numpy()
@@ -118,7 +134,9 @@ def _meetings(members: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]
         right = ranges(starts[tile[some]], sizes[tile[some]])
         # Where two slices meet, their sides are -1 and 1. A slice meets itself as side 0.
         facing = (side[left] == -side[right]) & (left != right)
-        yield left[facing], right[facing]
+        left, right = left[facing], right[facing]
+        passed = test(left, right)
+        yield left[passed], right[passed]
 
 
 def _summary(members: pa.RecordBatch, left: np.ndarray, right: np.ndarray) -> pa.RecordBatch:

@@ -4,6 +4,9 @@ A vector is rotated by rounds of random signs and the fast Hadamard transform, a
 signed axis that it then lies closest to. Several such hashes make its home bucket in one table. It
 also probes the buckets that it nearly fell into. Two vectors are candidates if one probes the
 other's home in any table, and their exact cosine decides.
+
+Most candidates meet by chance. So they first compare sketches, the signs of 128 rotated components,
+and a vector is sent only to the buckets where some sketch is close to its own.
 """
 
 import math
@@ -16,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from curbline.llm import buckets
-from curbline.llm.batches import cumulative, ranges, slices
+from curbline.llm.batches import cumulative, cut_bytes, joined_bytes, slices
 from curbline.llm.words import scrambled
 from curbline.operators.counting import frequency
 from curbline.operators.skew import lookup, shuffle_partitions
@@ -30,6 +33,9 @@ RECALL = 0.999
 # With fewer rounds or axes, sparse vectors tie between axes and their near copies are missed.
 _ROTATION_ROUNDS, _MIN_AXES = 4, 64
 
+# A sketch's size in words of 64 bits, and the chance that it turns away a pair at the threshold.
+_SKETCH_WORDS, _SKETCH_MISS = 2, 1e-7
+
 _COMPONENTS_AT_ONCE = 2**17
 _BUCKETS_PER_VECTOR = 16
 _TRIAL_PAIRS = 2_000
@@ -61,16 +67,20 @@ class CrossPolytope:
         missed = np.clip(1 - found, 1 / _TRIAL_PAIRS, 1 - 1 / _TRIAL_PAIRS)
         return replace(family, tables=math.ceil(math.log(1 - recall, missed)))
 
-    def keys(self, vectors: np.ndarray) -> np.ndarray:
+    def keys(self, vectors: np.ndarray, tables: slice = slice(None)) -> np.ndarray:
         """The buckets of each vector by table and probe. The first probe is its home."""
-        n, length = vectors.shape
-        padded = np.zeros((_padded(length), n), np.float32)
-        padded[:length] = _unit(vectors).T
-        shape = (self.tables, self.hashes, _ROTATION_ROUNDS, len(padded), 1)
-        signs = np.random.default_rng(self.seed).choice(np.float32([-1, 1]), shape)
-        salts = scrambled(np.arange(self.tables, dtype=np.uint64) + (length << 32))
-        tables = [self._probed(padded, *table) for table in zip(signs, salts, strict=True)]
-        return np.stack(tables, axis=1).view(np.int64)
+        padded = _padded_columns(vectors)
+        signs = _random_signs(self.seed, (self.tables, self.hashes), len(padded))
+        salts = scrambled(np.arange(self.tables, dtype=np.uint64) + (vectors.shape[1] << 32))
+        chosen = zip(signs[tables], salts[tables], strict=True)
+        return np.stack([self._probed(padded, *table) for table in chosen], axis=1).view(np.int64)
+
+    def sketches(self, vectors: np.ndarray) -> np.ndarray:
+        """Words of bits, each of which differs between two vectors with the chance angle / π."""
+        padded = _padded_columns(vectors)
+        signs = _random_signs(self.seed + 1, (_SKETCH_WORDS,), len(padded))
+        bits = np.hstack([_rotated(padded, rounds)[:, :64] > 0 for rounds in signs])
+        return np.packbits(bits, axis=1).view(np.uint64)
 
     def _probed(self, padded: np.ndarray, signs: np.ndarray, salt: np.uint64) -> np.ndarray:
         """The likeliest buckets of one table: those whose axes fall least short of the closest."""
@@ -139,6 +149,13 @@ def hadamard(columns: np.ndarray) -> np.ndarray:
     return columns.reshape(size, n)
 
 
+def sketch_radius(min_cosine: float) -> int:
+    """By how many bits the sketches of a pair at this cosine may differ."""
+    n_bits, flip = 64 * _SKETCH_WORDS, math.acos(min_cosine) / math.pi
+    chances = [math.comb(n_bits, n) * flip**n * (1 - flip) ** (n_bits - n) for n in range(n_bits)]
+    return int(np.searchsorted(np.cumsum(chances), 1 - _SKETCH_MISS))
+
+
 def _is_usable() -> Column:
     finite = F.forall("embedding", lambda x: x.isNotNull() & (F.abs(x) < math.inf))
     return finite & F.exists("embedding", lambda x: x != 0)
@@ -150,50 +167,76 @@ def _links(nodes: DataFrame, family: CrossPolytope, min_cosine: float, members:
             for some in slices(lists.value_lengths().to_numpy(), _COMPONENTS_AT_ONCE):
                 yield _hashed(lists[some], family)
 
-    def is_link(rows: pa.RecordBatch, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        keys = rows["keys"].flatten().to_numpy().reshape(-1, family.tables, family.probes)
-        tables, names = rows["table"].to_numpy(), rows["node"].to_numpy()
-        linked = _is_first_meeting(keys, left, right, tables[left], names[left] < names[right])
-        linked[linked] = _cosines(rows["embedding"], left[linked], right[linked]) >= min_cosine
-        return linked
+    def may_link(rows: pa.RecordBatch) -> buckets.PairTest:
+        words = joined_bytes(rows["sketch"]).view(np.uint64).reshape(-1, _SKETCH_WORDS).T
+        return lambda a, b: sum(np.bitwise_count(word[a] ^ word[b]) for word in words) <= radius
 
+    radius = sketch_radius(min_cosine)
     spread = nodes.repartition(shuffle_partitions(nodes.sparkSession), "node")
-    hashed = spread.withColumn("keys", F.arrow_udf(hash_all, "array<bigint>")("embedding"))
-    hashed = materialize(hashed, "hashed-vectors")
+    hashes = F.arrow_udf(hash_all, "keys array<bigint>, sketch binary")("embedding")
+    hashed = materialize(spread.withColumn("hashes", hashes).select("node", "hashes.*"), "hashes")
     probes = hashed.select("node", F.posexplode("keys").alias("at", "bucket")).select(
         "node",
         "bucket",
         (F.col("at") / family.probes).cast("int").alias("table"),
         (F.col("at") % family.probes == 0).alias("at_home"),
     )
-    # Only the probes that meet somebody are given their vector.
-    return buckets.verified_links(buckets.tiled(probes, members).join(hashed, "node"), is_link)
+    sketched = buckets.tiled(probes, members).join(hashed.drop("keys"), "node")
+    candidates = buckets.screened(sketched, may_link).drop("sketch").join(nodes, "node")
+    return buckets.verified_links(candidates, lambda rows: _Verifier(rows, family, min_cosine))
 
 
 def _hashed(lists: pa.Array, family: CrossPolytope) -> pa.Array:
-    lengths = lists.value_lengths().to_numpy()
     keys = np.empty((len(lists), family.tables, family.probes), np.int64)
-    for length in np.unique(lengths).tolist():
-        rows = np.flatnonzero(lengths == length)
-        keys[rows] = family.keys(_components(lists.take(rows)).reshape(-1, length))
-    return pa.ListArray.from_arrays(np.arange(len(lists) + 1) * keys[0].size, keys.ravel())
+    sketches = np.empty((len(lists), _SKETCH_WORDS), np.uint64)
+    for rows, vectors in _by_length(lists):
+        keys[rows], sketches[rows] = family.keys(vectors), family.sketches(vectors)
+    edges = np.arange(len(lists) + 1)
+    columns = [
+        pa.ListArray.from_arrays(edges * keys[0].size, keys.ravel()),
+        cut_bytes(sketches.ravel(), edges * sketches[0].nbytes),
+    ]
+    return pa.StructArray.from_arrays(columns, ["keys", "sketch"])
+
+
+class _Verifier:
+    """Passes a pair that is close enough at just one of its meetings, so that it counts once.
+
+    That is the meeting in the first table where they meet, at the smaller node's home if at both.
+    A close pair meets within a few tables, so these are hashed anew as far as needed. Sending all
+    of a vector's buckets with each probe would grow with the square of the number of tables.
+    """
 
+    def __init__(self, rows: pa.RecordBatch, family: CrossPolytope, min_cosine: float):
+        self._family, self._min_cosine, self._lists = family, min_cosine, rows["embedding"]
+        self._table, self._node = rows["table"].to_numpy(), rows["node"].to_numpy()
+        self._keys = np.empty((family.tables, len(rows), family.probes), np.int64)
+        self._is_hashed = np.zeros((family.tables, len(rows)), bool)
 
-def _is_first_meeting(
-    keys: np.ndarray, left: np.ndarray, right: np.ndarray, table: np.ndarray, in_order: np.ndarray
-) -> np.ndarray:
-    """True for just one meeting of each pair, so that no link is counted twice.
+    def __call__(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        linked = self._is_first_meeting(left, right)
+        linked[linked] = _cosines(self._lists, left[linked], right[linked]) >= self._min_cosine
+        return linked
 
-    It is that in the first table where they meet, and at the smaller node's home if at both.
-    """
-    open_pairs = np.arange(len(left))
-    first = np.zeros(len(left), bool)
-    for at in range(keys.shape[1]):
-        host, guest = keys[left[open_pairs], at], keys[right[open_pairs], at]
-        visited, returned = _probes_home(guest, host), _probes_home(host, guest)
-        first[open_pairs] = (table[open_pairs] == at) & visited & (in_order[open_pairs] | ~returned)
-        open_pairs = open_pairs[~(visited | returned)]
-    return first
+    def _is_first_meeting(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        first, unmet = np.zeros(len(left), bool), np.arange(len(left))
+        for table in range(self._family.tables):
+            a, b = left[unmet], right[unmet]
+            host, guest = self._keys_in(table, a, b)
+            visited, returned = _probes_home(guest, host), _probes_home(host, guest)
+            hosts = visited & ((self._node[a] < self._node[b]) | ~returned)
+            first[unmet] = hosts & (self._table[a] == table)
+            unmet = unmet[~(visited | returned)]
+        return first
+
+    def _keys_in(self, table: int, a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        keys, wanted = self._keys[table], np.zeros(len(self._lists), bool)
+        wanted[a] = wanted[b] = True
+        new = np.flatnonzero(wanted & ~self._is_hashed[table])
+        for rows, vectors in _by_length(self._lists.take(new)):
+            keys[new[rows]] = self._family.keys(vectors, slice(table, table + 1))[:, 0]
+        self._is_hashed[table, new] = True
+        return keys.take(a, axis=0), keys.take(b, axis=0)
 
 
 def _probes_home(guest: np.ndarray, host: np.ndarray) -> np.ndarray:
@@ -202,26 +245,45 @@ def _probes_home(guest: np.ndarray, host: np.ndarray) -> np.ndarray:
 
 def _cosines(lists: pa.Array, left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """The cosine of each pair of rows, or NaN if they differ in length."""
-    rows, ends = np.unique(np.stack([left, right]), return_inverse=True)
-    lists, (left, right) = lists.take(rows), ends.reshape(2, len(left))
-    values, lengths = _components(lists), lists.value_lengths().to_numpy()
-    starts = cumulative(lengths)[:-1]
-    norms = np.sqrt(np.add.reduceat(values * values, starts))
-    cosines = np.full(len(left), np.nan)
-    alike = np.flatnonzero(lengths[left] == lengths[right])
-    for some in slices(lengths[left[alike]], _COMPONENTS_AT_ONCE):
-        a, b = left[alike[some]], right[alike[some]]
-        products = values[ranges(starts[a], lengths[a])] * values[ranges(starts[b], lengths[b])]
-        dots = np.add.reduceat(products, cumulative(lengths[a])[:-1])
-        cosines[alike[some]] = dots / (norms[a] * norms[b])
+    lengths, cosines = lists.value_lengths().to_numpy(), np.full(len(left), np.nan)
+    for length in np.unique(lengths[left]).tolist():
+        pairs = np.flatnonzero((lengths[left] == length) & (lengths[right] == length))
+        rows, ends = np.unique(np.stack([left[pairs], right[pairs]]), return_inverse=True)
+        vectors = _matrix(lists.take(rows), length)
+        norms = np.linalg.norm(vectors, axis=1)
+        for some in slices(np.full(len(pairs), length), _COMPONENTS_AT_ONCE):
+            a, b = ends.reshape(2, -1)[:, some]
+            dots = np.einsum("ij,ij->i", vectors.take(a, axis=0), vectors.take(b, axis=0))
+            cosines[pairs[some]] = dots / (norms[a] * norms[b])
     return cosines
 
 
-def _components(lists: pa.Array) -> np.ndarray:
-    """All values as doubles, each vector scaled by a power of two so that no square overflows."""
-    values, lengths = lists.flatten().to_numpy().astype(float), lists.value_lengths().to_numpy()
-    _, exponents = np.frexp(np.maximum.reduceat(np.abs(values), cumulative(lengths)[:-1]))
-    return np.ldexp(values, -np.repeat(exponents, lengths))
+def _by_length(lists: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Row numbers of equally long vectors, a bounded number at a time, and their matrix."""
+    lengths = lists.value_lengths().to_numpy()
+    for length in np.unique(lengths).tolist():
+        rows = np.flatnonzero(lengths == length)
+        for some in slices(lengths[rows], _COMPONENTS_AT_ONCE):
+            yield rows[some], _matrix(lists.take(rows[some]), length)
+
+
+def _matrix(lists: pa.Array, length: int) -> np.ndarray:
+    """The vectors as rows of doubles, each scaled by a power of two so that no square overflows."""
+    vectors = lists.flatten().to_numpy().astype(float).reshape(-1, length)
+    _, exponents = np.frexp(np.abs(vectors).max(axis=1, keepdims=True))
+    return np.ldexp(vectors, -exponents)
+
+
+def _padded_columns(vectors: np.ndarray) -> np.ndarray:
+    n, length = vectors.shape
+    padded = np.zeros((_padded(length), n), np.float32)
+    padded[:length] = _unit(vectors).T
+    return padded
+
+
+def _random_signs(seed: int, rotations: tuple[int, ...], size: int) -> np.ndarray:
+    shape = (*rotations, _ROTATION_ROUNDS, size, 1)
+    return np.random.default_rng(seed).choice(np.float32([-1, 1]), shape)
 
 
 def _rotated(padded: np.ndarray, rounds: np.ndarray) -> np.ndarray:

@@ -96,9 +96,9 @@ def group_fingerprints(
     members = distinct.select("node", F.explode(F.array(*keys)).alias("bucket"))
     tiles = buckets.tiled(members.withColumn("at_home", F.lit(True)), slice_members)
 
-    def is_close(rows: pa.RecordBatch, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    def is_close(rows: pa.RecordBatch) -> buckets.PairTest:
         bits = rows["node"].to_numpy().view(np.uint64)
-        return (left < right) & (np.bitwise_count(bits[left] ^ bits[right]) <= max_distance)
+        return lambda a, b: (a < b) & (np.bitwise_count(bits[a] ^ bits[b]) <= max_distance)
 
     links = buckets.verified_links(tiles.withColumn("copies", F.lit(1)), is_close)
     return buckets.with_component_ids(marked, links, "doc_id")

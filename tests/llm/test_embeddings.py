@@ -3,8 +3,8 @@ import math
 import numpy as np
 import pytest
 
-from curbline.llm import jobs
-from curbline.llm.embeddings import CrossPolytope, hadamard, near_duplicate_vectors
+from curbline.llm import buckets, jobs
+from curbline.llm.embeddings import CrossPolytope, hadamard, near_duplicate_vectors, sketch_radius
 from curbline.sources.local import inline_table
 from tests.llm.support import with_clashes
 from tests.support import AS_IF_LARGE, read_rows, rows_of, settings
@@ -85,3 +85,37 @@ def test_an_empty_table(spark):
 def test_more_vectors_get_more_buckets_and_the_tables_to_make_up_for_it():
     few, many = (CrossPolytope.sized(n, 64, 0.95, 0.99) for n in (10**4, 10**10))
     assert few.hashes < many.hashes and few.tables < many.tables < 100
+
+
+@pytest.mark.parametrize(("length", "filled"), [(3, 3), (64, 64), (64, 1), (768, 2)])
+def test_sketches_keep_pairs_at_the_threshold_and_turn_distant_ones_away(length, filled):
+    rng, family = np.random.default_rng(length), CrossPolytope(1, 1)
+    a, aside = rng.normal(size=(2, 2000, length))
+    a = unit(a * (rng.permuted(np.tile(np.arange(length), (2000, 1)), axis=1) < filled))
+    aside = unit(aside - a * (a * aside).sum(axis=1, keepdims=True))
+
+    def passing(cosine):
+        b = cosine * a + math.sqrt(1 - cosine**2) * aside
+        differing = family.sketches(a) ^ family.sketches(b)
+        return np.mean(np.bitwise_count(differing).sum(axis=1) <= sketch_radius(0.95))
+
+    assert passing(0.95) == 1 and passing(0.3) < 0.01
+
+
+def test_a_table_hashed_anew_for_one_vector_gives_the_same_buckets():
+    family, vectors = CrossPolytope(5, 3), np.random.default_rng(1).normal(size=(40, 100))
+    together = family.keys(vectors)
+    for row, at in zip(range(40), list(range(5)) * 8, strict=True):
+        alone = family.keys(vectors[[row]], slice(at, at + 1))
+        assert alone.ravel().tolist() == together[row, at].tolist()
+
+
+def test_screening_keeps_just_the_members_with_a_partner(spark):
+    def are_neighbors(rows):
+        node = rows["node"].to_numpy()
+        return lambda a, b: abs(node[a] - node[b]) == 1
+
+    rows = [(1, 7, True), (2, 7, False), (5, 7, True), (8, 7, False), (9, 7, False), (6, 8, True)]
+    members = inline_table(spark, rows, "node bigint, bucket bigint, at_home boolean")
+    kept = buckets.screened(buckets.tiled(members), are_neighbors)
+    assert rows_of(kept.select("node")) == [(1,), (2,)]
