@@ -11,7 +11,7 @@ _MAX_STATES = 100_000
 
 
 def allowed_edits(term: str) -> int:
-    """By how many insertions, deletions and substitutions a word may differ from the term."""
+    """By how many insertions, deletions, substitutions and swaps a word may differ from it."""
     return sum(len(term) >= length for length in _LENGTHS_FOR_EDITS)
 
 
@@ -26,9 +26,13 @@ class _Node:
 
 @dataclass(eq=False)
 class _State:
-    """The prefixes that are within reach of what was read, each with its edit distance."""
+    """The prefixes that are within reach of what was read, each with its edit distance.
+
+    Each of ``swaps`` is a character that was passed over, and what is reached if it comes next.
+    """
 
     reached: dict[_Node, int]
+    swaps: frozenset[tuple[str, _Node, int]]
     match: tuple[int, str] | None
     following: dict[str, "_State"] = field(default_factory=dict)
 
@@ -37,7 +41,8 @@ class FuzzyLexicon:
     """Matches a word against all terms at once, in one step per character.
 
     The deterministic product of the trie and the edit automaton is built only as far as words lead
-    into it. A misspelling must keep its first character: "crash" is no misspelling of "trash".
+    into it. Swapping two neighbors is one edit. Another first letter makes another word, as with
+    "crash" and "trash", but a digit or sign may stand in for it. Signs before a word are free.
     """
 
     def __init__(self, terms: Iterable[str]):
@@ -62,22 +67,31 @@ class FuzzyLexicon:
         return state.match
 
     def _forget(self) -> None:
-        self._states: dict[frozenset, _State] = {}
-        self._start = _State({}, None)
-        for character, node in self._root.children.items():
-            self._start.following[character] = self._state([(node, 0)])
+        self._states: dict[tuple[frozenset, frozenset], _State] = {}
+        self._start = self._state([(self._root, 0)], frozenset())
 
     def _step(self, state: _State, character: str) -> _State:
-        moves = [(node, edits + 1) for node, edits in state.reached.items()]
+        moves = [(node, edits) for owed, node, edits in state.swaps if owed == character]
+        swaps = []
         for node, edits in state.reached.items():
-            if edits < node.edits:
-                moves += [(child, edits + 1) for child in node.children.values()]
             if character in node.children:
                 moves.append((node.children[character], edits))
-        state.following[character] = self._state(moves)
+            if edits < node.edits:
+                moves += [(near, edits + 1) for near in (node, *node.children.values())]
+                swaps += [
+                    (owed, child.children[character], edits + 1)
+                    for owed, child in node.children.items()
+                    if character in child.children
+                ]
+        # The root allows no edits of its own, which is what holds the first letter fast.
+        if self._root in state.reached and not character.isalpha():
+            moves += [(child, 1) for child in self._root.children.values()]
+            if not character.isalnum():
+                moves.append((self._root, 0))
+        state.following[character] = self._state(moves, frozenset(swaps))
         return state.following[character]
 
-    def _state(self, moves: list[tuple[_Node, int]]) -> _State:
+    def _state(self, moves: list[tuple[_Node, int]], swaps: frozenset) -> _State:
         """The state of these prefixes, and of those that leaving out characters leads on to."""
         reached = {}
         while moves:
@@ -86,9 +100,9 @@ class FuzzyLexicon:
                 reached[node] = edits
                 if edits < node.edits:
                     moves += [(child, edits + 1) for child in node.children.values()]
-        key = frozenset(reached.items())
+        key = (frozenset(reached.items()), swaps)
         if key not in self._states:
             ends = [(edits, node.term) for node, edits in reached.items() if node.term]
             matches = [(edits, term) for edits, term in ends if edits <= allowed_edits(term)]
-            self._states[key] = _State(reached, min(matches, default=None))
+            self._states[key] = _State(reached, swaps, min(matches, default=None))
         return self._states[key]

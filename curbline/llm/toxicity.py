@@ -212,7 +212,7 @@ def _words(texts: pa.Array) -> Words:
         (f'^[^{letters}]*"[^{letters}]*([{letters}])', rf"{_OPENING} \1"),
         (f'([{letters}])[^{letters}]*"[^{letters}]*$', rf"\1 {_CLOSING}"),
         (f"[^{letters}{_OPENING}{_CLOSING}*@$!]+", " "),
-        ("(^| )[*@$!]+|[*@$!]+( |$)", " "),
+        ("(^| )[*!]+|[*@$!]+( |$)", " "),
     )
 
     def rewrite(tokens: pa.Array) -> pa.Array:

@@ -24,15 +24,29 @@ def edit_distance(a, b):
     if not a or not b:
         return len(a + b)
     rest = edit_distance(a[1:], b[1:]) + (a[0] != b[0])
+    if len(a) > 1 and a[1::-1] == b[:2]:
+        rest = min(rest, edit_distance(a[2:], b[2:]) + 1)
     return min(rest, edit_distance(a[1:], b) + 1, edit_distance(a, b[1:]) + 1)
 
 
+def readings(word, term):
+    """The distance for each way in which the word's start can be the term's first letter."""
+    if word[:1] == term[0]:
+        yield edit_distance(word[1:], term[1:])
+    if word.startswith(("1", "$")):
+        yield edit_distance(word[1:], term[1:]) + 1
+    if word.startswith("$"):
+        yield from readings(word[1:], term)
+
+
 @settings(deadline=None, database=None)
-@given(st.sets(st.text("ab", min_size=1, max_size=10)), st.lists(st.text("abé", max_size=11)))
+@given(st.sets(st.text("ab", min_size=1, max_size=10)), st.lists(st.text("abé1$", max_size=11)))
 def test_the_automaton_finds_what_comparing_with_every_term_would(terms, words):
     lexicon = FuzzyLexicon(terms)
-    for word in [*words, *terms, *(term[:-2] + "é" for term in terms)]:
-        distances = [(edit_distance(word, t), t) for t in terms if t[0] == word[:1]]
+    near = [term[:-2] + end for term in terms for end in (term[-2:], term[:-3:-1], "é")]
+    masked = [start + word[1:] for word in near for start in ("1", "$", "$" + word[0])]
+    for word in [*words, *near, *masked]:
+        distances = [(distance, t) for t in terms for distance in readings(word, t)]
         within = [(distance, t) for distance, t in distances if distance <= allowed_edits(t)]
         assert lexicon.closest(word) == min(within, default=None)
 
@@ -51,6 +65,11 @@ def test_misspelled_abuse_is_caught_and_quotation_is_not(spark, model):
         "What an IDIOT!!!": 1,
         "such an id1ot": 1,
         "you m*ron": 1,
+        "what an idoit": 1,
+        "such an 1diot": 1,
+        "hey @moron": 1,
+        "a *worthless* reply": 1,
+        "It costs $100 @ the shop.": 0,
         "you are wrthles": 1,
         'Fine, "friend", you idiot, "whatever".': 1,
         'He shouted "you are an idiot" and left.': 0,
