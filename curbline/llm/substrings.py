@@ -11,8 +11,8 @@ The documents are dealt into small shards once, and each shard is then read thre
 3. Each shard compiles the confirmed passages that it holds into an automaton, and streams all its
    documents through it to locate their occurrences.
 
-A shard sends one short row for an anchor or passage however often it holds it, among some 45,000
-rows in all. So even one that is in every document is only that small a share of a shuffle.
+A shard sends one short row for an anchor or passage however often it holds it. The rows of those
+that a sample shows to be common do not even meet, since the sample already proves that they recur.
 """
 
 import math
@@ -31,13 +31,20 @@ from pyspark.sql.types import StructType
 
 from curbline.llm.batches import changes, cumulative, ranges, readable, slices
 from curbline.llm.words import Words, is_space, scrambled, window_hashes
-from curbline.operators.skew import hot_keys, split_hot
+from curbline.operators.skew import MAX_HOT_KEYS, hot_keys, split_hot
+from curbline.storage.scratch import materialize
 
 WINDOW_WORDS = 20
 
 # How much text a shard has on average. A task needs some forty times that in memory.
 SHARD_BYTES = 2 * 2**20
 
+# The share of documents in which common phrases are looked for. It shapes tasks, never results.
+SAMPLE_SHARE = 0.001
+
+# The context of an anchor that one shard alone holds amid different words.
+_VARYING = 0
+
 # These bound an automaton's depth and size. A shard with more words of passages gets several.
 _RUNS_PER_PASSAGE = 64
 _WORDS_PER_AUTOMATON = 200_000
@@ -46,6 +53,7 @@ _WORDS_PER_AUTOMATON = 200_000
 _BITS_PER_SYMBOL = 5
 
 _SPAN = pa.struct([("start", pa.int64()), ("end", pa.int64())])
+_PASSAGES = "shard bigint, digest binary, doc_id bigint, place bigint, size bigint, n bigint"
 _RESULT = "n_words bigint, n_removed bigint, removed array<struct<start: bigint, end: bigint>>"
 
 
@@ -55,6 +63,7 @@ def remove_repeats(
     window: int = WINDOW_WORDS,
     carry: Sequence[str] = (),
     shard_bytes: int = SHARD_BYTES,
+    sample_share: float = SAMPLE_SHARE,
 ) -> DataFrame:
     """Cut out each word that lies in ``window`` consecutive words which also start earlier.
 
@@ -75,15 +84,14 @@ def remove_repeats(
     sharded = _sharded(documents.select("doc_id", "text", *carry), shard_bytes)
     shards = sharded.groupBy("shard")
 
-    anchors = shards.applyInArrow(
-        lambda key, rows: _Shard(rows, window).anchors(key[0]),
-        "shard bigint, anchor bigint, context bigint, n bigint",
-    )
-    passages = shards.cogroup(_recurring(anchors).groupBy("shard")).applyInArrow(
-        lambda key, rows, recurring: _Shard(rows, window).passages(key[0], recurring),
-        "shard bigint, digest binary, doc_id bigint, place bigint, size bigint, n bigint",
+    sample = materialize(documents.select("doc_id", "text").sample(sample_share, seed=0), "sample")
+    common_anchors, common_passages = _common(_sharded(sample, shard_bytes), window)
+
+    recurring = _recurring(_anchors(sharded, window), common_anchors)
+    passages = shards.cogroup(recurring.groupBy("shard")).applyInArrow(
+        lambda key, rows, recurring: _Shard(rows, window).passages(key[0], recurring), _PASSAGES
     )
-    return shards.cogroup(_confirmed(passages).groupBy("shard")).applyInArrow(
+    return shards.cogroup(_confirmed(passages, common_passages).groupBy("shard")).applyInArrow(
         lambda rows, confirmed: _Shard(rows, window).without_repeats(confirmed),
         StructType([*sharded.schema["row"].dataType, *added]).toNullable(),
     )
@@ -99,18 +107,66 @@ def _sharded(rows: DataFrame, shard_bytes: int) -> DataFrame:
     return rows.select(shard.alias("shard"), F.struct("*").alias("row")).repartition("shard")
 
 
-def _recurring(anchors: DataFrame) -> DataFrame:
-    everywhere = Window.partitionBy("anchor")
-    uniform = F.min("context").over(everywhere) == F.max("context").over(everywhere)
-    counted = anchors.withColumns({"n": F.sum("n").over(everywhere), "uniform": uniform})
-    return counted.where(F.col("n") > 1).select("shard", "anchor", "uniform")
+def _anchors(sharded: DataFrame, window: int) -> DataFrame:
+    return sharded.groupBy("shard").applyInArrow(
+        lambda key, rows: _Shard(rows, window).anchors(key[0]),
+        "shard bigint, anchor bigint, context bigint, n bigint",
+    )
+
+
+def _common(sample: DataFrame, window: int) -> tuple[DataFrame, DataFrame]:
+    """A sample's commonest anchors, and their commonest windows with an id each is ``seen_in``.
+
+    Both are bounded, for a broadcast. What is not among them is counted like any rare phrase.
+    """
+
+    def commonest(counts: DataFrame, at_most: int) -> pa.Table:
+        return counts.where(F.col("n") > 2).orderBy(F.desc("n")).limit(at_most).drop("n").toArrow()
+
+    n = F.sum("n").alias("n")
+    anchors = commonest(_anchors(sample, window).groupBy("anchor").agg(n), MAX_HOT_KEYS)
+    varying = anchors.append_column("uniform", pa.repeat(False, len(anchors)))
+    windows = sample.groupBy("shard").applyInArrow(
+        lambda key, rows: _Shard(rows, window).passages(key[0], varying), _PASSAGES
+    )
+    windows = windows.groupBy("digest").agg(n, F.min("doc_id").alias("seen_in"))
+    to_table = sample.sparkSession.createDataFrame
+    return to_table(anchors), to_table(commonest(windows, 10 * MAX_HOT_KEYS))
+
+
+def _recurring(anchors: DataFrame, common: DataFrame) -> DataFrame:
+    """Each shard's anchors that recur, and whether they are ``uniform`` in their context.
+
+    A common one is salted by its shard and taken to vary, which is never wrong.
+    """
+    marked = anchors.join(F.broadcast(common.withColumn("common", F.lit(True))), "anchor", "left")
+    salted = marked.withColumn("salt", F.when(F.col("common"), F.col("shard")))
+    together, is_common = Window.partitionBy("anchor", "salt"), F.col("salt").isNotNull()
+    lowest, highest = F.min("context").over(together), F.max("context").over(together)
+    judged = salted.withColumns(
+        {
+            "recurs": is_common | (F.sum("n").over(together) > 1),
+            "uniform": ~is_common & (lowest == highest) & (lowest != _VARYING),
+        }
+    )
+    return judged.where("recurs").select("shard", "anchor", "uniform")
 
 
-def _confirmed(passages: DataFrame) -> DataFrame:
-    everywhere = Window.partitionBy("digest")
-    turn = F.row_number().over(everywhere.orderBy(F.asc_nulls_last("doc_id"), "shard"))
-    counted = passages.withColumns({"is_first": turn == 1, "in_all": F.sum("n").over(everywhere)})
-    return counted.where(F.col("in_all") > 1).select("shard", "place", "size", "n", "is_first")
+def _confirmed(passages: DataFrame, common: DataFrame) -> DataFrame:
+    """Each shard's passages that recur, and whether the shard's first of each ``is_first`` of all.
+
+    A common one is salted by its shard wherever it comes after the document that it was seen in.
+    Only the few rows up to that document meet to find the first.
+    """
+    marked = passages.join(F.broadcast(common), "digest", "left")
+    seen_before = F.coalesce(F.col("seen_in") < F.col("doc_id"), F.col("seen_in").isNotNull())
+    salted = marked.withColumn("salt", F.when(seen_before, F.col("shard")))
+    together, is_later = Window.partitionBy("digest", "salt"), F.col("salt").isNotNull()
+    turn = F.row_number().over(together.orderBy(F.asc_nulls_last("doc_id"), "shard"))
+    judged = salted.withColumns(
+        {"recurs": is_later | (F.sum("n").over(together) > 1), "is_first": ~is_later & (turn == 1)}
+    )
+    return judged.where("recurs").select("shard", "place", "size", "n", "is_first")
 
 
 @dataclass(frozen=True)
@@ -136,12 +192,18 @@ class _Shard:
         self.words = Words.split(self.texts)
 
     def anchors(self, shard: pa.Scalar) -> pa.Table:
-        """How many runs have each anchor and context."""
+        """How many runs have each anchor, and their context if they all have the same."""
         runs = self._runs()
-        found = pa.table({"anchor": runs.anchor, "context": runs.context})
-        groups = found.group_by(found.column_names, use_threads=False)
-        counted = groups.aggregate([([], "count_all")])
-        return _of_shard(shard, counted.rename_columns({"count_all": "n"}))
+        order = np.argsort(runs.anchor)
+        anchor, context = runs.anchor[order], runs.context[order]
+        first = np.flatnonzero(changes(anchor))
+        uniform = np.minimum.reduceat(context, first) == np.maximum.reduceat(context, first)
+        columns = {
+            "anchor": anchor[first],
+            "context": np.where(uniform, context[first], _VARYING),
+            "n": np.diff(first, append=len(anchor)),
+        }
+        return _of_shard(shard, pa.table(columns))
 
     def passages(self, shard: pa.Scalar, recurring: pa.Table) -> pa.Table:
         """The passages around recurring anchors, with their count and first place in the shard."""

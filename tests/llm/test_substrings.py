@@ -2,6 +2,7 @@ import random
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from curbline.llm import jobs, jobs_sql, substrings
 from curbline.llm.substrings import remove_repeats
@@ -48,7 +49,8 @@ def test_texts_of_so_few_words_that_repeats_overlap_in_every_way(spark, window,
     assert_like_brute_force(spark, [*texts, *ODD_TEXTS], window, shard_bytes=600)
 
 
-def test_excerpts_edits_and_loops_of_a_few_sources(spark):
+@pytest.mark.parametrize("share", [0.0, 0.3, 1.0])
+def test_excerpts_edits_and_loops_of_a_few_sources(spark, share):
     rng, sources = random.Random(1), [prose(seed, 1500).split() for seed in range(3)]
 
     def excerpt():
@@ -56,7 +58,34 @@ def test_excerpts_edits_and_loops_of_a_few_sources(spark):
         return rng.choice(sources)[start : start + rng.choice([1, 19, 20, 21, 45, 900])]
 
     texts = [" ".join(excerpt() + excerpt() * rng.choice([1, 3]) + excerpt()) for _ in range(80)]
-    assert_like_brute_force(spark, texts + texts[:10], 20, shard_bytes=20_000)
+    assert_like_brute_force(spark, texts + texts[:10], 20, shard_bytes=20_000, sample_share=share)
+
+
+def with_one_passage(n_texts):
+    return [f"{prose(seed, 15)} {prose('all', 40)} {prose(~seed, 15)}" for seed in range(n_texts)]
+
+
+def test_a_shard_sends_one_row_for_a_phrase_amid_any_words(spark):
+    sharded = substrings._sharded(documents(spark, with_one_passage(300)), 50_000)
+    rows = rows_of(substrings._anchors(sharded, 20).select("shard", "anchor"))
+    assert len(rows) == len(set(rows))
+
+
+def test_a_passage_in_every_document_stays_in_the_first_though_that_is_not_sampled(spark):
+    assert_like_brute_force(spark, with_one_passage(300), 20, shard_bytes=3000, sample_share=0.05)
+
+
+def test_the_rows_of_a_common_phrase_are_spread_over_all_tasks(spark):
+    shards = spark.range(4000).selectExpr("id AS shard", "id AS doc_id", "1L AS n", "0L AS place")
+    keys = spark.range(1).selectExpr("id AS anchor", "id AS digest", "id + 9 AS seen_in")
+    rows = shards.withColumns(dict.fromkeys(("anchor", "digest", "context", "size"), F.lit(0)))
+    with settings(spark, AS_IF_LARGE):
+        recurring = substrings._recurring(rows, keys.select("anchor"))
+        confirmed = substrings._confirmed(rows, keys.drop("anchor"))
+        for result in (recurring, confirmed):
+            per_task = [n for _, n in result.groupBy(F.spark_partition_id()).count().collect()]
+            assert sum(per_task) == 4000 and max(per_task) < 1000
+        assert rows_of(confirmed.where("is_first").select("shard")) == [(0,)]
 
 
 def test_a_very_long_copy_is_found_by_several_automata(spark, monkeypatch):
@@ -77,6 +106,13 @@ def test_what_stays_keeps_its_spacing_and_its_columns(spark):
     assert [row[1:3] for row in rows_of(cut)] == [(text, "theirs") for text in texts]
 
 
+def test_a_common_passage_under_null_ids_stays_once(spark):
+    rows = [(None, f"a b c {n}") for n in "123"] + [(None, f"x y z {n}") for n in "456"]
+    table = documents(spark, [*rows, (7, "x y z")])
+    cut = rows_of(remove_repeats(table, window=3, shard_bytes=8, sample_share=1.0))
+    assert cut[0][:2] == (7, "x y z") and sorted(row[3] for row in cut) == [0, 0, 3, 3, 3, 3, 3]
+
+
 @pytest.mark.parametrize("session", [{}, AS_IF_LARGE])
 def test_repeated_rows_count_once_and_null_ids_come_last(spark, session):
     rows = [(None, "a b c d"), *[(4, "a b c")] * 20, (4, "p q r"), (None, "x y z"), (None, None)]
