@@ -1,13 +1,11 @@
-"""Finding benchmark items inside documents, by SimHash of item-sized windows.
-
-1. Items are put into classes of similar length. Windows of each class's size slide over every
-   document, and each gets the SimHash of its words. A window is a little shorter than the class's
-   items and moves in strides, while items are fingerprinted at every offset. So wherever an item
-   stands in a document, at least one window lies wholly inside it.
-2. A multi-index of Hamming blocks (Norouzi, Punjani and Fleet, 2012) returns every item
-   fingerprint within the radius of a window's.
-3. The stretch of the document that lines up with such an item is compared with it exactly, by the
-   weighted Jaccard similarity of their word shingles.
+"""Finding benchmark items inside documents, by the weighted Jaccard similarity of word shingles.
+
+1. Each item is indexed under so many of its rarest shingles that the rest cannot reach the
+   threshold (prefix filtering; Chaudhuri, Ganti and Kaushik, 2006). The shingle at every word of a
+   document is looked up, so no stretch that is similar enough goes unseen.
+2. The region around each hit is searched for the stretch that is most similar to the item.
+3. A match is also given the Hamming distance of its SimHash from the item's. That decides nothing,
+   because a few edits can move a fingerprint beyond any useful radius.
 """
 
 import math
@@ -18,18 +16,11 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from curbline.llm.batches import (
-    cumulative,
-    over_texts,
-    owners,
-    ranges,
-    readable,
-    slices,
-    text_slices,
-)
+from curbline.llm.batches import cumulative, over_texts, ranges, readable, slices, text_slices
 from curbline.llm.words import Words, window_hashes
 from curbline.operators.counting import frequency
 from curbline.operators.reshape import stack
@@ -42,9 +33,11 @@ BLOCK_WORDS = 500_000
 
 _ALPHABET = r"\pL\pM\pN"
 _BLOCKS, _BLOCK_BITS = 4, 16
-_WORDS_AT_ONCE = 2**14
 _CANDIDATES_AT_ONCE = 2**20
 
+# Bounds on a similarity are loosened by this much, so that rounding never costs a match.
+_ROUNDING = 1e-9
+
 _MATCH = "item_id bigint, start_word bigint, n_words bigint, distance int, similarity double"
 _MATCH_TYPE = pa.struct(
     {
@@ -68,7 +61,6 @@ class Matching:
 
     shingle_words: int = 5
     min_similarity: float = 0.8
-    radius: int = 7
     block_words: int = BLOCK_WORDS
 
 
@@ -78,8 +70,9 @@ def find_leaks(
     """One row for each document and each item of the benchmark that its whole ``text`` holds.
 
     Returns ``doc_id``, ``item_id``, and of the most similar stretch, the first on a tie:
-    ``start_word`` from 0, ``n_words``, the Hamming ``distance`` that proposed it and its
-    ``similarity``. A verbatim item is always found. Null texts match nothing, and neither does an
+    ``start_word`` from 0, ``n_words``, the least Hamming ``distance`` between the SimHash of one of
+    its windows and one of the item's, and its ``similarity``. Every item that reaches
+    ``min_similarity`` is found, verbatim or edited. Null texts match nothing, and neither does an
     item shorter than a shingle. Null ids are returned as they are. A repeated document is
     reported each time and a repeated item once. Other columns are ignored.
     """
@@ -98,7 +91,7 @@ def drop_contaminated(
 
 
 def window_shape(n_words: int) -> tuple[int, int]:
-    """The size and stride of the windows that look for an item of this length.
+    """The size of the windows that fingerprint so many words, and how many fit at least.
 
     The size is odd, so that no bit of a fingerprint is ever tied.
     """
@@ -209,17 +202,6 @@ def _weighted_items(benchmark: DataFrame, shingle_words: int) -> DataFrame:
     return lookup(items, common, ["wording"]).drop("wording")
 
 
-@dataclass(frozen=True)
-class _SizeClass:
-    """The fingerprints of some items' windows, with the ``item`` and ``offset`` of each."""
-
-    size: int
-    stride: int
-    index: HammingIndex
-    item: list[int]
-    offset: list[int]
-
-
 class _Searcher:
     """One block of the benchmark, indexed inside a task."""
 
@@ -230,10 +212,20 @@ class _Searcher:
         self._shingles = [Counter(shingles) for shingles in items["shingles"].to_pylist()]
         common = items["common"].combine_chunks().flatten().to_pylist()
         self._weights = {entry["shingle"]: entry["weight"] for entry in common}
-        by_shape = defaultdict(list)
-        for item, words in enumerate(self._words):
-            by_shape[window_shape(len(words))].append(item)
-        self._classes = [self._size_class(*shape, members) for shape, members in by_shape.items()]
+        self._totals = [self._weight(shingles) for shingles in self._shingles]
+        self._floor = max(matching.min_similarity - _ROUNDING, _ROUNDING)
+
+        # The most shingles that a match can have: the item's, and as many others as it can afford.
+        spare = (1 / self._floor - 1) / min(self._weights.values(), default=1)
+        self._longest = [
+            shingles.total() + int(spare * total)
+            for shingles, total in zip(self._shingles, self._totals, strict=True)
+        ]
+        self._holders = defaultdict(list)
+        for item in range(len(self._ids)):
+            for shingle in self._rarest(item):
+                self._holders[shingle].append(item)
+        self._keys = pa.array(list(self._holders), pa.int64())
 
     def leaks(self, texts: pa.Array) -> pa.Array:
         """For each text, the best stretch for each item that it holds."""
@@ -241,49 +233,50 @@ class _Searcher:
         hashes, size = words.hashes(), self._matching.shingle_words
         shingles = window_hashes(hashes, size).view(np.int64)
         best = [{} for _ in range(len(texts))]
-        for (text, item, start, end), distance in sorted(self._candidates(words, hashes).items()):
-            stretch = shingles[start : max(start, end - size + 1)].tolist()
-            similarity = self._similarity(stretch, self._shingles[item])
+        for text, item, first, last in self._regions(words, shingles):
+            region, wanted = shingles[first : last + 1].tolist(), self._shingles[item]
+            if self._weight(wanted & Counter(region)) < self._floor * self._totals[item]:
+                continue
+            start, end = self._best_stretch(region, item)
+            similarity = self._similarity(region[start:end], wanted)
             to_beat = best[text][item][-1] if item in best[text] else 0
             if similarity >= self._matching.min_similarity and similarity > to_beat:
-                start_word = start - words.offsets[text]
-                best[text][item] = (self._ids[item], start_word, end - start, distance, similarity)
+                stretch = hashes[first + start : first + end + size - 1]
+                start_word = first + start - words.offsets[text]
+                distance = _least_distance(stretch, self._words[item])
+                best[text][item] = (self._ids[item], start_word, len(stretch), distance, similarity)
         return pa.array([list(found.values()) for found in best], pa.list_(_MATCH_TYPE))
 
-    def _size_class(self, size: int, stride: int, members: list[int]) -> _SizeClass:
-        counts = np.array([len(self._words[item]) - size + 1 for item in members])
-        prints = [
-            WindowPrints(self._words[item], size).at(np.arange(count), size)
-            for item, count in zip(members, counts, strict=True)
-        ]
-        index = HammingIndex(np.concatenate(prints), self._matching.radius)
-        item, offset = np.array(members)[owners(counts)], ranges(np.zeros_like(counts), counts)
-        return _SizeClass(size, stride, index, item.tolist(), offset.tolist())
-
-    def _candidates(self, words: Words, hashes: np.ndarray) -> dict[tuple, int]:
-        """The least distance for each ``(text, item, start, end)`` that some window proposes."""
-        proposed = {}
-        for place, item, offset, distance in self._close_windows(words, hashes):
-            text = int(words.text_at(place))
-            start = max(place - offset, int(words.offsets[text]))
-            end = min(place - offset + len(self._words[item]), int(words.offsets[text + 1]))
-            stretch = (text, item, start, end)
-            proposed[stretch] = min(distance, proposed.get(stretch, distance))
-        return proposed
-
-    def _close_windows(self, words: Words, hashes: np.ndarray) -> Iterator[tuple]:
-        starts = [_strided_starts(words, kind.size, kind.stride) for kind in self._classes]
-        prints = [np.empty(len(places), np.uint64) for places in starts]
-        longest = max((kind.size for kind in self._classes), default=0)
-        for first in range(0, len(hashes), _WORDS_AT_ONCE):
-            windows = WindowPrints(hashes[first : first + _WORDS_AT_ONCE + longest], longest)
-            for kind, places, filled in zip(self._classes, starts, prints, strict=True):
-                some = slice(*np.searchsorted(places, [first, first + _WORDS_AT_ONCE]))
-                filled[some] = windows.at(places[some] - first, kind.size)
-
-        for kind, places, filled in zip(self._classes, starts, prints, strict=True):
-            for window, stored, distance in kind.index.search(filled):
-                yield int(places[window]), kind.item[stored], kind.offset[stored], distance
+    def _rarest(self, item: int) -> Iterator[int]:
+        """Shingles of which every match holds one, as the item's others weigh too little."""
+        wanted, left = self._shingles[item], self._totals[item]
+        for shingle in sorted(wanted, key=lambda shingle: -self._weights.get(shingle, 1)):
+            if left < self._floor * self._totals[item]:
+                return
+            yield shingle
+            left -= wanted[shingle] * self._weights.get(shingle, 1)
+
+    def _regions(self, words: Words, shingles: np.ndarray) -> list[tuple]:
+        """Each ``(text, item, first, last)`` run of shingles within which a match could lie."""
+        places = np.flatnonzero(pc.is_in(pa.array(shingles), self._keys))
+        texts = words.text_at(places)
+        lasts = words.offsets[texts + 1] - self._matching.shingle_words
+        hits = np.stack([places, shingles[places], texts, words.offsets[texts], lasts], axis=1)
+        regions = defaultdict(list)
+        for place, shingle, text, first, last in hits[places <= lasts].tolist():
+            for item in self._holders[shingle]:
+                runs, reach = regions[text, item], self._longest[item] - 1
+                if not runs or place - reach > runs[-1][1]:
+                    runs.append([max(first, place - reach), place])
+                runs[-1][1] = min(last, place + reach)
+        return sorted((*pair, *run) for pair, runs in regions.items() for run in runs)
+
+    def _best_stretch(self, region: list[int], item: int) -> tuple[int, int]:
+        """The start and end of the item-sized run of shingles that is most similar to the item."""
+        wanted = self._shingles[item]
+        size = wanted.total()
+        runs = ((max(at, 0), min(at + size, len(region))) for at in range(1 - size, len(region)))
+        return max(runs, key=lambda run: self._similarity(region[slice(*run)], wanted))
 
     def _similarity(self, stretch: list[int], wanted: Counter) -> float:
         if wanted.keys().isdisjoint(stretch):
@@ -295,6 +288,11 @@ class _Searcher:
         return math.fsum(n * self._weights.get(shingle, 1) for shingle, n in shingles.items())
 
 
-def _strided_starts(words: Words, size: int, stride: int) -> np.ndarray:
-    counts = np.maximum((words.counts - size) // stride + 1, 0)
-    return np.repeat(words.offsets[:-1], counts) + stride * ranges(np.zeros_like(counts), counts)
+def _least_distance(stretch: np.ndarray, item: np.ndarray) -> int:
+    """The Hamming distance of the closest two windows, with one at every word of both."""
+    size, _ = window_shape(min(len(stretch), len(item)))
+    found, wanted = (
+        WindowPrints(hashes, size).at(np.arange(len(hashes) - size + 1), size)
+        for hashes in (stretch, item)
+    )
+    return int(min(np.bitwise_count(wanted ^ window).min() for window in found))

@@ -54,10 +54,25 @@ def test_edited_items_count_only_down_to_the_threshold(spark):
     reordered = [" ".join(reversed(words)) for words in items]
     texts = [f"{prose('a', 31)} {text} {prose('b', 9)}" for text in edited + twice + reordered]
     leaks = find_leaks(documents(spark, texts), benchmark(spark, map(" ".join, items))).collect()
-    assert len(leaks) >= 95
+    assert len(leaks) == 100
     assert all(leak.doc_id == leak.item_id and leak.similarity == 71 / 81 for leak in leaks)
 
 
+def test_every_item_with_replaced_words_is_found_just_above_the_threshold(spark):
+    # The items and their corrupted copies are made up for the test.
+    cases = [(59, 2), (80, 4), (100, 6), (100, 4)] * 25
+    items, texts, expected = [], [], []
+    for i, (n, replaced) in enumerate(cases):
+        items.append(prose(i, n))
+        words = items[i].split()
+        words[n // 2 : n // 2 + replaced] = [f"other{i}x{k}" for k in range(replaced)]
+        texts.append(f"{prose('a', i)} {' '.join(words)} {prose('b', 30)}")
+        expected.append((i, i, i, n, (n - 8 - replaced) / (n + replaced)))
+    arguments = (documents(spark, texts), benchmark(spark, items))
+    assert rows_of(find_leaks(*arguments).drop("distance")) == expected
+    assert rows_of(drop_contaminated(*arguments)) == []
+
+
 def test_a_template_that_items_share_weighs_less(spark):
     template = prose("template", 100)
     items = benchmark(spark, [f"{template} own{i} right{i} answer{i}" for i in range(40)])
