@@ -3,7 +3,8 @@
 1. Each item is indexed under so many of its rarest shingles that the rest cannot reach the
    threshold (prefix filtering; Chaudhuri, Ganti and Kaushik, 2006). The shingle at every word of a
    document is looked up, so no stretch that is similar enough goes unseen.
-2. The region around each hit is searched for the stretch that is most similar to the item.
+2. The region around each hit is searched for the stretch, of any length, that is most similar to
+   the item. So words may be inserted, deleted or cut off, and the text around a leak never counts.
 3. A match is also given the Hamming distance of its SimHash from the item's. That decides nothing,
    because a few edits can move a fingerprint beyond any useful radius.
 """
@@ -272,11 +273,27 @@ class _Searcher:
         return sorted((*pair, *run) for pair, runs in regions.items() for run in runs)
 
     def _best_stretch(self, region: list[int], item: int) -> tuple[int, int]:
-        """The start and end of the item-sized run of shingles that is most similar to the item."""
-        wanted = self._shingles[item]
-        size = wanted.total()
-        runs = ((max(at, 0), min(at + size, len(region))) for at in range(1 - size, len(region)))
-        return max(runs, key=lambda run: self._similarity(region[slice(*run)], wanted))
+        """The start and end of the run of shingles most similar to the item, the first on a tie.
+
+        It begins and ends with shingles of the item, as any other there would count against it.
+        """
+        wanted, total = self._shingles[item], self._totals[item]
+        weights = np.array([self._weights.get(shingle, 1.0) for shingle in region])
+        places, surplus_up_to = _shared_places(region, wanted)
+        spanned, weights = np.cumsum(weights)[places], weights[places]
+        stops, held = np.searchsorted(places, places + self._longest[item]), np.cumsum(weights)
+        at_most = (held[stops - 1] - held + weights) / total
+        best, stretch = 0, (0, 0)
+        for first in np.flatnonzero(at_most >= self._floor):
+            if min(at_most[first], 1) <= best + _ROUNDING:
+                continue
+            ends = slice(first, stops[first])
+            shared = np.cumsum(weights[ends] * (surplus_up_to[ends] < places[first]))
+            similarity = shared / (total + spanned[ends] - spanned[first] + weights[first] - shared)
+            if (top := similarity.max()) > best + _ROUNDING:
+                last = first + np.argmax(similarity >= top - _ROUNDING)
+                best, stretch = top, (int(places[first]), int(places[last]) + 1)
+        return stretch
 
     def _similarity(self, stretch: list[int], wanted: Counter) -> float:
         if wanted.keys().isdisjoint(stretch):
@@ -288,6 +305,20 @@ class _Searcher:
         return math.fsum(n * self._weights.get(shingle, 1) for shingle, n in shingles.items())
 
 
+def _shared_places(region: list[int], wanted: Counter) -> tuple[np.ndarray, np.ndarray]:
+    """Where an item's shingles stand, each with the last start from which it is a surplus repeat.
+
+    A stretch shares a shingle only as often as the item holds it. Without such a start it is -1.
+    """
+    places, surplus_up_to, seen = [], [], defaultdict(list)
+    for place, shingle in enumerate(region):
+        if n := wanted.get(shingle):
+            places.append(place)
+            surplus_up_to.append(seen[shingle][-n] if len(seen[shingle]) >= n else -1)
+            seen[shingle].append(place)
+    return np.array(places), np.array(surplus_up_to)
+
+
 def _least_distance(stretch: np.ndarray, item: np.ndarray) -> int:
     """The Hamming distance of the closest two windows, with one at every word of both."""
     size, _ = window_shape(min(len(stretch), len(item)))

@@ -1,5 +1,7 @@
 import math
+import random
 import re
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -73,12 +75,77 @@ def test_every_item_with_replaced_words_is_found_just_above_the_threshold(spark)
     assert rows_of(drop_contaminated(*arguments)) == []
 
 
+def test_inserted_deleted_and_cut_off_words_hide_no_leak_inside_a_text(spark):
+    # The items and their corrupted copies are made up for the test.
+    a, b, c, d = items = [prose(seed, n).split() for seed, n in enumerate((55, 55, 40, 40))]
+    edited = [[*a[:27], "x", "y", *a[27:]], b[:27] + b[29:], c[:35], d[5:], c[:32]]
+    texts = [f"{prose('a', 31)} {' '.join(words)} {prose('b', 30)}" for words in edited]
+    arguments = (documents(spark, texts), benchmark(spark, map(" ".join, items)))
+    assert rows_of(find_leaks(*arguments).drop("distance")) == [
+        (0, 0, 31, 57, 47 / 57),
+        (1, 1, 31, 53, 45 / 55),
+        (2, 2, 31, 35, 31 / 36),
+        (3, 3, 31, 35, 31 / 36),
+    ]
+    assert rows_of(drop_contaminated(*arguments)) == [(4, texts[4])]
+
+
+@pytest.mark.parametrize("threshold", [0.5, 0.8])
+def test_leaks_are_those_that_trying_every_stretch_finds(spark, threshold):
+    # Made up for the test: items that repeat themselves or share a template, edited at random.
+    rng = random.Random(1)
+    items = [prose(seed, 30, size).split() for seed, size in enumerate((1, 2, 2, 3, 5000))]
+    items += [f"{prose('template', 20)} {prose(seed, 12)}".split() for seed in range(5, 8)]
+    texts = []
+    for seed in range(120):
+        words = list(items[seed % len(items)])
+        for _ in range(rng.randrange(3)):
+            at, other = rng.randrange(len(words)), rng.choice(items)
+            words[at : at + rng.randrange(4)] = other[: rng.randrange(9)]
+        texts.append([*prose(seed, seed % 9, 2).split(), *words, *prose(-seed, seed % 7).split()])
+
+    def shingles(words):
+        return [tuple(words[at : at + 5]) for at in range(len(words) - 4)]
+
+    holders = Counter(shingle for item in items for shingle in set(shingles(item)))
+    weight = {shingle: 1 / (1 + math.log(n)) for shingle, n in holders.items()}
+
+    def stretches(text, item):
+        for start in range(len(text)):
+            missing, shared, union = Counter(item), 0, sum(map(weight.get, item))
+            for n_words, shingle in enumerate(text[start:], 5):
+                missing[shingle] -= 1
+                if missing[shingle] >= 0:
+                    shared += weight[shingle]
+                else:
+                    union += weight.get(shingle, 1)
+                yield start, n_words, round(shared / union, 9)
+
+    best = [
+        (d, i, *max(stretches(shingles(text), shingles(item)), key=lambda stretch: stretch[-1]))
+        for d, text in enumerate(texts)
+        for i, item in enumerate(items)
+    ]
+    expected = [leak for leak in best if leak[-1] >= threshold]
+    tables = documents(spark, map(" ".join, texts)), benchmark(spark, map(" ".join, items))
+    found = rows_of(find_leaks(*tables, Matching(min_similarity=threshold)).drop("distance"))
+    assert [(*leak[:-1], round(leak[-1], 9)) for leak in found] == expected
+    assert any(leak[-1] < threshold + 0.05 for leak in expected)
+
+
 def test_a_template_that_items_share_weighs_less(spark):
     template = prose("template", 100)
-    items = benchmark(spark, [f"{template} own{i} right{i} answer{i}" for i in range(40)])
+    endings = [f"own{i} right{i} answer{i}" for i in range(40)]
+    items = benchmark(spark, [f"{template} {ending}" for ending in endings])
     only_template = documents(spark, [f"{prose(1, 30)} {template} {prose(2, 30)}"])
-    assert rows_of(find_leaks(only_template, items)) == []
     shared = 96 / (1 + math.log(40))
+    for text in (only_template, documents(spark, [template])):
+        similarities = [leak.similarity for leak in find_leaks(text, items).collect()]
+        assert similarities == pytest.approx([shared / (shared + 3)] * 40)
+
+    # With equal weights the template would still pass for these items, at 96 / 102.
+    items = benchmark(spark, [f"{template} {ending} {ending}" for ending in endings])
+    assert rows_of(find_leaks(only_template, items)) == []
     leak = find_leaks(only_template, items, Matching(min_similarity=0.5)).first()
     assert leak.similarity == pytest.approx(shared / (shared + 6))
 
