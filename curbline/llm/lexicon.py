@@ -41,11 +41,11 @@ class FuzzyLexicon:
     """Matches a word against all terms at once, in one step per character.
 
     The deterministic product of the trie and the edit automaton is built only as far as words lead
-    into it. Swapping two neighbors is one edit. Another first letter makes another word, as with
-    "crash" and "trash", but a digit or sign may stand in for it. Signs before a word are free.
+    into it. Swapping two neighbors is one edit, and signs before a word are free. A digit or sign
+    may stand in for the first letter. With ``any_start`` that letter may be edited like any other.
     """
 
-    def __init__(self, terms: Iterable[str]):
+    def __init__(self, terms: Iterable[str], *, any_start: bool = False):
         self._root = _Node()
         for term in terms:
             node = self._root
@@ -53,6 +53,8 @@ class FuzzyLexicon:
                 node = node.children.setdefault(character, _Node())
                 node.edits = max(node.edits, allowed_edits(term))
             node.term = term
+            if any_start:
+                self._root.edits = max(self._root.edits, allowed_edits(term))
         self._forget()
 
     def closest(self, word: str) -> tuple[int, str] | None:
@@ -83,8 +85,8 @@ class FuzzyLexicon:
                     for owed, child in node.children.items()
                     if character in child.children
                 ]
-        # The root allows no edits of its own, which is what holds the first letter fast.
-        if self._root in state.reached and not character.isalpha():
+        # A root without edits of its own holds the first letter fast, but for these moves.
+        if state.reached.get(self._root) == 0 and not character.isalpha():
             moves += [(child, 1) for child in self._root.children.values()]
             if not character.isalnum():
                 moves.append((self._root, 0))

@@ -42,6 +42,10 @@ _QUOTES = "\"'“”„‘’«»"
 # Each edit leaves this share of a term's weight.
 _PER_EDIT = 0.9
 
+# Another first letter often makes another word, as with "crash" and "trash", so it leaves only this
+# share of what an edit elsewhere would.
+_OTHER_START = 0.5
+
 _CREDIT_ROUNDS = 8
 _NEWTON_STEPS, _RIDGE = 50, 0.1
 
@@ -80,7 +84,8 @@ class ToxicityModel:
     """``weights`` gives each lower-case term the chance that a plain mention of it is abuse.
 
     ``harmless`` words only look like misspelled terms. The more such ``lookalikes`` a term has,
-    the less a new misspelling of it counts.
+    the less a new misspelling of it counts. Those with another first letter are its ``rhymes``,
+    which count only against misspellings that change the first letter too.
     """
 
     weights: Mapping[str, float]
@@ -89,6 +94,7 @@ class ToxicityModel:
     context: Context = Context()
     intercept: float = -3.0
     slope: float = 4.0
+    rhymes: Mapping[str, int] = field(default_factory=dict)
 
 
 def learn_toxicity(
@@ -125,9 +131,9 @@ def score_toxicity(
     includes the reported ones. A null or empty text scores as any other without a mention.
     """
     shared = documents.sparkSession.sparkContext.broadcast(
-        {name: getattr(model, name) for name in ("weights", "harmless", "lookalikes")}
+        {name: getattr(model, name) for name in ("weights", "harmless", "lookalikes", "rhymes")}
     )
-    curve = replace(model, weights={}, harmless=frozenset(), lookalikes={})
+    curve = replace(model, weights={}, harmless=frozenset(), lookalikes={}, rhymes={})
     kinds = {"score": "double", "n_mentions": "long", "n_misspelled": "long", "n_quoted": "long"}
     found = over_texts(
         "text",
@@ -141,17 +147,27 @@ def score_toxicity(
 
 @dataclass(frozen=True)
 class _Mentions:
-    """In ``text``, ``word`` is ``term`` but for ``edits``, in a context with these ``odds``."""
+    """In ``text``, ``word`` is ``term`` but for ``edits``, in a context with these ``odds``.
+
+    ``other_start`` tells whether that takes an edit of the first letter other than masking it.
+    """
 
     text: np.ndarray
     word: np.ndarray
     term: np.ndarray
     edits: np.ndarray
+    other_start: np.ndarray
     odds: np.ndarray
 
     def by_text(self, n_texts: int) -> pa.Array:
         """The mentions of each text as a list."""
-        names = {"word": "string", "term": "string", "edits": "int64", "odds": "double"}
+        names = {
+            "word": "string",
+            "term": "string",
+            "edits": "int64",
+            "other_start": "bool",
+            "odds": "double",
+        }
         columns = [pa.array(getattr(self, name), kind) for name, kind in names.items()]
         offsets = cumulative(np.bincount(self.text, minlength=n_texts))
         return pa.ListArray.from_arrays(offsets, pa.StructArray.from_arrays(columns, list(names)))
@@ -160,9 +176,11 @@ class _Mentions:
         """Some of the mentions."""
         return _Mentions(*(column[chosen] for column in vars(self).values()))
 
-    def evidence(self, weights: np.ndarray, lookalikes: Mapping, n_texts: int) -> np.ndarray:
+    def evidence(self, weights: np.ndarray, model: ToxicityModel, n_texts: int) -> np.ndarray:
         """Each text's place on the curve, given the weight of each mention's term."""
-        crowding = 1 + np.array([lookalikes.get(term, 0) for term in self.term])
+        crowding = 1 + np.array([model.lookalikes.get(term, 0) for term in self.term])
+        rhymes = np.array([model.rhymes.get(term, 0) for term in self.term])
+        crowding = np.where(self.other_start, (crowding + rhymes) / _OTHER_START, crowding)
         plain = weights * np.where(self.edits > 0, _PER_EDIT**self.edits / crowding, 1)
         odds = self.odds * plain / np.maximum(1 - plain, 0.05)
         return np.log1p(np.bincount(self.text, np.log1p(odds), n_texts))
@@ -173,27 +191,34 @@ class _Finder:
 
     def __init__(self, model: ToxicityModel, misspelled: bool = True):
         exact = {term: (0, term) for term in model.weights}
-        self._model, self._closest = model, FuzzyLexicon(exact).closest if misspelled else exact.get
+        self._model = model
+        self._closest = FuzzyLexicon(exact, any_start=True).closest if misspelled else exact.get
+        self._same_start = FuzzyLexicon(exact).closest if misspelled else exact.get
 
     def mentions(self, texts: pa.Array) -> _Mentions:
-        """Every word that is a term or a misspelling of one."""
+        """Every word that is a term or a misspelling of one, with the same start if possible."""
         words = _words(texts)
         spellings = words.vocabulary.to_numpy(zero_copy_only=False)
         matches = np.fromiter(map(self._closest, spellings), object, len(spellings))
         is_term = matches.astype(bool)
         is_term[is_term] = [word not in self._model.harmless for word in spellings[is_term]]
+        other_start = is_term.copy()
+        for code in np.flatnonzero(is_term):
+            if match := self._same_start(spellings[code]):
+                matches[code], other_start[code] = match, False
         places = np.flatnonzero(is_term[words.codes])
         codes = words.codes[places]
         edits = np.array([match[0] for match in matches[codes]], np.int64)
         terms = np.array([match[1] for match in matches[codes]], object)
         odds = _context_odds(words, places, self._model.context)
-        return _Mentions(words.text_at(places), spellings[codes], terms, edits, odds)
+        text = words.text_at(places)
+        return _Mentions(text, spellings[codes], terms, edits, other_start[codes], odds)
 
     def scores(self, texts: pa.Array) -> pa.Array:
         """The score and the counts of each text."""
         model, found = self._model, self.mentions(texts)
         weights = np.array([model.weights[term] for term in found.term])
-        evidence = found.evidence(weights, model.lookalikes, len(texts))
+        evidence = found.evidence(weights, model, len(texts))
         counted = (found.text, found.text[found.edits > 0], found.text[found.odds < 1])
         return pa.StructArray.from_arrays(
             [
@@ -283,7 +308,8 @@ def _cases(sample: DataFrame, model: ToxicityModel, misspelled: bool) -> tuple:
         finder = _Finder(model, misspelled)
         return lambda texts: finder.mentions(texts).by_text(len(texts))
 
-    kind = "array<struct<word: string, term: string, edits: bigint, odds: double>>"
+    fields = "word: string, term: string, edits: bigint, other_start: boolean, odds: double"
+    kind = f"array<struct<{fields}>>"
     rows = sample.select("toxic", over_texts("text", kind, start).alias("mentions"))
     cases = rows.groupBy("toxic", "mentions").count().toArrow()
     lists = cases["mentions"].combine_chunks()
@@ -340,14 +366,17 @@ def _fitted(
     uses, abuses = Counter(misspelled.word), Counter(misspelled.word[toxic[misspelled.text]])
     near = dict(zip(misspelled.word, misspelled.term, strict=True))
     harmless = frozenset(word for word in uses if 2 * abuses[word] <= uses[word])
-    lookalikes = dict(Counter(near[word] for word in harmless))
+    rhyming = harmless.intersection(misspelled.word[misspelled.other_start])
+    lookalikes = dict(Counter(near[word] for word in harmless - rhyming))
+    rhymes = dict(Counter(near[word] for word in rhyming))
+    model = replace(draft, harmless=harmless, lookalikes=lookalikes, rhymes=rhymes)
 
     # The curve is for unseen documents, so each case is weighed as if it had not been learned from.
     heeded = np.array([word not in harmless for word in found.word], bool)
     weights = _Credit(found, toxic, count).weights_from_others()
-    evidence = found.where(heeded).evidence(weights[heeded], lookalikes, len(toxic))
-    curve = _logistic_fit(evidence, toxic, count, (draft.intercept, draft.slope))
-    return ToxicityModel(draft.weights, harmless, lookalikes, draft.context, *curve)
+    evidence = found.where(heeded).evidence(weights[heeded], model, len(toxic))
+    intercept, slope = _logistic_fit(evidence, toxic, count, (draft.intercept, draft.slope))
+    return replace(model, intercept=intercept, slope=slope)
 
 
 def _logistic_fit(x: np.ndarray, y: np.ndarray, count: np.ndarray, prior: tuple) -> list[float]:

@@ -51,6 +51,18 @@ def test_the_automaton_finds_what_comparing_with_every_term_would(terms, words):
         assert lexicon.closest(word) == min(within, default=None)
 
 
+@settings(deadline=None, database=None)
+@given(st.sets(st.text("ab", min_size=1, max_size=10)), st.lists(st.text("abé1$", max_size=11)))
+def test_with_any_start_the_first_letter_is_edited_like_any_other(terms, words):
+    lexicon = FuzzyLexicon(terms, any_start=True)
+    near = [start + t[2:] for t in terms for start in (t[1::-1], t[1:2], "é" + t[1:2], "é" + t[:2])]
+    for word in [*words, *near, *(f"${word}" for word in near)]:
+        signs = len(word) - len(word.lstrip("$"))
+        distances = [(edit_distance(word[n:], t), t) for t in terms for n in range(signs + 1)]
+        within = [(distance, t) for distance, t in distances if distance <= allowed_edits(t)]
+        assert lexicon.closest(word) == min(within, default=None)
+
+
 @pytest.fixture(scope="module")
 def model(spark):
     insults = ["idiot", "moron", "worthless", "loser"]
@@ -83,6 +95,25 @@ def test_misspelled_abuse_is_caught_and_quotation_is_not(spark, model):
     assert set(model.weights) == {"idiot", "moron", "worthless", "loser"}
 
 
+def test_an_edit_of_the_first_letter_is_caught_and_weighs_less(spark, model):
+    texts = ["fine", "you noron", "you omron", "you oron", "you xmoron", "you moran"]
+    scored = score_toxicity(documents(spark, texts), model)
+    _, scores, *flags = zip(
+        *rows_of(scored.select("doc_id", "score", "n_misspelled", "predicted")), strict=True
+    )
+    assert flags == [(0, 1, 1, 1, 1, 1)] * 2
+    assert all(scores[0] < score < scores[-1] for score in scores[1:-1])
+
+
+def test_real_words_with_another_first_letter_are_learned_and_hide_no_misspelling(spark):
+    rows = [(i, f"{prose(i, 9)} trash", 1) for i in range(60)]
+    rows += [(i, f"{prose(i, 9)} {'crash' * (i < 90)}", 0) for i in range(60, 400)]
+    learned = learn_toxicity(inline_table(spark, rows, LABELLED))
+    scored = score_toxicity(documents(spark, ["you crash", "such tr4sh"]), learned)
+    assert rows_of(scored.select("doc_id", "n_mentions", "predicted")) == [(0, 0, 0), (1, 1, 1)]
+    assert (learned.harmless, learned.rhymes) == ({"crash"}, {"trash": 1})
+
+
 def test_context_orders_the_scores(spark):
     texts = ["fine", "an 'idiot'", "wrote idiot", "an idiiot", "an idiot", "you idiot"]
     scored = score_toxicity(documents(spark, texts), ToxicityModel({"idiot": 0.9}))
