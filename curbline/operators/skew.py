@@ -1,6 +1,7 @@
-"""Keeping a key that holds a large share of the rows from landing in one task."""
+"""Keeping tasks small, however large a table is and whatever share of it one key holds."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
+from math import ceil
 from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,8 +10,12 @@ from pyspark.sql import functions as F
 from curbline.operators.counting import frequency, total
 from curbline.storage.scratch import materialize
 
-# A key is hot if it would fill half a shuffle partition and has at least this many rows. A session
-# can set a plain number of rows instead. Either way it shapes plans, never results.
+# How many rows a task gets where it must hold them all to group or sort them.
+ROWS_PER_TASK = 500_000
+ROWS_PER_TASK_SETTING = "spark.curbline.rowsPerTask"
+
+# A key is hot if it would fill such a task or half a shuffle partition, and has at least this many
+# rows. A session can set a plain number of rows instead. Either way it shapes plans, never results.
 MIN_HOT_KEY_ROWS = 100_000
 HOT_KEY_ROWS_SETTING = "spark.curbline.hotKeyRows"
 
@@ -30,7 +35,8 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
 
     is_hot = F.col("n") >= min_rows * fraction
     if chosen is None:
-        is_hot &= F.col("n") * 2 * shuffle_partitions(spark) >= sampled.agg(total()).scalar()
+        large_share = F.col("n") * 2 * shuffle_partitions(spark) >= sampled.agg(total()).scalar()
+        is_hot &= large_share | (F.col("n") >= _rows_per_task(spark) * fraction)
     hottest = sampled.where(is_hot).orderBy(F.desc("n")).limit(MAX_HOT_KEYS).toArrow()
     if hottest.num_rows == 0:
         return None
@@ -42,6 +48,13 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def tasks_for(rows: DataFrame) -> int:
+    """How many tasks can hold the rows between them: one, or else at least one per core."""
+    spark = rows.sparkSession
+    needed = ceil(rows.count() / _rows_per_task(spark))
+    return 1 if needed <= 1 else max(needed, spark.sparkContext.defaultParallelism)
+
+
 def split_hot(rows: DataFrame, hot: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The rows of ordinary keys and those of the given hot keys, without a shuffle."""
     marks = F.broadcast(hot.toDF(*(f"hot_{key}" for key in hot.columns)))
@@ -49,6 +62,25 @@ def split_hot(rows: DataFrame, hot: DataFrame) -> tuple[DataFrame, DataFrame]:
     return rows.join(marks, same, "anti"), rows.join(marks, same, "semi")
 
 
+def aggregate_by_key(
+    rows: DataFrame, key: str, aggregate: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """``aggregate(rows)`` for groupings that all include a nearly unique ``key``.
+
+    Combining such rows on the map side saves nothing and holds a whole input split in memory. They
+    are shuffled first instead, once for all groupings, into more tasks the more rows there are.
+    Only the rows of hot keys are combined where they lie.
+    """
+    n_tasks = tasks_for(rows)
+    if n_tasks == 1:
+        return aggregate(rows)
+    hot = hot_keys(rows, [key])
+    if hot is None:
+        return aggregate(rows.repartition(n_tasks, key))
+    ordinary_rows, hot_rows = split_hot(rows, hot)
+    return aggregate(ordinary_rows.repartition(n_tasks, key)).unionByName(aggregate(hot_rows))
+
+
 def lookup(
     rows: DataFrame,
     table: DataFrame,
@@ -95,6 +127,10 @@ def broadcast_if_few(table: DataFrame, max_rows: int = 100_000) -> DataFrame:
     return F.broadcast(table) if table.count() <= max_rows else table
 
 
+def _rows_per_task(spark: SparkSession) -> int:
+    return int(spark.conf.get(ROWS_PER_TASK_SETTING, None) or ROWS_PER_TASK)
+
+
 def _fits_broadcast(table: DataFrame) -> bool:
     """Spark's own test: by file size for a stored table, by a cautious estimate for any other."""
     limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()

@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from curbline.functions.dates import calendar_year
 from curbline.operators.counting import frequency, total
 from curbline.operators.pricing import money_as_double
+from curbline.operators.profiling import repeated_keys
 from curbline.operators.reshape import stack
-from curbline.operators.skew import lookup
+from curbline.operators.skew import aggregate_by_key, lookup
 from curbline.plans.revenue import average_fines
 from curbline.plans.ticket_store import KEY, VERSION, latest_versions
 from curbline.schema import REPORT_YEAR, TICKET_COLUMNS
@@ -30,21 +31,22 @@ def master_ticket_table(
     """
     lines = csv_exports.parse_lines(read_table(spark, data_dir, "ticket_lines"))
     loaded = csv_exports.store_lines(lines, scratch_path(spark, "load"))
+    feed = read_table(spark, data_dir, "ticket_feed")
     sources = {
         "export": read_table(spark, data_dir, "tickets"),
         "csv": loaded.tickets(),
-        "feed": materialize(read_table(spark, data_dir, "ticket_feed").distinct(), "records"),
+        "feed": materialize(aggregate_by_key(feed, "feed_id", lambda f: f.distinct()), "records"),
     }
     candidates = stack(rows.withColumn("source", F.lit(name)) for name, rows in sources.items())
     unnumbered = candidates.where(F.isnull(KEY)).withColumn("reason", F.lit("no_key"))
     rejected = loaded.rejected().withColumn("source", F.lit("csv"))
+    winners = aggregate_by_key(candidates.where(F.isnotnull(KEY)), KEY, _winners)
 
     with CommitLog(spark, output or scratch_path(spark, "master")).snapshot() as commit:
-        master = commit.write("tickets", _winners(candidates.where(F.isnotnull(KEY))))
+        master = commit.write("tickets", winners)
         set_aside = commit.write("set_aside", stack([unnumbered, rejected]))
-        n_repeats, n_counted = master.agg(
-            F.count("*") - F.count_distinct(KEY), F.zeroifnull(F.sum("n_candidates"))
-        ).first()
+        n_repeats = repeated_keys(master, KEY).count()
+        (n_counted,) = master.agg(F.zeroifnull(F.sum("n_candidates"))).first()
         n_lost = candidates.count() - n_counted - set_aside.where("reason = 'no_key'").count()
         if n_repeats or n_lost:
             raise RuntimeError(f"{n_repeats} numbers repeat and {n_lost} candidates are missing")

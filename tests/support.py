@@ -121,6 +121,11 @@ def settings(spark, values):
 
 def rows_read_by(spark, action):
     """How many rows all tasks of an action take from files."""
+    return sum(stage.inputRecords() for stage in stages_of(spark, action))
+
+
+def stages_of(spark, action):
+    """The metrics of each stage that an action runs."""
     context = spark.sparkContext._jsc.sc()
     first_stage = context.dagScheduler().nextStageId()
     action()
@@ -128,7 +133,7 @@ def rows_read_by(spark, action):
     # Spark soon forgets the stages that it skipped, which read nothing.
     numbers = range(first_stage, context.dagScheduler().nextStageId())
     stages = filter(spark.sparkContext.statusTracker().getStageInfo, numbers)
-    return sum(context.statusStore().lastStageAttempt(stage).inputRecords() for stage in stages)
+    return [context.statusStore().lastStageAttempt(stage) for stage in stages]
 
 
 def fail_once_at_commit(monkeypatch, number):
