@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from curbline.functions.text import shape
 from curbline.operators.counting import frequency, total
 from curbline.operators.reshape import as_rows
-from curbline.operators.skew import lookup
+from curbline.operators.skew import aggregate_by_key, lookup
 
 
 def profile(rows: DataFrame) -> DataFrame:
@@ -70,7 +70,8 @@ def uniqueness(rows: DataFrame, key: str) -> DataFrame:
 
 def repeated_keys(rows: DataFrame, key: str) -> DataFrame:
     """The non-null keys that are on more than one row. Only the key column is read."""
-    counts = frequency(rows.where(F.col(key).isNotNull()), key)
+    keys = rows.select(key).where(F.col(key).isNotNull())
+    counts = aggregate_by_key(keys, key, lambda part: frequency(part, key))
     return counts.where(F.col("n") > 1).select(key)
 
 

@@ -6,7 +6,7 @@ half a result, and a job that was stopped can simply run again. Use one writer p
 """
 
 from collections.abc import Collection, Iterator, Sequence
-from contextlib import AbstractContextManager, contextmanager
+from contextlib import AbstractContextManager, contextmanager, nullcontext
 from dataclasses import dataclass
 from uuid import uuid4
 
@@ -22,6 +22,10 @@ _MARKERS_PER_FOLDER = 1000
 # How many commits may pile up before their owner folds them into a snapshot.
 SNAPSHOT_EVERY = 50
 
+# Unless a task may keep a file open for each partition, it sorts all its rows before it writes one.
+_OPEN_FILES_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
+_OPEN_FILES = 8
+
 
 @dataclass(frozen=True)
 class Commit:
@@ -42,7 +46,8 @@ class Commit:
 
     def write(self, table: str, rows: DataFrame, *partition_by: str, **options) -> DataFrame:
         """Write a table into a commit that is still open, and return it as read back."""
-        rows.write.options(**options).partitionBy(*partition_by).parquet(self.path(table))
+        with _several_open_files(rows.sparkSession) if partition_by else nullcontext():
+            rows.write.options(**options).partitionBy(*partition_by).parquet(self.path(table))
         return rows.sparkSession.read.schema(rows.schema).parquet(self.path(table))
 
 
@@ -108,3 +113,16 @@ class CommitLog:
             for name in reversed(files.matching_names(self.spark, f"{markers}/{folder}/[0-9]*")):
                 number, kind, _ = name.split("-")
                 yield Commit(int(number), kind == "snapshot", f"{self.path}/{name}")
+
+
+@contextmanager
+def _several_open_files(spark: SparkSession) -> Iterator[None]:
+    """Let the block write a few partitions without sorting, unless the session says otherwise."""
+    if spark.conf.get(_OPEN_FILES_SETTING, None) is not None:
+        yield
+        return
+    spark.conf.set(_OPEN_FILES_SETTING, _OPEN_FILES)
+    try:
+        yield
+    finally:
+        spark.conf.unset(_OPEN_FILES_SETTING)

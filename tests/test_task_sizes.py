@@ -22,6 +22,8 @@ SMALL_TASKS = {"spark.curbline.rowsPerTask": str(TASK_ROWS)}
 
 SIZED_JOBS = [
     "master_ticket_table",
+    "ticket_validation",
+    "summons_conflicts",
 ]
 
 
@@ -40,6 +42,10 @@ def stages(spark, tmp_path_factory):
     return run
 
 
+def rows_per_task(stages):
+    return max(stage.shuffleReadRecords() / max(stage.numTasks(), 1) for stage in stages)
+
+
 @pytest.mark.parametrize("name", SIZED_JOBS)
 def test_small_tasks_and_hot_keys_change_no_result(spark, awkward_dir, name):
     tiny = {"spark.curbline.rowsPerTask": "100", "spark.curbline.hotKeyRows": "3"}
@@ -66,3 +72,13 @@ def test_a_hot_key_is_combined_before_it_is_shuffled(spark, hot_key):
 def test_a_key_that_overfills_a_task_is_hot_however_small_its_share(spark):
     rows = spark.range(20_000_000).select((F.col("id") % 20).alias("k"))
     assert skew.hot_keys(rows, ["k"]).count() == 20
+
+
+def test_validation_writes_its_tickets_without_holding_them(spark, stages):
+    (write,) = (s for s in stages("ticket_validation") if s.outputRecords() == N_TICKETS)
+    assert write.peakExecutionMemory() < 100 * N_TICKETS
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters", None) is None
+
+
+def test_validation_counts_numbers_in_tasks_of_bounded_size(stages):
+    assert rows_per_task(stages("ticket_validation")) <= TASK_ROWS
