@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from curbline.operators.skew import hot_keys, shuffle_partitions, split_hot
+from curbline.operators.skew import hot_keys, shuffle_partitions, split_hot, tasks_for
 from curbline.storage.scratch import materialize
 
 _SLICES_PER_PARTITION = 2
@@ -24,7 +24,7 @@ def in_sequence(
     Adds ``position`` from 1, ``previous_<column>`` for each of ``previous`` and ``next_<column>``
     for each of ``following``. ``order`` must tell the distinct rows of a key apart.
     """
-    numbering = _Numbering(keys, order, previous, following)
+    numbering = _Numbering(keys, order, previous, following, tasks_for(rows))
     hot = hot_keys(rows, keys)
     if hot is None:
         return numbering.whole(rows)
@@ -38,14 +38,17 @@ class _Numbering:
     order: Sequence[str]
     previous: Sequence[str]
     following: Sequence[str]
+    n_tasks: int
 
     def whole(self, rows: DataFrame) -> DataFrame:
         """An ordinary key is small even with its copies, so one shuffle serves both steps."""
-        return self._windowed(rows.repartition(*self.keys).distinct(), self.keys)
+        # Left to itself, Spark sizes tasks by compressed bytes, a fraction of what they must hold.
+        spread = self.keys if self.n_tasks == 1 else (self.n_tasks, *self.keys)
+        return self._windowed(rows.repartition(*spread).distinct(), self.keys)
 
     def in_slices(self, rows: DataFrame) -> DataFrame:
         """Cut the sorted rows into slices of equal size, window each, and mend the cuts."""
-        n_slices = _SLICES_PER_PARTITION * shuffle_partitions(rows.sparkSession)
+        n_slices = _SLICES_PER_PARTITION * max(shuffle_partitions(rows.sparkSession), self.n_tasks)
         ranged = rows.distinct().repartitionByRange(n_slices, *self.keys, *self.order)
         # The cuts come from a sample, so they are stored for both readers to see the same slices.
         sliced = materialize(ranged.withColumn("slice", F.spark_partition_id()), "slices")

@@ -24,6 +24,8 @@ SIZED_JOBS = [
     "master_ticket_table",
     "ticket_validation",
     "summons_conflicts",
+    "double_ticketing",
+    "feed_change_audit",
 ]
 
 
@@ -82,3 +84,7 @@ def test_validation_writes_its_tickets_without_holding_them(spark, stages):
 
 def test_validation_counts_numbers_in_tasks_of_bounded_size(stages):
     assert rows_per_task(stages("ticket_validation")) <= TASK_ROWS
+
+
+def test_double_ticketing_orders_tickets_in_tasks_of_bounded_size(stages):
+    assert rows_per_task(stages("double_ticketing")) <= TASK_ROWS
