@@ -54,14 +54,20 @@ def cardinality(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return distinct.unpivot([], list(columns), "column_name", "n_distinct")
 
 
+def row_copies(rows: DataFrame, key: str) -> DataFrame:
+    """Each distinct row with its ``n_copies``. The nearly unique ``key`` only spreads the work."""
+    counts = aggregate_by_key(rows, key, lambda part: frequency(part, *rows.columns))
+    return counts.withColumnRenamed("n", "n_copies")
+
+
 def uniqueness(rows: DataFrame, key: str) -> DataFrame:
     """One row with the numbers of rows, of distinct non-null keys and of distinct whole rows."""
-    per_key = (
-        frequency(rows, *rows.columns)
-        .groupBy(key)
-        .agg(F.sum("n").alias("n"), F.count("*").alias("versions"))
-    )
-    return per_key.agg(
+
+    def per_key(part: DataFrame) -> DataFrame:
+        versions = frequency(part, *rows.columns).groupBy(key)
+        return versions.agg(F.sum("n").alias("n"), F.count("*").alias("versions"))
+
+    return aggregate_by_key(rows, key, per_key).agg(
         total().alias("n_rows"),
         F.count(key).alias("n_distinct_keys"),
         F.coalesce(F.sum("versions"), F.lit(0)).alias("n_distinct_rows"),

@@ -68,8 +68,7 @@ def uniqueness_audit(spark: SparkSession, data_dir: str, *, year: int = REPORT_Y
 
 def distinct_tickets(spark: SparkSession, data_dir: str, *, year: int = REPORT_YEAR) -> DataFrame:
     """Keep one of each identical ticket of the year, with the number of copies it had."""
-    copies = frequency(read_year(spark, data_dir, year), *TICKET_COLUMNS)
-    return copies.withColumnRenamed("n", "n_copies")
+    return profiling.row_copies(read_year(spark, data_dir, year), "summons_number")
 
 
 def summons_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:

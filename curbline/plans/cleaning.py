@@ -8,7 +8,7 @@ from curbline.functions.text import plain_spelling
 from curbline.functions.tickets import day_part, issue_month, known_precinct, known_state, season
 from curbline.operators.counting import frequency, frequency_of_derived, quantiles, regroup, total
 from curbline.operators.near_text import commoner_neighbor
-from curbline.operators.profiling import repeated_keys
+from curbline.operators.profiling import repeated_keys, row_copies
 from curbline.operators.ranking import largest_first, top_values
 from curbline.operators.repair import fill_from_group, has_gap, replace_with_mode
 from curbline.operators.reshape import as_rows
@@ -226,8 +226,7 @@ def cleaned_ticket_table(
 
 def _cleaned(tickets: DataFrame, min_ratio: int) -> DataFrame:
     """The distinct rows after all repairs, with their vehicle's ``old`` attributes."""
-    rows = frequency(tickets, *TICKET_COLUMNS).withColumnRenamed("n", "n_copies")
-    rows = materialize(rows, "distinct_tickets")
+    rows = materialize(row_copies(tickets, "summons_number"), "distinct_tickets")
     spelled = rows.withColumns(
         {"old": F.struct(*_VEHICLE_ATTRIBUTES), "spelling": plain_spelling("vehicle_make")}
     )

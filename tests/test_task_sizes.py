@@ -26,6 +26,9 @@ SIZED_JOBS = [
     "summons_conflicts",
     "double_ticketing",
     "feed_change_audit",
+    "cleaned_ticket_table",
+    "distinct_tickets",
+    "uniqueness_audit",
 ]
 
 
@@ -88,3 +91,11 @@ def test_validation_counts_numbers_in_tasks_of_bounded_size(stages):
 
 def test_double_ticketing_orders_tickets_in_tasks_of_bounded_size(stages):
     assert rows_per_task(stages("double_ticketing")) <= TASK_ROWS
+
+
+@pytest.mark.parametrize("name", ["cleaned_ticket_table", "distinct_tickets", "uniqueness_audit"])
+def test_copies_are_counted_in_tasks_of_bounded_size_and_not_while_reading(stages, name):
+    ran = stages(name)
+    assert rows_per_task(ran) <= TASK_ROWS
+    (scan,) = (stage for stage in ran if stage.shuffleWriteRecords() == N_TICKETS)
+    assert scan.peakExecutionMemory() == 0
