@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from curbline.operators.counting import frequency, total_over
-from curbline.operators.skew import lookup
+from curbline.operators.skew import aggregate_by_key, lookup
 from curbline.storage.scratch import materialize
 
 _PRIORITIES = 2**62
@@ -28,15 +28,16 @@ def stratified_sample(rows: DataFrame, stratum: str, one_in: int, seed: int) ->
     content = F.xxhash64(F.lit(seed), *columns, *map(F.isnull, columns))
     priority = F.shiftrightunsigned(content, 2) - _PRIORITIES // one_in
     band = (F.signum("priority") * F.ceil(F.log2(F.abs("priority") + 1))).cast("int")
+    ranked = rows.withColumn("priority", priority)
+    distinct = aggregate_by_key(ranked, "priority", lambda part: part.distinct())
 
     def banded(table: DataFrame) -> DataFrame:
         # Wrapped in a struct, a null stratum joins like any other.
-        ranked = table.withColumns({"priority": priority, "stratum": F.struct(stratum)})
-        return ranked.withColumn("band", band)
+        return table.withColumns({"stratum": F.struct(stratum), "band": band})
 
     below = F.sum("n").over(Window.partitionBy("stratum").orderBy("band")) - F.col("n")
     cuts = (
-        frequency(banded(rows.distinct()), "stratum", "band")
+        frequency(banded(distinct), "stratum", "band")
         .withColumns({"size": total_over("stratum"), "below": below})
         .withColumn("wanted", F.ceil(F.col("size") / one_in))
         .withColumn("wanted_at_cut", F.col("wanted") - F.col("below"))
@@ -49,7 +50,7 @@ def stratified_sample(rows: DataFrame, stratum: str, one_in: int, seed: int) ->
         )
     )
 
-    candidates = lookup(banded(rows), materialize(cuts, "cuts"), ["stratum"], "inner")
+    candidates = lookup(banded(ranked), materialize(cuts, "cuts"), ["stratum"], "inner")
     candidates = candidates.where(F.col("band") <= F.col("cut")).distinct()
     is_safe = F.col("band") < F.col("cut")
     contest = Window.partitionBy("stratum", F.when(is_safe, F.col("priority")))

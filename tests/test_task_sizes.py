@@ -99,3 +99,18 @@ def test_copies_are_counted_in_tasks_of_bounded_size_and_not_while_reading(stage
     assert rows_per_task(ran) <= TASK_ROWS
     (scan,) = (stage for stage in ran if stage.shuffleWriteRecords() == N_TICKETS)
     assert scan.peakExecutionMemory() == 0
+
+
+def test_a_sample_drops_copies_in_tasks_of_bounded_size_and_not_while_reading(stages):
+    ran = stages("stratified_ticket_sample")
+    assert rows_per_task(ran) <= TASK_ROWS
+    (scan,) = (stage for stage in ran if stage.shuffleWriteRecords() == N_TICKETS)
+    assert scan.peakExecutionMemory() == 0
+
+
+def test_small_tasks_and_much_copied_rows_change_no_sample(spark, awkward_dir):
+    draw = JOBS["stratified_ticket_sample"]
+    drawn = rows_of(draw(spark, awkward_dir))
+    tiny = {"spark.curbline.rowsPerTask": "100", "spark.curbline.hotKeyRows": "2"}
+    with settings(spark, {**AS_IF_LARGE, **tiny}):
+        assert rows_of(draw(spark, awkward_dir)) == drawn
